@@ -25,6 +25,11 @@ class Entity:
     key: tuple[str, ...]
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
+    @property
+    def id(self) -> str:
+        """The name of the column that identifies a record, which is always the first."""
+        return self.schema.names[0]
+
     @property
     def staged_schema(self) -> StructType:
         """The table's columns with raw text in place of parsed values, and the day staged."""
@@ -32,6 +37,16 @@ class Entity:
         raw = dict.fromkeys(self.parsers, schemas.TEXT)
         return schemas.struct(**types | raw, load_date=schemas.DATE)
 
+    def bind_staged(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the staged schema, `load_date` being optional, or else `SchemaMismatch`."""
+        if "load_date" not in rows.columns:
+            rows = rows.withColumn("load_date", F.lit(None).cast("date"))
+        return schemas.bind(rows, self.staged_schema, f"staged {self.name}s")
+
+    def labels(self) -> tuple[Column, Column]:
+        """`table_name` and `record_id`, which name a record in reports on several tables."""
+        return F.lit(self.table).alias("table_name"), F.col(self.id).alias("record_id")
+
     def fault(self) -> Column:
         """Why a staged row is rejected, or null if it is accepted."""
         faults = [
@@ -57,3 +72,11 @@ PLAY = Entity("play", "fct_plays", schemas.PLAYS, ("play_id",), {"played_at": pl
 
 DIMENSIONS = (ALBUM, ARTIST, TRACK)
 STAR = (*DIMENSIONS, PLAY)
+
+LISTENER_PLAY = Entity(
+    "listener_play",
+    "fct_listener_plays",
+    schemas.LISTENER_PLAYS,
+    ("listener_id", "track_id", "raw_time"),
+    {"played_at": play_time},
+)

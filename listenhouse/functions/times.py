@@ -4,7 +4,8 @@ Nothing here depends on the session's time zone. That rules out `date_trunc`, `u
 the like, which convert to that zone first and so move times in a daylight-saving gap.
 """
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,5 +62,10 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether the date is one of `days`. They are passed as text, which is exact in any year."""
+    return day.isin([F.expr(f"DATE '{one.isoformat()}'") for one in days])
+
+
 def _origin() -> Column:
     return F.lit("0001-01-01").cast("timestamp_ntz")

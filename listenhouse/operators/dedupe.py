@@ -28,6 +28,15 @@ def greatest_per_key(
     return _one_per_key(rows, key, first_by, F.max, totals)
 
 
+def per_id(rows: DataFrame, id_column: str, **values: Column) -> DataFrame:
+    """One row of aggregated `values` per id that is not null.
+
+    A dimension may hold an id several times, so it is reduced like this before it is joined.
+    """
+    named = rows.where(F.col(id_column).isNotNull())
+    return named.groupBy(id_column).agg(*(value.alias(name) for name, value in values.items()))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct record once, with its number of `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

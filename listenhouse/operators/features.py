@@ -11,21 +11,24 @@ from listenhouse.operators.joins import lookup
 from listenhouse.schemas import FEATURES, UNIT_FEATURES
 
 
-def latest_lookups(lookups: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per `track_id`, the `lookup_id`, `fetched_at` and named features of its latest lookup.
-
-    The latest lookup wins as a whole, even if it found nothing. Lookups arrive late, so their
-    ids only break ties.
-    """
-    named = lookups.where(F.col("id").isNotNull()).select(
+def lookups_by_track(lookups: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """`track_id`, `lookup_id`, `fetched_at` and the named features of the lookups with an id."""
+    return lookups.where(F.col("id").isNotNull()).select(
         F.col("id").alias("track_id"), "lookup_id", "fetched_at", *features
     )
-    return greatest_per_key(named, ["track_id"], first_by=["fetched_at", "lookup_id"])
+
+
+def newest_per_track(by_track: DataFrame) -> DataFrame:
+    """Of each track's lookups the latest, which wins as a whole even if it found nothing.
+
+    Lookups arrive late, so their ids only break ties.
+    """
+    return greatest_per_key(by_track, ["track_id"], first_by=["fetched_at", "lookup_id"])
 
 
 def current_features(lookups: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per `track_id`, the named features of its latest lookup."""
-    return latest_lookups(lookups, features).select("track_id", *features)
+    return newest_per_track(lookups_by_track(lookups, features)).select("track_id", *features)
 
 
 def with_features(tracks: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -40,8 +43,8 @@ def beside_features(tracks: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def sound_vectors(lookups: DataFrame) -> DataFrame:
-    """Per `track_id`, its seven unit features as the array `sound`, if all are in range."""
+    """Per track `id`, its seven current unit features as a `vector`, if all are in range."""
     tracks = current_features(lookups, UNIT_FEATURES)
     for feature in UNIT_FEATURES:
         tracks = tracks.where(in_range(feature))
-    return tracks.select("track_id", F.array(*UNIT_FEATURES).alias("sound"))
+    return tracks.select(F.col("track_id").alias("id"), F.array(*UNIT_FEATURES).alias("vector"))

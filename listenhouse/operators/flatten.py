@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse.functions.keys import play_id
+from listenhouse.functions.nulls import present
 from listenhouse.functions.times import play_time
 
 ALBUM_FIELDS = (
@@ -100,23 +101,35 @@ def plays(pages: DataFrame) -> DataFrame:
     )
 
 
+def listener_plays(pages: DataFrame) -> DataFrame:
+    """One play per item, with a key that includes the listener and its time still as text."""
+    return items(pages).select(
+        play_id(F.col("listener_id"), F.col("track.id"), F.col("played_at")).alias("play_id"),
+        "listener_id",
+        F.col("track.id").alias("track_id"),
+        F.col("played_at").alias("raw_time"),
+        "played_at",
+        F.col("fetched_at").alias("first_fetched_at"),
+        load_date(),
+    )
+
+
+def sightings(pages: DataFrame) -> DataFrame:
+    """`listener_id`, `played_at` and `track_id` of each item that has a real time and an id."""
+    return _heard(pages, F.col("track.id"), "track_id")
+
+
 def listens(pages: DataFrame) -> DataFrame:
-    """Who heard which track when: `listener_id`, `played_at`, `track_id`.
+    """Who heard which track when. A listener's pages overlap, so each sighting is kept once.
 
-    A listener's pages overlap, so each listen is kept once. Times are compared as instants.
+    Times are compared as instants, however they were spelled.
     """
-    return _heard(pages, F.col("track.id"), "track_id")
+    return sightings(pages).distinct()
 
 
 def artist_listens(pages: DataFrame) -> DataFrame:
     """Who heard which artist when: `listener_id`, `played_at`, `artist_id`, each once."""
-    return _heard(pages, first_artist()["id"], "artist_id")
-
-
-def _heard(pages: DataFrame, subject: Column, name: str) -> DataFrame:
-    played_at = play_time(F.col("played_at")).alias("played_at")
-    heard = items(pages).select("listener_id", played_at, subject.alias(name))
-    return heard.where(F.col("played_at").isNotNull() & F.col(name).isNotNull()).distinct()
+    return _heard(pages, first_artist()["id"], "artist_id").distinct()
 
 
 def credits(pages: DataFrame) -> DataFrame:
@@ -128,5 +141,11 @@ def credits(pages: DataFrame) -> DataFrame:
             F.posexplode("track.album.artists.id").alias("position", "artist_id"),
             "fetched_at",
         )
-        .where(F.col("album_id").isNotNull() & F.col("artist_id").isNotNull())
+        .where(present("album_id", "artist_id"))
     )
+
+
+def _heard(pages: DataFrame, subject: Column, name: str) -> DataFrame:
+    played_at = play_time(F.col("played_at")).alias("played_at")
+    heard = items(pages).select("listener_id", played_at, subject.alias(name))
+    return heard.where(present("played_at", name))

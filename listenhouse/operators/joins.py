@@ -1,21 +1,20 @@
-"""Joins that hold up when neither side is small and one key holds much of the data.
+"""Joins that hold up when neither side is small and one key holds much of the data."""
 
-Whether a side may be broadcast is always checked against `spark.sql.autoBroadcastJoinThreshold`.
-"""
-
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds this share of the rows, so no more than 1 / HOT_SHARE keys are.
+from listenhouse.operators.frequent import frequent_values
+from listenhouse.sizes import is_small
+
+# A key is hot if it holds this share of the rows, which bounds how many keys can be.
 HOT_SHARE = 0.001
-# How many ways the rows of a hot key are split, at most.
-SALTS = 512
-# What a row of a broadcast relation takes besides its values.
-ROW_OVERHEAD_BYTES = 32
+# A hot key is split until each piece is this share of an average shuffle partition.
+PIECE_SHARE = 0.25
 
 
 def lookup(
@@ -27,64 +26,35 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per key. Null keys match nothing.
 
-    A small table is broadcast. Otherwise the hot keys of `rows` are found and salted. Finding
-    them takes a pass over `rows`; if those are costly, name a cheaper frame with the same keys
-    as `hot_in`.
+    A table within the session's broadcast limit is broadcast. Otherwise the hot keys of `rows`
+    are found and salted. Finding them takes a pass over `rows`; if those are costly, name a
+    cheaper frame with the same keys as `hot_in`.
     """
-    return lookup_for(rows, table, key, hot_in)(table, how)
-
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    salt = Salt(rows if hot_in is None else hot_in, key)
+    return salt.spread(rows).join(salt.repeat(table), salt.key, how).drop(salt.name)
 
-def lookup_for(
-    rows: DataFrame, like: DataFrame, key: Sequence[str], hot_in: DataFrame | None = None
-) -> Callable[[DataFrame, str], DataFrame]:
-    """Plan a `lookup` once, for loops that join `rows` to many tables of the size of `like`."""
-    if looks_small(like):
-        return lambda table, how: rows.join(F.broadcast(table), list(key), how)
 
-    is_hot = F.xxhash64(*key).isin(hot_keys(rows if hot_in is None else hot_in, key))
-    # The partition number spreads identical rows too, and unlike a random number it sends a
-    # row to the same place when a lost task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
+class Salt:
+    """Splits the rows of each hot key over several tasks, in proportion to their number."""
 
-    def join(table: DataFrame, how: str) -> DataFrame:
-        return salted.join(table.withColumn("_salt", every_salt), [*key, "_salt"], how).drop("_salt")
+    name = "_salt"
 
-    return join
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self.key = [*key, self.name]
+        self._pieces = _pieces_per_key(rows, F.xxhash64(*key))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one of its key's pieces."""
+        # The partition number spreads identical rows too, and unlike a random number it sends a
+        # row to the same place when a lost task is run again.
+        piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._pieces)
+        return rows.withColumn(self.name, F.when(self._pieces > 1, piece).otherwise(0))
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold at least `HOT_SHARE` of the rows, by a one-pass sketch."""
-    most = round(1 / HOT_SHARE)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(10 * most))
-    total, leaders = rows.agg(F.count("*"), sketch).first()
-    return [item for item, count in leaders if count >= HOT_SHARE * total]
-
-
-def new_records(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The records of `batch` whose key `stored` lacks. A null key equals a null key.
-
-    `batch` should have one row per key. Only the key columns of `stored` are read, and copies
-    of a key are dropped before they are shuffled.
-    """
-    held = stored_keys_near(batch, stored, key).distinct()
-    return join_null_safe(batch, held, key, "left_anti")
-
-
-def stored_keys_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key columns of at least those `stored` rows whose key is in `batch`, repeats included.
-
-    Spark cannot broadcast the left side of an anti join, so a day's batch would make it shuffle
-    every stored key. If the batch's keys measure small, they filter the scan instead.
-    """
-    stored = stored.select(*key)
-    if looks_small(stored):
-        return stored
-    wanted = batch.select(*key).distinct()
-    if measures_small(wanted):
-        return join_null_safe(stored, F.broadcast(wanted), key, "left_semi")
-    return stored
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Put each row into all of its key's pieces."""
+        return table.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -94,27 +64,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def looks_small(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate lets it broadcast `rows`. This runs no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_limit(rows.sparkSession)
-
-
-def measures_small(rows: DataFrame) -> bool:
-    """Whether `rows` may be broadcast, by adding up the size of every one of them."""
-    limit = _broadcast_limit(rows.sparkSession)
-    return limit > 0 and (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= limit
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    texts = [F.col(name).cast("string") for name in rows.columns]
-    return F.octet_length(F.concat_ws("", *texts)) + ROW_OVERHEAD_BYTES
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _pieces_per_key(rows: DataFrame, key_hash: Column) -> Column:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = frequent_values(rows, key_hash, HOT_SHARE, HOT_SHARE / 4).collect()
+    pieces = {key: math.ceil(count / total * partitions / PIECE_SHARE) for key, count, total in hot}
+    split = {key: count for key, count in pieces.items() if count > 1}
+    if not split:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(split)), F.lit(list(split.values())))
+    return F.when(key_hash.isin(list(split)), by_key[key_hash]).otherwise(1)

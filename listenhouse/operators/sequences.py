@@ -44,20 +44,30 @@ def with_next(listens: DataFrame, subject: str, within: timedelta = SESSION_GAP)
     )
 
 
-def number_chains(rows: DataFrame, key: Sequence[str], position: Column, gap: int) -> DataFrame:
-    """Add `chain`, which counts from 1 per key and goes up wherever a step exceeds `gap`.
+class Chains:
+    """Rows of one key that follow each other by steps of at most `gap` in `position`.
 
     `position` is a whole number that is not negative. Rows in one slot of width `gap` always
     share a chain, so only the two ends of each slot have to be put in order. `rows` is read
     more than once.
     """
-    slotted = rows.withColumn("_slot", F.call_function("div", position, F.lit(gap)))
-    slots = slotted.groupBy(*key, "_slot").agg(
-        F.min(position).alias("_start"), F.max(position).alias("_end")
-    )
-    chains = number_spans(slots, key, F.col("_start"), F.col("_end"), gap)
-    slot_key = [*key, "_slot"]
-    return lookup(slotted, chains.select(*slot_key, "chain"), slot_key, "inner").drop("_slot")
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], position: Column, gap: int):
+        self._rows = rows.withColumn("_slot", F.call_function("div", position, F.lit(gap)))
+        self._key, self._position, self._gap = key, position, gap
+
+    def slots(self, **totals: Column) -> DataFrame:
+        """Each slot with the `totals` of its rows and its `chain`, which counts from 1 per key."""
+        totals |= {"_start": F.min(self._position), "_end": F.max(self._position)}
+        slots = self._rows.groupBy(*self._key, "_slot").agg(
+            *(total.alias(name) for name, total in totals.items())
+        )
+        chained = number_spans(slots, self._key, F.col("_start"), F.col("_end"), self._gap)
+        return chained.drop("_start", "_end")
+
+    def rows_of(self, slots: DataFrame) -> DataFrame:
+        """The rows that lie in `slots`, each with the columns of its slot."""
+        return lookup(self._rows, slots, [*self._key, "_slot"], "inner").drop("_slot")
 
 
 def number_spans(
@@ -80,8 +90,24 @@ def number_spans(
 
 def number_sessions(listens: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Add `session_number`, from 1 per listener; a pause longer than `gap` starts a session."""
-    chains = number_chains(listens, ["listener_id"], ticks(F.col("played_at")), micros(gap))
-    return chains.withColumnRenamed("chain", "session_number")
+    chains = Chains(listens, ["listener_id"], ticks(F.col("played_at")), micros(gap))
+    return chains.rows_of(chains.slots()).withColumnRenamed("chain", "session_number")
+
+
+def over_trailing_days(days: DataFrame, length: int, **totals: Column) -> DataFrame:
+    """For each `play_date` of `days`, `totals` over the rows of the `length` days that end on it.
+
+    In those aggregates, the column `is_that_day` tells the date's own rows from earlier ones.
+    """
+    own = F.col("play_date")
+    return (
+        days.withColumn("_ends", F.explode(F.sequence(own, own + (length - 1))))
+        .withColumn("is_that_day", F.col("_ends") == own)
+        .groupBy(F.col("_ends").alias("play_date"))
+        .agg(F.some("is_that_day").alias("_occurs"), *(t.alias(name) for name, t in totals.items()))
+        .where("_occurs")
+        .drop("_occurs")
+    )
 
 
 def over_earlier_rows(

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -31,11 +32,6 @@ def struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-def extended(schema: StructType, **fields: DataType) -> StructType:
-    """`schema` followed by further nullable columns."""
-    return StructType(schema.fields + struct(**fields).fields)
-
-
 # The audio features that are stored with a track. The first seven lie between 0 and 1.
 UNIT_FEATURES = (
     "danceability",
@@ -130,3 +126,8 @@ def bind(rows: DataFrame, schema: StructType, subject: str) -> DataFrame:
     """
     require_columns(rows.columns, schema.names, subject)
     return rows.to(schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

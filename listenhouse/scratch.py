@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenhouse.sizes import is_small
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`.
@@ -31,3 +33,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def reusable(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` for several readers: materialized, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows, purpose)

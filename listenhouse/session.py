@@ -30,6 +30,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return cluster_session({**options, **(settings or {})})
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent `steps`, run as by `in_parallel`."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

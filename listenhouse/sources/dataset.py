@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenhouse import scratch
 from listenhouse.entities import STAR, Entity
+from listenhouse.operators import flatten
 from listenhouse.session import in_parallel
 from listenhouse.sources import landing
 from listenhouse.sources.staging import StagedFiles, read_staged
@@ -30,6 +31,12 @@ class Dataset:
     def pages(self, fields: Iterable[str] = ()) -> DataFrame:
         return landing.read_pages(self.spark, self.pages_path, fields)
 
+    def listens(self) -> DataFrame:
+        return flatten.listens(self.pages(flatten.LISTEN_FIELDS))
+
+    def artist_listens(self) -> DataFrame:
+        return flatten.artist_listens(self.pages(flatten.ARTIST_LISTEN_FIELDS))
+
     def responses(self) -> DataFrame:
         return landing.read_responses(self.spark, self.responses_path)
 

@@ -1,24 +1,35 @@
 """The few things done to files directly, on whichever file system Spark uses for the path."""
 
+import copy
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# How often a change is worked out again because another writer got in first.
+ATTEMPTS = 10
+
+
+class Contention(RuntimeError):
+    """Other writers got in first on every attempt."""
+
 
 class Folder:
     """A path on one of Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._jvm = spark._jvm
+        given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child._path, child.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -28,17 +39,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of what the folder holds; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
-
-    def last_name(self) -> str | None:
-        """The greatest of `names`, without fetching the others from the JVM."""
         entries = self._system.listStatus(self._path) if self.exists() else []
-        if not len(entries):
-            return None
-        self.spark._jvm.java.util.Arrays.sort(entries)
-        return entries[len(entries) - 1].getPath().getName()
+        return [entry.getPath().getName() for entry in entries]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of `names` that matches a glob, without fetching the others from the JVM."""
+        entries = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -72,21 +79,26 @@ class Manifest:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current version's number and content; 0 and nothing if there is none."""
-        name = (self._root / "_versions").last_name()
+        name = (self._root / "_versions").last_name("[0-9]*")
         if name is None:
             return 0, {}
-        return int(name), json.loads(self._text(int(name)))
+        return int(name), self._read(int(name))["content"]
+
+    def attempts(self) -> Iterator[tuple[int, dict[str, Any]]]:
+        """`latest` again and again, for a loop that ends as soon as it has published."""
+        for _ in range(ATTEMPTS):
+            yield self.latest()
+        raise Contention(f"{self._root.path} changed during each of {ATTEMPTS} attempts")
 
     def publish(self, number: int, content: dict[str, Any]) -> bool:
         """Make `content` version `number`. False if another writer got that number first."""
         writer = uuid.uuid4().hex
-        text = json.dumps({**content, "writer": writer})
-        draft = self._root / f"_drafts/{writer}"
-        (draft / "manifest.json").write_text(text)
+        draft = self._root / f"_draft-{writer}"
+        (draft / "manifest.json").write_text(json.dumps({"writer": writer, "content": content}))
         # A folder that is renamed onto an existing one never replaces it. File systems differ
         # in how they report that, so the outcome is read back.
         draft.rename(self._root / f"_versions/{number:012d}")
-        return self._text(number) == text
+        return self._read(number)["writer"] == writer
 
-    def _text(self, number: int) -> str:
-        return (self._root / f"_versions/{number:012d}/manifest.json").read_text()
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads((self._root / f"_versions/{number:012d}/manifest.json").read_text())

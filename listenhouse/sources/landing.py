@@ -10,6 +10,7 @@ from listenhouse import schemas
 
 # Spark's parser accepts these departures from JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STATUSES = ("readable", "refused", "broken")
 _END_MARK = "listenhouse: end of body"
 
 

@@ -9,25 +9,18 @@ from pyspark.sql import functions as F
 
 from listenhouse import schemas
 from listenhouse.entities import Entity
+from listenhouse.functions.times import is_among
 from listenhouse.session import in_parallel
 from listenhouse.sources.files import Folder, Manifest
-from listenhouse.sources.table import ATTEMPTS, BusyTable, no_rows
 
 
 def read_staged(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """A staged Parquet file or folder, bound to the entity's declared columns.
+    """A staged Parquet file or folder, bound to the entity's declared columns and types.
 
-    The columns are taken from the files themselves, since reading with the declared schema
-    alone would hide a missing or extra one. `load_date` may be left out.
+    The names are taken from the files themselves, since reading with the declared schema alone
+    would hide a missing or extra column. `load_date` may be left out.
     """
-    return bind_staged(spark.read.option("mergeSchema", True).parquet(str(path)), entity)
-
-
-def bind_staged(rows: DataFrame, entity: Entity) -> DataFrame:
-    """`rows` in the entity's staged schema; raises `SchemaMismatch` if their columns differ."""
-    if "load_date" not in rows.columns:
-        rows = rows.withColumn("load_date", F.lit(None).cast("date"))
-    return schemas.bind(rows, entity.staged_schema, f"staged {entity.name}s")
+    return entity.bind_staged(spark.read.option("mergeSchema", True).parquet(str(path)))
 
 
 class StagingArea:
@@ -42,35 +35,33 @@ class StagingArea:
         self._root = Folder(spark, path)
         self._manifest = Manifest(self._root)
 
-    def stage(self, frames: Mapping[Entity, DataFrame], days: Collection[date] = ()) -> None:
+    def stage(self, frames: Mapping[Entity, DataFrame], days: Collection[date] = ()) -> list[date]:
         """Replace the days that `frames` have rows for, and also `days`, in each of the frames.
 
         Other days keep their files. A replaced day without new rows in a frame ends up empty.
+        Returns the days replaced.
         """
         run = f"run=r{uuid.uuid4().hex}"
 
         def write(entity: Entity) -> dict[str, str]:
             folder = self._root / f"{entity.name}/{run}"
-            rows = schemas.bind(frames[entity], entity.staged_schema, f"staged {entity.name}s")
-            rows.write.partitionBy("load_date").parquet(folder.path)
+            entity.bind_staged(frames[entity]).write.partitionBy("load_date").parquet(folder.path)
             dated = (name.split("=") for name in folder.names() if name.startswith("load_date="))
-            return {date.fromisoformat(day).isoformat(): run for _, day in dated}
+            return {day: run for _, day in dated}
 
         written = dict(zip(frames, in_parallel(self.spark, write, frames)))
         replaced = {day.isoformat() for day in days}.union(*written.values())
-        for _ in range(ATTEMPTS):
-            number, content = self._manifest.latest()
-            runs = content.get("runs", {})
+        replaced_days = sorted(map(date.fromisoformat, replaced))
+        for number, runs in self._manifest.attempts():
             for entity, fresh in written.items():
                 before = runs.get(entity.name, {})
                 runs[entity.name] = {d: r for d, r in before.items() if d not in replaced} | fresh
-            if self._manifest.publish(number + 1, {"runs": runs}):
-                return
-        raise BusyTable(self._root.path)
+            if self._manifest.publish(number + 1, runs):
+                return replaced_days
 
     def snapshot(self) -> "StagedDays":
         """All frames as they stand now."""
-        return StagedDays(self.spark, self._root.path, self._manifest.latest()[1].get("runs", {}))
+        return StagedDays(self.spark, self._root.path, self._manifest.latest()[1])
 
 
 class StagedDays:
@@ -86,6 +77,11 @@ class StagedDays:
         runs = self._runs.get(entity.name, {})
         return {date.fromisoformat(day): run for day, run in runs.items()}
 
+    def latest_day(self) -> date | None:
+        """The last day on which any frame has rows."""
+        days = (date.fromisoformat(day) for runs in self._runs.values() for day in runs)
+        return max(days, default=None)
+
     def read(self, entity: Entity, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Other days' folders are not even listed."""
         frame = f"{self._path}/{entity.name}"
@@ -94,11 +90,10 @@ class StagedDays:
             for day, run in self.days(entity).items()
             if days is None or day in days
         ]
-        schema = entity.staged_schema
         if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", frame)
-        return reader.parquet(*folders).select(*schema.names)
+            return schemas.no_rows(self.spark, entity.staged_schema)
+        reader = self.spark.read.schema(entity.staged_schema).option("basePath", frame)
+        return reader.parquet(*folders).drop("run")
 
 
 class StagedFiles:
@@ -110,14 +105,22 @@ class StagedFiles:
         self._frames = dict(zip(paths, frames))
 
     def days(self, entity: Entity) -> dict[date, str]:
-        """The days that have rows, each marked with its number of rows."""
-        dated = self._frames[entity].where(F.col("load_date").isNotNull())
-        return {day: str(rows) for day, rows in dated.groupBy("load_date").count().collect()}
+        """The days that have rows, each marked with a checksum of them."""
+        rows = self._frames[entity].where(F.col("load_date").isNotNull())
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)")).cast("string")
+        return dict(rows.groupBy("load_date").agg(checksum).collect())
+
+    def latest_day(self) -> date | None:
+        """The last day on which any frame has rows."""
+        days = in_parallel(
+            self.spark, lambda rows: rows.agg(F.max("load_date")).first()[0], self._frames.values()
+        )
+        return max(filter(None, days), default=None)
 
     def read(self, entity: Entity, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""
         rows = self._frames[entity]
-        return rows if days is None else rows.where(F.col("load_date").isin(list(days)))
+        return rows if days is None else rows.where(is_among(F.col("load_date"), days))
 
 
 Staged = StagedDays | StagedFiles

@@ -1,7 +1,7 @@
 """A table of Parquet folders that changes all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -12,18 +12,13 @@ from pyspark.sql.types import StructField, StructType
 from listenhouse import schemas
 from listenhouse.sources.files import Folder, Manifest
 
-# How often a change is worked out again because another writer got in first.
-ATTEMPTS = 10
+Change = Callable[[DataFrame], DataFrame]
 
 
 class MissingTable(LookupError):
     """A job needs a table that nobody has created."""
 
 
-class BusyTable(RuntimeError):
-    """Other writers got in first on every attempt."""
-
-
 @dataclass(frozen=True)
 class Version:
     """What a table holds at one moment.
@@ -32,7 +27,6 @@ class Version:
     it. Appended folders never are, as that would scatter each small batch over many files.
     """
 
-    number: int
     columns: dict[str, Any]
     folders: list[str] = field(default_factory=list)
     partitioning: dict[str, str] = field(default_factory=dict)
@@ -42,11 +36,20 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    def extends(self, folders: list[str]) -> bool:
+        """Whether the table has only been appended to since it consisted of `folders`."""
+        return bool(folders) and self.folders[: len(folders)] == folders
+
+    def without(self, folders: list[str]) -> "Version":
+        """The part that was appended since then, given that this version `extends` them."""
+        return replace(self, folders=self.folders[len(folders) :], partitioning={})
+
 
 @dataclass(frozen=True)
 class Written:
-    """The rows that one change wrote, read back from their files, and their number."""
+    """The rows that one change wrote, read back from their `folder`, and their number."""
 
+    folder: str
     rows: DataFrame
     count: int
 
@@ -72,32 +75,29 @@ class Table:
         return self._manifest.latest()[0] > 0
 
     def current(self) -> Version:
-        number, content = self._manifest.latest()
-        if not number:
-            raise MissingTable(f"there is no table at {self.path}")
-        content.pop("writer")
-        return Version(**content)
+        return next(self._attempts())[1]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows. Later changes do not show in the returned DataFrame."""
         version = version or self.current()
-        return self.read_partitioned(version).select(*version.schema.names)
+        return self.read_partitioned(version).drop(*version.partitioning)
 
     def read_partitioned(self, version: Version | None = None) -> DataFrame:
         """The table's rows with any partition columns, on which filters skip whole folders."""
         version = version or self.current()
         if not version.partitioning:
             return self._scan(version.folders, version.schema)
-        derived = {name: F.expr(sql) for name, sql in version.partitioning.items()}
-        appended = self._scan(version.folders[1:], version.schema).withColumns(derived)
+        appended = _with_layout(
+            self._scan(version.folders[1:], version.schema), version.partitioning
+        )
         return self._scan(version.folders[:1], appended.schema).unionByName(appended)
 
     def create(self, schema: StructType, rows: DataFrame | None = None) -> bool:
         """Create the table, with `rows` if given. False, and no change, if it exists."""
         if self.exists():
             return False
-        folders = [] if rows is None else [self._write(schemas.bind(rows, schema, self.path))[0]]
-        return self._publish(Version(1, schema.toNullable().jsonValue(), folders))
+        folders = [] if rows is None else [self._write(self._bound(rows, schema)).folder]
+        return self._publish(1, Version(_described(schema), folders))
 
     def create_over(self, source: "str | Table") -> bool:
         """Create the table as a copy of another, or of Parquet at a path, without copying files.
@@ -105,91 +105,107 @@ class Table:
         Changes go to this table's own folder, so the source is never touched.
         """
         if isinstance(source, Table):
-            return self._publish(replace(source.current(), number=1))
+            return self._publish(1, source.current())
         schema = self.spark.read.parquet(source).schema
-        return self._publish(Version(1, schema.jsonValue(), [Folder(self.spark, source).path]))
+        return self._publish(1, Version(_described(schema), [Folder(self.spark, source).path]))
 
     def append(
         self,
-        rows_for: Callable[[DataFrame], DataFrame],
+        rows_for: Change,
         remarks: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> Written:
-        """Add rows, matched to the table's columns by name. `properties` are set with them."""
-        for _ in range(ATTEMPTS):
-            base = self.current()
-            rows = rows_for(self.read(base))
-            declared = StructType(base.schema.fields + [rows.schema[name] for name in remarks])
-            folder, written = self._write(schemas.bind(rows, declared, self.path))
+        """Add rows, matched to the table's columns by name. `properties` are set with them.
+
+        `rows_for` sees the partition columns too, so that it can leave stored folders unread.
+        """
+        for number, base in self._attempts():
+            rows = self._bound(rows_for(self.read_partitioned(base)), base.schema, remarks)
+            written = self._write(rows)
             after = replace(
                 base,
-                folders=[*base.folders, folder] if written.count else base.folders,
+                folders=[*base.folders, written.folder] if written.count else base.folders,
                 properties={**base.properties, **(properties or {})},
             )
-            if after == base or self._publish(replace(after, number=base.number + 1)):
+            if after == base or self._publish(number + 1, after):
                 return written
-        raise BusyTable(self.path)
 
     def rewrite(
         self,
-        rows_for: Callable[[DataFrame], DataFrame],
+        rows_for: Change,
         remarks: Sequence[str] = (),
         partitioning: Mapping[str, str] | None = None,
     ) -> Written:
         """Replace all rows by what `rows_for` makes of them, laid out by `partitioning`."""
-        for _ in range(ATTEMPTS):
-            base = self.current()
+        for number, base in self._attempts():
             layout = dict(base.partitioning if partitioning is None else partitioning)
-            rows = rows_for(self.read(base))
-            declared = StructType(base.schema.fields + [rows.schema[name] for name in remarks])
-            folder, written = self._write(schemas.bind(rows, declared, self.path), layout)
-            after = replace(base, number=base.number + 1, folders=[folder], partitioning=layout)
-            if self._publish(after):
+            rows = self._bound(rows_for(self.read(base)), base.schema, remarks)
+            written = self._write(rows, layout)
+            after = replace(base, folders=[written.folder], partitioning=layout)
+            if self._publish(number + 1, after):
                 return written
-        raise BusyTable(self.path)
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         """Make `rows` the whole table, columns included, creating it if need be; read it back."""
-        folder, written = self._write(rows)
-        columns = rows.schema.toNullable().jsonValue()
-        for _ in range(ATTEMPTS):
-            number = self._manifest.latest()[0] + 1
-            if self._publish(Version(number, columns, [folder], {}, dict(properties or {}))):
+        written = self._write(rows)
+        after = Version(_described(rows.schema), [written.folder], {}, dict(properties or {}))
+        for number, _ in self._manifest.attempts():
+            if self._publish(number + 1, after):
                 return written.rows
-        raise BusyTable(self.path)
 
     def add_columns(self, columns: Sequence[StructField]) -> list[str]:
         """Add those of `columns` that the table lacks, and name them. No file is rewritten."""
-        for _ in range(ATTEMPTS):
-            base = self.current()
+        for number, base in self._attempts():
             added = [column for column in columns if column.name not in base.schema.names]
-            wider = StructType(base.schema.fields + added).toNullable().jsonValue()
-            if not added or self._publish(replace(base, number=base.number + 1, columns=wider)):
+            wider = replace(base, columns=_described(StructType(base.schema.fields + added)))
+            if not added or self._publish(number + 1, wider):
                 return [column.name for column in added]
-        raise BusyTable(self.path)
+
+    def set_properties(self, properties: Mapping[str, Any]) -> None:
+        """Keep some facts about the table with it, such as which days it has been given."""
+        for number, base in self._attempts():
+            after = replace(base, properties={**base.properties, **properties})
+            if after == base or self._publish(number + 1, after):
+                return
+
+    def unused_folders(self) -> list[str]:
+        """What superseded, failed and unfinished changes wrote. Nothing here ever removes it."""
+        data = self._root / "data"
+        found = {f"{data.path}/{name}" for name in data.names()}
+        return sorted(found - set(self.current().folders))
+
+    def _attempts(self) -> Iterator[tuple[int, Version]]:
+        for number, content in self._manifest.attempts():
+            if not number:
+                raise MissingTable(f"there is no table at {self.path}")
+            yield number, Version(**content)
+
+    def _publish(self, number: int, version: Version) -> bool:
+        return self._manifest.publish(number, asdict(version))
+
+    def _bound(self, rows: DataFrame, schema: StructType, remarks: Sequence[str] = ()) -> DataFrame:
+        declared = StructType(schema.fields + [rows.schema[name] for name in remarks])
+        return schemas.bind(rows, declared, f"rows for {self.path}")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, schema)
+            return schemas.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(
-        self, rows: DataFrame, partitioning: Mapping[str, str] | None = None
-    ) -> tuple[str, Written]:
+    def _write(self, rows: DataFrame, partitioning: Mapping[str, str] | None = None) -> Written:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         layout = list(partitioning or ())
         if layout:
-            rows = rows.withColumns({name: F.expr(sql) for name, sql in partitioning.items()})
-            rows = rows.hint("rebalance", *layout)
+            # Rebalancing gives each partition one file, and splits only those that are too large.
+            rows = _with_layout(rows, partitioning).hint("rebalance", *layout)
         seen = Observation()
         rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(layout).parquet(folder)
-        return folder, Written(self._scan([folder], rows.schema), seen.get["rows"])
+        return Written(folder, self._scan([folder], rows.schema), seen.get["rows"])
+
 
-    def _publish(self, version: Version) -> bool:
-        return self._manifest.publish(version.number, asdict(version))
+def _with_layout(rows: DataFrame, partitioning: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in partitioning.items()})
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(*nulls).limit(0)
+def _described(schema: StructType) -> dict[str, Any]:
+    return schema.toNullable().jsonValue()

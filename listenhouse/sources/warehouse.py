@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from listenhouse.entities import STAR
 from listenhouse.sources.files import Folder
 from listenhouse.sources.table import Table
 
@@ -21,14 +20,11 @@ class Warehouse:
         """Where the rows go that could not be put into the table `name`."""
         return self.table(f"rejected_{name}")
 
-    def create_views(self) -> list[str]:
+    def table_names(self) -> list[str]:
+        found = Folder(self.spark, self.path).names()
+        return sorted(name for name in found if self.table(name).exists())
+
+    def create_views(self) -> None:
         """Make the current rows of every table available to `spark.sql` under the table's name."""
-        names = [name for name in Folder(self.spark, self.path).names() if self.table(name).exists()]
-        for name in names:
+        for name in self.table_names():
             self.table(name).read_partitioned().createOrReplaceTempView(name)
-        return sorted(names)
-
-    def create_star(self) -> None:
-        """Create whichever of the four star tables are missing, empty."""
-        for entity in STAR:
-            self.table(entity.table).create(entity.schema)
