@@ -12,6 +12,11 @@ def statement(package: str, name: str) -> str:
     return with_terms((files(package) / "sql" / f"{name}.sql").read_text("utf-8"))
 
 
+def stated(package: str) -> list[str]:
+    """The names of a package's statements."""
+    return sorted(file.name.removesuffix(".sql") for file in (files(package) / "sql").iterdir())
+
+
 def with_terms(query: str) -> str:
     """`query` preceded by the shared terms that it may use, such as `items` and `listens`."""
     terms = (files("listenhouse") / "terms.sql").read_text("utf-8")

@@ -18,6 +18,7 @@ _FIELD = r"[0-9]{1,2}"
 PLAY_TIME = rf"\A{_YEAR}-{_FIELD}-{_FIELD}[Tt]{_FIELD}:{_FIELD}:{_FIELD}\.[0-9]{{1,6}}[Zz]\z"
 RELEASE_DATE = rf"\A{_YEAR}(-{_FIELD}){{0,2}}\z"
 
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 
 
@@ -42,12 +43,17 @@ def release_precision(text: Column) -> Column:
     )
 
 
+def in_utc(instant: Column) -> Column:
+    """The zone-less UTC time of an instant."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * F.lit(MICROSECOND)
+
+
 def micros(span: timedelta) -> int:
     """A length of time in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
-def ticks(time: Column, length: timedelta = timedelta(microseconds=1)) -> Column:
+def ticks(time: Column, length: timedelta = MICROSECOND) -> Column:
     """How many whole periods of `length` lie between the start of year 1 and `time`."""
     return F.call_function("div", time - _origin(), F.lit(length))
 

@@ -100,13 +100,12 @@ def calendar_rollup(plays: DataFrame) -> DataFrame:
     )
 
     def starts(grain: str) -> Column:
-        return F.array_distinct(F.transform("days", lambda day: F.trunc(day, grain)))
+        return F.array_distinct(F.transform("days", lambda day: F.trunc(day, grain))).alias(grain)
 
-    no_date = F.array(F.lit(None).cast("date"))
-    grains = {"day": F.col("days"), "month": starts("month"), "year": starts("year"), "all": no_date}
-    periods = ids.unpivot(
-        "kind", [dates.alias(grain) for grain, dates in grains.items()], "grain", "starts"
-    ).select("kind", "grain", F.explode("starts").alias("period_start"))
+    grains = F.col("days").alias("day"), starts("month"), starts("year"), F.array().alias("all")
+    periods = ids.unpivot("kind", grains, "grain", "starts").select(
+        "kind", "grain", F.explode_outer("starts").alias("period_start")
+    )
     overall = plays.sparkSession.range(1).select(F.lit("all").alias("grain"))
     return (
         union_all([periods, overall])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from listenhouse import schemas
+from listenhouse.functions.times import in_utc
 
 # Spark's parser accepts these departures from JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,6 +25,22 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(str(path))
 
 
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Responses that landed as one JSON file each, in folders named `listener_id=<number>`.
+
+    A response is identified by its file's path and counts as fetched when the file was written.
+    Files outside such folders belong to listener 0.
+    """
+    files = spark.read.text(str(path), wholetext=True)
+    listener = F.col("listener_id") if "listener_id" in files.columns else F.lit(0)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        listener.cast("bigint").alias("listener_id"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
     """Audio feature lookups, one row for each time a track was asked for."""
     return spark.read.schema(schemas.LOOKUPS).parquet(str(path))
