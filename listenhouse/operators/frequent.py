@@ -28,7 +28,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark would also combine the sketches of an empty task, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), room).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -1,6 +1,7 @@
 """Joins that hold up when neither side is small and one key holds much of the data."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -8,10 +9,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenhouse.operators.frequent import frequent_values
 from listenhouse.sizes import is_small
 
-# A key is hot if it holds this share of the rows, which bounds how many keys can be.
+# Rows are counted in this many buckets of keys, however many keys there are.
+BUCKETS = 8192
+# A bucket's keys are hot if it holds this share of the rows, which is eight times its due.
 HOT_SHARE = 0.001
 # A hot key is split until each piece is this share of an average shuffle partition.
 PIECE_SHARE = 0.25
@@ -43,7 +45,7 @@ class Salt:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = [*key, self.name]
-        self._pieces = _pieces_per_key(rows, F.xxhash64(*key))
+        self._pieces = _pieces_per_key(rows, key)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put each row into one of its key's pieces."""
@@ -69,12 +71,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _pieces_per_key(rows: DataFrame, key_hash: Column) -> Column:
+def _pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+    counts = Counter(dict(rows.groupBy(bucket).count().collect()))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = frequent_values(rows, key_hash, HOT_SHARE, HOT_SHARE / 4).collect()
-    pieces = {key: math.ceil(count / total * partitions / PIECE_SHARE) for key, count, total in hot}
-    split = {key: count for key, count in pieces.items() if count > 1}
-    if not split:
+    total = counts.total()
+    pieces = {
+        number: math.ceil(count / total * partitions / PIECE_SHARE)
+        for number, count in counts.most_common()
+        if count / total > max(HOT_SHARE, PIECE_SHARE / partitions)
+    }
+    if not pieces:
         return F.lit(1)
-    by_key = F.map_from_arrays(F.lit(list(split)), F.lit(list(split.values())))
-    return F.when(key_hash.isin(list(split)), by_key[key_hash]).otherwise(1)
+    by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    return F.when(bucket.isin(list(pieces)), by_bucket[bucket]).otherwise(1)
