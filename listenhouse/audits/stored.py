@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from listenhouse.entities import Entity
 from listenhouse.functions.nulls import present
-from listenhouse.operators.dedupe import count_variants
+from listenhouse.operators.dedupe import count_variants, maybe_repeated
 from listenhouse.operators.joins import lookup
 
 
 def duplicate_ids(entity: Entity, stored: DataFrame) -> DataFrame:
     """The ids stored more than once, with their numbers of rows and of distinct rows."""
-    repeated = count_variants(stored, entity.key).where(F.col("copies") > 1)
-    return repeated.select(*entity.labels(), "copies", "variants")
+    counts = count_variants(maybe_repeated(stored, entity.key), entity.key)
+    return counts.where(F.col("copies") > 1).select(*entity.labels(), "copies", "variants")
 
 
 def orphans(plays: DataFrame, entity: Entity, dimension: DataFrame) -> DataFrame:
@@ -31,11 +31,11 @@ def orphans(plays: DataFrame, entity: Entity, dimension: DataFrame) -> DataFrame
 
 def respelled_plays(plays: DataFrame) -> DataFrame:
     """The plays stored under several ids, because their time was spelled in several ways."""
+    play = ["track_id", "played_at"]
     return (
-        plays.select("track_id", "played_at", "play_id")
-        .where(present("track_id", "played_at"))
+        maybe_repeated(plays.select(*play, "play_id").where(present(*play)), play)
         .distinct()
-        .groupBy("track_id", "played_at")
+        .groupBy(*play)
         .agg(
             F.count("*").alias("id_count"),
             F.min("play_id").alias("least_play_id"),

@@ -7,13 +7,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from listenhouse.catalog import QUERIES
 from listenhouse.entities import PLAY, STAR, TRACK
 from listenhouse.plans import backfill, extract, ingest, load, maintain, runs, setup
+from listenhouse.queries import QUERIES
 from listenhouse.session import cluster_session, local_session
 from listenhouse.sources import landing
+from listenhouse.sources.dataset import Dataset
 from listenhouse.sources.staging import StagingArea
-from listenhouse.sources.warehouse import Warehouse
+from listenhouse.sources.warehouse import open_warehouse
 from listenhouse.streaming import tallies
 from listenhouse.streaming.feeds import Feed
 from listenhouse.streaming.loads import start_loads
@@ -27,12 +28,14 @@ _ARGUMENTS = {
     "entity": {"choices": _ENTITIES},
     "tally": {"choices": _TALLIES},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
-    "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
-    "--development": {"required": True, "help": "warehouse that gets the refreshed table"},
+    "--warehouse": {"required": True, "help": "a folder, or a database as in catalog:core"},
+    "--development": {"required": True, "help": "the warehouse of the backfilled table"},
     "--staging": {"required": True, "help": "folder of the staging area"},
     "--pages": {"required": True, "help": "history pages, as Parquet"},
+    "--decoded": {"required": True, "help": "new folder for the decoded responses"},
     "--lookups": {"required": True, "help": "audio feature lookups, as Parquet"},
     "--input": {"required": True, "help": "file or folder to read"},
+    "--rows-from": {"help": "dataset folder with exports of the tables, to start them with"},
     "--output": {"help": "new folder for the result; without it the first rows are shown"},
     "--day": {"type": date.fromisoformat, "help": "a day, as YYYY-MM-DD"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
@@ -72,21 +75,23 @@ def _policy(given: Namespace) -> load.Policy:
     return load.Policy(given.strict, given.same_days_only)
 
 
-@_command("create", "--warehouse")
+@_command("create", "--warehouse", "--rows-from")
 def _create(spark: SparkSession, given: Namespace) -> str:
     """Create the missing tables, and add any columns that older ones lack."""
-    warehouse = Warehouse(spark, given.warehouse)
-    done = [f"created {name}" for name in setup.create_tables(warehouse)]
+    warehouse = open_warehouse(spark, given.warehouse)
+    exported = STAR if given.rows_from else ()
+    rows = {entity: Dataset(spark, given.rows_from).stored(entity) for entity in exported}
+    done = [f"created {name}" for name in setup.create_tables(warehouse, rows)]
     done += [f"added {e.table}.{column}" for e in STAR for column in setup.widen(warehouse, e)]
     return "\n".join(done)
 
 
-@_command("decode", "--input", "--json-files", "--pages", "--warehouse")
-def _decode(spark: SparkSession, given: Namespace) -> None:
-    """Decode JSON responses into a new folder of pages, setting unreadable ones aside."""
+@_command("decode", "--input", "--json-files", "--decoded", "--warehouse")
+def _decode(spark: SparkSession, given: Namespace) -> str:
+    """Decode JSON responses, setting unreadable ones aside, and print the folder of the pages."""
     read = landing.read_response_files if given.json_files else landing.read_responses
-    quarantine = Warehouse(spark, given.warehouse).quarantine("responses")
-    ingest.decode_to_pages(read(spark, given.input), given.pages, quarantine)
+    quarantine = open_warehouse(spark, given.warehouse).quarantine("responses")
+    return ingest.decode_to_pages(read(spark, given.input), given.decoded, quarantine)
 
 
 @_command("extract", "--pages", "--lookups", "--staging", "--day")
@@ -101,13 +106,13 @@ def _extract(spark: SparkSession, given: Namespace) -> str:
 def _load(spark: SparkSession, given: Namespace) -> runs.Report:
     """Load one staged day, by default the latest, into the four tables."""
     staged = StagingArea(spark, given.staging).snapshot()
-    return runs.load_day(staged, Warehouse(spark, given.warehouse), given.day, _policy(given))
+    return runs.load_day(staged, open_warehouse(spark, given.warehouse), given.day, _policy(given))
 
 
 @_command("load-file", "entity", "--input", *_LOADING)
 def _load_file(spark: SparkSession, given: Namespace) -> runs.Report:
     """Load a staged Parquet file or folder into one table."""
-    entity, warehouse = _ENTITIES[given.entity], Warehouse(spark, given.warehouse)
+    entity, warehouse = _ENTITIES[given.entity], open_warehouse(spark, given.warehouse)
     return runs.Report({entity: load.load_path(entity, given.input, warehouse, _policy(given))}, {})
 
 
@@ -115,28 +120,41 @@ def _load_file(spark: SparkSession, given: Namespace) -> runs.Report:
 def _catch_up(spark: SparkSession, given: Namespace) -> runs.Report:
     """Load all staged days that are not recorded as loaded."""
     staged = StagingArea(spark, given.staging).snapshot()
-    return runs.catch_up(staged, Warehouse(spark, given.warehouse), _policy(given))
+    return runs.catch_up(staged, open_warehouse(spark, given.warehouse), _policy(given))
 
 
 @_command("run", "--pages", "--lookups", "--staging", *_LOADING)
 def _run(spark: SparkSession, given: Namespace) -> runs.Report:
     """Extract the pages and load them into the four tables."""
     paths = given.pages, given.lookups, given.staging
-    return runs.extract_and_load(*paths, Warehouse(spark, given.warehouse), _policy(given))
+    return runs.extract_and_load(*paths, open_warehouse(spark, given.warehouse), _policy(given))
+
+
+@_command("recover", "--warehouse")
+def _recover(spark: SparkSession, given: Namespace) -> runs.Report:
+    """Load the quarantined plays whose time is only spelled in an unusual way."""
+    return runs.Report({PLAY: load.recover_plays(open_warehouse(spark, given.warehouse))}, {})
 
 
 @_command("backfill", "--warehouse", "--lookups", "--development")
 def _backfill(spark: SparkSession, given: Namespace) -> None:
     """Write all stored tracks with their current audio features to a development warehouse."""
-    source = Warehouse(spark, given.warehouse).table(TRACK.table)
-    target = Warehouse(spark, given.development).table(TRACK.table)
+    source = open_warehouse(spark, given.warehouse).table(TRACK.table)
+    target = open_warehouse(spark, given.development).table(TRACK.table)
     backfill.backfill(source, landing.read_lookups(spark, given.lookups), target)
 
 
+@_command("promote", "--development", "--warehouse")
+def _promote(spark: SparkSession, given: Namespace) -> None:
+    """Give the stored tracks the features of the development warehouse's backfilled table."""
+    development = open_warehouse(spark, given.development).table(TRACK.table)
+    backfill.promote(development, open_warehouse(spark, given.warehouse).table(TRACK.table))
+
+
 @_command("fill-features", "--warehouse", "--lookups")
 def _fill_features(spark: SparkSession, given: Namespace) -> None:
     """Fill the empty audio features of stored tracks in place."""
-    tracks = Warehouse(spark, given.warehouse).table(TRACK.table)
+    tracks = open_warehouse(spark, given.warehouse).table(TRACK.table)
     backfill.fill_missing(tracks, landing.read_lookups(spark, given.lookups))
 
 
@@ -145,20 +163,20 @@ def _upsert(spark: SparkSession, given: Namespace) -> None:
     """Let the newest staged record of each id replace the stored ones."""
     entity = _ENTITIES[given.entity]
     staged = StagingArea(spark, given.staging).snapshot().read(entity)
-    maintain.upsert(entity, staged, Warehouse(spark, given.warehouse).table(entity.table))
+    maintain.upsert(entity, staged, open_warehouse(spark, given.warehouse).table(entity.table))
 
 
 @_command("compact", "--warehouse")
 def _compact(spark: SparkSession, given: Namespace) -> str:
-    """Rewrite the fact table with one row per play, in a folder per play date."""
-    kept = maintain.compact(Warehouse(spark, given.warehouse).table(PLAY.table))
-    return f"{PLAY.table}: kept {kept.count} rows"
+    """Rewrite the four tables with one row per id, and the plays grouped by their date."""
+    compacted = maintain.compact(open_warehouse(spark, given.warehouse))
+    return "\n".join(f"{e.table}: kept {kept.count} rows" for e, kept in compacted.items())
 
 
 @_command("unused", "--warehouse")
 def _unused(spark: SparkSession, given: Namespace) -> str:
     """List the data folders that no table uses any longer."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = open_warehouse(spark, given.warehouse)
     tables = (warehouse.table(name) for name in warehouse.table_names())
     return "\n".join(folder for table in tables for folder in table.unused_folders())
 
@@ -166,14 +184,14 @@ def _unused(spark: SparkSession, given: Namespace) -> str:
 @_command("stream", "--pages", "--lookups", "--every", *_LOADING)
 def _stream(spark: SparkSession, given: Namespace) -> None:
     """Load pages into the four tables as their files land."""
-    pages, warehouse = Feed(given.pages, interval=given.every), Warehouse(spark, given.warehouse)
+    pages, warehouse = Feed(given.pages, interval=given.every), open_warehouse(spark, given.warehouse)
     start_loads(pages, given.lookups, warehouse, STAR, _policy(given)).awaitTermination()
 
 
 @_command("follow", "tally", "--input", "--warehouse", "--every")
 def _follow(spark: SparkSession, given: Namespace) -> None:
     """Keep a running table current as its input files land."""
-    table = RunningTable(Warehouse(spark, given.warehouse), _TALLIES[given.tally])
+    table = RunningTable(open_warehouse(spark, given.warehouse), _TALLIES[given.tally])
     table.run(Feed(given.input, interval=given.every))
 
 

@@ -17,6 +17,11 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _FIELD = r"[0-9]{1,2}"
 PLAY_TIME = rf"\A{_YEAR}-{_FIELD}-{_FIELD}[Tt]{_FIELD}:{_FIELD}:{_FIELD}\.[0-9]{{1,6}}[Zz]\z"
 RELEASE_DATE = rf"\A{_YEAR}(-{_FIELD}){{0,2}}\z"
+# Other spellings that still name one instant. The groups are the date, the time and any offset.
+LOOSE_PLAY_TIME = (
+    rf"\A\s*({_YEAR}-{_FIELD}-{_FIELD})[Tt ]({_FIELD}:{_FIELD}:{_FIELD}(?:\.[0-9]+)?)"
+    r"(?:[Zz]|([+-][01][0-9]:[0-5][0-9]))\s*\z"
+)
 
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
@@ -28,6 +33,17 @@ def play_time(text: Column) -> Column:
     return F.when(text.rlike(PLAY_TIME), wall_time.try_cast("timestamp_ntz"))
 
 
+def loose_play_time(text: Column) -> Column:
+    """`play_time` that also takes any fraction or none, a space for the T, and outer spaces.
+
+    A time with an offset in place of the Z is moved to UTC.
+    """
+    day, clock, offset = (F.regexp_extract(text, LOOSE_PLAY_TIME, group) for group in (1, 2, 3))
+    ahead = F.when(offset != "", offset).otherwise("00:00").cast("interval hour to minute")
+    time = F.concat(day, F.lit("T"), clock).try_cast("timestamp_ntz") - ahead
+    return F.when(F.year(time).between(date.min.year, date.max.year), time)
+
+
 def release_date(text: Column) -> Column:
     """The first day of the year, month or day that the text names, or null if it names none."""
     return F.when(text.rlike(RELEASE_DATE), text.try_cast("date"))

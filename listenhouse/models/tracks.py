@@ -22,8 +22,7 @@ EMBEDDING_PASSES = 2
 
 def similar_tracks(sounds: DataFrame, wanted: int = NEIGHBOURS, reach: float = REACH) -> DataFrame:
     """For each track of `sound_vectors`, those that sound most alike; exact with a `reach` of 1."""
-    points = scratch.materialize(sounds, "sounds")
-    found = nearest_neighbours(points, len(UNIT_FEATURES), wanted, reach)
+    found = nearest_neighbours(sounds, len(UNIT_FEATURES), wanted, reach)
     return found.withColumnRenamed("id", "track_id")
 
 

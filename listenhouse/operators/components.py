@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         components = _follow(earlier, "component", components, earlier)
         components = scratch.materialize(components, "components")
-    return components
+    return components.select("node", "component")
 
 
 def _follow(rows: DataFrame, name: str, merged: DataFrame, hot_in: DataFrame) -> DataFrame:

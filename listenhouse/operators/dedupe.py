@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenhouse import scratch
+from listenhouse.sizes import is_small
+
 
 def least_per_key(
     rows: DataFrame, key: Sequence[str], first_by: Sequence[str] = (), **totals: Column
@@ -48,6 +51,22 @@ def count_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return count_copies(rows).groupBy(*key).agg(*totals)
 
 
+def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those `rows` whose key occurs more than once.
+
+    Where repeats are rare, finding them by an eight-byte hash spares shuffling every row whole.
+    If they turn out to be too many to broadcast, all rows are returned.
+    """
+    if is_small(rows):
+        return rows
+    hashed = F.xxhash64(*key).alias("_hash")
+    repeats = count_copies(rows.select(hashed)).where(F.col("copies") > 1).drop("copies")
+    repeats = scratch.materialize(repeats, "repeats")
+    if not is_small(repeats):
+        return rows
+    return rows.select("*", hashed).join(F.broadcast(repeats), "_hash", "left_semi").drop("_hash")
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -10,15 +10,23 @@ from listenhouse.operators.dedupe import least_per_key
 from listenhouse.operators.joins import join_null_safe, union_all
 from listenhouse.sizes import broadcast_limit, estimated_bytes, is_small
 
+# Keys that take more than this many times the bytes of a Bloom filter set most of its bits.
+FILTER_CAPACITY = 16
+
 
 def new_records(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], first_by: Sequence[str] = ()
+    batch: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    first_by: Sequence[str] = (),
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """One record of `batch`, the least by `least_per_key`, for each key that `stored` lacks.
 
     Only the key columns of `stored` are read. If they are too many to broadcast, both sides go
     through one aggregate in place of an anti join. That takes a single shuffle, and the copies
-    of a key, on either side, are reduced before it.
+    of a key, on either side, are reduced before it. The batch's keys may be read a second time;
+    if that is costly, name a cheaper frame that has them all as `keys_in`.
     """
     held = stored.select(*key)
     if is_small(held):
@@ -27,9 +35,10 @@ def new_records(
 
     rest = [name for name in batch.columns if name not in (*key, *first_by)]
     offered = batch.select(*key, F.struct(*first_by, *rest).alias("_record"))
+    near = keys_near(batch if keys_in is None else keys_in, held, key)
     record = F.col("_record")
     return (
-        union_all([offered, keys_near(batch, held, key)])
+        union_all([offered, near])
         .groupBy(*key)
         .agg(F.min(record).alias("_record"), F.every(record.isNotNull()).alias("_is_new"))
         .where("_is_new")
@@ -42,12 +51,13 @@ def keys_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     """The key columns of at least those `stored` rows whose key is in `batch`, repeats included.
 
     A day's batch should not cause every stored key to be shuffled. So the stored keys pass
-    through a Bloom filter of the batch as they are read. The filter is sized to the session's
-    broadcast limit, whatever the batch: too large a batch only lets more keys through.
+    through a Bloom filter of the batch as they are read. The filter is never larger than the
+    session's broadcast limit, and is left out for a batch that would overfill it.
     """
     wanted, held = batch.select(*key), stored.select(*key)
-    words = broadcast_limit(batch.sparkSession) // bloom.ROW_BYTES
-    if words < 1 or is_small(held) or estimated_bytes(held) <= estimated_bytes(wanted):
+    limit = broadcast_limit(batch.sparkSession)
+    words, most = limit // bloom.ROW_BYTES, min(estimated_bytes(held), FILTER_CAPACITY * limit)
+    if words < 1 or is_small(held) or estimated_bytes(wanted) >= most:
         return held
     summary = F.broadcast(bloom.summarize(wanted, key, words))
     return bloom.probe(held, summary, key, words).where("maybe_held").select(*key)

@@ -1,16 +1,17 @@
 """The nearest neighbours of every point, for short vectors.
 
 Space is cut at quantiles, one axis after another, into cells of about a thousand points. A point
-first searches its own cell. That tells how far its neighbours can be at most, and it then visits
-only the cells within that distance. The cuts are tables like any other, so nothing that grows
+first searches its own cell. That tells how far its neighbours can be at most, and it then searches
+only the other cells within that radius. The cuts are tables like any other, so nothing that grows
 with the points has to fit in one place.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
@@ -21,112 +22,127 @@ CELL_POINTS = 1024
 LEAST_WAYS = 4
 # Points are moved by less than this when they are placed, so that equal ones can be cut apart.
 JITTER = 1e-9
+# This many points are compared with a cell at once, so that their distances stay in the cache.
+BLOCK_POINTS = 64
+
+
+class Level(NamedTuple):
+    """For each `cell` so far, the `cuts` along one axis that divide it into equal parts."""
+
+    axis: int
+    ways: int
+    cells: DataFrame
 
 
 def nearest_neighbours(
     points: DataFrame, length: int, wanted: int, reach: float = 1.0, cell_points: int = CELL_POINTS
 ) -> DataFrame:
-    """`id`, `neighbour_rank`, `neighbour_id` and true `distance` for written `id` and `vector` rows.
+    """`id`, `neighbour_rank`, `neighbour_id` and true `distance` for rows of `id` and `vector`.
 
-    With a `reach` of 1 the result is exact. A lower one skips the cells that only the rim of the
-    search touches, and no neighbour is then more than 1 / reach times as far as the true one.
+    With a `reach` of 1 the result is exact. A lower one searches that share of the radius only,
+    and no neighbour is then more than 1 / reach times as far as the true one.
     """
-    levels = _cut(points, length, cell_points)
-    placed = _place(points, levels)
-    at_home = scratch.materialize(_search(placed, placed, wanted + 1), "neighbours")
+    points = scratch.materialize(points.withColumn("cell", F.lit(0).cast("bigint")), "points")
+    levels, placed = _cut(points, length, cell_points)
+    unbounded = placed.withColumn("radius", F.lit(math.inf))
+    own = _search(unbounded, placed, wanted + 1, keep=["id", "vector", "cell"])
+    own = scratch.materialize(own, "neighbours")
 
     radius = F.coalesce(F.get("found", wanted)["distance"], F.lit(math.inf))
-    travellers = at_home.select("id", "vector", F.col("cell").alias("home"), radius.alias("radius"))
-    visits = _route(travellers.where(F.col("radius") > 0), levels, reach * F.col("radius"))
-    abroad = _search(visits.where(F.col("cell") != F.col("home")), at_home, wanted)
-
-    nearer = abroad.select("id", "radius", F.inline("found")).where("distance < radius")
-    nearest_first = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    bounds = own.select("id", F.col("cell").alias("own_cell"), radius.alias("radius"))
+    visits = points.join(bounds.where(F.col("radius") > 0), "id")
+    visits = _route(visits, levels, reach * F.col("radius")).where("cell != own_cell")
+    others = _search(visits.drop("own_cell"), own, wanted, keep=["id"])
+
+    # A point has no more lists than the cells that it searched, and these are few.
+    nearest = F.sort_array(F.flatten(F.collect_list("found")))
+    not_itself = F.filter("found", lambda found: found["neighbour_id"] != F.col("id"))
     return (
-        at_home.select("id", F.inline("found"))
-        .unionByName(nearer.drop("radius"))
-        .where(F.col("neighbour_id") != F.col("id"))
-        .withColumn("neighbour_rank", F.row_number().over(nearest_first))
-        .where(F.col("neighbour_rank") <= wanted)
-        .select("id", "neighbour_rank", "neighbour_id", "distance")
+        own.select("id", "found")
+        .unionByName(others)
+        .groupBy("id")
+        .agg(nearest.alias("found"))
+        .select("id", F.posexplode(F.slice(not_itself, 1, wanted)).alias("index", "found"))
+        .withColumn("neighbour_rank", F.col("index") + 1)
+        .select("id", "neighbour_rank", "found.neighbour_id", "found.distance")
     )
 
 
-def _cut(points: DataFrame, length: int, cell_points: int) -> list[DataFrame]:
-    """For each axis in turn, the `cuts` that divide every `cell` so far into equal parts."""
+def _cut(points: DataFrame, length: int, cell_points: int) -> tuple[list[Level], DataFrame]:
+    """The levels of cuts, and the points with the `cell` that these leave them in."""
     levels = []
     cells_due = points.count() / cell_points
     for axis in range(length):
         if cells_due <= 1:
             break
         ways = math.ceil(max(cells_due ** (1 / (length - axis)), min(cells_due, LEAST_WAYS)))
-        cuts = F.percentile_approx(_position(axis), [way / ways for way in range(1, ways)], 1000)
-        level = _place(points, levels).groupBy("cell").agg(cuts.alias("cuts"))
-        levels.append(scratch.materialize(level, "cuts"))
-        cells_due /= ways
-    return levels
-
-
-def _place(points: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Each point with the `cell` it lies in."""
-    rows = points.withColumn("cell", F.lit(0).cast("bigint"))
-    for axis, level in enumerate(levels):
-        part = F.size(F.filter("cuts", lambda cut: cut < F.col("_position")))
-        rows = (
-            lookup(rows.withColumn("_position", _position(axis)), level, ["cell"], "inner")
-            .withColumn("cell", F.col("cell") * (F.size("cuts") + 1) + part)
+        jitter = F.pmod(F.xxhash64("id", F.lit(axis)), F.lit(2**20)) / 2**20 * JITTER
+        points = points.withColumn("_position", F.col("vector")[axis] + jitter)
+        cuts = F.percentile_approx("_position", [way / ways for way in range(1, ways)], 1000)
+        cells = scratch.materialize(points.groupBy("cell").agg(cuts.alias("cuts")), "cuts")
+        passed = ((F.col("cuts")[cut] < F.col("_position")).cast("int") for cut in range(ways - 1))
+        points = (
+            lookup(points, cells, ["cell"], "inner")
+            .withColumn("cell", F.col("cell") * ways + sum(passed))
             .drop("cuts", "_position")
         )
-    return rows
+        levels.append(Level(axis, ways, cells))
+        cells_due /= ways
+    return levels, points
 
 
-def _route(points: DataFrame, levels: list[DataFrame], distance: Column) -> DataFrame:
-    """Each point once for every `cell` that comes within `distance` of it."""
-    rows = points.withColumns({"cell": F.lit(0).cast("bigint"), "_slack": distance * distance})
-    for axis, level in enumerate(levels):
+def _route(points: DataFrame, levels: list[Level], distance: Column) -> DataFrame:
+    """Each point of the uncut space once for every `cell` that comes within `distance` of it."""
+    rows = points.withColumn("_slack", distance * distance)
+    for axis, ways, cells in levels:
         value, part = F.col("vector")[axis], F.col("_part")
         below, above = F.get("cuts", part - 1) - JITTER - value, value - F.get("cuts", part)
         gap = F.greatest(below, above, F.lit(0.0))
         rows = (
-            lookup(rows, level, ["cell"], "inner")
-            .withColumn("_part", F.explode(F.sequence(F.lit(0), F.size("cuts"))))
+            lookup(rows, cells, ["cell"], "inner")
+            .withColumn("_part", F.explode(F.lit(list(range(ways)))))
             .withColumn("_slack", F.col("_slack") - gap * gap)
             .where(F.col("_slack") >= 0)
-            .withColumn("cell", F.col("cell") * (F.size("cuts") + 1) + part)
+            .withColumn("cell", F.col("cell") * ways + part)
             .drop("cuts", "_part")
         )
     return rows.drop("_slack")
 
 
-def _position(axis: int) -> Column:
-    share = F.pmod(F.xxhash64("id", F.lit(axis)), F.lit(2**20)) / 2**20
-    return F.col("vector")[axis] + share * JITTER
+def _search(queries: DataFrame, points: DataFrame, wanted: int, keep: list[str]) -> DataFrame:
+    """Per query, the nearest points of its `cell` within its `radius`, nearest first, as `found`.
 
+    Queries that find nothing are left out, and so are their columns other than `keep`.
+    """
 
-def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
-    """Each visitor with the nearest residents of its cell, nearest first, as `found`."""
-    block = CELL_POINTS
-
-    def search(asking: pa.Table, living: pa.Table) -> pa.Table:
+    def search(asking: pa.Table, cell: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> np.ndarray:
             return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
-        each = min(wanted, len(living))
+        each = min(wanted, len(cell))
         picks, distances = np.empty((len(asking), each), int), np.empty((len(asking), each))
-        for start in range(0, len(asking) if each else 0, block):
-            here, there = matrix(asking.slice(start, block)), matrix(living)
-            rough = (there**2).sum(axis=1) / 2 - here @ there.T
-            nearest = np.argpartition(rough, each - 1, axis=1)[:, :each]
-            exact = np.linalg.norm(here[:, None] - there[nearest], axis=2)
-            picks[start : start + block] = np.take_along_axis(nearest, exact.argsort(axis=1), 1)
-            distances[start : start + block] = np.sort(exact, axis=1)
-
-        columns = distances.ravel(), living["id"].combine_chunks().take(picks.ravel())
+        if picks.size:
+            here, there = matrix(asking), matrix(cell)
+            half_squares = (there**2).sum(axis=1) / 2
+            for start in range(0, len(here), BLOCK_POINTS):
+                block = slice(start, start + BLOCK_POINTS)
+                rough = half_squares - here[block] @ there.T
+                for place in range(each):
+                    picks[block, place] = rough.argmin(axis=1)
+                    rough[np.arange(len(rough)), picks[block, place]] = np.inf
+            distances = np.linalg.norm(here[:, None] - there[picks], axis=2)
+            picks = np.take_along_axis(picks, distances.argsort(axis=1), axis=1)
+            distances.sort(axis=1)
+
+        within = distances < asking["radius"].to_numpy()[:, None]
+        columns = distances[within], cell["id"].combine_chunks().take(picks[within])
         found = pa.StructArray.from_arrays(columns, ["distance", "neighbour_id"])
-        offsets = pa.array(np.arange(len(asking) + 1) * each, pa.int32())
-        return asking.append_column("found", pa.ListArray.from_arrays(offsets, found))
+        offsets = pa.array(np.append(0, within.sum(axis=1).cumsum()), pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, found)
+        return asking.select(keep).append_column("found", lists).filter(within.any(axis=1))
 
     found = F.lit(None).cast("array<struct<distance: double, neighbour_id: string>>")
-    living = residents.select(*(F.col(name).alias(name) for name in ("cell", "id", "vector")))
-    cells = visitors.groupBy("cell").cogroup(living.groupBy("cell"))
-    return cells.applyInArrow(search, visitors.withColumn("found", found).schema.toNullable())
+    schema = queries.select(*keep, found.alias("found")).schema.toNullable()
+    # Both sides may come from one frame, which a cogroup can tell apart only by fresh columns.
+    points = points.select(*(F.col(name).alias(name) for name in ("cell", "id", "vector")))
+    return queries.groupBy("cell").cogroup(points.groupBy("cell")).applyInArrow(search, schema)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import schemas
+from listenhouse.operators.dedupe import per_id
 from listenhouse.operators.features import beside_features, with_features
+from listenhouse.operators.joins import lookup
 from listenhouse.sources.table import Table, Written
 
 
@@ -20,6 +22,26 @@ def backfill(source: Table, lookups: DataFrame, target: Table) -> DataFrame:
     return target.overwrite(schemas.bind(refreshed, schemas.TRACKS, source.path))
 
 
+def promote(development: Table, tracks: Table) -> Written:
+    """Give the stored tracks the features of a backfilled table that has been looked over.
+
+    Swapping the two tables would lose the tracks loaded since the backfill; here they keep what
+    they have. All rows come back with whether they were `promoted`.
+    """
+    reviewed = per_id(development.read(), "track_id", new=F.max(F.struct(*schemas.FEATURES)))
+    promoted = F.col("new").isNotNull()
+    changes = {
+        name: F.when(promoted, F.col("new")[name]).otherwise(F.col(name))
+        for name in schemas.FEATURES
+    }
+
+    def changed(stored: DataFrame) -> DataFrame:
+        both = lookup(stored, reviewed, ["track_id"])
+        return both.withColumns({**changes, "promoted": promoted}).drop("new")
+
+    return tracks.rewrite(changed, remarks=["promoted"])
+
+
 def fill_missing(tracks: Table, lookups: DataFrame) -> Written:
     """Give each null feature of the stored tracks its current value, and change nothing else.
 

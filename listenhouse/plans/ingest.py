@@ -3,32 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenhouse import scratch
 from listenhouse.operators import flatten
 from listenhouse.plans.load import add_missing
-from listenhouse.session import at_once
+from listenhouse.sources.files import Folder
 from listenhouse.sources.landing import decode_responses
 from listenhouse.sources.table import Table
 
 
-def decode_to_pages(responses: DataFrame, pages_path: str, quarantine: Table) -> None:
-    """Write each readable response once as a page, to a new folder, and set the others aside.
+def decode_to_pages(responses: DataFrame, path: str, quarantine: Table) -> str:
+    """Decode each response once, into the new folder `path`, and set the unreadable ones aside.
 
-    A page's id is that of its response. Bodies are parsed once and before the copies of a
-    response meet, so only the declared fields are shuffled and not the far longer text.
+    Returns the folder within `path` that holds the readable ones as pages, whose ids are those of
+    the responses. Bodies are parsed before the copies of a response meet, so only the declared
+    fields are shuffled and not the far longer text.
     """
-    readable = F.col("status") == "readable"
-    decoded = decode_responses(responses).withColumn("body", F.when(~readable, F.col("body")))
-    decoded = scratch.materialize(decoded.dropDuplicates(["response_id"]), "responses")
-    pages = decoded.where(readable).select(
-        F.col("response_id").alias("page_id"), "listener_id", "fetched_at", "items"
-    )
-    unreadable = decoded.where(~readable).drop("items")
-    at_once(
-        responses.sparkSession,
-        lambda: pages.write.parquet(str(pages_path)),
-        lambda: add_missing(quarantine, unreadable, ["response_id"]),
+    spark, readable = responses.sparkSession, F.col("status") == "readable"
+    decoded = (
+        decode_responses(responses)
+        .withColumn("body", F.when(~readable, F.col("body")))
+        .dropDuplicates(["response_id"])
+        .withColumnRenamed("response_id", "page_id")
     )
+    decoded.write.partitionBy("status").parquet(str(path))
+
+    written = spark.read.schema(decoded.drop("items").schema).parquet(str(path))
+    unreadable = written.where(~readable).withColumnRenamed("page_id", "response_id")
+    add_missing(quarantine, unreadable, ["response_id"])
+    pages = Folder(spark, path) / "status=readable"
+    pages.create()
+    return pages.path
 
 
 def play_records(pages: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """The insert-only load: append the staged records whose keys a table does not hold yet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import schemas
-from listenhouse.entities import LISTENER_PLAY, Entity
-from listenhouse.functions.times import is_among
+from listenhouse.entities import LISTENER_PLAY, PLAY, Entity
+from listenhouse.functions.times import is_among, loose_play_time
 from listenhouse.operators import flatten
 from listenhouse.operators.incremental import new_records
 from listenhouse.session import at_once
@@ -54,7 +54,7 @@ def load(
     def unseen(stored: DataFrame) -> DataFrame:
         if policy.same_days_only and "play_date" in stored.columns:
             stored = _of_same_days(stored, accepted)
-        return new_records(accepted, stored, entity.key, first_by=["load_date"])
+        return new_records(accepted, stored, entity.key, first_by=["load_date"], keys_in=staged)
 
     steps = [lambda: table.append(unseen, remarks=["load_date"])]
     if entity.parsers and not policy.strict:
@@ -78,10 +78,24 @@ def load_listener_plays(pages: DataFrame, warehouse: Warehouse) -> Written:
     return load(LISTENER_PLAY, flatten.listener_plays(pages), warehouse)
 
 
+def recover_plays(warehouse: Warehouse) -> Written:
+    """Load the quarantined plays whose time is merely spelled in another way than the usual one.
+
+    The source now and then leaves out a fraction or gives an offset. Such plays keep the id they
+    were staged with, and stay in the quarantine as a record of what was delivered.
+    """
+    quarantine = warehouse.quarantine(PLAY.table)
+    if quarantine.exists():
+        rejected = quarantine.read().drop("reason")
+    else:
+        rejected = schemas.no_rows(warehouse.spark, PLAY.staged_schema)
+    return load(replace(PLAY, parsers={"played_at": loose_play_time}), rejected, warehouse)
+
+
 def require_table(entity: Entity, warehouse: Warehouse) -> Table:
     """The entity's table; raises unless it exists and has exactly the declared columns."""
     table = warehouse.table(entity.table)
-    schemas.require_columns(table.current().schema.names, entity.schema.names, entity.table)
+    schemas.require_columns(table.schema().names, entity.schema.names, entity.table)
     return table
 
 

@@ -1,14 +1,18 @@
 """Rewrites that repair what insert-only loads leave behind: stale rows, copies, small files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenhouse.entities import Entity
+from listenhouse.entities import PLAY, STAR, Entity
 from listenhouse.functions.nulls import present
 from listenhouse.operators.dedupe import greatest_per_key, least_per_key
 from listenhouse.operators.incremental import keys_near
 from listenhouse.operators.joins import lookup
+from listenhouse.session import in_parallel
 from listenhouse.sources.table import Table, Written
+from listenhouse.sources.warehouse import Warehouse
 
 BY_PLAY_DATE = {"play_date": "cast(played_at as date)"}
 
@@ -32,7 +36,7 @@ def upsert(entity: Entity, staged: DataFrame, table: Table) -> Written:
     return table.rewrite(merged, remarks=["action"])
 
 
-def compact(plays: Table) -> Written:
+def compact_plays(plays: Table) -> Written:
     """Rewrite the fact table with one row per play, the earliest, in a folder per play date.
 
     The rows come back with their `play_date` and the number of `removed_rows` of their id.
@@ -44,4 +48,28 @@ def compact(plays: Table) -> Written:
         kept = least_per_key(rows, ["play_id"], order, removed_rows=F.count("*") - 1)
         return kept.drop("timeless")
 
-    return plays.rewrite(one_per_play, remarks=["removed_rows"], partitioning=BY_PLAY_DATE)
+    return plays.rewrite(one_per_play, remarks=["removed_rows"], layout=BY_PLAY_DATE)
+
+
+def compact_dimension(entity: Entity, dimension: Table) -> Written:
+    """Rewrite a dimension with one row per id: the most complete, and the least among equals.
+
+    The rows come back with the number of `removed_rows` of their id.
+    """
+    gaps = sum(F.col(name).isNull().cast("int") for name in entity.schema.names)
+
+    def one_per_id(stored: DataFrame) -> DataFrame:
+        rows = stored.withColumn("gaps", gaps)
+        return least_per_key(rows, entity.key, ["gaps"], removed_rows=F.count("*") - 1).drop("gaps")
+
+    return dimension.rewrite(one_per_id, remarks=["removed_rows"])
+
+
+def compact(warehouse: Warehouse, entities: Sequence[Entity] = STAR) -> dict[Entity, Written]:
+    """Compact the entities' tables side by side, which also merges the files of many appends."""
+
+    def compacted(entity: Entity) -> Written:
+        table = warehouse.table(entity.table)
+        return compact_plays(table) if entity is PLAY else compact_dimension(entity, table)
+
+    return dict(zip(entities, in_parallel(warehouse.spark, compacted, entities)))

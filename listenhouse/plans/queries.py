@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
-from listenhouse.entities import ALBUM, ARTIST, PLAY, STAR, TRACK, Entity
+from listenhouse.entities import ALBUM, ARTIST, DIMENSIONS, PLAY, STAR, TRACK, Entity
 from listenhouse.operators import flatten
 from listenhouse.operators.joins import union_all
 from listenhouse.plans import backfill, derived, extract, ingest, load, maintain, runs, setup
@@ -117,6 +117,14 @@ def load_plays(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(Dataset(spark, folder), PLAY)
 
 
+def recover_rejected_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staged plays, then append those rejected ones whose time can still be told."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox(PLAY)
+    load.load_path(PLAY, data.staged_path(PLAY), warehouse)
+    return load.recover_plays(warehouse).rows.drop("load_date")
+
+
 def load_plays_per_listener(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact table whose key includes the listener."""
     data = Dataset(spark, folder)
@@ -150,12 +158,21 @@ def upsert_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the fact table, and count the rows kept and removed per play date."""
-    kept = maintain.compact(Dataset(spark, folder).sandbox(PLAY).table(PLAY.table)).rows
+    kept = maintain.compact_plays(Dataset(spark, folder).sandbox(PLAY).table(PLAY.table)).rows
     return kept.groupBy("play_date").agg(
         F.count("*").alias("plays"), F.sum("removed_rows").alias("removed_rows")
     )
 
 
+def compact_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the three dimensions; list each id with the name kept and the rows removed."""
+    compacted = maintain.compact(Dataset(spark, folder).sandbox(*DIMENSIONS), DIMENSIONS)
+    return union_all(
+        kept.rows.select(*entity.labels(), "name", "removed_rows")
+        for entity, kept in compacted.items()
+    )
+
+
 def album_artist_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Write the bridge table of albums and all their credited artists."""
     data = Dataset(spark, folder)
@@ -178,9 +195,8 @@ def build_play_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(data: Dataset) -> str:
-    pages_path = scratch.new_folder(data.spark, "pages")
-    ingest.decode_to_pages(data.responses(), pages_path, data.sandbox().quarantine("responses"))
-    return pages_path
+    path = scratch.new_folder(data.spark, "decoded")
+    return ingest.decode_to_pages(data.responses(), path, data.sandbox().quarantine("responses"))
 
 
 def _extracted(data: Dataset, entities: Sequence[Entity]) -> StagedDays:

@@ -35,9 +35,9 @@ class Report:
         )
 
     def __str__(self) -> str:
-        lines = [f"{e.table}: appended {written.count} rows" for e, written in self.appended.items()]
-        lines += [f"{entity.table}: failed: {error}" for entity, error in self.errors.items()]
-        return "\n".join(lines)
+        outcomes = {entity: f"appended {new.count} rows" for entity, new in self.appended.items()}
+        outcomes |= {entity: f"failed: {error}" for entity, error in self.errors.items()}
+        return "\n".join(f"{entity.table}: {outcome}" for entity, outcome in outcomes.items())
 
 
 class RunFailed(RuntimeError):
@@ -110,7 +110,7 @@ def catch_up(staged: Staged, warehouse: Warehouse, policy: Policy = Policy()) ->
 
 def loaded_days(table: Table) -> dict[date, str]:
     """The days that `catch_up` has loaded into `table`, each with the mark it was staged under."""
-    marks = table.current().properties.get(_LOADED_DAYS, {})
+    marks = table.properties().get(_LOADED_DAYS, {})
     return {date.fromisoformat(day): mark for day, mark in marks.items()}
 
 

@@ -11,7 +11,9 @@ from listenhouse.session import in_parallel
 from listenhouse.sources.warehouse import Warehouse
 
 
-def create_tables(warehouse: Warehouse, rows: Mapping[Entity, DataFrame] | None = None) -> list[str]:
+def create_tables(
+    warehouse: Warehouse, rows: Mapping[Entity, DataFrame] | None = None
+) -> list[str]:
     """Create whichever star tables are missing, and name them. Others are left as they are.
 
     A new table starts with the `rows` given for it, unchanged, or else empty.

@@ -88,30 +88,44 @@ def calendar_rollup(plays: DataFrame) -> DataFrame:
     """The distinct plays, tracks, albums and artists of each day, month and year, and overall.
 
     A rollup with four distinct counts would shuffle each row sixteen times. Here each id is
-    shuffled once, to gather its days, and is then counted in every period that those fall in.
+    reduced to a row per month, with a bit for each day, and counts towards a year or the whole
+    only in the first month that it has there.
     """
     kinds = {"play_id": "plays", "track_id": "tracks", "album_id": "albums", "artist_id": "artists"}
-    ids = (
-        plays.withColumn("day", F.col("played_at").cast("date"))
-        .unpivot("day", list(kinds), "kind", "id")
-        .where(present("day", "id"))
-        .groupBy("kind", "id")
-        .agg(F.collect_set("day").alias("days"))
+    month, earlier = F.col("month"), F.col("earlier")
+    year = F.trunc(month, "year")
+    id_months = (
+        plays.where(present("played_at"))
+        .withColumn("month", month_start(F.col("played_at")))
+        .withColumn("day", F.expr("shiftleft(1, dayofmonth(played_at) - 1)"))
+        .unpivot(["month", "day"], list(kinds), "kind", "id")
+        .where(present("id"))
+        .groupBy("id", "kind", month)
+        .agg(F.bit_or("day").alias("days"))
+        .withColumn("earlier", F.lag(month).over(Window.partitionBy("id", "kind").orderBy(month)))
     )
 
-    def starts(grain: str) -> Column:
-        return F.array_distinct(F.transform("days", lambda day: F.trunc(day, grain))).alias(grain)
+    def period(grain: str, start: Column, ids: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), ids.alias("ids"))
 
-    grains = F.col("days").alias("day"), starts("month"), starts("year"), F.array().alias("all")
-    periods = ids.unpivot("kind", grains, "grain", "starts").select(
-        "kind", "grain", F.explode_outer("starts").alias("period_start")
+    periods = F.array(
+        *(period("day", month + day, F.expr(f"sum(getbit(days, {day}))")) for day in range(31)),
+        period("month", month, F.count("*")),
+        period("year", year, F.count_if(earlier.isNull() | (earlier < year))),
+        period("all", F.lit(None).cast("date"), F.count_if(earlier.isNull())),
     )
-    overall = plays.sparkSession.range(1).select(F.lit("all").alias("grain"))
-    return (
-        union_all([periods, overall])
-        .groupBy("grain", "period_start")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in kinds.items()))
+    counts = (
+        id_months.groupBy("kind", month)
+        .agg(periods.alias("periods"))
+        .select("kind", F.inline("periods"))
+        .where(F.col("ids") > 0)
+    )
+    overall = plays.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
+    totals = (
+        F.sum(F.when(F.col("kind") == kind, F.col("ids")).otherwise(0)).alias(name)
+        for kind, name in kinds.items()
     )
+    return union_all([counts, overall]).groupBy("grain", "period_start").agg(*totals)
 
 
 def sound_profile(plays: DataFrame, tracks: DataFrame) -> DataFrame:

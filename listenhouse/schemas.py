@@ -130,4 +130,5 @@ def bind(rows: DataFrame, schema: StructType, subject: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    nothing = spark.range(0).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")

@@ -22,6 +22,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     options = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from listenhouse.entities import Entity
 from listenhouse.operators import bloom
-from listenhouse.sources.warehouse import Warehouse
+from listenhouse.sources.warehouse import FolderWarehouse
 
 # Every filter has at least this many words, so that small tables get next to no false alarms.
 LEAST_WORDS = 1024
@@ -15,7 +15,7 @@ GROWTH = 1.2
 class IdSummary:
     """A Bloom filter of the ids in an entity's table, at little over three bytes per row."""
 
-    def __init__(self, warehouse: Warehouse, entity: Entity):
+    def __init__(self, warehouse: FolderWarehouse, entity: Entity):
         self._key = entity.key
         self._table = warehouse.table(entity.table)
         self._filter = warehouse.table(f"summary_{entity.table}")

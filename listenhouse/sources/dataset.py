@@ -9,9 +9,9 @@ from listenhouse.entities import STAR, Entity
 from listenhouse.operators import flatten
 from listenhouse.session import in_parallel
 from listenhouse.sources import landing
+from listenhouse.sources.folder_table import FolderTable
 from listenhouse.sources.staging import StagedFiles, read_staged
-from listenhouse.sources.table import Table
-from listenhouse.sources.warehouse import Warehouse
+from listenhouse.sources.warehouse import FolderWarehouse
 
 
 class Dataset:
@@ -54,16 +54,16 @@ class Dataset:
 
     def stored(self, entity: Entity) -> DataFrame:
         source = self._source(entity)
-        if isinstance(source, Table):
+        if isinstance(source, FolderTable):
             return source.read()
         return self.spark.read.schema(entity.schema).parquet(source)
 
-    def sandbox(self, *entities: Entity) -> Warehouse:
+    def sandbox(self, *entities: Entity) -> FolderWarehouse:
         """A new warehouse in scratch space that starts with copies of the entities' tables.
 
         The copies share the files of the originals, so they cost nothing at any size.
         """
-        warehouse = Warehouse(self.spark, scratch.new_folder(self.spark, "sandbox"))
+        warehouse = FolderWarehouse(self.spark, scratch.new_folder(self.spark, "sandbox"))
 
         def copy(entity: Entity) -> None:
             warehouse.table(entity.table).create_over(self._source(entity))
@@ -71,8 +71,8 @@ class Dataset:
         in_parallel(self.spark, copy, entities)
         return warehouse
 
-    def _source(self, entity: Entity) -> str | Table:
-        table = Warehouse(self.spark, self.path).table(entity.table)
+    def _source(self, entity: Entity) -> str | FolderTable:
+        table = FolderWarehouse(self.spark, self.path).table(entity.table)
         return table if table.exists() else self._export(entity.table)
 
     def _export(self, name: str) -> str:

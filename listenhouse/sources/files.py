@@ -37,6 +37,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of what the folder holds; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -71,7 +75,8 @@ class Manifest:
 
     Plain Parquet has no transactions. So jobs write to new folders and then publish the next
     version of this document, which takes one rename. Readers see all of a change or none of it,
-    and there is no lock that a failed job could leave behind.
+    and there is no lock that a failed job could leave behind. The file system has to rename
+    folders atomically, as HDFS and object stores with a hierarchical namespace do.
     """
 
     def __init__(self, root: Folder):

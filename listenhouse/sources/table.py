@@ -1,8 +1,9 @@
-"""A table of Parquet folders that changes all at once or not at all."""
+"""What the jobs need of a warehouse table, wherever it is kept."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,41 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from listenhouse import schemas
-from listenhouse.sources.files import Folder, Manifest
+from listenhouse.sources.files import Folder
 
+# A function from the stored rows to the rows that are to be written.
 Change = Callable[[DataFrame], DataFrame]
+# The columns by which rows are grouped on disk, each with the SQL expression that derives it.
+Layout = Mapping[str, str]
 
 
 class MissingTable(LookupError):
     """A job needs a table that nobody has created."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """What a table holds at one moment.
-
-    If `partitioning` (column name to SQL expression) is set, the first folder is laid out by
-    it. Appended folders never are, as that would scatter each small batch over many files.
-    """
-
-    columns: dict[str, Any]
-    folders: list[str] = field(default_factory=list)
-    partitioning: dict[str, str] = field(default_factory=dict)
-    properties: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    def extends(self, folders: list[str]) -> bool:
-        """Whether the table has only been appended to since it consisted of `folders`."""
-        return bool(folders) and self.folders[: len(folders)] == folders
-
-    def without(self, folders: list[str]) -> "Version":
-        """The part that was appended since then, given that this version `extends` them."""
-        return replace(self, folders=self.folders[len(folders) :], partitioning={})
-
-
 @dataclass(frozen=True)
 class Written:
     """The rows that one change wrote, read back from their `folder`, and their number."""
@@ -54,12 +32,8 @@ class Written:
     count: int
 
 
-class Table:
-    """Rows under `path`. Files are only ever added; a manifest says which of them count.
-
-    `append` and `rewrite` take a function from the stored rows to the rows to write. If another
-    writer commits in the meantime, the function is applied again to what is stored by then, so
-    overlapping jobs end as if they had run one after the other.
+class Table(ABC):
+    """A table whose changes are written to new folders under `path`. No file is ever removed.
 
     `remarks` are columns that describe a write, such as what was done to each row. They come
     back with the written rows but are not columns of the table.
@@ -68,120 +42,58 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
-        self._manifest = Manifest(self._root)
         self.path = self._root.path
 
+    @abstractmethod
     def exists(self) -> bool:
-        return self._manifest.latest()[0] > 0
-
-    def current(self) -> Version:
-        return next(self._attempts())[1]
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows. Later changes do not show in the returned DataFrame."""
-        version = version or self.current()
-        return self.read_partitioned(version).drop(*version.partitioning)
-
-    def read_partitioned(self, version: Version | None = None) -> DataFrame:
-        """The table's rows with any partition columns, on which filters skip whole folders."""
-        version = version or self.current()
-        if not version.partitioning:
-            return self._scan(version.folders, version.schema)
-        appended = _with_layout(
-            self._scan(version.folders[1:], version.schema), version.partitioning
-        )
-        return self._scan(version.folders[:1], appended.schema).unionByName(appended)
+        """Whether the table has been created. If not, reading it raises `MissingTable`."""
 
+    @abstractmethod
+    def schema(self) -> StructType:
+        """The table's columns."""
+
+    @abstractmethod
+    def properties(self) -> dict[str, Any]:
+        """The facts that are kept with the table, such as which days it has been given."""
+
+    @abstractmethod
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+    @abstractmethod
     def create(self, schema: StructType, rows: DataFrame | None = None) -> bool:
         """Create the table, with `rows` if given. False, and no change, if it exists."""
-        if self.exists():
-            return False
-        folders = [] if rows is None else [self._write(self._bound(rows, schema)).folder]
-        return self._publish(1, Version(_described(schema), folders))
-
-    def create_over(self, source: "str | Table") -> bool:
-        """Create the table as a copy of another, or of Parquet at a path, without copying files.
-
-        Changes go to this table's own folder, so the source is never touched.
-        """
-        if isinstance(source, Table):
-            return self._publish(1, source.current())
-        schema = self.spark.read.parquet(source).schema
-        return self._publish(1, Version(_described(schema), [Folder(self.spark, source).path]))
-
-    def append(
-        self,
-        rows_for: Change,
-        remarks: Sequence[str] = (),
-        properties: Mapping[str, Any] | None = None,
-    ) -> Written:
-        """Add rows, matched to the table's columns by name. `properties` are set with them.
-
-        `rows_for` sees the partition columns too, so that it can leave stored folders unread.
-        """
-        for number, base in self._attempts():
-            rows = self._bound(rows_for(self.read_partitioned(base)), base.schema, remarks)
-            written = self._write(rows)
-            after = replace(
-                base,
-                folders=[*base.folders, written.folder] if written.count else base.folders,
-                properties={**base.properties, **(properties or {})},
-            )
-            if after == base or self._publish(number + 1, after):
-                return written
 
+    @abstractmethod
+    def append(self, rows_for: Change, remarks: Sequence[str] = ()) -> Written:
+        """Add what `rows_for` makes of the stored rows, matched to the columns by name."""
+
+    @abstractmethod
     def rewrite(
-        self,
-        rows_for: Change,
-        remarks: Sequence[str] = (),
-        partitioning: Mapping[str, str] | None = None,
+        self, rows_for: Change, remarks: Sequence[str] = (), layout: Layout | None = None
     ) -> Written:
-        """Replace all rows by what `rows_for` makes of them, laid out by `partitioning`."""
-        for number, base in self._attempts():
-            layout = dict(base.partitioning if partitioning is None else partitioning)
-            rows = self._bound(rows_for(self.read(base)), base.schema, remarks)
-            written = self._write(rows, layout)
-            after = replace(base, folders=[written.folder], partitioning=layout)
-            if self._publish(number + 1, after):
-                return written
-
-    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
-        """Make `rows` the whole table, columns included, creating it if need be; read it back."""
-        written = self._write(rows)
-        after = Version(_described(rows.schema), [written.folder], {}, dict(properties or {}))
-        for number, _ in self._manifest.attempts():
-            if self._publish(number + 1, after):
-                return written.rows
+        """Replace all rows, in one step, by what `rows_for` makes of them."""
+
+    @abstractmethod
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table in one step, creating it if need be, and read it back."""
 
+    @abstractmethod
     def add_columns(self, columns: Sequence[StructField]) -> list[str]:
         """Add those of `columns` that the table lacks, and name them. No file is rewritten."""
-        for number, base in self._attempts():
-            added = [column for column in columns if column.name not in base.schema.names]
-            wider = replace(base, columns=_described(StructType(base.schema.fields + added)))
-            if not added or self._publish(number + 1, wider):
-                return [column.name for column in added]
 
+    @abstractmethod
     def set_properties(self, properties: Mapping[str, Any]) -> None:
-        """Keep some facts about the table with it, such as which days it has been given."""
-        for number, base in self._attempts():
-            after = replace(base, properties={**base.properties, **properties})
-            if after == base or self._publish(number + 1, after):
-                return
+        """Add or change some of the `properties`. Their values must be fit for JSON."""
 
     def unused_folders(self) -> list[str]:
-        """What superseded, failed and unfinished changes wrote. Nothing here ever removes it."""
+        """What superseded, failed and unfinished changes wrote, for an operator to clear away."""
         data = self._root / "data"
-        found = {f"{data.path}/{name}" for name in data.names()}
-        return sorted(found - set(self.current().folders))
-
-    def _attempts(self) -> Iterator[tuple[int, Version]]:
-        for number, content in self._manifest.attempts():
-            if not number:
-                raise MissingTable(f"there is no table at {self.path}")
-            yield number, Version(**content)
-
-    def _publish(self, number: int, version: Version) -> bool:
-        return self._manifest.publish(number, asdict(version))
+        return sorted({f"{data.path}/{name}" for name in data.names()} - set(self.folders()))
 
     def _bound(self, rows: DataFrame, schema: StructType, remarks: Sequence[str] = ()) -> DataFrame:
         declared = StructType(schema.fields + [rows.schema[name] for name in remarks])
@@ -192,20 +104,18 @@ class Table:
             return schemas.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, partitioning: Mapping[str, str] | None = None) -> Written:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        layout = list(partitioning or ())
-        if layout:
-            # Rebalancing gives each partition one file, and splits only those that are too large.
-            rows = _with_layout(rows, partitioning).hint("rebalance", *layout)
-        seen = Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(layout).parquet(folder)
+    def _write(self, rows: DataFrame, partitions: Sequence[str] = ()) -> Written:
+        folder, seen = f"{self.path}/data/{uuid.uuid4().hex}", Observation()
+        counted = rows.observe(seen, F.count("*").alias("rows"))
+        counted.write.partitionBy(list(partitions)).parquet(folder)
         return Written(folder, self._scan([folder], rows.schema), seen.get["rows"])
 
 
-def _with_layout(rows: DataFrame, partitioning: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in partitioning.items()})
+def with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+    """`rows` with the columns of the layout."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in layout.items()})
 
 
-def _described(schema: StructType) -> dict[str, Any]:
-    return schema.toNullable().jsonValue()
+def laid_out(rows: DataFrame, layout: Layout) -> DataFrame:
+    """`with_layout`, with each group of rows in one task unless it is too large for one."""
+    return with_layout(rows, layout).hint("rebalance", *layout) if layout else rows

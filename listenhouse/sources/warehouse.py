@@ -1,25 +1,43 @@
-"""A folder of named tables."""
+"""The named tables that jobs work on: the star schema, its quarantines and derived tables."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import SparkSession
 
+from listenhouse.sources.catalog_table import CatalogTable
 from listenhouse.sources.files import Folder
+from listenhouse.sources.folder_table import FolderTable
 from listenhouse.sources.table import Table
 
+CATALOG_SCHEME = "catalog:"
+
 
-class Warehouse:
-    """The star schema under `path`, along with its quarantines and derived tables."""
+class Warehouse(ABC):
+    """Tables by name. Whatever jobs write for them, checkpoints included, lies under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
 
+    @abstractmethod
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        """The table of that name, which need not exist yet."""
+
+    @abstractmethod
+    def table_names(self) -> list[str]:
+        """The names of the tables that exist."""
 
     def quarantine(self, name: str) -> Table:
         """Where the rows go that could not be put into the table `name`."""
         return self.table(f"rejected_{name}")
 
+
+class FolderWarehouse(Warehouse):
+    """A folder with a folder per table. Any number of jobs may write to it at once."""
+
+    def table(self, name: str) -> FolderTable:
+        return FolderTable(self.spark, f"{self.path}/{name}")
+
     def table_names(self) -> list[str]:
         found = Folder(self.spark, self.path).names()
         return sorted(name for name in found if self.table(name).exists())
@@ -28,3 +46,25 @@ class Warehouse:
         """Make the current rows of every table available to `spark.sql` under the table's name."""
         for name in self.table_names():
             self.table(name).read_partitioned().createOrReplaceTempView(name)
+
+
+class CatalogWarehouse(Warehouse):
+    """A database of Spark's catalog, which must exist."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, f"{spark.catalog.getDatabase(database).locationUri}/_listenhouse")
+        self.database = database
+
+    def table(self, name: str) -> CatalogTable:
+        return CatalogTable(self.spark, f"{self.database}.{name}", f"{self.path}/{name}")
+
+    def table_names(self) -> list[str]:
+        found = self.spark.catalog.listTables(self.database)
+        return sorted(table.name for table in found if table.tableType in ("MANAGED", "EXTERNAL"))
+
+
+def open_warehouse(spark: SparkSession, place: str) -> Warehouse:
+    """The warehouse in a folder or, for a `place` such as `catalog:core`, in a database."""
+    if place.startswith(CATALOG_SCHEME):
+        return CatalogWarehouse(spark, place.removeprefix(CATALOG_SCHEME))
+    return FolderWarehouse(spark, place)

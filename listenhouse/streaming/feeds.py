@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,20 @@ class Feed:
         """
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-        with _state_on_disk(rows.sparkSession):
-            return writer.trigger(**pace).start()
+        with _STARTING, _state_on_disk(rows.sparkSession):
+            return writer.outputMode("update").trigger(**pace).start()
+
+
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a feed once, in the first batch that holds it, however late that is.
+
+    `dropDuplicates` on a stream sends every copy of a row to one task. This is an aggregate, so
+    each task reduces its own copies before the shuffle.
+    """
+    batch_time = F.current_timestamp()
+    seen = rows.withColumn("_batch", batch_time).groupBy(*rows.columns)
+    is_new = F.min("_batch") == F.max("_batch")
+    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from listenhouse import schemas
+from listenhouse.sources.folder_table import FolderTable
 from listenhouse.sources.warehouse import Warehouse
 from listenhouse.streaming.feeds import Feed
 
@@ -39,7 +40,8 @@ class RunningTable:
     """
 
     def __init__(self, warehouse: Warehouse, tally: Tally):
-        self.table = warehouse.table(tally.name)
+        # A batch's rows and its number must be stored in one step, which only this kind can do.
+        self.table = FolderTable(warehouse.spark, f"{warehouse.path}/{tally.name}")
         self._tally = tally
 
     def read(self) -> DataFrame:
@@ -64,11 +66,11 @@ class RunningTable:
 
     def merge(self, beyond: int = 0) -> None:
         """Rewrite the table with one row per key, if more than `beyond` batches are unmerged."""
-        if len(self.table.current().folders) > beyond + 1:
+        if len(self.table.folders()) > beyond + 1:
             self.table.rewrite(self._tally.combine)
 
     def _add(self, batch: DataFrame, number: int) -> None:
-        if number <= self.table.current().properties.get(_LAST_BATCH, -1):
+        if number <= self.table.properties().get(_LAST_BATCH, -1):
             # The table has this batch already, but the stream's state moves on only if it is read.
             batch.write.format("noop").mode("append").save()
             return

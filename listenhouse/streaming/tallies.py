@@ -16,6 +16,7 @@ from listenhouse.operators import flatten
 from listenhouse.operators.features import lookups_by_track, newest_per_track
 from listenhouse.operators.sequences import SESSION_GAP, number_spans
 from listenhouse.sources.landing import STATUSES, decode_responses
+from listenhouse.streaming.feeds import first_seen
 from listenhouse.streaming.running import Tally
 
 
@@ -45,7 +46,7 @@ def _response_counts(responses: DataFrame) -> DataFrame:
         *((F.col("status") == status).cast("int").alias(status) for status in STATUSES),
         F.zeroifnull(F.array_size("items")).alias("items"),
     )
-    return counts.dropDuplicates(["response_id"]).drop("response_id")
+    return first_seen(counts).drop("response_id")
 
 
 def _hourly_firsts(pages: DataFrame) -> DataFrame:
@@ -56,16 +57,12 @@ def _hourly_firsts(pages: DataFrame) -> DataFrame:
         *(F.lit("listeners"), F.col("listener_id"), F.lit(None), F.col("hour")),
         *(F.lit("tracks"), F.lit(None), F.col("track_id"), F.col("hour")),
     )
+    heard = flatten.sightings(pages).withColumn("hour", hour_start(F.col("played_at")))
+    keys = heard.select(sightings.alias("kind", "listener_id", "track_id", "time"))
     kinds = ("listens", "listeners", "tracks")
-    return (
-        flatten.sightings(pages)
-        .withColumn("hour", hour_start(F.col("played_at")))
-        .select(sightings.alias("kind", "listener_id", "track_id", "time"))
-        .dropDuplicates()
-        .select(
-            hour_start(F.col("time")).alias("hour_start"),
-            *((F.col("kind") == kind).cast("int").alias(kind) for kind in kinds),
-        )
+    return first_seen(keys).select(
+        hour_start(F.col("time")).alias("hour_start"),
+        *((F.col("kind") == kind).cast("int").alias(kind) for kind in kinds),
     )
 
 
@@ -77,7 +74,7 @@ def _sums_by(key: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def _single_listen_sessions(pages: DataFrame) -> DataFrame:
-    return flatten.listens(pages).select(
+    return first_seen(flatten.sightings(pages)).select(
         "listener_id",
         F.col("played_at").alias("started_at"),
         F.col("played_at").alias("ended_at"),

@@ -22,6 +22,7 @@ ODD_TIMES = [
     *("1969-12-31T23:59:59.999999Z", "1970-01-01T00:10:00.0Z", "0001-01-01T00:00:00.0Z"),
     *("", "2024-03-09T10:00:00Z", "2024-03-09T10:00:00.1234567Z", "2024-03-09 10:00:00.1Z"),
     *("2024-02-30T10:00:00.1Z", "2024-03-09T24:00:00.1Z", "2024-03-09T10:00:00.1Z\n"),
+    *("2024-03-09T10:00:00.1+05:30", "2024-03-09T23:50:00-00:30", "0001-01-01T00:00:00+01:00"),
 ]
 UNIT_VALUES = [0.0, 0.25, 0.5, 0.75, 1.0] * 12 + [None, -0.1, 1.5, math.nan, math.inf]
 LENGTHS = [None, 0, -5, 1_200_000, 1_200_001, 1_202_000, 1_204_000, 1_206_001, 3_600_000]

@@ -28,9 +28,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(_tuples(frame.toArrow()))
 
 
-def assert_same(frame: DataFrame, expected: pa.Table) -> None:
-    """Column names, types and rows must agree; floating-point sums may differ in their last digits."""
-    found = frame.toArrow()
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that Spark starts a frame with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
+    """Column names, types and rows must agree; sums of floats may differ in their last digits."""
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types, f"{found.schema}\n{expected.schema}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -7,15 +8,19 @@ from pyspark.sql import SparkSession
 
 from listenhouse.plans.setup import create_tables
 from listenhouse.session import local_session
-from listenhouse.sources.warehouse import Warehouse
+from listenhouse.sources.warehouse import FolderWarehouse
 from tests import awkward
 from tests.builders import write_dataset
 from tests.settings import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = local_session(os.cpu_count() or 2, {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory) -> SparkSession:
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = local_session(os.cpu_count() or 2, options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -54,8 +59,16 @@ def no_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
+def warehouse(spark, tmp_path) -> FolderWarehouse:
     """A warehouse with the four star tables, empty."""
-    empty = Warehouse(spark, tmp_path / "warehouse")
+    empty = FolderWarehouse(spark, tmp_path / "warehouse")
     create_tables(empty)
     return empty
+
+
+@pytest.fixture
+def database(spark) -> str:
+    """The name of a new, empty database in the session's catalog."""
+    name = f"core_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name

@@ -1,12 +1,13 @@
 import json
+from urllib.parse import urlparse
 
 import pytest
 
 from listenhouse import schemas
 from listenhouse.cli import main
 from listenhouse.entities import ARTIST
-from listenhouse.sources.warehouse import Warehouse
-from tests.builders import item, lookup, write_file
+from listenhouse.sources.warehouse import FolderWarehouse
+from tests.builders import item, lookup, write_dataset, write_file
 from tests.compare import rows_of
 
 
@@ -22,12 +23,13 @@ def command(spark, tmp_path, capsys):
     (tmp_path / "json" / "1.json").write_text(json.dumps({"items": [item("a"), item("b")]}))
     write_file(tmp_path / "lookups" / "1", schemas.LOOKUPS, [lookup(1, "a", key=1)])
     assert "created fct_plays" in run("create --warehouse /core")
-    run("decode --input /json --json-files --pages /pages --warehouse /core")
+    pages = run("decode --input /json --json-files --decoded /decoded --warehouse /core")
+    (tmp_path / "pages").symlink_to(urlparse(pages.strip()).path)
     return run
 
 
 def keys(spark, folder):
-    return rows_of(Warehouse(spark, folder).table("dim_tracks").read().select("track_id", "key"))
+    return rows_of(FolderWarehouse(spark, folder).table("dim_tracks").read().select("track_id", "key"))
 
 
 def test_from_json_files_to_a_maintained_warehouse(spark, tmp_path, command):
@@ -42,8 +44,11 @@ def test_from_json_files_to_a_maintained_warehouse(spark, tmp_path, command):
     assert keys(spark, tmp_path / "core") == [("a", 1), ("b", 2)]
     command("upsert track --staging /staging --warehouse /core")
     assert keys(spark, tmp_path / "core") == [("a", 1), ("b", None)]
+    command("promote --development /development --warehouse /core")
+    assert keys(spark, tmp_path / "core") == [("a", None), ("b", 2)]
 
-    assert "kept 2 rows" in command("compact --warehouse /core")
+    assert "appended 0 rows" in command("recover --warehouse /core")
+    assert "fct_plays: kept 2 rows" in command("compact --warehouse /core")
     assert "/fct_plays/data/" in command("unused --warehouse /core")
     assert "2024-03-01" in command("query monthly_top_tracks --input /core")
     command("query find_duplicate_ids --input /core --output /result")
@@ -57,8 +62,16 @@ def test_extract_and_load_as_separate_steps(tmp_path, command):
     assert "appended 1" in command("load-file artist --input /artists --warehouse /core")
 
 
+def test_a_database_starts_from_exports_and_takes_the_same_jobs(spark, tmp_path, database, command):
+    write_dataset(tmp_path / "exports", dim_tracks=[("a",), ("exported",)])
+    command(f"create --warehouse catalog:{database} --rows-from /exports")
+    command(f"stream --pages /pages --lookups /lookups --warehouse catalog:{database}")
+    tracks = spark.table(f"{database}.dim_tracks").select("track_id", "name")
+    assert rows_of(tracks) == [("a", None), ("b", "b"), ("exported", None)]
+
+
 def test_streams_end_when_nothing_is_left(spark, tmp_path, command):
     command("stream --pages /pages --lookups /lookups --warehouse /core")
     command("follow sessions --input /pages --warehouse /core")
     assert keys(spark, tmp_path / "core") == [("a", 1), ("b", None)]
-    assert Warehouse(spark, tmp_path / "core").table("sessions").read().first().listens == 2
+    assert FolderWarehouse(spark, tmp_path / "core").table("sessions").read().first().listens == 2

@@ -60,6 +60,20 @@ def test_play_times_are_parsed_strictly_in_any_session(spark, zone, ansi):
     assert found == {text: (time,) for text, time in expected.items()}
 
 
+def test_other_spellings_are_read_only_if_they_name_one_instant(spark):
+    expected = PLAY_TIMES | {
+        "2022-09-11T10:00:00Z": datetime(2022, 9, 11, 10),
+        " 2022-09-11 10:00:00.1234567Z\n": datetime(2022, 9, 11, 10, 0, 0, 123456),
+        "2022-09-11T01:00:00.5+05:30": datetime(2022, 9, 10, 19, 30, 0, 500000),
+        "2024-03-10T02:00:00-00:30": datetime(2024, 3, 10, 2, 30),
+    }
+    unclear = [None, "", "2022-09-11T10:00:00", "2022-02-30T10:00:00Z", "0001-1-1T0:0:0+01:00"]
+    expected |= dict.fromkeys(unclear)
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        found = applied(spark, expected, times.loose_play_time)
+    assert found == {text: (time,) for text, time in expected.items()}
+
+
 def test_periods_start_by_the_wall_clock(spark):
     moments = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999999)]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
@@ -72,8 +86,8 @@ def test_periods_start_by_the_wall_clock(spark):
 
 def test_play_id_hashes_the_raw_text_and_spells_out_nulls(spark):
     parts = [("abc", "2022-09-11T10:00:00.123Z"), (None, "x"), ("é🎵", None), (None, None), ("", " ")]
-    ids = frame(spark, "track string, time string", parts).select(play_id(*map(F.col, ["track", "time"])))
-    found = [row[0] for row in ids.collect()]
+    rows = frame(spark, "track string, time string", parts)
+    found = [row[0] for row in rows.select(play_id(rows.track, rows.time)).collect()]
     assert found == [hashlib.md5(f"{track}-{time}".encode()).hexdigest() for track, time in parts]
     assert found[0] == "8502036994450679beccebbc72b2674e"
 

@@ -7,7 +7,7 @@ import pytest
 from listenhouse import schemas
 from listenhouse.plans import ingest, queries
 from listenhouse.sources import landing
-from listenhouse.sources.table import Table
+from listenhouse.sources.folder_table import FolderTable
 from tests.builders import NOON, TIME_TEXT, frame, item, write_dataset
 from tests.compare import rows_of
 
@@ -63,10 +63,10 @@ def test_records_keep_their_positions_and_use_the_albums_first_artist(spark, tmp
 
 def test_unreadable_responses_are_set_aside_once(spark, tmp_path):
     landed = responses(spark, ['{"items": []}', "<html>", '{"error": 1}'])
-    quarantine = Table(spark, tmp_path / "quarantine")
+    quarantine = FolderTable(spark, tmp_path / "quarantine")
     for run in ("first", "second"):
-        ingest.decode_to_pages(landed.union(landed), tmp_path / run, quarantine)
-        assert rows_of(landing.read_pages(spark, tmp_path / run)) == [(0, 1, NOON, [])]
+        pages = ingest.decode_to_pages(landed.union(landed), tmp_path / run, quarantine)
+        assert rows_of(landing.read_pages(spark, pages)) == [(0, 1, NOON, [])]
     assert rows_of(quarantine.read().select("response_id", "body", "status")) == [
         (1, "<html>", "broken"),
         (2, '{"error": 1}', "refused"),

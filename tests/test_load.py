@@ -11,7 +11,7 @@ from listenhouse.plans import maintain, setup
 from listenhouse.plans.load import Policy, RejectedRows, load, load_listener_plays, load_path
 from listenhouse.session import in_parallel
 from listenhouse.sources.table import MissingTable
-from listenhouse.sources.warehouse import Warehouse
+from listenhouse.sources.warehouse import FolderWarehouse
 from tests.builders import DAY, NOON, TIME_TEXT, frame, item, page, staged
 from tests.compare import rows_of
 
@@ -49,6 +49,16 @@ def test_rejected_rows_are_set_aside_once_and_hide_no_good_row(spark, warehouse,
     ]
 
 
+def test_rejected_plays_are_recovered_once_if_their_time_can_be_told(spark, warehouse):
+    assert loading.recover_plays(warehouse).count == 0
+    plays = [play("whole", "2024-03-04T12:00:00Z"), play("unreal", "2024-02-30T12:00:00Z")]
+    load(PLAY, staged(spark, PLAY, plays), warehouse)
+
+    assert [loading.recover_plays(warehouse).count for _ in range(2)] == [1, 0]
+    assert stored(warehouse, PLAY, "play_id", "played_at") == [("whole", NOON)]
+    assert warehouse.quarantine(PLAY.table).read().count() == 2
+
+
 def test_a_strict_load_fails_before_it_writes(spark, warehouse):
     plays = [play("good"), play("bad", "2024-03-04T10:00:00Z")]
     with pytest.raises(RejectedRows, match="2024-03-04T10:00:00Z"):
@@ -59,7 +69,7 @@ def test_a_strict_load_fails_before_it_writes(spark, warehouse):
 
 def test_a_load_never_creates_its_table(spark, tmp_path):
     with pytest.raises(MissingTable):
-        load(PLAY, staged(spark, PLAY, [play("p", "bad")]), Warehouse(spark, tmp_path))
+        load(PLAY, staged(spark, PLAY, [play("p", "bad")]), FolderWarehouse(spark, tmp_path))
     assert list(tmp_path.iterdir()) == []
 
 
@@ -82,11 +92,12 @@ def test_a_file_from_pandas_loads_whatever_its_column_order_and_number_types(war
     assert tracks["key"].dtype == float
     tracks.to_parquet(tmp_path / "tracks.parquet")
     load_path(TRACK, tmp_path / "tracks.parquet", warehouse)
-    assert stored(warehouse, TRACK, "track_id", "key", "name") == [("a", 5, None), ("b", None, None)]
+    loaded = stored(warehouse, TRACK, "track_id", "key", "name")
+    assert loaded == [("a", 5, None), ("b", None, None)]
 
 
 def test_an_old_track_table_must_be_widened_first(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
+    warehouse = FolderWarehouse(spark, tmp_path)
     old = frame(spark, schemas.TRACKS[:4], [("old", "Old", 1, "track")])
     warehouse.table(TRACK.table).create(old.schema, old)
     tracks = staged(spark, TRACK, [{"track_id": name, "energy": 0.5} for name in ("old", "new")])
@@ -123,7 +134,7 @@ def test_loads_that_overlap_store_each_play_once(spark, warehouse, monkeypatch):
 def test_plays_can_be_compared_within_their_days_alone(spark, warehouse):
     older = [play("january", "2024-01-01T00:00:00.0Z"), play("timeless", None), play("march")]
     load(PLAY, staged(spark, PLAY, older), warehouse)
-    maintain.compact(warehouse.table(PLAY.table))
+    maintain.compact_plays(warehouse.table(PLAY.table))
     load(PLAY, staged(spark, PLAY, [play("appended")]), warehouse)
 
     # The id from January comes back only to show that its day was not looked at.
@@ -134,7 +145,11 @@ def test_plays_can_be_compared_within_their_days_alone(spark, warehouse):
 
 def test_simultaneous_plays_of_two_listeners_are_both_kept(spark, warehouse):
     earlier = datetime(2024, 3, 4, 11)
-    landed = [page(1, [item(), item(played_at="")]), page(2, [item()], 1, earlier), page(3, [item()], 2)]
+    landed = [
+        page(1, [item(), item(played_at="")]),
+        page(2, [item()], fetched_at=earlier),
+        page(3, [item()], listener=2),
+    ]
     pages = frame(spark, schemas.page_schema(), landed)
 
     assert [load_listener_plays(pages, warehouse).count for _ in range(2)] == [2, 0]

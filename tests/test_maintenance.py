@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from listenhouse import schemas
-from listenhouse.entities import TRACK
+from listenhouse.entities import ARTIST, TRACK
 from listenhouse.plans import backfill, maintain
-from listenhouse.sources.table import Table
+from listenhouse.sources.folder_table import FolderTable
 from tests.builders import DAY, NOON, frame, lookup, staged
 from tests.compare import rows_of
 
@@ -19,7 +19,7 @@ def tracks(spark, tmp_path):
         {"track_id": "unknown", "energy": 0.2, "key": 2},
         {"track_id": None, "energy": 0.3},
     ]
-    table = Table(spark, tmp_path / "tracks")
+    table = FolderTable(spark, tmp_path / "tracks")
     table.create(schemas.TRACKS, frame(spark, schemas.TRACKS, stored))
     return table
 
@@ -40,7 +40,7 @@ def features(rows, *more):
 
 
 def test_a_backfill_replaces_its_target_and_even_nulls_win(spark, tmp_path, tracks, lookups):
-    before, target = tracks.current(), Table(spark, tmp_path / "development")
+    before, target = tracks.current(), FolderTable(spark, tmp_path / "development")
     for _ in range(2):
         backfill.backfill(tracks, lookups, target)
         assert features(target.read()) == [
@@ -53,6 +53,19 @@ def test_a_backfill_replaces_its_target_and_even_nulls_win(spark, tmp_path, trac
         backfill.backfill(tracks, lookups, tracks)
 
 
+def test_promoting_a_backfill_spares_the_tracks_loaded_since(spark, tmp_path, tracks, lookups):
+    development = FolderTable(spark, tmp_path / "development")
+    backfill.backfill(tracks, lookups, development)
+    tracks.append(lambda _: frame(spark, schemas.TRACKS, [{"track_id": "since", "key": 5}]))
+
+    assert features(backfill.promote(development, tracks).rows, "promoted") == [
+        (None, 0.3, None, False),
+        ("since", None, 5, False),
+        *[("twice", None, 8, True)] * 2,
+        ("unknown", None, None, True),
+    ]
+
+
 def test_filling_changes_only_nulls_and_only_once(tracks, lookups):
     filled = [(None, 0.3, None, 0), *[("twice", 0.1, 8, 2)] * 2, ("unknown", 0.2, 2, 0)]
     assert features(backfill.fill_missing(tracks, lookups).rows, "filled_count") == filled
@@ -81,18 +94,28 @@ def test_merging_again_leaves_the_same_table(spark, tracks, either_size):
 
 def test_compacting_leaves_one_row_per_play_and_one_file_per_day(spark, tmp_path):
     later = NOON + timedelta(1)
-    plays = Table(spark, tmp_path / "plays")
+    plays = FolderTable(spark, tmp_path / "plays")
     plays.create(schemas.PLAYS)
     for times in ([None, later, None], [NOON, later, None]):
         rows = [{"play_id": name, "played_at": time} for name, time in zip("abc", times)]
         plays.append(lambda _: frame(spark, schemas.PLAYS, rows))
 
-    kept = maintain.compact(plays).rows.select("play_id", "played_at", "removed_rows")
+    kept = maintain.compact_plays(plays).rows.select("play_id", "played_at", "removed_rows")
     assert rows_of(kept) == [("a", NOON, 1), ("b", later, 1), ("c", None, 1)]
     assert sorted(Path(file).parent.name for file in plays.read().inputFiles()) == [
         "play_date=2024-03-04",
         "play_date=2024-03-05",
         "play_date=__HIVE_DEFAULT_PARTITION__",
     ]
-    assert maintain.compact(plays).rows.where("removed_rows > 0").isEmpty()
+    assert maintain.compact_plays(plays).rows.where("removed_rows > 0").isEmpty()
     assert plays.read().schema == schemas.PLAYS
+
+
+def test_compacting_a_dimension_keeps_the_most_complete_row_of_each_id(spark, warehouse):
+    rows = [("a", "A", None), ("a", "C", "band"), ("a", "B", "band"), (None, "N"), (None, "M")]
+    artists = warehouse.table(ARTIST.table)
+    artists.append(lambda _: frame(spark, ARTIST.schema, rows))
+
+    kept = maintain.compact_dimension(ARTIST, artists).rows
+    assert rows_of(kept) == [(None, "M", None, 1), ("a", "B", "band", 2)]
+    assert maintain.compact_dimension(ARTIST, artists).rows.where("removed_rows > 0").isEmpty()

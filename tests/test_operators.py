@@ -8,6 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listenhouse.operators.dedupe import maybe_repeated
 from listenhouse.operators.frequent import frequent_values
 from listenhouse.operators.incremental import keys_near, new_records
 from listenhouse.operators.joins import Salt, lookup
@@ -39,6 +40,15 @@ def test_a_small_batch_keeps_most_stored_keys_out_of_the_shuffle(spark):
         assert near.count() < 1100
 
 
+@pytest.mark.parametrize(("limit", "kept"), [("16k", 20), ("64", 50_010)])
+def test_rows_are_narrowed_to_repeated_keys_if_those_can_be_broadcast(spark, limit, kept):
+    rows = spark.range(50_010).withColumn("key", F.nullifzero(F.col("id") % 50_000))
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        narrowed = maybe_repeated(rows, ["key"])
+    assert (narrowed.columns, narrowed.count()) == (rows.columns, kept)
+    assert narrowed.where("id % 50000 < 10").count() == 20
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
 def test_a_lookup_gives_the_rows_of_a_plain_join(spark, either_size, how):
     keys = ["hot"] * 300 + [None] * 200 + ["unknown"] * 200 + [str(n) for n in range(300)]

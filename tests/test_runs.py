@@ -7,8 +7,8 @@ from listenhouse.entities import ALBUM, ARTIST, DIMENSIONS, PLAY, STAR, TRACK
 from listenhouse.plans import runs, setup
 from listenhouse.plans.load import load
 from listenhouse.sources.dataset import Dataset
+from listenhouse.sources.folder_table import FolderTable
 from listenhouse.sources.staging import StagingArea
-from listenhouse.sources.table import Table
 from tests.builders import DAY, item, lookup, page, staged, write_dataset
 from tests.compare import rows_of
 
@@ -83,7 +83,7 @@ def test_a_stop_before_days_are_recorded_loses_and_repeats_nothing(staging, ware
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(runs.RunFailed):
-        patched.setattr(Table, "set_properties", stop)
+        patched.setattr(FolderTable, "set_properties", stop)
         runs.catch_up(staging.snapshot(), warehouse)
     assert runs.catch_up(staging.snapshot(), warehouse).records().isEmpty()
     assert warehouse.table(ALBUM.table).read().count() == 2

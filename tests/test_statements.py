@@ -1,36 +1,69 @@
-"""Every exact query returns what its SQL statement says."""
+"""Every exact query returns what its SQL statement says, by plans that hold up at any size."""
+
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from listenhouse.catalog import QUERIES
 from listenhouse.definitions import stated, statement
-from tests.compare import assert_same, run_statement
+from listenhouse.queries import QUERIES
+from tests.compare import assert_same, plan_of, run_statement
+from tests.settings import AS_IF_LARGE, settings
 
 PACKAGES = [f"listenhouse.{name}" for name in ("plans", "audits", "reports", "streaming")]
 STATEMENTS = {name: statement(package, name) for package in PACKAGES for name in stated(package)}
+# Each dataset with the settings that its queries run under.
+DATASETS = {"sample": {}, "awkward_data": AS_IF_LARGE, "no_data": {}}
+# Steps that compare all pairs of rows, or call Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, folder):
-    assert_same(QUERIES[name](spark, folder), run_statement(folder, STATEMENTS[name]))
+class Run(NamedTuple):
+    dataset: str
+    folder: str
+    results: dict
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample, name):
-    check(spark, name, sample)
+def scalable(frame):
+    plan = plan_of(frame)
+    assert not any(step in plan for step in UNSCALABLE_STEPS), plan
+    return frame
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_data, as_if_large, name):
-    assert len(run_statement(awkward_data, STATEMENTS[name])) > 0
-    check(spark, name, awkward_data)
+@pytest.fixture(scope="module", params=DATASETS)
+def run(request, spark):
+    """The selected queries' results on one dataset. They run side by side to save time."""
+    folder, write = request.getfixturevalue(request.param), DataFrameWriter.parquet
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and test.callspec.params["run"] == request.param
+    }
+
+    def checked_write(writer, path):
+        scalable(writer._df)
+        write(writer, path)
+
+    def result(name):
+        return scalable(QUERIES[name](spark, folder)).toArrow()
+
+    with pytest.MonkeyPatch.context() as patched, settings(spark, DATASETS[request.param]):
+        patched.setattr(DataFrameWriter, "parquet", checked_write)
+        with ThreadPoolExecutor(6) as pool:
+            results = {name: pool.submit(result, name) for name in sorted(selected)}
+    return Run(request.param, folder, results)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, no_data, name):
-    check(spark, name, no_data)
+def test_an_exact_query_matches_its_statement(run, name):
+    expected = run_statement(run.folder, STATEMENTS[name])
+    assert_same(run.results[name].result(), expected)
+    assert len(expected) > 0 or run.dataset != "awkward_data"
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
-def test_other_queries_find_nothing_in_empty_tables(spark, no_data, name):
+def test_another_query_finds_something_unless_the_tables_are_empty(run, name):
+    rows = [tuple(row.values()) for row in run.results[name].result().to_pylist()]
     nothing = [(0, None, None)] if name == "measure_energy_error" else []
-    assert QUERIES[name](spark, no_data).collect() == nothing
+    assert (rows == nothing) == (run.dataset == "no_data")

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from listenhouse import schemas
 from listenhouse.definitions import statement
 from listenhouse.entities import ALBUM, PLAY, STAR, TRACK
-from listenhouse.sources.table import MissingTable, Table
-from listenhouse.sources.warehouse import Warehouse
+from listenhouse.sources.folder_table import FolderTable
+from listenhouse.sources.table import MissingTable
+from listenhouse.sources.warehouse import FolderWarehouse
 from listenhouse.streaming import running, tallies
 from listenhouse.streaming.feeds import Feed
 from listenhouse.streaming.loads import start_loads
@@ -28,17 +29,17 @@ TALLIES = {
 
 def stop_at_append(monkeypatch, table_name, after_it):
     """Makes the next append to a table end the job, just before or just after its rows are in."""
-    append = Table.append
+    append = FolderTable.append
 
     def stopping(table, *arguments, **options):
         if not table.path.endswith(f"/{table_name}"):
             return append(table, *arguments, **options)
-        monkeypatch.setattr(Table, "append", append)
+        monkeypatch.setattr(FolderTable, "append", append)
         if after_it:
             append(table, *arguments, **options)
         raise InterruptedError("stopped")
 
-    monkeypatch.setattr(Table, "append", stopping)
+    monkeypatch.setattr(FolderTable, "append", stopping)
 
 
 @pytest.mark.parametrize("name", TALLIES)
@@ -103,4 +104,4 @@ def test_loads_go_on_after_a_stop_between_tables(warehouse, tmp_path, monkeypatc
 
 def test_loads_do_not_start_without_their_table(spark, tmp_path):
     with pytest.raises(MissingTable):
-        start_loads(Feed(tmp_path), "unused", Warehouse(spark, tmp_path), [PLAY])
+        start_loads(Feed(tmp_path), "unused", FolderWarehouse(spark, tmp_path), [PLAY])
