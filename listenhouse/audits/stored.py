@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listenhouse.entities import Entity
 from listenhouse.functions.nulls import present
 from listenhouse.operators.dedupe import count_variants, maybe_repeated
-from listenhouse.operators.joins import lookup
+from listenhouse.operators.joins import unmatched
 
 
 def duplicate_ids(entity: Entity, stored: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def duplicate_ids(entity: Entity, stored: DataFrame) -> DataFrame:
 
 
 def orphans(plays: DataFrame, entity: Entity, dimension: DataFrame) -> DataFrame:
-    """The ids that plays name but the entity's dimension lacks, with those plays' count and span."""
+    """The ids that plays name but the dimension lacks, with the number and span of those plays."""
     named = plays.select(entity.id, "play_id", "played_at").where(present(entity.id))
     return (
-        lookup(named, dimension.select(entity.id).distinct(), [entity.id], "left_anti")
+        unmatched(named, dimension, [entity.id])
         .groupBy(F.lit(entity.table).alias("table_name"), F.col(entity.id).alias("missing_id"))
         .agg(
             F.count_distinct("play_id").alias("plays"),

@@ -24,10 +24,11 @@ Command = Callable[[SparkSession, Namespace], object]
 
 _ENTITIES = {entity.name: entity for entity in STAR}
 _TALLIES = {tally.name: tally for tally in tallies.ALL}
+_QUERY_PURPOSES = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
 _ARGUMENTS = {
     "entity": {"choices": _ENTITIES},
     "tally": {"choices": _TALLIES},
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": _QUERY_PURPOSES},
     "--warehouse": {"required": True, "help": "a folder, or a database as in catalog:core"},
     "--development": {"required": True, "help": "the warehouse of the backfilled table"},
     "--staging": {"required": True, "help": "folder of the staging area"},
@@ -53,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--cores", type=int, help="run on this machine, with this many cores")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, taken) in _COMMANDS.items():
-        choice = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
+        about = {"help": command.__doc__, "description": command.__doc__}
+        choice = choices.add_parser(name, formatter_class=argparse.RawTextHelpFormatter, **about)
         choice.set_defaults(command=command)
         for argument in taken:
             choice.add_argument(argument, **_ARGUMENTS[argument])

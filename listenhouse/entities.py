@@ -16,7 +16,8 @@ class Entity:
     """One staged frame and the table it is loaded into.
 
     `parsers` names the columns that are staged as raw text. A parser gives null for text that
-    it cannot read, which rejects the row; a null in the staged row is accepted.
+    it cannot read, which rejects the row; a null in the staged row is accepted. `layout` names
+    the derived columns by which the table is partitioned, with their SQL expressions.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Entity:
     schema: StructType
     key: tuple[str, ...]
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    layout: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def id(self) -> str:
@@ -68,7 +70,14 @@ class Entity:
 ALBUM = Entity("album", "dim_albums", schemas.ALBUMS, ("album_id",), {"release_date": release_date})
 ARTIST = Entity("artist", "dim_artists", schemas.ARTISTS, ("artist_id",))
 TRACK = Entity("track", "dim_tracks", schemas.TRACKS, ("track_id",))
-PLAY = Entity("play", "fct_plays", schemas.PLAYS, ("play_id",), {"played_at": play_time})
+PLAY = Entity(
+    "play",
+    "fct_plays",
+    schemas.PLAYS,
+    ("play_id",),
+    {"played_at": play_time},
+    layout={"play_date": "cast(played_at as date)"},
+)
 
 DIMENSIONS = (ALBUM, ARTIST, TRACK)
 STAR = (*DIMENSIONS, PLAY)

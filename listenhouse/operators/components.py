@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from listenhouse import scratch
 from listenhouse.operators.joins import lookup
 
+# A task holds this many Arrow batches of edges at a time, which is about a million edges.
+BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each text `node` of `edges` (`one`, `other`), a `component` that its whole group shares.
@@ -47,10 +50,12 @@ def _follow(rows: DataFrame, name: str, merged: DataFrame, hot_in: DataFrame) ->
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the node of lowest random rank that any one task's edges connect it to."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        one, other, one_rank, other_rank = pa.Table.from_batches(batches).columns
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            yield merge(pa.Table.from_batches(some))
+
+    def merge(some_edges: pa.Table) -> pa.RecordBatch:
+        one, other, one_rank, other_rank = some_edges.columns
         ends = pa.chunked_array(one.chunks + other.chunks).combine_chunks().dictionary_encode()
         nodes, numbers = ends.dictionary, ends.indices.to_numpy()
         ranks = np.empty(len(nodes), np.int64)
@@ -58,6 +63,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         by_rank = np.argsort(ranks)
         links = np.argsort(by_rank)[numbers].reshape(2, -1)
 
+        # Union-find on the nodes' places in that order: hang roots under lower ones, then flatten.
         parents = np.arange(len(nodes))
         while (links := links[:, links[0] != links[1]]).size:
             np.minimum.at(parents, links.max(axis=0), links.min(axis=0))
@@ -66,12 +72,12 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             links = parents[links]
         roots = by_rank[parents]
         columns = nodes.take(by_rank), ranks[roots], nodes.take(roots)
-        yield pa.record_batch(list(columns), names=["node", "rank", "root"])
+        return pa.record_batch(list(columns), names=["node", "rank", "root"])
 
     ranks = (F.xxhash64(F.lit(seed), end) for end in ("one", "other"))
     return (
         edges.select("one", "other", *ranks)
-        .mapInArrow(merge, "node string, rank bigint, root string")
+        .mapInArrow(merge_all, "node string, rank bigint, root string")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
     )

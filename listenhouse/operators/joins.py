@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenhouse import scratch
 from listenhouse.sizes import is_small
 
 # Rows are counted in this many buckets of keys, however many keys there are.
@@ -38,6 +39,19 @@ def lookup(
     return salt.spread(rows).join(salt.repeat(table), salt.key, how).drop(salt.name)
 
 
+def unmatched(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows`, none with a null key, whose key `table` lacks. Meant for when that is rare.
+
+    If the table's keys are too many to broadcast, the missing ones usually are not. They are
+    found among the distinct keys first, so that the rows themselves need no shuffle.
+    """
+    held = table.select(*key).distinct()
+    if is_small(held):
+        return lookup(rows, held, key, "left_anti")
+    missing = rows.select(*key).distinct().join(held, list(key), "left_anti")
+    return lookup(rows, scratch.materialize(missing, "missing-keys"), key, "left_semi")
+
+
 class Salt:
     """Splits the rows of each hot key over several tasks, in proportion to their number."""
 
@@ -51,7 +65,8 @@ class Salt:
         """Put each row into one of its key's pieces."""
         # The partition number spreads identical rows too, and unlike a random number it sends a
         # row to the same place when a lost task is run again.
-        piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._pieces)
+        spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        piece = F.pmod(spread, self._pieces).cast("int")
         return rows.withColumn(self.name, F.when(self._pieces > 1, piece).otherwise(0))
 
     def repeat(self, table: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def promote(development: Table, tracks: Table) -> Written:
     Swapping the two tables would lose the tracks loaded since the backfill; here they keep what
     they have. All rows come back with whether they were `promoted`.
     """
-    reviewed = per_id(development.read(), "track_id", new=F.max(F.struct(*schemas.FEATURES)))
+    approved = per_id(development.read(), "track_id", new=F.max(F.struct(*schemas.FEATURES)))
     promoted = F.col("new").isNotNull()
     changes = {
         name: F.when(promoted, F.col("new")[name]).otherwise(F.col(name))
@@ -36,7 +36,7 @@ def promote(development: Table, tracks: Table) -> Written:
     }
 
     def changed(stored: DataFrame) -> DataFrame:
-        both = lookup(stored, reviewed, ["track_id"])
+        both = lookup(stored, approved, ["track_id"])
         return both.withColumns({**changes, "promoted": promoted}).drop("new")
 
     return tracks.rewrite(changed, remarks=["promoted"])

@@ -28,7 +28,7 @@ class Policy:
     A `strict` load fails, before it writes anything, where another would set a row aside.
 
     With `same_days_only`, plays are compared with the stored plays of their own days alone, so
-    the rest of a compacted fact table is not read. That is right only if no stored row has
+    the rest of a partitioned fact table is not read. That is right only if no stored row has
     another time than the one its id was hashed from, as in a table filled by these loads alone.
     """
 

@@ -14,8 +14,6 @@ from listenhouse.session import in_parallel
 from listenhouse.sources.table import Table, Written
 from listenhouse.sources.warehouse import Warehouse
 
-BY_PLAY_DATE = {"play_date": "cast(played_at as date)"}
-
 
 def upsert(entity: Entity, staged: DataFrame, table: Table) -> Written:
     """Let the newest accepted record of each id replace all its stored rows, or be inserted.
@@ -48,7 +46,7 @@ def compact_plays(plays: Table) -> Written:
         kept = least_per_key(rows, ["play_id"], order, removed_rows=F.count("*") - 1)
         return kept.drop("timeless")
 
-    return plays.rewrite(one_per_play, remarks=["removed_rows"], layout=BY_PLAY_DATE)
+    return plays.rewrite(one_per_play, remarks=["removed_rows"], layout=PLAY.layout)
 
 
 def compact_dimension(entity: Entity, dimension: Table) -> Written:

@@ -16,11 +16,15 @@ def create_tables(
 ) -> list[str]:
     """Create whichever star tables are missing, and name them. Others are left as they are.
 
-    A new table starts with the `rows` given for it, unchanged, or else empty.
+    A new table starts empty, in its entity's layout, or with the `rows` given for it. These are
+    copied as they come, repeats included, and get that layout when the table is first compacted.
     """
 
     def create(entity: Entity) -> bool:
-        return warehouse.table(entity.table).create(entity.schema, (rows or {}).get(entity))
+        table = warehouse.table(entity.table)
+        if rows and entity in rows:
+            return table.create(entity.schema, rows[entity])
+        return table.create(entity.schema, layout=entity.layout)
 
     created = in_parallel(warehouse.spark, create, STAR)
     return [entity.table for entity, is_new in zip(STAR, created) if is_new]

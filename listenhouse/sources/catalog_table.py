@@ -20,6 +20,7 @@ class CatalogTable(Table):
     An append is an ordinary insert, so it works for any table format and is as atomic as that
     format makes it. Nothing keeps two jobs apart, so each table needs to have one writer at a
     time. Rows are replaced by pointing the table at a new folder, which takes plain Parquet.
+    A layout only groups rows into files, since partitions would add a column to the table.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
@@ -47,11 +48,14 @@ class CatalogTable(Table):
         self._sql("REFRESH TABLE IDENTIFIER({table})")
         return self.spark.table(self.name)
 
-    def create(self, schema: StructType, rows: DataFrame | None = None) -> bool:
+    def create(
+        self, schema: StructType, rows: DataFrame | None = None, layout: Layout | None = None
+    ) -> bool:
         if self.exists():
             return False
         first = schemas.no_rows(self.spark, schema) if rows is None else self._bound(rows, schema)
-        self.spark.catalog.createTable(self.name, self._write(first).folder, "parquet", schema)
+        written = self._write(laid_out(first, layout or {}))
+        self.spark.catalog.createTable(self.name, written.folder, "parquet", schema)
         return True
 
     def append(self, rows_for: Change, remarks: Sequence[str] = ()) -> Written:
@@ -64,7 +68,6 @@ class CatalogTable(Table):
     def rewrite(
         self, rows_for: Change, remarks: Sequence[str] = (), layout: Layout | None = None
     ) -> Written:
-        """Replace all rows. The `layout` groups them into files but adds no partitions."""
         described = self._description()
         is_plain = not described.keys() & {"partition_columns", "bucket_columns"}
         if described["provider"].lower() != "parquet" or not is_plain:

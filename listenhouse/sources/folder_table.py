@@ -21,11 +21,7 @@ from listenhouse.sources.table import (
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds at one moment.
-
-    If there is a `layout`, the first folder is partitioned by it. Appended folders never are, as
-    that would scatter each small batch over many files.
-    """
+    """What a table holds at one moment. Each of the `folders` is partitioned by the `layout`."""
 
     columns: dict[str, Any]
     folders: list[str] = field(default_factory=list)
@@ -42,7 +38,7 @@ class Version:
 
     def without(self, folders: list[str]) -> "Version":
         """The part that was appended since then, given that this version `extends` them."""
-        return replace(self, folders=self.folders[len(folders) :], layout={})
+        return replace(self, folders=self.folders[len(folders) :])
 
 
 class FolderTable(Table):
@@ -82,14 +78,19 @@ class FolderTable(Table):
         version = version or self.current()
         if not version.layout:
             return self._scan(version.folders, version.schema)
-        appended = with_layout(self._scan(version.folders[1:], version.schema), version.layout)
-        return self._scan(version.folders[:1], appended.schema).unionByName(appended)
+        schema = with_layout(self._scan([], version.schema), version.layout).schema
+        # Without the option, Spark refuses to read several partitioned folders in one scan.
+        return self._scan(version.folders, schema, ignoreInvalidPartitionPaths=True)
 
-    def create(self, schema: StructType, rows: DataFrame | None = None) -> bool:
+    def create(
+        self, schema: StructType, rows: DataFrame | None = None, layout: Layout | None = None
+    ) -> bool:
         if self.exists():
             return False
-        folders = [] if rows is None else [self._write(self._bound(rows, schema)).folder]
-        return self._publish(1, Version(_described(schema), folders))
+        first = Version(_described(schema), [], dict(layout or {}))
+        if rows is not None:
+            first.folders.append(self._store(self._bound(rows, schema), first.layout).folder)
+        return self._publish(1, first)
 
     def create_over(self, source: "str | FolderTable") -> bool:
         """Create the table as a copy of another, or of Parquet at a path, without copying files.
@@ -113,7 +114,7 @@ class FolderTable(Table):
         """
         for number, base in self._attempts():
             rows = self._bound(rows_for(self.read_partitioned(base)), base.schema, remarks)
-            written = self._write(rows)
+            written = self._store(rows, base.layout)
             after = replace(
                 base,
                 folders=[*base.folders, written.folder] if written.count else base.folders,
@@ -129,7 +130,7 @@ class FolderTable(Table):
         for number, base in self._attempts():
             chosen = dict(base.layout if layout is None else layout)
             rows = self._bound(rows_for(self.read(base)), base.schema, remarks)
-            written = self._write(laid_out(rows, chosen), partitions=list(chosen))
+            written = self._store(rows, chosen)
             if self._publish(number + 1, replace(base, folders=[written.folder], layout=chosen)):
                 return written
 
@@ -154,6 +155,9 @@ class FolderTable(Table):
             if after == base or self._publish(number + 1, after):
                 return
 
+    def _store(self, rows: DataFrame, layout: Layout) -> Written:
+        return self._write(laid_out(rows, layout), partitions=list(layout))
+
     def _attempts(self) -> Iterator[tuple[int, Version]]:
         for number, content in self._manifest.attempts():
             if not number:

@@ -65,7 +65,9 @@ class Table(ABC):
         """The table's rows."""
 
     @abstractmethod
-    def create(self, schema: StructType, rows: DataFrame | None = None) -> bool:
+    def create(
+        self, schema: StructType, rows: DataFrame | None = None, layout: Layout | None = None
+    ) -> bool:
         """Create the table, with `rows` if given. False, and no change, if it exists."""
 
     @abstractmethod
@@ -99,10 +101,10 @@ class Table(ABC):
         declared = StructType(schema.fields + [rows.schema[name] for name in remarks])
         return schemas.bind(rows, declared, f"rows for {self.path}")
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
         if not folders:
             return schemas.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.options(**options).schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, partitions: Sequence[str] = ()) -> Written:
         folder, seen = f"{self.path}/data/{uuid.uuid4().hex}", Observation()

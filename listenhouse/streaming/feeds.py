@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
 
@@ -70,7 +71,7 @@ def first_seen(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
+    """Fill in the state settings that the session leaves open, for a starting stream to copy."""
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_SETTINGS[name])

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 from threading import Barrier
 
 import pandas as pd
@@ -143,6 +144,17 @@ def test_plays_can_be_compared_within_their_days_alone(spark, warehouse):
     assert rows_of(written.rows.select("play_id")) == [("january",), ("new",)]
 
 
+def test_a_new_fact_table_is_partitioned_by_day_from_its_first_load_on(spark, warehouse):
+    for plays in ([play("a"), play("b", None)], [play("c"), play("d"), play("a")]):
+        load(PLAY, staged(spark, PLAY, plays), warehouse)
+    files = warehouse.table(PLAY.table).read().inputFiles()
+    assert sorted(Path(file).parent.name for file in files) == [
+        *["play_date=2024-03-04"] * 2,
+        "play_date=__HIVE_DEFAULT_PARTITION__",
+    ]
+    assert stored(warehouse, PLAY, "play_id") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_simultaneous_plays_of_two_listeners_are_both_kept(spark, warehouse):
     earlier = datetime(2024, 3, 4, 11)
     landed = [
