@@ -33,7 +33,10 @@ def split_by_range(lookups: DataFrame, passing: Table, failing: Table) -> DataFr
 
 
 def lookup_worklist(pages: DataFrame, tracks: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Each landed or stored track that was never looked up, or last came back incomplete."""
+    """Each landed or stored track that was never looked up, or last came back incomplete.
+
+    It comes with its number of played `items`, so that busy tracks can be asked for first.
+    """
     played = flatten.items(pages).select(F.col("track.id").alias("track_id"), "position")
     candidates = per_id(
         union_all([played, tracks.select("track_id")]), "track_id", items=F.count("position")

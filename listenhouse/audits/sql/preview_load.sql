@@ -9,6 +9,7 @@ FROM table_names n
 LEFT JOIN (
     SELECT DISTINCT table_name, record_id, NOT EXISTS (
         FROM stored_ids t
-        WHERE t.table_name = s.table_name AND t.record_id IS NOT DISTINCT FROM s.record_id) AS is_new
+        WHERE t.table_name = s.table_name
+          AND t.record_id IS NOT DISTINCT FROM s.record_id) AS is_new
     FROM staged_ids s WHERE accepted) USING (table_name)
 GROUP BY n.table_name

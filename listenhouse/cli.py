@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from listenhouse import scratch
 from listenhouse.entities import PLAY, STAR, TRACK
 from listenhouse.plans import backfill, extract, ingest, load, maintain, runs, setup
 from listenhouse.queries import QUERIES
@@ -61,8 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             choice.add_argument(argument, **_ARGUMENTS[argument])
     given = parser.parse_args(arguments)
     spark = local_session(given.cores) if given.cores else cluster_session()
-    if outcome := given.command(spark, given):
-        print(outcome)
+    with scratch.cleared_afterwards(spark):
+        if outcome := given.command(spark, given):
+            print(outcome)
 
 
 def _command(name: str, *taken: str) -> Callable[[Command], Command]:
@@ -175,18 +177,19 @@ def _compact(spark: SparkSession, given: Namespace) -> str:
     return "\n".join(f"{e.table}: kept {kept.count} rows" for e, kept in compacted.items())
 
 
-@_command("unused", "--warehouse")
+@_command("unused", "--warehouse", "--staging")
 def _unused(spark: SparkSession, given: Namespace) -> str:
-    """List the data folders that no table uses any longer."""
+    """List the data folders that no table and no staged day uses any longer."""
     warehouse = open_warehouse(spark, given.warehouse)
-    tables = (warehouse.table(name) for name in warehouse.table_names())
-    return "\n".join(folder for table in tables for folder in table.unused_folders())
+    places = [*map(warehouse.table, warehouse.table_names()), StagingArea(spark, given.staging)]
+    return "\n".join(folder for place in places for folder in place.unused_folders())
 
 
 @_command("stream", "--pages", "--lookups", "--every", *_LOADING)
 def _stream(spark: SparkSession, given: Namespace) -> None:
     """Load pages into the four tables as their files land."""
-    pages, warehouse = Feed(given.pages, interval=given.every), open_warehouse(spark, given.warehouse)
+    pages = Feed(given.pages, interval=given.every)
+    warehouse = open_warehouse(spark, given.warehouse)
     start_loads(pages, given.lookups, warehouse, STAR, _policy(given)).awaitTermination()
 
 

@@ -88,4 +88,5 @@ LISTENER_PLAY = Entity(
     schemas.LISTENER_PLAYS,
     ("listener_id", "track_id", "raw_time"),
     {"played_at": play_time},
+    layout=PLAY.layout,
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listenhouse.functions.features import in_range
 from listenhouse.operators.dedupe import greatest_per_key
+from listenhouse.operators.incremental import rows_near
 from listenhouse.operators.joins import lookup
 from listenhouse.schemas import FEATURES, UNIT_FEATURES
 
@@ -33,7 +34,8 @@ def current_features(lookups: DataFrame, features: Sequence[str] = FEATURES) ->
 
 def with_features(tracks: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every track row with its current features in place of any it had; null without a lookup."""
-    return lookup(tracks.drop(*FEATURES), current_features(lookups), ["track_id"])
+    relevant = rows_near(tracks.select(F.col("track_id").alias("id")), lookups, ["id"])
+    return lookup(tracks.drop(*FEATURES), current_features(relevant), ["track_id"])
 
 
 def beside_features(tracks: DataFrame, lookups: DataFrame) -> DataFrame:

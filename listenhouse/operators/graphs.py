@@ -1,6 +1,6 @@
 """Passing values along the edges of a graph, and the two methods that are built on that."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
@@ -14,6 +14,9 @@ STEPS_PER_WRITE = 5
 # Weight added to every node when it averages its neighbours. It keeps small, loosely attached
 # parts of the graph from taking over an embedding (Qin and Rohe, 2013).
 SMOOTHING = 5
+# PageRank adds a node of its own, and puts a prefix before the others so that none has its name.
+_LUMP = "lump"
+_NODE_PREFIX = "+"
 
 
 class Graph:
@@ -40,48 +43,45 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     one extra node that has an edge to every other (Ipsen and Selee, 2007), so a step is just a
     join and a sum and needs no total over the whole graph.
     """
-    lump = F.lit("")
     shares = _lumped_shares(nodes, edges)
     graph = Graph(shares)
-    handed_on = damping * F.col("score") + F.when(F.col("source") == lump, 1 - damping).otherwise(0)
+    from_lump = F.col("source") == _LUMP
+    # The lump reaches all nodes evenly, so it also hands out what the damping holds back.
+    handed_on = damping * F.col("score") + F.when(from_lump, 1 - damping).otherwise(0)
     received = F.sum(F.col("weight") * handed_on).alias("score")
 
-    scores = shares.where(F.col("source") == lump).select(
-        F.col("target").alias("node"), F.col("weight").alias("score")
-    )
+    scores = shares.where(from_lump).select("target", "weight").toDF("node", "score")
     for step in range(steps):
         if step and step % STEPS_PER_WRITE == 0:
             scores = scratch.materialize(scores, "scores")
         scores = graph.send(scores).agg(received)
-    return scores.where(F.col("node") != lump).withColumn("node", F.substr("node", F.lit(2)))
+    own_name = F.substr("node", F.lit(len(_NODE_PREFIX) + 1))
+    return scores.where(F.col("node") != _LUMP).withColumn("node", own_name)
 
 
 def _lumped_shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges weighted by their share of the source. Nodes get a prefix; the lump is empty text."""
+    """The edges, and those to and from the lump, each weighted by its share of its source."""
+
+    def prefixed(name: str) -> Column:
+        return F.concat(F.lit(_NODE_PREFIX), name).alias(name)
+
     totals = union_all([nodes, edges.select(F.col("source").alias("node"), "weight")])
     totals = scratch.materialize(totals.groupBy("node").agg(F.sum("weight").alias("out")), "nodes")
-    even = F.lit(1 / max(totals.count(), 1))
-
-    own = lookup(edges, totals.withColumnRenamed("node", "source"), ["source"]).select(
-        "source", "target", (F.col("weight") / F.col("out")).alias("weight")
-    )
-    from_lump = totals.select(F.col("node").alias("target"), even.alias("weight"))
-    shares = lookup(
-        union_all([own, from_lump]),
-        totals.withColumnRenamed("node", "target"),
-        ["target"],
-        hot_in=edges,
+    from_nodes = lookup(edges, totals.withColumnRenamed("node", "source"), ["source"]).select(
+        prefixed("source"), "target", (F.col("weight") / F.col("out")).alias("weight")
     )
-    source, target = (F.concat(F.lit("+"), end) for end in ("source", "target"))
-    lumped = F.when(F.col("out").isNull(), F.col("weight")).when(source.isNull(), 0.0)
-    both = F.stack(F.lit(2), target, F.col("weight"), F.lit(""), lumped).alias("target", "weight")
-    return scratch.materialize(
-        shares.select(F.coalesce(source, F.lit("")).alias("source"), both)
-        .where(F.col("weight").isNotNull())
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight")),
-        "shares",
+    from_lump = totals.select(F.lit(_LUMP), "node", F.lit(1 / max(totals.count(), 1)))
+
+    # Whatever reaches a node without outgoing edges reaches the lump as well.
+    targets = F.array_compact(F.array(prefixed("target"), F.when(F.isnull("out"), _LUMP)))
+    of_targets = totals.withColumnRenamed("node", "target")
+    shares = lookup(from_nodes.union(from_lump), of_targets, ["target"], hot_in=edges).select(
+        "source", F.explode(targets).alias("target"), "weight"
     )
+    # An edge without weight keeps the lump in the graph even if nothing else reaches it.
+    loop = edges.sparkSession.range(1, numPartitions=1).select(*map(F.lit, (_LUMP, _LUMP, 0.0)))
+    summed = shares.union(loop).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return scratch.materialize(summed, "shares")
 
 
 def embed(memberships: DataFrame, length: int, passes: int) -> DataFrame:

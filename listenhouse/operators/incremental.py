@@ -12,6 +12,8 @@ from listenhouse.sizes import broadcast_limit, estimated_bytes, is_small
 
 # Keys that take more than this many times the bytes of a Bloom filter set most of its bits.
 FILTER_CAPACITY = 16
+# A filter is worth its pass over a batch of at most this share of the stored keys.
+SMALL_BATCH_SHARE = 0.25
 
 
 def new_records(
@@ -48,16 +50,21 @@ def new_records(
 
 
 def keys_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key columns of at least those `stored` rows whose key is in `batch`, repeats included.
+    """`rows_near` for the key columns alone."""
+    return rows_near(batch, stored.select(*key), key)
 
-    A day's batch should not cause every stored key to be shuffled. So the stored keys pass
+
+def rows_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those `stored` rows whose key is in `batch`, repeats included.
+
+    A day's batch should not cause every stored row to be shuffled. So the stored rows pass
     through a Bloom filter of the batch as they are read. The filter is never larger than the
-    session's broadcast limit, and is left out for a batch that would overfill it.
+    session's broadcast limit, and is left out where it would not hold back much.
     """
-    wanted, held = batch.select(*key), stored.select(*key)
-    limit = broadcast_limit(batch.sparkSession)
-    words, most = limit // bloom.ROW_BYTES, min(estimated_bytes(held), FILTER_CAPACITY * limit)
-    if words < 1 or is_small(held) or estimated_bytes(wanted) >= most:
-        return held
+    wanted, limit = batch.select(*key), broadcast_limit(batch.sparkSession)
+    most = min(SMALL_BATCH_SHARE * estimated_bytes(stored.select(*key)), FILTER_CAPACITY * limit)
+    words = limit // bloom.ROW_BYTES
+    if words < 1 or is_small(stored) or estimated_bytes(wanted) > most:
+        return stored
     summary = F.broadcast(bloom.summarize(wanted, key, words))
-    return bloom.probe(held, summary, key, words).where("maybe_held").select(*key)
+    return bloom.probe(stored, summary, key, words).where("maybe_held").drop("maybe_held")

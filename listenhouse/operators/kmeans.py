@@ -1,7 +1,8 @@
 """K-means for rows of `id` and `vector`, with a result that depends on those rows alone.
 
 MLlib seeds its centres from a random sample of each partition, so the same rows in other files
-give other clusters. Here the seeds come from the ids with the least hashes.
+give other clusters. Here the seeds come from the ids with the least hashes. They only say where to
+start; every pass then moves the centres by all points.
 """
 
 import numpy as np

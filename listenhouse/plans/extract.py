@@ -4,11 +4,13 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenhouse.entities import ALBUM, ARTIST, PLAY, STAR, TRACK, Entity
 from listenhouse.functions.times import is_among
 from listenhouse.operators import flatten
 from listenhouse.operators.features import with_features
+from listenhouse.sizes import is_small
 from listenhouse.sources import landing
 from listenhouse.sources.staging import StagingArea
 
@@ -46,13 +48,18 @@ def extract(
     """Stage the frames of the pages fetched on `days`, or of all pages; return the days staged.
 
     Those days are replaced, even where a frame now has no rows, and all others stay. Each frame
-    reads its own fields only, so together the four scans cost little more than one.
+    reads its own fields only, so together the four scans cost little more than one. If pages land
+    in folders named `fetch_date=<day>`, those of other days are not read.
     """
     lookups = landing.read_lookups(spark, lookups_path) if TRACK in entities else None
     frames = {}
     for entity in entities:
         pages = landing.read_pages(spark, pages_path, fields_for([entity]))
         if days is not None:
-            pages = pages.where(is_among(flatten.load_date(), days))
+            day = F.col("fetch_date") if "fetch_date" in pages.columns else flatten.load_date()
+            pages = pages.where(is_among(day, days))
+        if is_small(pages):
+            # Few pages are cheap to regroup, so that their days are written side by side.
+            pages = pages.repartition(spark.sparkContext.defaultParallelism, flatten.load_date())
         frames[entity] = frame(entity, pages, lookups)
     return StagingArea(spark, staging_path).stage(frames, days or ())

@@ -13,7 +13,7 @@ from listenhouse.operators import flatten
 from listenhouse.operators.incremental import new_records
 from listenhouse.session import at_once
 from listenhouse.sources.staging import read_staged
-from listenhouse.sources.table import Table, Written
+from listenhouse.sources.table import Table, Written, with_layout
 from listenhouse.sources.warehouse import Warehouse
 
 
@@ -36,9 +36,18 @@ class Policy:
     same_days_only: bool = False
 
 
+@dataclass(frozen=True)
+class Loaded:
+    """The `rows` that a load appended, their `count`, and how many it added to the quarantine."""
+
+    rows: DataFrame
+    count: int
+    set_aside: int
+
+
 def load(
     entity: Entity, staged: DataFrame, warehouse: Warehouse, policy: Policy = Policy()
-) -> Written:
+) -> Loaded:
     """Append one whole accepted record for each key that the entity's table lacks.
 
     The table must exist and have the declared columns. Stored rows never change, so a second run
@@ -52,33 +61,43 @@ def load(
         raise RejectedRows(f"{entity.table} cannot take {row.asDict()}")
 
     def unseen(stored: DataFrame) -> DataFrame:
-        if policy.same_days_only and "play_date" in stored.columns:
+        if policy.same_days_only and entity.layout:
             stored = _of_same_days(stored, accepted)
         return new_records(accepted, stored, entity.key, first_by=["load_date"], keys_in=staged)
 
-    steps = [lambda: table.append(unseen, remarks=["load_date"])]
-    if entity.parsers and not policy.strict:
-        steps.append(lambda: add_missing(warehouse.quarantine(entity.table), rejected))
-    return at_once(warehouse.spark, *steps)[0]
+    def still_unseen(chosen: DataFrame, appended: DataFrame) -> DataFrame:
+        return new_records(chosen, appended, entity.key)
+
+    def set_aside() -> int:
+        if policy.strict or not entity.parsers:
+            return 0
+        return add_missing(warehouse.quarantine(entity.table), rejected).count
+
+    written, quarantined = at_once(
+        warehouse.spark, lambda: table.append(unseen, ["load_date"], still_unseen), set_aside
+    )
+    return Loaded(written.rows.drop(*entity.layout), written.count, quarantined)
 
 
 def load_path(
     entity: Entity, staged_path: str, warehouse: Warehouse, policy: Policy = Policy()
-) -> Written:
+) -> Loaded:
     """`load` for a staged Parquet file or folder."""
     return load(entity, read_staged(warehouse.spark, staged_path, entity), warehouse, policy)
 
 
-def load_listener_plays(pages: DataFrame, warehouse: Warehouse) -> Written:
+def load_listener_plays(pages: DataFrame, warehouse: Warehouse) -> Loaded:
     """Load pages into the fact table whose key includes the listener, creating it if need be.
 
     The plain fact table keeps only one play when two listeners start a track at the same instant.
     """
-    warehouse.table(LISTENER_PLAY.table).create(LISTENER_PLAY.schema)
-    return load(LISTENER_PLAY, flatten.listener_plays(pages), warehouse)
+    entity = LISTENER_PLAY
+    is_new = warehouse.table(entity.table).create(entity.schema, layout=entity.layout)
+    # The time is part of this key, so no other day can hold it.
+    return load(entity, flatten.listener_plays(pages), warehouse, Policy(same_days_only=not is_new))
 
 
-def recover_plays(warehouse: Warehouse) -> Written:
+def recover_plays(warehouse: Warehouse) -> Loaded:
     """Load the quarantined plays whose time is merely spelled in another way than the usual one.
 
     The source now and then leaves out a fraction or gives an offset. Such plays keep the id they
@@ -109,5 +128,7 @@ def add_missing(table: Table, rows: DataFrame, key: Sequence[str] | None = None)
 
 
 def _of_same_days(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    days = plays.agg(F.collect_set(F.col("played_at").cast("date"))).first()[0]
-    return stored.where(is_among(F.col("play_date"), days) | F.col("play_date").isNull())
+    day = F.col("play_date")
+    days = with_layout(plays, PLAY.layout).agg(F.collect_set(day)).first()[0]
+    dated = stored if "play_date" in stored.columns else with_layout(stored, PLAY.layout)
+    return dated.where(is_among(day, days) | day.isNull())

@@ -128,8 +128,8 @@ def recover_rejected_plays(spark: SparkSession, folder: str) -> DataFrame:
 def load_plays_per_listener(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact table whose key includes the listener."""
     data = Dataset(spark, folder)
-    written = load.load_listener_plays(data.pages(flatten.LISTEN_FIELDS), data.sandbox())
-    return written.rows.drop("load_date")
+    loaded = load.load_listener_plays(data.pages(flatten.LISTEN_FIELDS), data.sandbox())
+    return loaded.rows.drop("load_date")
 
 
 def run_extract_and_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,8 +206,8 @@ def _extracted(data: Dataset, entities: Sequence[Entity]) -> StagedDays:
 
 
 def _loaded(data: Dataset, entity: Entity) -> DataFrame:
-    written = load.load_path(entity, data.staged_path(entity), data.sandbox(entity))
-    return written.rows.drop("load_date")
+    loaded = load.load_path(entity, data.staged_path(entity), data.sandbox(entity))
+    return loaded.rows.drop("load_date")
 
 
 def _extracted_and_loaded(data: Dataset, pages_path: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from listenhouse.entities import STAR, Entity
 from listenhouse.operators.joins import union_all
 from listenhouse.plans.extract import extract
-from listenhouse.plans.load import Policy, load
+from listenhouse.plans.load import Loaded, Policy, load
 from listenhouse.session import in_parallel
 from listenhouse.sources.staging import Staged, StagingArea
-from listenhouse.sources.table import Table, Written
+from listenhouse.sources.table import Table
 from listenhouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -24,18 +24,21 @@ _LOADED_DAYS = "loaded_days"
 class Report:
     """What each load of a run appended, or why it failed."""
 
-    appended: dict[Entity, Written]
+    appended: dict[Entity, Loaded]
     errors: dict[Entity, Exception]
 
     def records(self) -> DataFrame:
         """`table_name`, `record_id` and `load_date` of every record that the run appended."""
         return union_all(
-            written.rows.select(*entity.labels(), "load_date")
-            for entity, written in self.appended.items()
+            loaded.rows.select(*entity.labels(), "load_date")
+            for entity, loaded in self.appended.items()
         )
 
     def __str__(self) -> str:
-        outcomes = {entity: f"appended {new.count} rows" for entity, new in self.appended.items()}
+        outcomes = {
+            entity: f"appended {loaded.count} rows, set aside {loaded.set_aside}"
+            for entity, loaded in self.appended.items()
+        }
         outcomes |= {entity: f"failed: {error}" for entity, error in self.errors.items()}
         return "\n".join(f"{entity.table}: {outcome}" for entity, outcome in outcomes.items())
 
@@ -49,11 +52,11 @@ class RunFailed(RuntimeError):
 
 
 def run_loads(
-    spark: SparkSession, one_load: Callable[[Entity], Written], entities: Sequence[Entity] = STAR
+    spark: SparkSession, one_load: Callable[[Entity], Loaded], entities: Sequence[Entity] = STAR
 ) -> Report:
     """Run a load per table, side by side. A failure stops no other load but raises `RunFailed`."""
 
-    def attempt(entity: Entity) -> Written | Exception:
+    def attempt(entity: Entity) -> Loaded | Exception:
         try:
             return one_load(entity)
         except Exception as error:
@@ -96,14 +99,14 @@ def catch_up(staged: Staged, warehouse: Warehouse, policy: Policy = Policy()) ->
     run that stops in between merely looks at them again.
     """
 
-    def load_backlog(entity: Entity) -> Written:
+    def load_backlog(entity: Entity) -> Loaded:
         table = warehouse.table(entity.table)
-        loaded = loaded_days(table)
-        backlog = {d: mark for d, mark in staged.days(entity).items() if loaded.get(d) != mark}
-        written = load(entity, staged.read(entity, backlog), warehouse, policy)
-        marks = {day.isoformat(): mark for day, mark in (loaded | backlog).items()}
+        done = loaded_days(table)
+        backlog = {day: mark for day, mark in staged.days(entity).items() if done.get(day) != mark}
+        loaded = load(entity, staged.read(entity, backlog), warehouse, policy)
+        marks = {day.isoformat(): mark for day, mark in (done | backlog).items()}
         table.set_properties({_LOADED_DAYS: marks})
-        return written
+        return loaded
 
     return run_loads(warehouse.spark, load_backlog)
 

@@ -12,7 +12,10 @@ MICROS_PER_MS = 1000
 
 
 def sessions(listens: DataFrame) -> DataFrame:
-    """Each listener's sessions in order, with their span, size and first and last track."""
+    """Each listener's sessions in order, with their span, size and first and last track.
+
+    A pause of more than half an hour ends a session. Listens at one instant go by track id.
+    """
     session = ["listener_id", "session_number"]
     per_track = (
         number_sessions(scratch.reusable(listens, "listens"))
@@ -69,7 +72,10 @@ def transitions(listens: DataFrame) -> DataFrame:
 
 
 def recaps(listens: DataFrame) -> DataFrame:
-    """Each listener's volume, variety, longest run of days and favourite track."""
+    """Each listener's volume, variety, longest run of days and favourite track.
+
+    Of tracks that are heard equally often, the one with the least id is the favourite.
+    """
     listener, track, day = F.col("listener_id"), F.col("track_id"), F.col("day")
     counts = (
         listens.withColumn("day", F.unix_date(F.col("played_at").cast("date")))

@@ -1,6 +1,8 @@
 """What is played over time, from the fact table and its dimensions.
 
-Plays are counted per id and period before a dimension is joined, so the join sees far fewer rows.
+A row that was stored twice is one play, and a play without a time is in no period. Plays are
+counted per id and period before a dimension is joined, so a hit weighs no more in the join than any
+other id. Dimensions are reduced to one row per id, so their repeats never multiply plays.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,10 @@ WEEK_DAYS = 7
 
 
 def monthly_chart(plays: DataFrame, tracks: DataFrame, size: int = CHART_SIZE) -> DataFrame:
-    """Each month's most played tracks, with their rank among all tracks of the month before."""
+    """Each month's most played tracks, with their rank among all tracks of the month before.
+
+    A track's plays are its distinct play ids, and ties go to the least track id.
+    """
     counts = (
         plays.where(present("track_id", "played_at"))
         .groupBy(month_start(F.col("played_at")).alias("month"), "track_id")
@@ -59,7 +64,10 @@ def _previous_ranks(counts: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def artist_years(plays: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per artist and year, the plays, the tracks and the listening time that is known."""
+    """Per artist and year, the plays, the tracks and the listening time that is known.
+
+    A play lasts as long as the greatest positive duration that is stored for its track.
+    """
     credited = plays.where(present("artist_id", "played_at"))
     per_track = (
         credited.distinct()
@@ -129,17 +137,21 @@ def calendar_rollup(plays: DataFrame) -> DataFrame:
 
 
 def sound_profile(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per day, the mean mood features of its plays, and the mean valence of its trailing week."""
-    timed = plays.where(present("played_at"))
+    """Per day, the mean mood features of its plays, and the mean valence of its trailing week.
+
+    Every play weighs the same. A track's value is the greatest possible one stored for it, and
+    plays without any are left out of that mean.
+    """
     per_track = (
-        timed.distinct()
+        plays.where(present("played_at"))
+        .distinct()
         .groupBy(F.col("played_at").cast("date").alias("play_date"), "track_id")
         .agg(F.count("*").alias("plays"))
     )
     values = {name: F.max(F.when(in_range(name), F.col(name))) for name in MOOD_FEATURES}
     count = F.col("plays")
     days = (
-        lookup(per_track, per_id(tracks, "track_id", **values), ["track_id"], hot_in=timed)
+        per_track.join(per_id(tracks, "track_id", **values), "track_id", "left")
         .groupBy("play_date")
         .agg(
             F.sum(count).alias("plays"),

@@ -8,5 +8,6 @@ SELECT r.month, r.place AS chart_rank, r.track_id, r.plays,
        (SELECT min(name) FROM dim_tracks t WHERE t.track_id = r.track_id) AS track_name,
        before.place AS previous_rank
 FROM ranked r
-LEFT JOIN ranked before ON before.track_id = r.track_id AND before.month + INTERVAL 1 MONTH = r.month
+LEFT JOIN ranked before
+    ON before.track_id = r.track_id AND before.month + INTERVAL 1 MONTH = r.month
 WHERE r.place <= 10

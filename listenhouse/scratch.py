@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from listenhouse.sizes import is_small
+from listenhouse.sources.files import Folder
+
+# The folders that this process has named, in order.
+_own_folders: list[str] = []
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
-    Nothing here is removed afterwards, so the folder needs an expiry rule.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,7 +26,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="listenhouse-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def cleared_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this process makes during the block, once it ends.
+
+    Results read from those folders, so the block has to take in whatever uses them.
+    """
+    earlier = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > earlier:
+            Folder(spark, _own_folders.pop()).remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

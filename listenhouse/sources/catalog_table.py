@@ -9,7 +9,15 @@ from pyspark.sql.types import StructField, StructType
 
 from listenhouse import schemas
 from listenhouse.sources.files import Folder
-from listenhouse.sources.table import Change, Layout, MissingTable, Table, Written, laid_out
+from listenhouse.sources.table import (
+    Amendment,
+    Change,
+    Layout,
+    MissingTable,
+    Table,
+    Written,
+    laid_out,
+)
 
 _PROPERTY_PREFIX = "listenhouse."
 
@@ -58,7 +66,9 @@ class CatalogTable(Table):
         self.spark.catalog.createTable(self.name, written.folder, "parquet", schema)
         return True
 
-    def append(self, rows_for: Change, remarks: Sequence[str] = ()) -> Written:
+    def append(
+        self, rows_for: Change, remarks: Sequence[str] = (), amend: Amendment | None = None
+    ) -> Written:
         stored = self.read()
         written = self._write(self._bound(rows_for(stored), stored.schema, remarks))
         if written.count:

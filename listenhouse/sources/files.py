@@ -65,6 +65,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this run made, with all that it holds."""
+        self._system.delete(self._path, True)
+
     def rename(self, target: "Folder") -> None:
         self._system.mkdirs(target._path.getParent())
         self._system.rename(self._path, target._path)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from listenhouse.sources.files import Folder, Manifest
 from listenhouse.sources.table import (
+    Amendment,
     Change,
     Layout,
     MissingTable,
@@ -106,15 +107,21 @@ class FolderTable(Table):
         self,
         rows_for: Change,
         remarks: Sequence[str] = (),
+        amend: Amendment | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> Written:
         """Add rows, and set `properties` in the same step.
 
         `rows_for` sees the partition columns too, so that it can leave stored folders unread.
         """
+        written, compared = None, []
         for number, base in self._attempts():
-            rows = self._bound(rows_for(self.read_partitioned(base)), base.schema, remarks)
-            written = self._store(rows, base.layout)
+            if amend and base.extends(compared):
+                rows = amend(written.rows.drop(*base.layout), self.read(base.without(compared)))
+            else:
+                rows = rows_for(self.read_partitioned(base))
+            written = self._store(self._bound(rows, base.schema, remarks), base.layout)
+            compared = base.folders
             after = replace(
                 base,
                 folders=[*base.folders, written.folder] if written.count else base.folders,

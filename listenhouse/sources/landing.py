@@ -8,21 +8,26 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from listenhouse import schemas
 from listenhouse.functions.times import in_utc
+from listenhouse.sizes import estimated_bytes
 
 # Spark's parser accepts these departures from JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STATUSES = ("readable", "refused", "broken")
 _END_MARK = "listenhouse: end of body"
 
+# Input below this size is not worth a shuffle, and input above this size per core needs none.
+SPREAD_FROM_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_pages(spark: SparkSession, path: str, fields: Iterable[str] = ()) -> DataFrame:
     """History pages in the declared payload schema, with only the named item fields if any."""
-    return spark.read.schema(schemas.page_schema(fields)).parquet(str(path))
+    return _on_all_cores(spark.read.schema(schemas.page_schema(fields)).parquet(str(path)))
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Responses of the source whose JSON bodies are not yet decoded."""
-    return spark.read.schema(schemas.RESPONSES).parquet(str(path))
+    return _on_all_cores(spark.read.schema(schemas.RESPONSES).parquet(str(path)))
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
@@ -73,3 +78,15 @@ def decode_responses(responses: DataFrame, fields: Iterable[str] = ()) -> DataFr
         .withColumns({"items": body["items"], "status": status})
         .drop("_values")
     )
+
+
+def _on_all_cores(landed: DataFrame) -> DataFrame:
+    """`landed`, dealt out over the cores if reading it would leave three quarters of them idle.
+
+    Only one task can read a Parquet row group, and one of pages can hold millions of items.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if not SPREAD_FROM_BYTES < estimated_bytes(landed) <= cores * ROW_GROUP_BYTES:
+        return landed
+    busy_tasks = landed.select(F.spark_partition_id()).distinct().count()
+    return landed.repartition(cores) if 4 * busy_tasks <= cores else landed

@@ -63,6 +63,14 @@ class StagingArea:
         """All frames as they stand now."""
         return StagedDays(self.spark, self._root.path, self._manifest.latest()[1])
 
+    def unused_folders(self) -> list[str]:
+        """The runs of which no day is current any longer, for an operator to clear away."""
+        return sorted(
+            f"{self._root.path}/{frame}/{run}"
+            for frame, current in self._manifest.latest()[1].items()
+            for run in set((self._root / frame).names()) - set(current.values())
+        )
+
 
 class StagedDays:
     """The staging area at one moment."""

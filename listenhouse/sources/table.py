@@ -15,6 +15,9 @@ from listenhouse.sources.files import Folder
 
 # A function from the stored rows to the rows that are to be written.
 Change = Callable[[DataFrame], DataFrame]
+# A function from the rows that a change came to, and those that others appended meanwhile, to
+# the rows that are still to be written.
+Amendment = Callable[[DataFrame, DataFrame], DataFrame]
 # The columns by which rows are grouped on disk, each with the SQL expression that derives it.
 Layout = Mapping[str, str]
 
@@ -71,8 +74,13 @@ class Table(ABC):
         """Create the table, with `rows` if given. False, and no change, if it exists."""
 
     @abstractmethod
-    def append(self, rows_for: Change, remarks: Sequence[str] = ()) -> Written:
-        """Add what `rows_for` makes of the stored rows, matched to the columns by name."""
+    def append(
+        self, rows_for: Change, remarks: Sequence[str] = (), amend: Amendment | None = None
+    ) -> Written:
+        """Add what `rows_for` makes of the stored rows, matched to the columns by name.
+
+        A table that notices other writers' appends uses `amend`, if given, to avoid starting over.
+        """
 
     @abstractmethod
     def rewrite(

@@ -74,7 +74,7 @@ def write_file(path: Path, schema: StructType, rows: Iterable[dict | tuple]) ->
 
 
 def write_dataset(folder: Path, files: int = 1, **tables: list) -> str:
-    """A dataset folder with the given rows, dealt out over `files` files; other tables are empty."""
+    """A dataset folder with the given rows, dealt out over `files`; other tables are empty."""
     for name, schema in TABLES.items():
         for part in range(files):
             rows = tables.get(name, [])[part::files]

@@ -58,10 +58,11 @@ def test_long_chains_and_large_stars_are_joined_across_tasks(spark, as_if_large)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(600)]
     star = [("", f"s{n}") for n in range(300)]
     links = Random(3).sample([*chain, *star, ("alone", "alone")], 901)
-    found = defaultdict(set)
-    for node, component in connected_components(frame(spark, "one string, other string", links)).collect():
+    edges, found = frame(spark, "one string, other string", links), defaultdict(set)
+    for node, component in connected_components(edges).collect():
         found[component].add(node)
-    assert set(map(frozenset, found.values())) == set(map(frozenset, groups_by_search(links).values()))
+    expected = groups_by_search(links)
+    assert set(map(frozenset, found.values())) == set(map(frozenset, expected.values()))
 
 
 @pytest.fixture(scope="module")
@@ -118,8 +119,10 @@ def test_picks_are_the_best_of_scoring_every_artist_in_any_partitioning(spark, p
 def test_the_most_popular_picks_are_exact(spark, awkward_data):
     sql = """SELECT listener_id, row_number() OVER best AS pick_rank, artist_id
              FROM (SELECT DISTINCT listener_id FROM artist_listens) l,
-                  (SELECT artist_id, count(DISTINCT listener_id) AS n FROM artist_listens GROUP BY 1)
-             WHERE (listener_id, artist_id) NOT IN (SELECT (listener_id, artist_id) FROM artist_listens)
+                  (SELECT artist_id, count(DISTINCT listener_id) AS n
+                   FROM artist_listens GROUP BY 1)
+             WHERE (listener_id, artist_id)
+                   NOT IN (SELECT (listener_id, artist_id) FROM artist_listens)
              WINDOW best AS (PARTITION BY listener_id ORDER BY n DESC, artist_id)
              QUALIFY pick_rank <= 3"""
     picks = recommendations.most_popular(Dataset(spark, awkward_data).artist_listens(), picks=3)

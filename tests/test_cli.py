@@ -29,7 +29,8 @@ def command(spark, tmp_path, capsys):
 
 
 def keys(spark, folder):
-    return rows_of(FolderWarehouse(spark, folder).table("dim_tracks").read().select("track_id", "key"))
+    tracks = FolderWarehouse(spark, folder).table("dim_tracks").read()
+    return rows_of(tracks.select("track_id", "key"))
 
 
 def test_from_json_files_to_a_maintained_warehouse(spark, tmp_path, command):
@@ -49,7 +50,7 @@ def test_from_json_files_to_a_maintained_warehouse(spark, tmp_path, command):
 
     assert "appended 0 rows" in command("recover --warehouse /core")
     assert "fct_plays: kept 2 rows" in command("compact --warehouse /core")
-    assert "/fct_plays/data/" in command("unused --warehouse /core")
+    assert "/fct_plays/data/" in command("unused --warehouse /core --staging /staging")
     assert "2024-03-01" in command("query monthly_top_tracks --input /core")
     command("query find_duplicate_ids --input /core --output /result")
     assert spark.read.parquet(f"{tmp_path}/result").isEmpty()

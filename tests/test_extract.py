@@ -8,7 +8,7 @@ from listenhouse import schemas
 from listenhouse.entities import ALBUM, ARTIST, PLAY, STAR, TRACK
 from listenhouse.plans import extract
 from listenhouse.sources.staging import StagingArea
-from tests.builders import DAY, NOON, frame, item, lookup, page, staged, write_file
+from tests.builders import DAY, NOON, item, lookup, page, staged, write_file
 from tests.compare import rows_of
 
 NEXT_DAY, NEXT_NOON = DAY + timedelta(1), NOON + timedelta(1)
@@ -74,11 +74,22 @@ def test_a_rerun_replaces_its_days_in_all_frames_and_no_others(run):
     assert rows_of(first.read(PLAY, [DAY]).select("track_id")) == [("old",)]
 
 
-def test_a_day_that_is_asked_for_is_replaced_even_by_nothing(run):
+def test_a_day_that_is_asked_for_is_replaced_even_by_nothing(spark, tmp_path, run):
     run([page(1, [item("old")])])
+    assert StagingArea(spark, tmp_path).unused_folders() == []
     frames = run([page(2, [item("other day")], fetched_at=NEXT_NOON)], days=[DAY])
     assert frames.latest_day() is None
     assert frames.read(PLAY).isEmpty()
+    assert len(StagingArea(spark, tmp_path).unused_folders()) == 2 * len(STAR)
+
+
+def test_pages_that_landed_by_day_are_read_for_the_wanted_days_alone(spark, tmp_path):
+    landed = tmp_path / "pages"
+    write_file(landed / f"fetch_date={DAY}" / "1", schemas.page_schema(), [page(1, [item()])])
+    # Made up for the test: a file that would fail the job if it were read.
+    (landed / f"fetch_date={NEXT_DAY}").mkdir()
+    (landed / f"fetch_date={NEXT_DAY}" / "2").write_text("not Parquet")
+    assert extract.extract(spark, landed, "unused", tmp_path / "staging", [PLAY], [DAY]) == [DAY]
 
 
 def test_no_frame_changes_unless_all_are_written(spark, tmp_path):

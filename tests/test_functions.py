@@ -85,7 +85,8 @@ def test_periods_start_by_the_wall_clock(spark):
 
 
 def test_play_id_hashes_the_raw_text_and_spells_out_nulls(spark):
-    parts = [("abc", "2022-09-11T10:00:00.123Z"), (None, "x"), ("é🎵", None), (None, None), ("", " ")]
+    usual = ("abc", "2022-09-11T10:00:00.123Z")
+    parts = [usual, (None, "x"), ("é🎵", None), (None, None), ("", " ")]
     rows = frame(spark, "track string, time string", parts)
     found = [row[0] for row in rows.select(play_id(rows.track, rows.time)).collect()]
     assert found == [hashlib.md5(f"{track}-{time}".encode()).hexdigest() for track, time in parts]

@@ -3,17 +3,22 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from listenhouse import schemas
 from listenhouse.plans import ingest, queries
 from listenhouse.sources import landing
 from listenhouse.sources.folder_table import FolderTable
-from tests.builders import NOON, TIME_TEXT, frame, item, write_dataset
+from tests.builders import NOON, TIME_TEXT, frame, item, write_dataset, write_file
 from tests.compare import rows_of
 
 # Responses that are made up for the test, most of them damaged on purpose.
 BODIES = {
-    "readable": ['{"items": []}', ' \n{"x": [1, {}], "items": [null]}\n', '{"error": 1, "items": []}'],
+    "readable": [
+        '{"items": []}',
+        ' \n{"x": [1, {}], "items": [null]}\n',
+        '{"error": 1, "items": []}',
+    ],
     "refused": [
         '{"error": {"status": 429}}',
         '{"error": false}',
@@ -91,5 +96,14 @@ def test_json_files_are_responses(spark, tmp_path, as_if_large):
     os.utime(file, (0, 1_710_037_800))
     landed = landing.read_response_files(spark, tmp_path)
     assert landed.dtypes == schemas.no_rows(spark, schemas.RESPONSES).dtypes
-    assert rows_of(landed.drop("response_id")) == [(5, datetime(2024, 3, 10, 2, 30), file.read_text())]
+    written_at = datetime(2024, 3, 10, 2, 30)
+    assert rows_of(landed.drop("response_id")) == [(5, written_at, file.read_text())]
     assert landing.read_response_files(spark, file).first().listener_id == 0
+
+
+def test_one_row_group_of_many_responses_is_shared_among_the_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "SPREAD_FROM_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    path = write_file(tmp_path / "responses", schemas.RESPONSES, [(1, 1, NOON, "{}")] * 40)
+    tasks = landing.read_responses(spark, path).groupBy(F.spark_partition_id()).count()
+    assert rows_of(tasks) == [(task, 10) for task in range(4)]

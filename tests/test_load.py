@@ -41,8 +41,8 @@ def test_only_unseen_ids_are_appended_and_null_is_an_id(spark, warehouse, either
 
 def test_rejected_rows_are_set_aside_once_and_hide_no_good_row(spark, warehouse, either_size):
     albums = [("a", "A", "0000"), ("a", "B", "2020-7"), ("b", "B", "2021-02-30"), ("c", "C", None)]
-    for _ in range(2):
-        load(ALBUM, staged(spark, ALBUM, albums), warehouse)
+    runs = [load(ALBUM, staged(spark, ALBUM, albums), warehouse) for _ in range(2)]
+    assert [(loaded.count, loaded.set_aside) for loaded in runs] == [(2, 2), (0, 0)]
     assert stored(warehouse, ALBUM) == [("a", "B", date(2020, 7, 1), None), ("c", "C", None, None)]
     assert rows_of(warehouse.quarantine(ALBUM.table).read()) == [
         ("a", "A", "0000", None, DAY, "bad_release_date"),
@@ -111,13 +111,15 @@ def test_an_old_track_table_must_be_widened_first(spark, tmp_path):
     assert stored(warehouse, TRACK, "track_id", "energy") == [("new", 0.5), ("old", None)]
 
 
-def test_loads_that_overlap_store_each_play_once(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("older", [[], ["older"]])
+def test_loads_that_overlap_store_each_play_once(spark, warehouse, monkeypatch, older):
+    load(PLAY, staged(spark, PLAY, map(play, older)), warehouse)
     both_have_read, calls = Barrier(2), []
     new_records = loading.new_records
 
     def in_step(batch, held, key, **options):
         if key == PLAY.key:
-            calls.append(batch)
+            calls.append(held)
             if len(calls) <= 2:
                 both_have_read.wait(60)
         return new_records(batch, held, key, **options)
@@ -127,8 +129,9 @@ def test_loads_that_overlap_store_each_play_once(spark, warehouse, monkeypatch):
     written = in_parallel(spark, lambda batch: load(PLAY, batch, warehouse), batches)
 
     assert len(calls) == 3
+    assert calls[2].count() == 2, "the later load looks only at what the earlier one appended"
     assert sorted(result.count for result in written) == [1, 2]
-    assert stored(warehouse, PLAY, "play_id") == [("a",), ("b",), ("both",)]
+    assert stored(warehouse, PLAY, "play_id") == [(name,) for name in ("a", "b", "both", *older)]
     assert warehouse.quarantine(PLAY.table).read().count() == 1
 
 

@@ -65,8 +65,9 @@ def test_salt_evens_out_a_key_with_a_third_of_the_rows(spark):
     assert tasks.agg(F.max("count")).first()[0] < 3 * 90_000 / 60
 
 
-def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark):
-    value = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 200 == 1, -2).otherwise(F.col("id"))
+def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark, either_size):
+    number = F.col("id")
+    value = F.when(number % 50 == 0, -1).when(number % 200 == 1, -2).otherwise(number)
     [(found, estimate, total)] = frequent_values(spark.range(200_000), value, 0.02, 0.005).collect()
     assert (found, total) == (-1, 200_000)
     assert abs(estimate - 4000) <= 1000
@@ -106,5 +107,5 @@ def test_sessions_and_successors_do_not_notice_where_stretches_end(spark, listen
 def test_running_totals_carry_over_from_stretch_to_stretch(spark, how, expected):
     values = [("k", n, value) for n, value in enumerate([5, None, 3, 7, 1])]
     rows = frame(spark, "key string, n int, value int", values)
-    totals = over_earlier_rows(rows, ["key"], F.expr("n div 2"), ["n"], how, F.col("value"), "total")
+    totals = over_earlier_rows(rows, ["key"], F.expr("n div 2"), ["n"], how, rows.value, "total")
     assert [total for _, total in rows_of(totals.select("n", "total"))] == expected

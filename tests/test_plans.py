@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenhouse.entities import ALBUM, ARTIST, PLAY, TRACK
+from listenhouse.operators.features import with_features
 from listenhouse.operators.incremental import new_records
 from listenhouse.plans import extract
 from listenhouse.sources.dataset import Dataset
-from tests.compare import plan_of
+from tests.builders import frame
+from tests.compare import plan_of, rows_of
 from tests.settings import settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -53,6 +55,15 @@ def test_features_are_broadcast_only_within_the_limit_and_salted_beyond_it(spark
     assert shuffle_keys(plan)[0] == ["track_id", "_salt"]
 
 
+def test_a_few_tracks_get_their_features_without_a_shuffle_of_all_lookups(spark, data):
+    tracks = frame(spark, "track_id string", rows_of(data.lookups().select("id"))[::500])
+    unfiltered = rows_of(with_features(tracks, data.lookups()).select("track_id", "duration_ms"))
+    with settings(spark, {BROADCAST_LIMIT: "100k"}):
+        filtered = with_features(tracks, data.lookups()).select("track_id", "duration_ms")
+        assert "BroadcastHashJoin [word" in plan_of(filtered)
+        assert rows_of(filtered) == unfiltered
+
+
 def test_a_large_load_reads_only_stored_keys_and_shuffles_once(spark, data):
     with settings(spark, {BROADCAST_LIMIT: "1k"}):
         plan = plan_of(new_records(data.staged(PLAY), data.stored(PLAY), PLAY.key))

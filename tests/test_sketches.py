@@ -68,7 +68,7 @@ def test_daily_summaries_built_in_overlapping_runs_answer_any_range(spark, sampl
     plays, table = Dataset(spark, sample).stored(PLAY), warehouse.table("daily_tracks")
     estimates.update_daily_tracks(table, plays.where(F.col("play_id") < "a"))
     summaries = estimates.update_daily_tracks(table, plays.where(F.col("play_id") > "5"))
-    sql = "SELECT count(DISTINCT track_id) FROM fct_plays WHERE played_at::DATE::TEXT LIKE '2023-05%'"
+    sql = "SELECT count(DISTINCT track_id) FROM fct_plays WHERE played_at::TEXT LIKE '2023-05%'"
     [(exact,)] = select(sample, sql)
     found = estimates.variety_between(summaries, date(2023, 5, 1), date(2023, 5, 31))
     assert found == pytest.approx(exact, rel=0.04)

@@ -1,6 +1,7 @@
 """Every exact query returns what its SQL statement says, by plans that hold up at any size."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -13,6 +14,7 @@ from tests.settings import AS_IF_LARGE, settings
 
 PACKAGES = [f"listenhouse.{name}" for name in ("plans", "audits", "reports", "streaming")]
 STATEMENTS = {name: statement(package, name) for package in PACKAGES for name in stated(package)}
+DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
 # Each dataset with the settings that its queries run under.
 DATASETS = {"sample": {}, "awkward_data": AS_IF_LARGE, "no_data": {}}
 # Steps that compare all pairs of rows, or call Python row by row.
@@ -24,6 +26,13 @@ class Run(NamedTuple):
     folder: str
     results: dict
 
+    def result(self, name):
+        """The query's rows, whose columns have to be the documented ones."""
+        rows = self.results[name].result()
+        [entry] = [line for line in DOCUMENTATION.splitlines() if line.startswith(f"| `{name}` ")]
+        assert entry.endswith(f"| {', '.join(rows.schema.names)} |")
+        return rows
+
 
 def scalable(frame):
     plan = plan_of(frame)
@@ -58,12 +67,12 @@ def run(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_an_exact_query_matches_its_statement(run, name):
     expected = run_statement(run.folder, STATEMENTS[name])
-    assert_same(run.results[name].result(), expected)
+    assert_same(run.result(name), expected)
     assert len(expected) > 0 or run.dataset != "awkward_data"
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
 def test_another_query_finds_something_unless_the_tables_are_empty(run, name):
-    rows = [tuple(row.values()) for row in run.results[name].result().to_pylist()]
+    rows = [tuple(row.values()) for row in run.result(name).to_pylist()]
     nothing = [(0, None, None)] if name == "measure_energy_error" else []
     assert (rows == nothing) == (run.dataset == "no_data")

@@ -101,7 +101,7 @@ def test_tracks_with_near_embeddings_sound_alike_though_no_features_were_used(sp
     assert to_nearest.mean() < 0.6 * to_any.mean()
 
 
-def test_every_played_track_that_is_not_for_training_gets_an_energy(spark, awkward_data, either_size):
+def test_every_played_track_not_used_for_training_gets_an_energy(spark, awkward_data, either_size):
     sql = """SELECT track_id, if(energy BETWEEN 0 AND 1, 'held_out', 'unknown') AS role
              FROM (SELECT DISTINCT track_id FROM fct_plays WHERE track_id IS NOT NULL)
              LEFT JOIN current_features USING (track_id)
@@ -116,10 +116,10 @@ def test_predicted_energy_beats_the_mean_without_seeing_held_out_values(spark, s
     assert held_out > 100 and error < 0.5 * error_of_mean
 
     data = Dataset(spark, sample)
-    lookups = data.lookups()
+    plays, lookups = data.stored(PLAY), data.lookups()
     hidden = F.when(F.md5("id") < "4", 1 - F.col("energy")).otherwise(F.col("energy"))
     honest, altered = (
-        dict(energy.predict_energy(data.stored(PLAY), rows)["track_id", "predicted_energy"].collect())
+        dict(energy.predict_energy(plays, rows)["track_id", "predicted_energy"].collect())
         for rows in (lookups, lookups.withColumn("energy", hidden))
     )
     assert altered == pytest.approx(honest)
