@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from listenhouse.entities import Entity
 from listenhouse.functions.nulls import present
-from listenhouse.operators.dedupe import count_variants, maybe_repeated
+from listenhouse.operators.dedupe import count_variants, split_repeats
 from listenhouse.operators.joins import unmatched
 
 
 def duplicate_ids(entity: Entity, stored: DataFrame) -> DataFrame:
     """The ids stored more than once, with their numbers of rows and of distinct rows."""
-    counts = count_variants(maybe_repeated(stored, entity.key), entity.key)
+    counts = count_variants(split_repeats(stored, entity.key).maybe_repeated, entity.key)
     return counts.where(F.col("copies") > 1).select(*entity.labels(), "copies", "variants")
 
 
@@ -32,9 +32,9 @@ def orphans(plays: DataFrame, entity: Entity, dimension: DataFrame) -> DataFrame
 def respelled_plays(plays: DataFrame) -> DataFrame:
     """The plays stored under several ids, because their time was spelled in several ways."""
     play = ["track_id", "played_at"]
+    split = split_repeats(plays.select(*play, "play_id").where(present(*play)), play)
     return (
-        maybe_repeated(plays.select(*play, "play_id").where(present(*play)), play)
-        .distinct()
+        split.maybe_repeated.distinct()
         .groupBy(*play)
         .agg(
             F.count("*").alias("id_count"),

@@ -5,6 +5,7 @@ key that holds a third of the table costs no more than any other. Null is a key
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from listenhouse import scratch
 from listenhouse.sizes import is_small
 
 
+class Split(NamedTuple):
+    """Rows divided by `split_repeats`. All rows of one key are on the same side."""
+
+    single: DataFrame
+    maybe_repeated: DataFrame
+
+
 def least_per_key(
     rows: DataFrame, key: Sequence[str], first_by: Sequence[str] = (), **totals: Column
 ) -> DataFrame:
@@ -51,20 +59,28 @@ def count_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return count_copies(rows).groupBy(*key).agg(*totals)
 
 
-def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those `rows` whose key occurs more than once.
+def split_repeats(rows: DataFrame, key: Sequence[str]) -> Split:
+    """Tell the rows whose key certainly occurs once from the others.
 
     Where repeats are rare, finding them by an eight-byte hash spares shuffling every row whole.
-    If they turn out to be too many to broadcast, all rows are returned.
+    If they turn out to be too many to broadcast, all rows are taken to be `maybe_repeated`.
     """
+    undecided = Split(rows.where(F.lit(False)), rows)
     if is_small(rows):
-        return rows
-    hashed = F.xxhash64(*key).alias("_hash")
-    repeats = count_copies(rows.select(hashed)).where(F.col("copies") > 1).drop("copies")
-    repeats = scratch.materialize(repeats, "repeats")
+        return undecided
+    hashed = F.xxhash64(*key)
+    repeats = count_copies(rows.select(hashed.alias("_hash"))).where(F.col("copies") > 1)
+    repeats = scratch.materialize(repeats.select("_hash"), "repeats")
     if not is_small(repeats):
-        return rows
-    return rows.select("*", hashed).join(F.broadcast(repeats), "_hash", "left_semi").drop("_hash")
+        return undecided
+    repeats, is_repeat = F.broadcast(repeats), hashed == F.col("_hash")
+    return Split(rows.join(repeats, is_repeat, "anti"), rows.join(repeats, is_repeat, "semi"))
+
+
+def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows.distinct()`, with a far smaller shuffle if nearly every row has a `key` of its own."""
+    split = split_repeats(rows, key)
+    return split.single.union(split.maybe_repeated.distinct())
 
 
 def _one_per_key(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
+from listenhouse.entities import PLAY
 from listenhouse.functions.nulls import present
 from listenhouse.operators import flatten
-from listenhouse.operators.dedupe import per_id
+from listenhouse.operators.dedupe import distinct_rows, per_id
 from listenhouse.operators.joins import lookup
 from listenhouse.operators.sequences import value_runs
 from listenhouse.sizes import is_small
@@ -62,13 +63,14 @@ def play_mart(
             rows = lookup(rows, dimension, [key], hot_in=hot_in)
         return rows
 
+    each_once = distinct_rows(plays, PLAY.key)
     if all(is_small(dimension) for dimension in dimensions.values()):
-        return described(plays.distinct(), plays).select(*plays.columns, *added)
+        return described(each_once, plays).select(*plays.columns, *added)
 
     # Three joins would shuffle the plays three times, wider each time. So they are made for the
     # combinations of ids that occur, which are about as many as tracks, and plays join once.
     ids = F.struct(*dimensions).alias("ids")
     combinations = scratch.materialize(plays.select(*dimensions).distinct(), "combinations")
     details = described(combinations, combinations).select(ids, *added)
-    wide = lookup(plays.distinct().select("*", ids), details, ["ids"], hot_in=plays.select(ids))
+    wide = lookup(each_once.select("*", ids), details, ["ids"], hot_in=plays.select(ids))
     return wide.select(*plays.columns, *added)

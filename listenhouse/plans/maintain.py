@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse.entities import PLAY, STAR, Entity
 from listenhouse.functions.nulls import present
-from listenhouse.operators.dedupe import greatest_per_key, least_per_key
+from listenhouse.operators.dedupe import greatest_per_key, least_per_key, split_repeats
 from listenhouse.operators.incremental import keys_near
 from listenhouse.operators.joins import lookup
 from listenhouse.session import in_parallel
@@ -39,14 +39,8 @@ def compact_plays(plays: Table) -> Written:
 
     The rows come back with their `play_date` and the number of `removed_rows` of their id.
     """
-
-    def one_per_play(stored: DataFrame) -> DataFrame:
-        rows = stored.withColumn("timeless", F.col("played_at").isNull())
-        order = ["timeless", "played_at"]
-        kept = least_per_key(rows, ["play_id"], order, removed_rows=F.count("*") - 1)
-        return kept.drop("timeless")
-
-    return plays.rewrite(one_per_play, remarks=["removed_rows"], layout=PLAY.layout)
+    earliest = F.struct(F.col("played_at").isNull(), "played_at")
+    return _compacted(PLAY, plays, earliest)
 
 
 def compact_dimension(entity: Entity, dimension: Table) -> Written:
@@ -55,12 +49,7 @@ def compact_dimension(entity: Entity, dimension: Table) -> Written:
     The rows come back with the number of `removed_rows` of their id.
     """
     gaps = sum(F.col(name).isNull().cast("int") for name in entity.schema.names)
-
-    def one_per_id(stored: DataFrame) -> DataFrame:
-        rows = stored.withColumn("gaps", gaps)
-        return least_per_key(rows, entity.key, ["gaps"], removed_rows=F.count("*") - 1).drop("gaps")
-
-    return dimension.rewrite(one_per_id, remarks=["removed_rows"])
+    return _compacted(entity, dimension, gaps)
 
 
 def compact(warehouse: Warehouse, entities: Sequence[Entity] = STAR) -> dict[Entity, Written]:
@@ -71,3 +60,15 @@ def compact(warehouse: Warehouse, entities: Sequence[Entity] = STAR) -> dict[Ent
         return compact_plays(table) if entity is PLAY else compact_dimension(entity, table)
 
     return dict(zip(entities, in_parallel(warehouse.spark, compacted, entities)))
+
+
+def _compacted(entity: Entity, table: Table, rank: Column) -> Written:
+    """Rewrite the table with the row of least `rank` for each key."""
+
+    def one_per_key(stored: DataFrame) -> DataFrame:
+        single, others = split_repeats(stored, entity.key)
+        ranked = others.withColumn("_rank", rank)
+        kept = least_per_key(ranked, entity.key, ["_rank"], removed_rows=F.count("*") - 1)
+        return kept.drop("_rank").unionByName(single.withColumn("removed_rows", F.lit(0)))
+
+    return table.rewrite(one_per_key, remarks=["removed_rows"], layout=entity.layout)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
+from listenhouse.entities import PLAY
 from listenhouse.functions.features import in_range
 from listenhouse.functions.nulls import present
 from listenhouse.functions.times import month_start
-from listenhouse.operators.dedupe import per_id
+from listenhouse.operators.dedupe import distinct_rows, per_id
 from listenhouse.operators.joins import lookup, union_all
 from listenhouse.operators.sequences import over_trailing_days
 
@@ -26,10 +27,12 @@ def monthly_chart(plays: DataFrame, tracks: DataFrame, size: int = CHART_SIZE) -
 
     A track's plays are its distinct play ids, and ties go to the least track id.
     """
+    monthly = plays.select("play_id", "track_id", month_start(F.col("played_at")).alias("month"))
     counts = (
-        plays.where(present("track_id", "played_at"))
-        .groupBy(month_start(F.col("played_at")).alias("month"), "track_id")
-        .agg(F.count_distinct("play_id").alias("plays"))
+        distinct_rows(monthly, PLAY.key)
+        .where(present("month", "track_id"))
+        .groupBy("month", "track_id")
+        .agg(F.count("*").alias("plays"))
     )
     counts = scratch.materialize(counts, "monthly-plays")
     # Spark keeps only each task's best rows of a month before it shuffles for this window.
@@ -68,16 +71,16 @@ def artist_years(plays: DataFrame, tracks: DataFrame, artists: DataFrame) -> Dat
 
     A play lasts as long as the greatest positive duration that is stored for its track.
     """
-    credited = plays.where(present("artist_id", "played_at"))
     per_track = (
-        credited.distinct()
+        distinct_rows(plays, PLAY.key)
+        .where(present("artist_id", "played_at"))
         .groupBy("artist_id", F.year("played_at").alias("play_year"), "track_id")
         .agg(F.count("*").alias("plays"))
     )
     lengths = per_id(tracks.where("duration_ms > 0"), "track_id", length=F.max("duration_ms"))
     count, length = F.col("plays"), F.col("length")
     totals = (
-        lookup(per_track, lengths, ["track_id"], hot_in=credited)
+        lookup(per_track, lengths, ["track_id"], hot_in=plays)
         .groupBy("artist_id", "play_year")
         .agg(
             F.sum(count).alias("plays"),
@@ -143,8 +146,8 @@ def sound_profile(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     plays without any are left out of that mean.
     """
     per_track = (
-        plays.where(present("played_at"))
-        .distinct()
+        distinct_rows(plays, PLAY.key)
+        .where(present("played_at"))
         .groupBy(F.col("played_at").cast("date").alias("play_date"), "track_id")
         .agg(F.count("*").alias("plays"))
     )
@@ -177,8 +180,8 @@ def sound_profile(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 def decade_mix(plays: DataFrame, albums: DataFrame) -> DataFrame:
     """How each month's plays divide among the decades in which their albums were first released."""
     per_album = (
-        plays.where(present("played_at"))
-        .distinct()
+        distinct_rows(plays, PLAY.key)
+        .where(present("played_at"))
         .groupBy(month_start(F.col("played_at")).alias("month"), "album_id")
         .agg(F.count("*").alias("plays"))
     )

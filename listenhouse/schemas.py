@@ -74,6 +74,9 @@ LISTENER_PLAYS = struct(
     first_fetched_at=TIME,
 )
 
+# Parquet options for all that is staged and stored: a dictionary of these columns only costs time.
+PLAIN_ENCODING = {f"parquet.enable.dictionary#{name}": False for name in ("play_id", "played_at")}
+
 
 def item_schema(fields: Iterable[str] = ()) -> ArrayType:
     """The type of a page's items, cut down to the dotted `fields` if any are named.

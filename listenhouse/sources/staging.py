@@ -45,7 +45,8 @@ class StagingArea:
 
         def write(entity: Entity) -> dict[str, str]:
             folder = self._root / f"{entity.name}/{run}"
-            entity.bind_staged(frames[entity]).write.partitionBy("load_date").parquet(folder.path)
+            writer = entity.bind_staged(frames[entity]).write.options(**schemas.PLAIN_ENCODING)
+            writer.partitionBy("load_date").parquet(folder.path)
             dated = (name.split("=") for name in folder.names() if name.startswith("load_date="))
             return {day: run for _, day in dated}
 

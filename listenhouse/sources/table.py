@@ -116,8 +116,8 @@ class Table(ABC):
 
     def _write(self, rows: DataFrame, partitions: Sequence[str] = ()) -> Written:
         folder, seen = f"{self.path}/data/{uuid.uuid4().hex}", Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
-        counted.write.partitionBy(list(partitions)).parquet(folder)
+        writer = rows.observe(seen, F.count("*").alias("rows")).write
+        writer.options(**schemas.PLAIN_ENCODING).partitionBy(list(partitions)).parquet(folder)
         return Written(folder, self._scan([folder], rows.schema), seen.get["rows"])
 
 

@@ -13,6 +13,8 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/New_York",
 }
+# With the sample, dimensions and repeated ids can be broadcast but the fact table cannot.
+AS_IF_MIDDLING = {"spark.sql.autoBroadcastJoinThreshold": "40k"}
 
 
 @contextmanager

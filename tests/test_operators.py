@@ -8,7 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from listenhouse.operators.dedupe import maybe_repeated
+from listenhouse.operators.dedupe import distinct_rows, split_repeats
 from listenhouse.operators.frequent import frequent_values
 from listenhouse.operators.incremental import keys_near, new_records
 from listenhouse.operators.joins import Salt, lookup
@@ -44,7 +44,9 @@ def test_a_small_batch_keeps_most_stored_keys_out_of_the_shuffle(spark):
 def test_rows_are_narrowed_to_repeated_keys_if_those_can_be_broadcast(spark, limit, kept):
     rows = spark.range(50_010).withColumn("key", F.nullifzero(F.col("id") % 50_000))
     with settings(spark, {BROADCAST_LIMIT: limit}):
-        narrowed = maybe_repeated(rows, ["key"])
+        single, narrowed = split_repeats(rows, ["key"])
+        assert distinct_rows(rows.union(rows.where("id < 5")), ["key"]).count() == 50_010
+    assert single.count() == 50_010 - kept
     assert (narrowed.columns, narrowed.count()) == (rows.columns, kept)
     assert narrowed.where("id % 50000 < 10").count() == 20
 

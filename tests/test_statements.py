@@ -10,13 +10,18 @@ from pyspark.sql import DataFrameWriter
 from listenhouse.definitions import stated, statement
 from listenhouse.queries import QUERIES
 from tests.compare import assert_same, plan_of, run_statement
-from tests.settings import AS_IF_LARGE, settings
+from tests.settings import AS_IF_LARGE, AS_IF_MIDDLING, settings
 
 PACKAGES = [f"listenhouse.{name}" for name in ("plans", "audits", "reports", "streaming")]
 STATEMENTS = {name: statement(package, name) for package in PACKAGES for name in stated(package)}
 DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
-# Each dataset with the settings that its queries run under.
-DATASETS = {"sample": {}, "awkward_data": AS_IF_LARGE, "no_data": {}}
+# The datasets that all queries run on, each with the settings that decide their plans.
+CASES = {
+    "small_plans": ("sample", {}),
+    "middling_plans": ("sample", AS_IF_MIDDLING),
+    "large_plans": ("awkward_data", AS_IF_LARGE),
+    "empty_tables": ("no_data", {}),
+}
 # Steps that compare all pairs of rows, or call Python row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -40,10 +45,11 @@ def scalable(frame):
     return frame
 
 
-@pytest.fixture(scope="module", params=DATASETS)
+@pytest.fixture(scope="module", params=CASES)
 def run(request, spark):
     """The selected queries' results on one dataset. They run side by side to save time."""
-    folder, write = request.getfixturevalue(request.param), DataFrameWriter.parquet
+    dataset, plans = CASES[request.param]
+    folder, write = request.getfixturevalue(dataset), DataFrameWriter.parquet
     selected = {
         test.callspec.params["name"]
         for test in request.session.items
@@ -57,11 +63,11 @@ def run(request, spark):
     def result(name):
         return scalable(QUERIES[name](spark, folder)).toArrow()
 
-    with pytest.MonkeyPatch.context() as patched, settings(spark, DATASETS[request.param]):
+    with pytest.MonkeyPatch.context() as patched, settings(spark, plans):
         patched.setattr(DataFrameWriter, "parquet", checked_write)
         with ThreadPoolExecutor(6) as pool:
             results = {name: pool.submit(result, name) for name in sorted(selected)}
-    return Run(request.param, folder, results)
+    return Run(dataset, folder, results)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
