@@ -98,6 +98,7 @@ def _rankings(in_circles: DataFrame) -> DataFrame:
     placed = over_earlier_rows(counts, ["circle"], stretch, ["artist_id"], "sum", F.lit(1), "place")
     totals = counts.groupBy("circle").agg(F.sum("listeners").alias("total"))
     artist = F.struct("artist_id", "place", (F.col("listeners") / F.col("total")).alias("share"))
+    # The totals have one row per circle, and the number of circles is fixed.
     pieces = (
         placed.join(F.broadcast(totals), "circle")
         .groupBy("circle", F.floor(F.col("place") / PIECE).alias("piece"))

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -86,6 +86,15 @@ def test_planted_scenes_are_found(spark, planted):
     assert all(size == sizes[scene] for _, scene, size in found)
 
 
+def test_every_artist_of_awkward_pages_is_in_one_scene(spark, awkward_data):
+    found, members = rows_of(queries.find_artist_scenes(spark, awkward_data)), defaultdict(list)
+    for artist, scene, _ in found:
+        members[scene].append(artist)
+    heard = select(awkward_data, "SELECT DISTINCT artist_id FROM artist_listens ORDER BY 1")
+    assert [row[:1] for row in found] == heard
+    assert all(row[1:] == (min(members[row[1]]), len(members[row[1]])) for row in found)
+
+
 def test_a_single_listen_makes_a_scene_and_leaves_nothing_to_recommend(spark):
     listens = frame(spark, LISTENS, [(1, NOON, "only")])
     assert rows_of(scenes.find_scenes(listens)) == [("only", "only", 1)]
@@ -129,6 +138,15 @@ def test_the_most_popular_picks_are_exact(spark, awkward_data):
     assert rows_of(picks) == sorted(select(awkward_data, sql))
 
 
+def test_hits_are_the_picks_that_were_heard_from_the_day_on(spark, awkward_data):
+    day = date(2024, 3, 10)
+    sql = f"SELECT listener_id, artist_id FROM artist_listens WHERE played_at >= '{day}'"
+    picks = rows_of(queries.recommend_artists(spark, awkward_data, day).drop("pick_rank"))
+    hits = set(picks) & set(select(awkward_data, sql))
+    measured, _ = rows_of(queries.measure_recommendations(spark, awkward_data, day))
+    assert hits and measured == ("circles", len(picks), len(hits))
+
+
 def test_recommendations_are_heard_later_far_more_often_than_popular_artists(spark, large_sample):
     circles, popularity = rows_of(queries.measure_recommendations(spark, large_sample))
     assert circles[1] == popularity[1]

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenhouse import schemas
+from listenhouse.definitions import statement
 from listenhouse.plans import ingest, queries
 from listenhouse.sources import landing
 from listenhouse.sources.folder_table import FolderTable
+from tests import awkward
 from tests.builders import NOON, TIME_TEXT, frame, item, write_dataset, write_file
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of, run_statement
 
 # Responses that are made up for the test, most of them damaged on purpose.
 BODIES = {
@@ -89,6 +91,17 @@ def test_responses_load_into_all_four_tables(spark, tmp_path):
     ]
 
 
+def test_pages_sent_as_json_load_the_same_records(spark, awkward_data, tmp_path):
+    tables = awkward.tables()
+    tables["history_responses"] = [
+        (page["page_id"], page["listener_id"], page["fetched_at"], json.dumps(page, default=str))
+        for page in tables.pop("history_pages")
+    ]
+    loaded = queries.load_history_json(spark, write_dataset(tmp_path, **tables))
+    from_pages = statement("listenhouse.plans", "run_extract_and_load")
+    assert_same(loaded, run_statement(awkward_data, from_pages))
+
+
 def test_json_files_are_responses(spark, tmp_path, as_if_large):
     file = tmp_path / "listener_id=5" / "page.json"
     file.parent.mkdir()

@@ -12,7 +12,7 @@ from listenhouse.queries import QUERIES
 from tests.compare import assert_same, plan_of, run_statement
 from tests.settings import AS_IF_LARGE, AS_IF_MIDDLING, settings
 
-PACKAGES = [f"listenhouse.{name}" for name in ("plans", "audits", "reports", "streaming")]
+PACKAGES = [f"listenhouse.{name}" for name in ("plans", "audits", "reports", "streaming", "models")]
 STATEMENTS = {name: statement(package, name) for package in PACKAGES for name in stated(package)}
 DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
 # The datasets that all queries run on, each with the settings that decide their plans.

@@ -1,3 +1,6 @@
+from datetime import timedelta
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +9,9 @@ from listenhouse.entities import PLAY
 from listenhouse.models import energy, queries, tracks
 from listenhouse.operators.features import sound_vectors
 from listenhouse.operators.neighbours import nearest_neighbours
-from listenhouse.schemas import UNIT_FEATURES
+from listenhouse.schemas import LOOKUPS, UNIT_FEATURES
 from listenhouse.sources.dataset import Dataset
-from tests.builders import frame
+from tests.builders import NOON, frame, item, lookup, page, write_dataset
 from tests.compare import rows_of, select
 from tests.settings import AS_IF_LARGE, settings
 
@@ -37,9 +40,11 @@ def share_of_true_neighbours(found, points, wanted=5):
     return true / len(found)
 
 
-def test_similar_tracks_are_nearly_all_true_neighbours(spark, large_sample):
-    found = rows_of(queries.approx_similar_tracks(spark, large_sample))
-    assert share_of_true_neighbours(found, sounds(large_sample)) > 0.98
+@pytest.mark.parametrize("data", ["large_sample", "awkward_data"])
+def test_similar_tracks_are_nearly_all_true_neighbours(spark, request, data):
+    folder = request.getfixturevalue(data)
+    found = rows_of(queries.approx_similar_tracks(spark, folder))
+    assert share_of_true_neighbours(found, sounds(folder)) > 0.98
 
 
 def test_full_reach_is_exact_even_if_a_third_of_the_points_are_equal(spark, as_if_large):
@@ -101,6 +106,40 @@ def test_tracks_with_near_embeddings_sound_alike_though_no_features_were_used(sp
     assert to_nearest.mean() < 0.6 * to_any.mean()
 
 
+def test_tracks_that_share_sessions_lie_closer_than_those_that_share_listeners(spark, tmp_path):
+    random, pages = Random(4), [page(0, [None, item(None), item("unheard", "never")])]
+    for number in range(1, 161):
+        mood, start = "abcd"[number % 4], NOON + timedelta(hours=number)
+        played = ["hit", *(f"{mood}{track}" for track in random.sample(range(10), 5))]
+        items = [item(track, start + timedelta(minutes=n)) for n, track in enumerate(played)]
+        pages.append(page(number, items * 2, listener=number % 3))
+    folder = write_dataset(tmp_path, history_pages=[*pages, page(-1, [item("")], listener=9)])
+
+    embeddings = dict(rows_of(queries.learn_track_embeddings(spark, folder)))
+    assert embeddings.pop("hit") and embeddings.pop("") and len(embeddings) == 40
+    vectors, moods = np.array([*embeddings.values()]), np.array([name[0] for name in embeddings])
+    likeness, same_mood = vectors @ vectors.T, moods[:, None] == moods
+    assert likeness[same_mood].min() > likeness[~same_mood].max()
+
+
+def test_energy_moves_from_the_mean_towards_that_of_the_artist_and_the_album(spark):
+    credits = {
+        **{"b": ("loud", "rock"), "c": ("soft", "folk"), "a": ("loud", "rock")},
+        **{"d": ("other", "folk"), "e": (None, None), None: ("loud", "rock")},
+    }
+    plays = frame(spark, PLAY.schema, [("p", track, *ids) for track, ids in credits.items()] * 2)
+    known = {"b": 0.9, "c": 0.1, "a": 1.0, "d": float("nan")}
+    lookups = frame(spark, LOOKUPS, [lookup(1, name, energy=known[name]) for name in known])
+
+    predictions = energy.predict_energy(plays, lookups)
+    assert rows_of(predictions.select("track_id", "role", F.round("predicted_energy", 9))) == [
+        ("a", "held_out", 0.836),
+        ("d", "unknown", 0.18),
+        ("e", "unknown", 0.5),
+    ]
+    assert rows_of(energy.held_out_error(predictions)) == [pytest.approx((1, 0.164, 0.5))]
+
+
 def test_every_played_track_not_used_for_training_gets_an_energy(spark, awkward_data, either_size):
     sql = """SELECT track_id, if(energy BETWEEN 0 AND 1, 'held_out', 'unknown') AS role
              FROM (SELECT DISTINCT track_id FROM fct_plays WHERE track_id IS NOT NULL)
