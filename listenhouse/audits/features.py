@@ -60,7 +60,7 @@ def lookup_worklist(pages: DataFrame, tracks: DataFrame, lookups: DataFrame) ->
 
 def backfill_changes(tracks: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per feature, how many stored values a backfill would fill, erase, change or leave."""
-    outcomes = beside_features(tracks, lookups).unpivot(
+    outcomes = beside_features(tracks.select("track_id", *FEATURES), lookups).unpivot(
         [], [_outcome(name).alias(name) for name in FEATURES], "feature", "outcome"
     )
     every_feature = tracks.sparkSession.range(1).select(

@@ -18,7 +18,7 @@ from listenhouse.sources.staging import StagingArea
 from listenhouse.sources.warehouse import open_warehouse
 from listenhouse.streaming import tallies
 from listenhouse.streaming.feeds import Feed
-from listenhouse.streaming.loads import start_loads
+from listenhouse.streaming.loads import stream_loads
 from listenhouse.streaming.running import RunningTable
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -190,7 +190,7 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
     """Load pages into the four tables as their files land."""
     pages = Feed(given.pages, interval=given.every)
     warehouse = open_warehouse(spark, given.warehouse)
-    start_loads(pages, given.lookups, warehouse, STAR, _policy(given)).awaitTermination()
+    stream_loads(pages, given.lookups, warehouse, policy=_policy(given))
 
 
 @_command("follow", "tally", "--input", "--warehouse", "--every")

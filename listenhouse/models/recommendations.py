@@ -43,6 +43,7 @@ def before(artist_listens: DataFrame, day: date) -> DataFrame:
 
 def count_hits(artist_listens: DataFrame, day: date) -> DataFrame:
     """Per `method`, how many of the picks made before `day` were heard from that day on."""
+    artist_listens = scratch.reusable(artist_listens, "listens")
     methods = {"circles": recommend, "popularity": most_popular}
     picks = union_all(
         method(before(artist_listens, day)).withColumn("method", F.lit(name))

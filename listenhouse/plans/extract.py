@@ -1,7 +1,8 @@
 """The extract: history pages in, four staged frames out."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +15,25 @@ from listenhouse.sizes import is_small
 from listenhouse.sources import landing
 from listenhouse.sources.staging import StagingArea
 
-# For each frame, the item fields that it needs and how they become its rows.
-_FRAMES: dict[Entity, tuple[tuple[str, ...], Callable[[DataFrame], DataFrame]]] = {
-    ALBUM: (flatten.ALBUM_FIELDS, flatten.albums),
-    ARTIST: (flatten.ARTIST_FIELDS, flatten.artists),
-    TRACK: (flatten.TRACK_FIELDS, flatten.tracks),
-    PLAY: (flatten.PLAY_FIELDS, flatten.plays),
+
+class _Frame(NamedTuple):
+    """The item fields that a frame needs, and how pages become its rows."""
+
+    fields: tuple[str, ...]
+    rows: Callable[[DataFrame], DataFrame]
+
+
+_FRAMES = {
+    ALBUM: _Frame(flatten.ALBUM_FIELDS, flatten.albums),
+    ARTIST: _Frame(flatten.ARTIST_FIELDS, flatten.artists),
+    TRACK: _Frame(flatten.TRACK_FIELDS, flatten.tracks),
+    PLAY: _Frame(flatten.PLAY_FIELDS, flatten.plays),
 }
 
 
-def fields_for(entities: Iterable[Entity]) -> list[str]:
-    """The item fields that have to be read for the entities' frames."""
-    return [field for entity in entities for field in _FRAMES[entity][0]]
+def fields_of(entity: Entity) -> tuple[str, ...]:
+    """The item fields that have to be read for the entity's frame."""
+    return _FRAMES[entity].fields
 
 
 def frame(entity: Entity, pages: DataFrame, lookups: DataFrame | None = None) -> DataFrame:
@@ -33,7 +41,7 @@ def frame(entity: Entity, pages: DataFrame, lookups: DataFrame | None = None) ->
 
     Only tracks need the feature `lookups`.
     """
-    rows = _FRAMES[entity][1](pages)
+    rows = _FRAMES[entity].rows(pages)
     return with_features(rows, lookups) if entity is TRACK else rows
 
 
@@ -54,7 +62,7 @@ def extract(
     lookups = landing.read_lookups(spark, lookups_path) if TRACK in entities else None
     frames = {}
     for entity in entities:
-        pages = landing.read_pages(spark, pages_path, fields_for([entity]))
+        pages = landing.read_pages(spark, pages_path, fields_of(entity))
         if days is not None:
             day = F.col("fetch_date") if "fetch_date" in pages.columns else flatten.load_date()
             pages = pages.where(is_among(day, days))

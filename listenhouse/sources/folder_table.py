@@ -83,6 +83,13 @@ class FolderTable(Table):
         # Without the option, Spark refuses to read several partitioned folders in one scan.
         return self._scan(version.folders, schema, ignoreInvalidPartitionPaths=True)
 
+    def appended_since(self, folders: list[str]) -> DataFrame:
+        """The rows that were appended since the table consisted of `folders`."""
+        version = self.current()
+        if folders and not version.extends(folders):
+            raise ValueError(f"{self.path} has been rewritten since then")
+        return self.read(version.without(folders))
+
     def create(
         self, schema: StructType, rows: DataFrame | None = None, layout: Layout | None = None
     ) -> bool:

@@ -18,7 +18,7 @@ def read_staged(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """A staged Parquet file or folder, bound to the entity's declared columns and types.
 
     The names are taken from the files themselves, since reading with the declared schema alone
-    would hide a missing or extra column. `load_date` may be left out.
+    would hide a column that is extra in any file or missing from all. `load_date` may be left out.
     """
     return entity.bind_staged(spark.read.option("mergeSchema", True).parquet(str(path)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from listenhouse import schemas
+from listenhouse.sizes import is_small
 from listenhouse.sources.files import Folder
 
 # A function from the stored rows to the rows that are to be written.
@@ -128,4 +129,10 @@ def with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def laid_out(rows: DataFrame, layout: Layout) -> DataFrame:
     """`with_layout`, with each group of rows in one task unless it is too large for one."""
-    return with_layout(rows, layout).hint("rebalance", *layout) if layout else rows
+    if not layout:
+        return rows
+    rows = with_layout(rows, layout)
+    if is_small(rows):
+        # Rebalancing would leave it to a single task to write the files one after another.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *layout)
+    return rows.hint("rebalance", *layout)

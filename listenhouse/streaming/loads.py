@@ -1,4 +1,8 @@
-"""Loading the star schema straight from pages as they land, without a staging area."""
+"""Loading the star schema straight from pages as they land, without a staging area.
+
+The tables themselves say what has been seen, so these streams hold no state, batch loads may run
+beside them, and a batch that is repeated after a stop appends only what is still missing.
+"""
 
 from collections.abc import Sequence
 
@@ -6,39 +10,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from listenhouse import schemas
-from listenhouse.entities import TRACK, Entity
+from listenhouse.entities import STAR, TRACK, Entity
 from listenhouse.plans import extract
 from listenhouse.plans.load import Policy, load, require_table
-from listenhouse.plans.runs import run_loads
+from listenhouse.session import in_parallel
 from listenhouse.sources import landing
 from listenhouse.sources.warehouse import Warehouse
 from listenhouse.streaming.feeds import Feed
 
 
-def start_loads(
+def start_load(
+    entity: Entity, pages: Feed, lookups_path: str, warehouse: Warehouse, policy: Policy = Policy()
+) -> StreamingQuery:
+    """Start running the entity's load on each batch of pages, of which it reads its own fields."""
+    spark = warehouse.spark
+
+    def load_batch(batch: DataFrame, _: int) -> None:
+        lookups = landing.read_lookups(spark, lookups_path) if entity is TRACK else None
+        load(entity, extract.frame(entity, batch, lookups), warehouse, policy)
+
+    rows = pages.read(spark, schemas.page_schema(extract.fields_of(entity)))
+    return pages.start(rows, load_batch, f"{warehouse.path}/_streams/{entity.table}")
+
+
+def stream_loads(
     pages: Feed,
     lookups_path: str,
     warehouse: Warehouse,
-    entities: Sequence[Entity],
+    entities: Sequence[Entity] = STAR,
     policy: Policy = Policy(),
-) -> StreamingQuery:
-    """Run the entities' loads on each batch of pages. Their tables must exist.
+) -> None:
+    """Run a stream for each entity until the feed ends. Their tables must exist.
 
-    The tables themselves say what has been seen, so the stream holds no state, batch loads may
-    run beside it, and a batch that is repeated after a stop appends only what is still missing.
+    If one fails, the others finish the feed or, if it has no end, are stopped. Then this raises.
     """
-    spark = warehouse.spark
     for entity in entities:
         require_table(entity, warehouse)
+    streams = [start_load(entity, pages, lookups_path, warehouse, policy) for entity in entities]
 
-    def load_batch(batch: DataFrame, _: int) -> None:
-        lookups = landing.read_lookups(spark, lookups_path) if TRACK in entities else None
-        run_loads(
-            batch.sparkSession,
-            lambda entity: load(entity, extract.frame(entity, batch, lookups), warehouse, policy),
-            entities,
-        )
-
-    rows = pages.read(spark, schemas.page_schema(extract.fields_for(entities)))
-    name = "-".join(sorted(entity.table for entity in entities))
-    return pages.start(rows, load_batch, f"{warehouse.path}/_streams/{name}")
+    def wait_for(stream: StreamingQuery) -> None:
+        try:
+            stream.awaitTermination()
+        finally:
+            for other in streams if pages.interval else ():
+                other.stop()
+
+    in_parallel(warehouse.spark, wait_for, streams)

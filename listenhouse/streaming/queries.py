@@ -9,7 +9,7 @@ from listenhouse.operators.joins import union_all
 from listenhouse.sources.dataset import Dataset
 from listenhouse.streaming import tallies
 from listenhouse.streaming.feeds import Feed
-from listenhouse.streaming.loads import start_loads
+from listenhouse.streaming.loads import stream_loads
 from listenhouse.streaming.running import RunningTable
 
 
@@ -57,9 +57,6 @@ def stream_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def _appended(data: Dataset, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
     warehouse = data.sandbox(*entities)
     tables = {entity: warehouse.table(entity.table) for entity in entities}
-    before = {entity: table.current().folders for entity, table in tables.items()}
-    start_loads(Feed(data.pages_path), data.lookups_path, warehouse, entities).awaitTermination()
-    return {
-        entity: table.read(table.current().without(before[entity]))
-        for entity, table in tables.items()
-    }
+    before = {entity: table.folders() for entity, table in tables.items()}
+    stream_loads(Feed(data.pages_path), data.lookups_path, warehouse, entities)
+    return {entity: table.appended_since(before[entity]) for entity, table in tables.items()}

@@ -34,7 +34,7 @@ def read_from(table, plan):
 
 
 def extracted(data, entity):
-    return extract.frame(entity, data.pages(extract.fields_for([entity])), data.lookups())
+    return extract.frame(entity, data.pages(extract.fields_of(entity)), data.lookups())
 
 
 @pytest.mark.parametrize("entity", [ALBUM, ARTIST, PLAY], ids=lambda entity: entity.name)

@@ -13,7 +13,7 @@ from listenhouse.sources.table import MissingTable
 from listenhouse.sources.warehouse import FolderWarehouse
 from listenhouse.streaming import running, tallies
 from listenhouse.streaming.feeds import Feed
-from listenhouse.streaming.loads import start_loads
+from listenhouse.streaming.loads import stream_loads
 from listenhouse.streaming.running import RunningTable
 from tests.builders import NOON, item, lookup, page, write_file
 from tests.compare import assert_same, rows_of, run_statement
@@ -92,16 +92,25 @@ def test_loads_go_on_after_a_stop_between_tables(warehouse, tmp_path, monkeypatc
 
     stop_at_append(monkeypatch, TRACK.table, after_it=False)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        start_loads(feed, lookups, warehouse, STAR).awaitTermination()
-    assert [warehouse.table(entity.table).read().count() for entity in STAR] == [1, 1, 0, 2]
+        stream_loads(feed, lookups, warehouse)
+    assert [warehouse.table(entity.table).read().count() for entity in STAR] == [1, 1, 0, 3]
 
-    start_loads(feed, lookups, warehouse, STAR).awaitTermination()
+    stream_loads(feed, lookups, warehouse)
     assert [warehouse.table(entity.table).read().count() for entity in STAR] == [1, 1, 3, 3]
     assert [warehouse.quarantine(entity.table).read().count() for entity in (ALBUM, PLAY)] == [1, 1]
     tracks = warehouse.table(TRACK.table).read().select("track_id", "energy")
     assert rows_of(tracks) == [("a", 0.5), ("b", None), ("c", None)]
 
 
+def test_endless_loads_all_end_when_one_fails(spark, warehouse, tmp_path, monkeypatch):
+    write_file(tmp_path / "pages" / "1", schemas.page_schema(), [page(1, [item()])])
+    feed = Feed(tmp_path / "pages", interval="1 second")
+    stop_at_append(monkeypatch, PLAY.table, after_it=False)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        stream_loads(feed, "unused", warehouse, [PLAY, ALBUM])
+    assert spark.streams.active == []
+
+
 def test_loads_do_not_start_without_their_table(spark, tmp_path):
     with pytest.raises(MissingTable):
-        start_loads(Feed(tmp_path), "unused", FolderWarehouse(spark, tmp_path), [PLAY])
+        stream_loads(Feed(tmp_path), "unused", FolderWarehouse(spark, tmp_path), [PLAY])
