@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from listenhouse import scratch
-from listenhouse.entities import PLAY, STAR, TRACK
-from listenhouse.plans import backfill, extract, ingest, load, maintain, runs, setup
+from listenhouse.entities import LISTENER_PLAY, PLAY, STAR, TRACK
+from listenhouse.operators.flatten import LISTEN_FIELDS
+from listenhouse.plans import backfill, derived, extract, ingest, load, maintain, runs, setup
 from listenhouse.queries import QUERIES
 from listenhouse.session import cluster_session, local_session
 from listenhouse.sources import landing
@@ -134,6 +135,14 @@ def _run(spark: SparkSession, given: Namespace) -> runs.Report:
     return runs.extract_and_load(*paths, open_warehouse(spark, given.warehouse), _policy(given))
 
 
+@_command("load-listeners", "--pages", "--warehouse")
+def _load_listeners(spark: SparkSession, given: Namespace) -> runs.Report:
+    """Load pages into the fact table whose key includes the listener."""
+    pages = landing.read_pages(spark, given.pages, LISTEN_FIELDS)
+    loaded = load.load_listener_plays(pages, open_warehouse(spark, given.warehouse))
+    return runs.Report({LISTENER_PLAY: loaded}, {})
+
+
 @_command("recover", "--warehouse")
 def _recover(spark: SparkSession, given: Namespace) -> runs.Report:
     """Load the quarantined plays whose time is only spelled in an unusual way."""
@@ -177,6 +186,15 @@ def _compact(spark: SparkSession, given: Namespace) -> str:
     return "\n".join(f"{e.table}: kept {kept.count} rows" for e, kept in compacted.items())
 
 
+@_command("derive", "--pages", "--warehouse")
+def _derive(spark: SparkSession, given: Namespace) -> None:
+    """Rebuild the album credits and popularity history from all pages, and the play mart."""
+    warehouse = open_warehouse(spark, given.warehouse)
+    derived.write_album_credits(given.pages, warehouse)
+    derived.write_popularity_history(given.pages, warehouse)
+    derived.write_play_mart(warehouse)
+
+
 @_command("unused", "--warehouse", "--staging")
 def _unused(spark: SparkSession, given: Namespace) -> str:
     """List the data folders that no table and no staged day uses any longer."""

@@ -12,8 +12,6 @@ from listenhouse.sizes import broadcast_limit, estimated_bytes, is_small
 
 # Keys that take more than this many times the bytes of a Bloom filter set most of its bits.
 FILTER_CAPACITY = 16
-# A filter is worth its pass over a batch of at most this share of the stored keys.
-SMALL_BATCH_SHARE = 0.25
 
 
 def new_records(
@@ -62,9 +60,9 @@ def rows_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     session's broadcast limit, and is left out where it would not hold back much.
     """
     wanted, limit = batch.select(*key), broadcast_limit(batch.sparkSession)
-    most = min(SMALL_BATCH_SHARE * estimated_bytes(stored.select(*key)), FILTER_CAPACITY * limit)
+    most = min(estimated_bytes(stored.select(*key)), FILTER_CAPACITY * limit)
     words = limit // bloom.ROW_BYTES
-    if words < 1 or is_small(stored) or estimated_bytes(wanted) > most:
+    if words < 1 or is_small(stored) or estimated_bytes(wanted) >= most:
         return stored
     summary = F.broadcast(bloom.summarize(wanted, key, words))
     return bloom.probe(stored, summary, key, words).where("maybe_held").drop("maybe_held")

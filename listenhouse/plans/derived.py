@@ -4,17 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
-from listenhouse.entities import PLAY
+from listenhouse.entities import ALBUM, ARTIST, PLAY, TRACK
 from listenhouse.functions.nulls import present
 from listenhouse.operators import flatten
 from listenhouse.operators.dedupe import distinct_rows, per_id
 from listenhouse.operators.joins import lookup
 from listenhouse.operators.sequences import value_runs
 from listenhouse.sizes import is_small
+from listenhouse.sources.landing import read_pages
+from listenhouse.sources.warehouse import Warehouse
 
 POPULARITY_FIELDS = ("track.id", "track.popularity")
 
 
+def write_album_credits(pages_path: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the table `album_credits` by that of all pages, and read it back."""
+    pages = read_pages(warehouse.spark, pages_path, flatten.CREDIT_FIELDS)
+    return warehouse.table("album_credits").overwrite(album_credits(pages))
+
+
+def write_popularity_history(pages_path: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the table `popularity_history` by that of all pages, and read it back."""
+    pages = read_pages(warehouse.spark, pages_path, POPULARITY_FIELDS)
+    return warehouse.table("popularity_history").overwrite(popularity_history(pages))
+
+
+def write_play_mart(warehouse: Warehouse) -> DataFrame:
+    """Replace the table `play_mart` by that of the warehouse's star tables, and read it back."""
+    star = (warehouse.table(entity.table).read() for entity in (PLAY, TRACK, ALBUM, ARTIST))
+    return warehouse.table("play_mart").overwrite(play_mart(*star))
+
+
 def album_credits(pages: DataFrame) -> DataFrame:
     """Every artist ever credited on an album, with the best position and when it was seen."""
     return (

@@ -176,22 +176,18 @@ def compact_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def album_artist_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Write the bridge table of albums and all their credited artists."""
     data = Dataset(spark, folder)
-    credits = derived.album_credits(data.pages(flatten.CREDIT_FIELDS))
-    return data.sandbox().table("album_credits").overwrite(credits)
+    return derived.write_album_credits(data.pages_path, data.sandbox())
 
 
 def track_popularity_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the history of each track's popularity as validity intervals."""
     data = Dataset(spark, folder)
-    history = derived.popularity_history(data.pages(derived.POPULARITY_FIELDS))
-    return data.sandbox().table("popularity_history").overwrite(history)
+    return derived.write_popularity_history(data.pages_path, data.sandbox())
 
 
 def build_play_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Write plays with their track, album and artist as one wide table."""
-    data = Dataset(spark, folder)
-    mart = derived.play_mart(*(data.stored(entity) for entity in (PLAY, TRACK, ALBUM, ARTIST)))
-    return data.sandbox().table("play_mart").overwrite(mart)
+    return derived.write_play_mart(Dataset(spark, folder).sandbox(*STAR))
 
 
 def _decoded(data: Dataset) -> str:

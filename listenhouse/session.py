@@ -22,11 +22,15 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     options = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",
+        # Jobs on one machine are short, so the rest cuts what each costs before it reads a row.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.ui.explainMode": "simple",
     }
     return cluster_session({**options, **(settings or {})})
 

@@ -88,5 +88,5 @@ def _on_all_cores(landed: DataFrame) -> DataFrame:
     cores = landed.sparkSession.sparkContext.defaultParallelism
     if not SPREAD_FROM_BYTES < estimated_bytes(landed) <= cores * ROW_GROUP_BYTES:
         return landed
-    busy_tasks = landed.select(F.spark_partition_id()).distinct().count()
+    busy_tasks = len(landed.select(F.spark_partition_id()).distinct().collect())
     return landed.repartition(cores) if 4 * busy_tasks <= cores else landed

@@ -63,6 +63,14 @@ def test_extract_and_load_as_separate_steps(tmp_path, command):
     assert "appended 1" in command("load-file artist --input /artists --warehouse /core")
 
 
+def test_tables_beside_the_star_schema(spark, tmp_path, command):
+    assert "appended 2 rows" in command("load-listeners --pages /pages --warehouse /core")
+    command("derive --pages /pages --warehouse /core")
+    warehouse = FolderWarehouse(spark, tmp_path / "core")
+    assert {"fct_listener_plays", "popularity_history", "play_mart"} < set(warehouse.table_names())
+    assert warehouse.table("album_credits").read().first()[:3] == ("al", "ar", 0)
+
+
 def test_a_database_starts_from_exports_and_takes_the_same_jobs(spark, tmp_path, database, command):
     write_dataset(tmp_path / "exports", dim_tracks=[("a",), ("exported",)])
     command(f"create --warehouse catalog:{database} --rows-from /exports")
