@@ -84,10 +84,10 @@ def play_mart(
         return rows
 
     each_once = distinct_rows(plays, PLAY.key)
-    if all(is_small(dimension) for dimension in dimensions.values()):
+    if sum(not is_small(dimension) for dimension in dimensions.values()) < 2:
         return described(each_once, plays).select(*plays.columns, *added)
 
-    # Three joins would shuffle the plays three times, wider each time. So they are made for the
+    # Each large dimension would shuffle the plays once more. So the joins are made for the
     # combinations of ids that occur, which are about as many as tracks, and plays join once.
     ids = F.struct(*dimensions).alias("ids")
     combinations = scratch.materialize(plays.select(*dimensions).distinct(), "combinations")
