@@ -4,4 +4,11 @@ Pages of recently played tracks are flattened into albums, artists, tracks and p
 day and appended to a star schema. Audits, reports and models read what the loads leave behind.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,73 +12,94 @@ from pyspark.sql import functions as F
 from listenhouse import scratch
 from listenhouse.operators.joins import lookup
 
-# A task holds this many Arrow batches of edges at a time, which is about a million edges.
-BATCHES_AT_ONCE = 100
+# How many edges a task holds at a time.
+EDGES_AT_ONCE = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each text `node` of `edges` (`one`, `other`), a `component` that its whole group shares.
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """For each `node` of `edges` (`one`, `other`), a `component` that its whole group shares.
 
-    Every step merges each node into one that it is connected to, and keeps the edges that still
-    join different nodes. The graph shrinks by a constant factor whatever its shape, so even a
-    long chain takes few steps.
+    Nodes are text or numbers, and a component is named after one of its nodes. Every step merges
+    each node into one that it is connected to, and keeps the edges that still join different
+    nodes. The graph shrinks by a constant factor whatever its shape, so even a long chain takes
+    few steps.
     """
     merges = []
     for step in count():
-        merged = scratch.materialize(_merge_within_tasks(edges, seed=step), "merges")
+        edges = scratch.materialize(edges.select("one", "other"), "edges")
+        tasks = max(math.ceil(edges.count() / edges_at_once), 1)
+        merged = _merge_within_tasks(edges.coalesce(tasks), edges_at_once, seed=step)
+        if tasks == 1:
+            break
+        lowest = merged.groupBy("node").agg(F.min(F.struct("rank", "component")).alias("lowest"))
+        merged = scratch.materialize(lowest.select("node", "lowest.component"), "merges")
         merges.append(merged)
         renamed = _follow(_follow(edges, "one", merged, edges), "other", merged, edges)
         between = renamed.where(F.col("one") != F.col("other")).select(
             F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         )
-        edges = scratch.materialize(between.distinct(), "edges")
-        if edges.isEmpty():
-            break
+        edges = between.distinct()
 
-    components = merges.pop()
+    components = scratch.materialize(merged.drop("rank"), "components")
     for earlier in reversed(merges):
         components = _follow(earlier, "component", components, earlier)
         components = scratch.materialize(components, "components")
     return components.select("node", "component")
 
 
+def spanning_links(linked: Iterator[np.ndarray], columns: int) -> Iterator[tuple[int, int]]:
+    """Just enough (row, column) pairs to connect what the rows of a boolean matrix link."""
+    leaders = np.arange(columns)
+    for row, hits in enumerate(linked):
+        reached = leaders[hits]
+        if reached.size:
+            joined = np.bincount(reached, minlength=columns) > 0
+            leaders[joined[leaders]] = reached[0]
+            yield from ((row, column) for column in joined.nonzero()[0].tolist())
+
+
 def _follow(rows: DataFrame, name: str, merged: DataFrame, hot_in: DataFrame) -> DataFrame:
     moves = merged.select(F.col("node").alias(name), F.col("component").alias("_into"))
     moved = lookup(rows, moves, [name], hot_in=hot_in)
     return moved.withColumn(name, F.coalesce("_into", name)).drop("_into")
 
 
-def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the node of lowest random rank that any one task's edges connect it to."""
+def _merge_within_tasks(edges: DataFrame, edges_at_once: int, seed: int) -> DataFrame:
+    """Each node with the node of lowest random rank that some edges of one task connect it to."""
 
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, BATCHES_AT_ONCE)):
-            yield merge(pa.Table.from_batches(some))
-
-    def merge(some_edges: pa.Table) -> pa.RecordBatch:
-        one, other, one_rank, other_rank = some_edges.columns
-        ends = pa.chunked_array(one.chunks + other.chunks).combine_chunks().dictionary_encode()
-        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
-        ranks = np.empty(len(nodes), np.int64)
-        ranks[numbers] = np.concatenate([one_rank, other_rank])
-        by_rank = np.argsort(ranks)
-        links = np.argsort(by_rank)[numbers].reshape(2, -1)
-
-        # Union-find on the nodes' places in that order: hang roots under lower ones, then flatten.
-        parents = np.arange(len(nodes))
-        while (links := links[:, links[0] != links[1]]).size:
-            np.minimum.at(parents, links.max(axis=0), links.min(axis=0))
-            while not np.array_equal(parents, grandparents := parents[parents]):
-                parents = grandparents
-            links = parents[links]
-        roots = by_rank[parents]
-        columns = nodes.take(by_rank), ranks[roots], nodes.take(roots)
-        return pa.record_batch(list(columns), names=["node", "rank", "root"])
-
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield _merge(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _merge(pa.Table.from_batches(held))
+
+    kind = edges.schema["one"].dataType.simpleString()
     ranks = (F.xxhash64(F.lit(seed), end) for end in ("one", "other"))
-    return (
-        edges.select("one", "other", *ranks)
-        .mapInArrow(merge_all, "node string, rank bigint, root string")
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
+    return edges.select("one", "other", *ranks).mapInArrow(
+        merge_all, f"node {kind}, rank bigint, component {kind}"
     )
+
+
+def _merge(edges: pa.Table) -> pa.RecordBatch:
+    one, other, one_rank, other_rank = edges.columns
+    ends = pa.chunked_array(one.chunks + other.chunks).combine_chunks().dictionary_encode()
+    nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[numbers] = np.concatenate([one_rank, other_rank])
+    by_rank = np.argsort(ranks)
+    links = np.argsort(by_rank)[numbers].reshape(2, -1)
+
+    # Union-find on the nodes' places in that order: hang roots under lower ones, then flatten.
+    parents = np.arange(len(nodes))
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(parents, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(parents, grandparents := parents[parents]):
+            parents = grandparents
+        links = parents[links]
+    roots = by_rank[parents]
+    columns = nodes.take(by_rank), ranks[roots], nodes.take(roots)
+    return pa.record_batch(list(columns), names=["node", "rank", "component"])

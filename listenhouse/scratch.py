@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from listenhouse.sizes import is_small
 from listenhouse.sources.files import Folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folders that this process has named, in order.
 _own_folders: list[str] = []
 
@@ -51,11 +53,39 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint it
     also gives the planner the true size of the rows and lets later steps prune columns.
     """
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for large rows that nothing needs after the block. Their folder is removed."""
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield _written(rows, folder)
+    finally:
+        Folder(rows.sparkSession, folder).remove()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs the local disk of its largest step, not of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` for several readers: materialized, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows, purpose)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
