@@ -65,7 +65,8 @@ class Salt:
         """Put each row into one of its key's pieces."""
         # The partition number spreads identical rows too, and unlike a random number it sends a
         # row to the same place when a lost task is run again.
-        spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        spread = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
         piece = F.pmod(spread, self._pieces).cast("int")
         return rows.withColumn(self.name, F.when(self._pieces > 1, piece).otherwise(0))
 
@@ -74,6 +75,24 @@ class Salt:
         return table.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
 
 
+def in_ordered_parts(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """Add `_part`: 0 for most keys, and for a hot key a number from 1 that rises with `order`.
+
+    A hot key gets parts in proportion to its rows, however close together those lie. Rows that
+    are equal in `order` share a part. `rows` is read more than once.
+    """
+    hot = {} if is_small(rows) else _hot_buckets(rows, key)
+    if not hot:
+        return rows.withColumn("_part", F.lit(0))
+    is_hot = _bucket(key).isin(list(hot))
+    parts = rows.where(is_hot).repartitionByRange(sum(hot.values()), *key, *order)
+    # The ranges come from a sample, so they are written down for all readers to see the same.
+    parts = scratch.materialize(parts.withColumn("_part", F.spark_partition_id() + 1), "parts")
+    return rows.where(~is_hot).withColumn("_part", F.lit(0)).union(parts)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of `left`."""
     renamed = {name: f"_right_{name}" for name in key}
@@ -87,16 +106,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
-    counts = Counter(dict(rows.groupBy(bucket).count().collect()))
+    pieces, bucket = _hot_buckets(rows, key), _bucket(key)
+    if not pieces:
+        return F.lit(1)
+    by_bucket = F.expr(f"map({', '.join(f'{number}, {n}' for number, n in pieces.items())})")
+    return F.when(bucket.isin(list(pieces)), by_bucket[bucket]).otherwise(1)
+
+
+def _hot_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The buckets of the hot keys, the fullest first, each with the pieces that it needs."""
+    counts = Counter(dict(rows.groupBy(_bucket(key)).count().collect()))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = counts.total()
-    pieces = {
+    return {
         number: math.ceil(count / total * partitions / PIECE_SHARE)
         for number, count in counts.most_common()
         if count / total > max(HOT_SHARE, PIECE_SHARE / partitions)
     }
-    if not pieces:
-        return F.lit(1)
-    by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
-    return F.when(bucket.isin(list(pieces)), by_bucket[bucket]).otherwise(1)
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")

@@ -2,7 +2,8 @@
 
 A window over a listener or a track would do just that, and one shared account or one hit can
 hold a third of the rows. These operators cut each key's rows into stretches, work on the
-stretches in parallel and pass only a summary of each stretch on to the next.
+stretches in parallel and pass only a summary of each stretch on to the next. A stretch that still
+holds too many rows is cut further, by their count.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenhouse.functions.times import HOUR, micros, ticks
-from listenhouse.operators.joins import lookup
+from listenhouse.operators.joins import in_ordered_parts, lookup
 
 # The longest pause between two listens of one session.
 SESSION_GAP = timedelta(minutes=30)
@@ -30,9 +31,19 @@ def with_next(listens: DataFrame, subject: str, within: timedelta = SESSION_GAP)
     time = F.col("played_at")
     own, earlier = ticks(time, stretch), ticks(time - F.lit(within), stretch)
     stretches = F.when(own == earlier, F.array(own)).otherwise(F.array(own, earlier))
-    in_order = Window.partitionBy("listener_id", "_stretch").orderBy(time, subject)
+    key, order = ["listener_id", "_stretch"], ["played_at", subject]
+    parts = in_ordered_parts(listens.withColumn("_stretch", F.explode(stretches)), key, order)
+    # Likewise, each part of a crowded stretch gets a copy of the first listen of the next part.
+    openers = (
+        parts.where("_part > 0")
+        .groupBy(*key, "_part")
+        .agg(F.min(F.struct(*order)).alias("_first"))
+        .withColumn("_part", F.lag("_part").over(Window.partitionBy(*key).orderBy("_part")))
+        .select(*key, "_part", "_first.*", F.lit(True).alias("_is_opener"))
+    )
+    in_order = Window.partitionBy(*key, "_part").orderBy(*order)
     return (
-        listens.withColumn("_stretch", F.explode(stretches))
+        parts.unionByName(openers, allowMissingColumns=True)
         .withColumns(
             {
                 f"next_{subject}": F.lead(subject).over(in_order),
@@ -40,7 +51,8 @@ def with_next(listens: DataFrame, subject: str, within: timedelta = SESSION_GAP)
             }
         )
         .where((F.col("_stretch") == own) & (F.col("gap") <= micros(within)))
-        .drop("_stretch")
+        .where(F.isnull("_is_opener"))
+        .drop("_stretch", "_part", "_is_opener")
     )
 
 
@@ -130,7 +142,8 @@ def over_earlier_rows(
     in_stretch = Window.partitionBy(*stretch_key).orderBy(*order).rowsBetween(*earlier)
     across = Window.partitionBy(*key).orderBy("_stretch").rowsBetween(*earlier)
 
-    rows = rows.withColumn("_stretch", stretch)
+    rows = in_ordered_parts(rows.withColumn("_stretch", stretch), stretch_key, order)
+    rows = rows.withColumn("_stretch", F.struct("_stretch", "_part")).drop("_part")
     carried = (
         rows.groupBy(*stretch_key)
         .agg(total(value).alias("_total"))
@@ -149,8 +162,10 @@ def value_runs(observations: DataFrame, key: str, time: str, value: str) -> Data
     together per key.
     """
     hourly = Window.partitionBy(key, "_hour").orderBy(time)
+    by_hour = observations.withColumn("_hour", ticks(F.col(time), HOUR))
     hourly_runs = (
-        observations.withColumn("_hour", ticks(F.col(time), HOUR))
+        in_ordered_parts(by_hour, [key, "_hour"], [time])
+        .withColumn("_hour", F.struct("_hour", "_part"))
         .withColumn("_opens", F.when(F.lag(value).over(hourly) == F.col(value), 0).otherwise(1))
         .withColumn("_run", F.sum("_opens").over(hourly))
         .groupBy(key, "_hour", "_run", value)
