@@ -94,14 +94,12 @@ def _rankings(in_circles: DataFrame) -> DataFrame:
     """Per `circle` and `piece`, its `artists` with their `place` and `share` of the audience."""
     counts = in_circles.groupBy("circle", "artist_id").agg(F.count("*").alias("listeners"))
     counts = scratch.materialize(counts, "listeners")
-    # Most artists have very few listeners, so those ties are cut up further by the id's start.
-    stretch = F.struct(-F.col("listeners"), F.left("artist_id", F.lit(2)))
+    stretch = -F.col("listeners")
     placed = over_earlier_rows(counts, ["circle"], stretch, ["artist_id"], "sum", F.lit(1), "place")
     totals = counts.groupBy("circle").agg(F.sum("listeners").alias("total"))
     artist = F.struct("artist_id", "place", (F.col("listeners") / F.col("total")).alias("share"))
-    # The totals have one row per circle, and the number of circles is fixed.
     pieces = (
-        placed.join(F.broadcast(totals), "circle")
+        lookup(placed, totals, ["circle"], hot_in=counts)
         .groupBy("circle", F.floor(F.col("place") / PIECE).alias("piece"))
         .agg(F.collect_list(artist).alias("artists"))
     )

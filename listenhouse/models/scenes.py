@@ -1,22 +1,15 @@
-"""Communities of artists who share listeners.
+"""Communities of artists who share listeners: wide scenes, and the tighter circles within them."""
 
-Artists are embedded by their listeners and clustered into many small circles. Circles are then
-merged into scenes for as long as that raises modularity, so the data decides how many there are.
-"""
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
-from listenhouse.functions.vectors import vector_of
-from listenhouse.operators.graphs import embed
+from listenhouse.operators.communities import find_communities
 from listenhouse.operators.joins import lookup
-from listenhouse.operators.kmeans import fit_centres, nearest_centre
 
-CIRCLES = 64
-TASTE_LENGTH = 32
-TASTE_PASSES = 3
+# How closely two communities must be tied to be one scene, and to be one circle.
+SCENE_CLOSENESS = 0.1
+CIRCLE_CLOSENESS = 0.25
 
 
 def audiences(artist_listens: DataFrame) -> DataFrame:
@@ -25,62 +18,18 @@ def audiences(artist_listens: DataFrame) -> DataFrame:
     return scratch.materialize(pairs, "audiences")
 
 
-def find_circles(heard: DataFrame, circles: int = CIRCLES) -> DataFrame:
-    """From `audiences`, written rows of each `artist_id` and its `circle`, counted from 0."""
-    memberships = heard.select(
-        F.col("artist_id").alias("node"),
-        F.col("listener_id").alias("context"),
-        F.log1p("listens").alias("weight"),
-    )
-    tastes = embed(memberships, TASTE_LENGTH, TASTE_PASSES).withColumnRenamed("node", "id")
-    circle = nearest_centre(F.col("vector"), fit_centres(tastes, circles, passes=1))
-    members = tastes.select(F.col("id").alias("artist_id"), circle.alias("circle"))
-    return scratch.materialize(members, "circles")
+def find_circles(heard: DataFrame, closeness: float = CIRCLE_CLOSENESS) -> DataFrame:
+    """From `audiences`, written rows of each `artist_id` and the number of its `circle`."""
+    # Every doubling of the listens adds one, so that no single fan outweighs an audience.
+    weight = F.length(F.bin("listens")).alias("weight")
+    memberships = heard.select("artist_id", "listener_id", weight).toDF("node", "context", "weight")
+    return find_communities(memberships, closeness).toDF("artist_id", "circle")
 
 
-def find_scenes(artist_listens: DataFrame, circles: int = CIRCLES) -> DataFrame:
+def find_scenes(artist_listens: DataFrame, closeness: float = SCENE_CLOSENESS) -> DataFrame:
     """Each heard `artist_id` with its `scene_id`, the scene's least artist id, and `scene_size`."""
-    heard = audiences(artist_listens)
-    members = find_circles(heard, circles)
-    merged = _merge(_overlaps(lookup(heard, members, ["artist_id"]), circles))
-    members = members.select("artist_id", F.lit(merged)[F.col("circle")].alias("scene"))
-    scenes = members.groupBy("scene").agg(
+    members = find_circles(audiences(artist_listens), closeness)
+    scenes = members.groupBy("circle").agg(
         F.min("artist_id").alias("scene_id"), F.count("*").alias("scene_size")
     )
-    # There are no more scenes than circles.
-    return members.join(F.broadcast(scenes), "scene").drop("scene")
-
-
-def _overlaps(heard: DataFrame, circles: int) -> np.ndarray:
-    """For any two circles, how much of the one's audience is also the other's."""
-    by_circle = F.map_from_entries(F.collect_list(F.struct("circle", "count")))
-    tastes = (
-        heard.groupBy("listener_id", "circle")
-        .count()
-        .groupBy("listener_id")
-        .agg(by_circle.alias("artists"), F.sum("count").alias("total"))
-        .withColumn("shares", vector_of("coalesce(artists[{i}], 0) / total", circles))
-    )
-    rows = (
-        tastes.select(F.explode("artists").alias("circle", "weight"), "shares")
-        .groupBy("circle")
-        .agg(vector_of("sum(weight * shares[{i}])", circles))
-    )
-    overlaps = np.zeros((circles, circles))
-    for circle, row in rows.collect():
-        overlaps[circle] = row
-    return overlaps.round(6)
-
-
-def _merge(overlaps: np.ndarray) -> list[int]:
-    """The scene of each circle, by greedy modularity (Clauset, Newman and Moore, 2004)."""
-    sizes = overlaps.sum(axis=1)
-    gains = overlaps - np.outer(sizes, sizes) / max(sizes.sum(), 1)
-    np.fill_diagonal(gains, -np.inf)
-    scenes = np.arange(len(overlaps))
-    while gains.max() > 0:
-        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
-        scenes[scenes == gone] = kept
-        gains[kept] = gains[:, kept] = gains[kept] + gains[gone]
-        gains[gone] = gains[:, gone] = -np.inf
-    return scenes.tolist()
+    return lookup(members, scenes, ["circle"]).drop("circle")

@@ -26,14 +26,17 @@ class Graph:
         self._salt = None if is_small(edges) else Salt(edges, ["source"])
         self._edges = self._salt.spread(edges) if self._salt else F.broadcast(edges)
 
-    def send(self, values: DataFrame) -> GroupedData:
-        """Each edge with the values of its source `node`, grouped by the `node` it leads to."""
+    def send(self, values: DataFrame, *apart: str) -> GroupedData:
+        """Each edge with the values of its source `node`, grouped by the `node` it leads to.
+
+        Values that differ in the columns `apart` go to different groups.
+        """
         values = values.withColumnRenamed("node", "source")
         if self._salt:
             sent = self._edges.join(self._salt.repeat(values), self._salt.key)
         else:
             sent = values.join(self._edges, "source")
-        return sent.groupBy(F.col("target").alias("node"))
+        return sent.groupBy(F.col("target").alias("node"), *apart)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -59,7 +59,7 @@ def test_long_chains_and_large_stars_are_joined_across_tasks(spark, as_if_large)
     star = [("", f"s{n}") for n in range(300)]
     links = Random(3).sample([*chain, *star, ("alone", "alone")], 901)
     edges, found = frame(spark, "one string, other string", links), defaultdict(set)
-    for node, component in connected_components(edges).collect():
+    for node, component in connected_components(edges, edges_at_once=100).collect():
         found[component].add(node)
     expected = groups_by_search(links)
     assert set(map(frozenset, found.values())) == set(map(frozenset, expected.values()))
@@ -86,6 +86,29 @@ def test_planted_scenes_are_found(spark, planted):
     assert all(size == sizes[scene] for _, scene, size in found)
 
 
+def communities(spark, count):
+    """Scenes of twenty artists and thirty listeners, a star and an account that hears everyone."""
+    random = Random(count)
+    heard = [(-1, f"{scene}/{artist}") for scene in range(count) for artist in range(20)]
+    heard.append((-1, "star"))
+    for listener in range(30 * count):
+        own = (f"{listener // 30}/{artist}" for artist in random.sample(range(20), 10))
+        heard += [(listener, artist) for artist in (*own, "star")]
+    return frame(spark, LISTENS, [(who, NOON, artist) for who, artist in heard])
+
+
+def test_a_thousand_planted_scenes_are_all_told_apart(spark):
+    found = rows_of(scenes.find_scenes(communities(spark, 1000)))
+    assert all(scene == f"{artist.split('/')[0]}/0" for artist, scene, _ in found[:-1])
+    assert len(found) == 20_001
+
+
+def test_picks_come_from_the_listeners_own_scene_among_two_hundred(spark):
+    picks = rows_of(recommendations.recommend(communities(spark, 200)))
+    own = [artist.startswith(f"{listener // 30}/") for listener, _, artist in picks]
+    assert len(own) == 60_000 and np.mean(own) > 0.99
+
+
 def test_every_artist_of_awkward_pages_is_in_one_scene(spark, awkward_data):
     found, members = rows_of(queries.find_artist_scenes(spark, awkward_data)), defaultdict(list)
     for artist, scene, _ in found:
