@@ -13,15 +13,16 @@ from listenhouse.schemas import UNIT_FEATURES
 from listenhouse.sources.table import Table
 
 NEIGHBOURS = 5
-# Searching this share of the way finds about 99% of the true neighbours at a third of the cost.
-REACH = 0.6
 CLUSTERS = 8
 EMBEDDING_LENGTH = 32
 EMBEDDING_PASSES = 2
 
 
-def similar_tracks(sounds: DataFrame, wanted: int = NEIGHBOURS, reach: float = REACH) -> DataFrame:
-    """For each track of `sound_vectors`, those that sound most alike; exact with a `reach` of 1."""
+def similar_tracks(sounds: DataFrame, wanted: int = NEIGHBOURS, reach: float = 1.0) -> DataFrame:
+    """For each track of `sound_vectors`, those that sound most alike.
+
+    The result is exact unless a `reach` below 1 trades some neighbours for time.
+    """
     found = nearest_neighbours(sounds, len(UNIT_FEATURES), wanted, reach)
     return found.withColumnRenamed("id", "track_id")
 

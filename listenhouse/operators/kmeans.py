@@ -1,8 +1,8 @@
 """K-means for rows of `id` and `vector`, with a result that depends on those rows alone.
 
 MLlib seeds its centres from a random sample of each partition, so the same rows in other files
-give other clusters. Here the seeds come from the ids with the least hashes. They only say where to
-start; every pass then moves the centres by all points.
+give other clusters. Here k-means|| (Bahmani et al., 2012) draws candidates from all points by the
+hashes of their ids. Several starts are made from those, and all points decide among them.
 """
 
 import numpy as np
@@ -12,64 +12,99 @@ from pyspark.sql import functions as F
 
 from listenhouse.functions.vectors import vector_of
 
-SEED_POINTS = 1024
-SEEDINGS = 8
-SEEDING_PASSES = 8
-# Passes end once the centres move by less than this share of the points' squared distance to them.
-TOLERANCE = 1e-3
+# Candidates are drawn this often, and each time this many per cluster.
+DRAWS = 3
+CANDIDATES_PER_CLUSTER = 8
+STARTS = 16
+# Passes end once they lower the points' summed squared distance by less than this share.
+TOLERANCE = 1e-4
+MOST_PASSES = 500
 
 
-def fit_centres(points: DataFrame, clusters: int, passes: int = 20) -> np.ndarray:
-    """The centres of at most `clusters` groups, after at most `passes` passes over all points."""
-    seeds = points.orderBy(F.xxhash64("id"), "id").select("vector").head(SEED_POINTS)
-    if not seeds:
-        return np.empty((0, 0))
-    centres, spread = _seed(np.array([row.vector for row in seeds]), clusters)
+class NoConvergence(RuntimeError):
+    """The centres were still moving after the most passes allowed."""
+
+
+def fit_centres(points: DataFrame, clusters: int, most_passes: int = MOST_PASSES) -> np.ndarray:
+    """The centres of `clusters` groups, or of as many as there are distinct points."""
+    candidates = _draw_candidates(points, clusters)
+    if not candidates.size:
+        return candidates
+    counts = dict(points.groupBy(nearest_centre(F.col("vector"), candidates)).count().collect())
+    weights = np.array([counts.get(number, 0) for number in range(len(candidates))])
+    random = np.random.default_rng(0)
+    starts = [_start(candidates, weights, clusters, random) for _ in range(STARTS)]
+    # The last digits of a mean depend on the order of the rows.
+    spreads = np.round(points.agg(*(F.avg(_squared_distance(own)) for own in starts)).first(), 9)
+    centres = starts[spreads.argmin()]
 
     mean = vector_of("avg(vector[{i}])", centres.shape[1])
-    for _ in range(passes):
+    for _ in range(most_passes):
         groups = points.groupBy(nearest_centre(F.col("vector"), centres))
         numbers, sizes, means = map(list, zip(*groups.agg(F.count("*"), mean).collect()))
-        # The last digits of a mean depend on the order of the rows.
         means = np.round(means, 9)
         moved = np.average(((centres[numbers] - means) ** 2).sum(axis=1), weights=sizes)
         centres[numbers] = means
-        if moved <= TOLERANCE * spread:
-            break
-    return centres
+        if moved <= TOLERANCE * spreads.min():
+            return centres
+    raise NoConvergence(f"k-means did not settle within {most_passes} passes")
 
 
 def nearest_centre(vector: Column, centres: np.ndarray) -> Column:
     """The number of the centre that is nearest to `vector`."""
-    directions, offsets = centres.T.copy(), (centres**2).sum(axis=1) / 2
 
     @F.arrow_udf("int")
     def nearest(vectors: pa.Array) -> pa.Array:
-        points = vectors.flatten().to_numpy().reshape(-1, len(directions))
-        return pa.array((offsets - points @ directions).argmin(axis=1), pa.int32())
+        points = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
+        return pa.array(_nearest(points, centres), pa.int32())
 
     return nearest(vector)
 
 
-def _seed(sample: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
-    """The best of several k-means++ starts, and the sample's mean squared distance to it."""
-    random = np.random.default_rng(0)
-    starts = []
-    for _ in range(SEEDINGS):
-        centres = _spread_out(sample, clusters, random)
-        for _ in range(SEEDING_PASSES):
-            own = ((centres**2).sum(axis=1) / 2 - sample @ centres.T).argmin(axis=1)
-            members = np.eye(len(centres))[own].T
-            sizes = members.sum(axis=1, keepdims=True)
-            centres = np.where(sizes > 0, members @ sample / np.maximum(sizes, 1), centres)
-        starts.append((centres, ((sample - centres[own]) ** 2).sum(axis=1).mean().round(9) + 1e-12))
-    return min(starts, key=lambda start: start[1])
-
-
-def _spread_out(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    chosen = [random.choice(sample)]
-    distances = ((sample - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < clusters and distances.max() > 1e-12:
-        chosen.append(random.choice(sample, p=distances / distances.sum()))
-        distances = np.minimum(distances, ((sample - chosen[-1]) ** 2).sum(axis=1))
-    return np.array(chosen)
+def _squared_distance(centres: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array) -> pa.Array:
+        points = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
+        return pa.array(((points - centres[_nearest(points, centres)]) ** 2).sum(axis=1))
+
+    return distance("vector")
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
+
+
+def _draw_candidates(points: DataFrame, clusters: int) -> np.ndarray:
+    """Distinct points, drawn first evenly and then by their squared distance from those drawn."""
+    drawn = []
+    for draw in range(1 + DRAWS):
+        weight = _squared_distance(np.array(drawn)) if drawn else F.lit(1.0)
+        # The points whose exponential clocks ring first are a draw by weight.
+        clock = -F.log((F.shiftrightunsigned(F.xxhash64("id", F.lit(draw)), 12) + 0.5) / 2.0**52)
+        timed = points.withColumn("time", F.try_divide(clock, weight)).dropna(subset="time")
+        drawn += [row.vector for row in timed.orderBy("time", "id").head(_per_draw(draw, clusters))]
+    return np.unique(drawn, axis=0) if drawn else np.empty((0, 0))
+
+
+def _per_draw(draw: int, clusters: int) -> int:
+    return clusters * (CANDIDATES_PER_CLUSTER if draw else 1)
+
+
+def _start(
+    candidates: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """K-means++ and k-means on the candidates, each of which stands for `weights` points."""
+    chosen, distances = [], np.full(len(candidates), np.inf)
+    while len(chosen) < clusters and (odds := weights * distances if chosen else weights).any():
+        chosen.append(random.choice(candidates, p=odds / odds.sum()))
+        distances = np.minimum(distances, ((candidates - chosen[-1]) ** 2).sum(axis=1))
+
+    centres, spread = np.array(chosen), np.inf
+    while True:
+        own = _nearest(candidates, centres)
+        members = np.eye(len(centres))[own].T * weights
+        sizes = members.sum(axis=1, keepdims=True)
+        centres = np.where(sizes > 0, members @ candidates / np.maximum(sizes, 1), centres)
+        before, spread = spread, weights @ ((candidates - centres[own]) ** 2).sum(axis=1)
+        if spread >= before:
+            return centres

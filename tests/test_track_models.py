@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listenhouse.entities import PLAY
 from listenhouse.models import energy, queries, tracks
 from listenhouse.operators.features import sound_vectors
+from listenhouse.operators.kmeans import NoConvergence, fit_centres
 from listenhouse.operators.neighbours import nearest_neighbours
 from listenhouse.schemas import LOOKUPS, UNIT_FEATURES
 from listenhouse.sources.dataset import Dataset
@@ -41,10 +42,10 @@ def share_of_true_neighbours(found, points, wanted=5):
 
 
 @pytest.mark.parametrize("data", ["large_sample", "awkward_data"])
-def test_similar_tracks_are_nearly_all_true_neighbours(spark, request, data):
+def test_similar_tracks_are_the_true_neighbours(spark, request, data):
     folder = request.getfixturevalue(data)
     found = rows_of(queries.approx_similar_tracks(spark, folder))
-    assert share_of_true_neighbours(found, sounds(folder)) > 0.98
+    assert share_of_true_neighbours(found, sounds(folder)) == 1
 
 
 def test_full_reach_is_exact_even_if_a_third_of_the_points_are_equal(spark, as_if_large):
@@ -77,6 +78,24 @@ def test_sound_clusters_are_tight_and_the_same_in_any_partitioning(spark, reques
         assert rows_of(queries.cluster_tracks_by_sound(spark, folder)) == found
 
 
+def test_twenty_far_off_points_among_very_many_get_their_own_centre(spark):
+    def centres(partitions):
+        offset = F.when(F.col("id") % 10_000 == 7, 100).otherwise(0)
+        axes = (F.pmod(F.xxhash64("id", F.lit(axis)), 1000) / 1000 + offset for axis in range(2))
+        points = spark.range(200_000, numPartitions=partitions).withColumn("vector", F.array(*axes))
+        return fit_centres(points, 5)
+
+    found = centres(2)
+    assert (found.min(axis=1) > 100).sum() == 1
+    assert np.array_equal(found, centres(5))
+
+
+def test_centres_that_do_not_settle_are_an_error(spark):
+    axes = (F.pmod(F.xxhash64("id", F.lit(axis)), 1000) / 1000 for axis in range(4))
+    with pytest.raises(NoConvergence):
+        fit_centres(spark.range(5000).withColumn("vector", F.array(*axes)), 8, most_passes=1)
+
+
 def test_new_tracks_are_assigned_by_the_written_centres(spark, warehouse):
     known = frame(spark, POINTS, [("loud", [1.0] * 7), ("soft", [0.0] * 7), ("too", [0.0] * 7)])
     centres = warehouse.table("centres")
