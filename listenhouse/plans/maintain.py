@@ -63,7 +63,7 @@ def compact(warehouse: Warehouse, entities: Sequence[Entity] = STAR) -> dict[Ent
 
 
 def _compacted(entity: Entity, table: Table, rank: Column) -> Written:
-    """Rewrite the table with the row of least `rank` for each key."""
+    """Rewrite the table with the row of least `rank` for each key. Loads may go on meanwhile."""
 
     def one_per_key(stored: DataFrame) -> DataFrame:
         single, others = split_repeats(stored, entity.key)
@@ -71,4 +71,4 @@ def _compacted(entity: Entity, table: Table, rank: Column) -> Written:
         kept = least_per_key(ranked, entity.key, ["_rank"], removed_rows=F.count("*") - 1)
         return kept.drop("_rank").unionByName(single.withColumn("removed_rows", F.lit(0)))
 
-    return table.rewrite(one_per_key, remarks=["removed_rows"], layout=entity.layout)
+    return table.consolidate(one_per_key, remarks=["removed_rows"], layout=entity.layout)

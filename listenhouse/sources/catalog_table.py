@@ -62,7 +62,7 @@ class CatalogTable(Table):
         if self.exists():
             return False
         first = schemas.no_rows(self.spark, schema) if rows is None else self._bound(rows, schema)
-        written = self._write(laid_out(first, layout or {}))
+        written = self._write(laid_out(first, layout or {}), list(layout or {}))
         self.spark.catalog.createTable(self.name, written.folder, "parquet", schema)
         return True
 
@@ -70,7 +70,7 @@ class CatalogTable(Table):
         self, rows_for: Change, remarks: Sequence[str] = (), amend: Amendment | None = None
     ) -> Written:
         stored = self.read()
-        written = self._write(self._bound(rows_for(stored), stored.schema, remarks))
+        written = self._write(self._bound(rows_for(stored), stored.schema, remarks), remarks)
         if written.count:
             written.rows.drop(*remarks).write.insertInto(self.name)
         return written
@@ -84,7 +84,7 @@ class CatalogTable(Table):
             raise ValueError(f"{self.name} is not a plain Parquet table, so it cannot be replaced")
         stored = self.read()
         rows = self._bound(rows_for(stored), stored.schema, remarks)
-        written = self._write(laid_out(rows, layout or {}))
+        written = self._write(laid_out(rows, layout or {}), [*remarks, *(layout or {})])
         self._sql("ALTER TABLE IDENTIFIER({table}) SET LOCATION {folder}", folder=written.folder)
         return written
 

@@ -10,18 +10,25 @@ from pyspark.sql import SparkSession
 
 # How often a change is worked out again because another writer got in first.
 ATTEMPTS = 10
+# The file systems that rename a folder in one step, and the setting that may name further ones.
+ATOMIC_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+MORE_SCHEMES = "spark.listenhouse.atomicRenameSchemes"
 
 
 class Contention(RuntimeError):
     """Other writers got in first on every attempt."""
 
 
+class UnsafeFileSystem(ValueError):
+    """Two writers on this file system could both believe that they got in first."""
+
+
 class Folder:
     """A path on one of Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self.spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.path: str = self._path.toString()
@@ -86,6 +93,15 @@ class Manifest:
     def __init__(self, root: Folder):
         self._root = root
 
+    def require_atomic_rename(self) -> None:
+        """Raise `UnsafeFileSystem` unless versions can be published here safely."""
+        scheme = self._root.path.partition(":")[0]
+        if scheme not in (*ATOMIC_SCHEMES, *self._root.spark.conf.get(MORE_SCHEMES, "").split(",")):
+            raise UnsafeFileSystem(
+                f"{self._root.path} may not rename folders atomically; if it does, "
+                f"add {scheme} to {MORE_SCHEMES}"
+            )
+
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current version's number and content; 0 and nothing if there is none."""
         name = (self._root / "_versions").last_name("[0-9]*")
@@ -101,6 +117,7 @@ class Manifest:
 
     def publish(self, number: int, content: dict[str, Any]) -> bool:
         """Make `content` version `number`. False if another writer got that number first."""
+        self.require_atomic_rename()
         writer = uuid.uuid4().hex
         draft = self._root / f"_draft-{writer}"
         (draft / "manifest.json").write_text(json.dumps({"writer": writer, "content": content}))

@@ -19,6 +19,8 @@ from listenhouse.sources.table import (
     with_layout,
 )
 
+_FOLLOWED = "followed_folders"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -95,6 +97,7 @@ class FolderTable(Table):
     ) -> bool:
         if self.exists():
             return False
+        self._manifest.require_atomic_rename()
         first = Version(_described(schema), [], dict(layout or {}))
         if rows is not None:
             first.folders.append(self._store(self._bound(rows, schema), first.layout).folder)
@@ -127,7 +130,7 @@ class FolderTable(Table):
                 rows = amend(written.rows.drop(*base.layout), self.read(base.without(compared)))
             else:
                 rows = rows_for(self.read_partitioned(base))
-            written = self._store(self._bound(rows, base.schema, remarks), base.layout)
+            written = self._store(self._bound(rows, base.schema, remarks), base.layout, remarks)
             compared = base.folders
             after = replace(
                 base,
@@ -144,10 +147,54 @@ class FolderTable(Table):
         for number, base in self._attempts():
             chosen = dict(base.layout if layout is None else layout)
             rows = self._bound(rows_for(self.read(base)), base.schema, remarks)
-            written = self._store(rows, chosen)
+            written = self._store(rows, chosen, remarks)
             if self._publish(number + 1, replace(base, folders=[written.folder], layout=chosen)):
                 return written
 
+    def consolidate(
+        self,
+        rows_for: Change,
+        remarks: Sequence[str] = (),
+        layout: Layout | None = None,
+        spared: int = 0,
+    ) -> Written:
+        """Replace all but the first `spared` folders, which needs the layout to stay as it is.
+
+        What others append meanwhile is carried over, so loads never make this start again.
+        """
+        written, seen, folders = None, [], []
+        for number, base in self._attempts():
+            chosen = dict(base.layout if layout is None else layout)
+            if base.extends(seen):
+                later = base.without(seen)
+                fits = base.layout == chosen or not later.folders
+                folders += later.folders if fits else [self._store(self.read(later), chosen).folder]
+            else:
+                rows = rows_for(self.read(base.without(base.folders[:spared])))
+                written = self._store(self._bound(rows, base.schema, remarks), chosen, remarks)
+                folders = [*base.folders[:spared], written.folder]
+            seen = base.folders
+            if self._publish(number + 1, replace(base, folders=folders, layout=chosen)):
+                return written
+
+    def follow(self, source: "FolderTable", derive: Change) -> DataFrame:
+        """Bring this table up to what `derive` makes of `source`, row by row, and read it.
+
+        As long as the source has only been appended to, only its new rows are read.
+        """
+        for number, content in self._manifest.attempts():
+            wanted, known = source.current(), Version(**content) if number else None
+            covered = known.properties[_FOLLOWED] if known else None
+            if covered == wanted.folders:
+                return self.read(known)
+            goes_on = wanted.extends(covered)
+            rows = derive(source.read(wanted.without(covered) if goes_on else wanted))
+            written = self._write(rows.hint("rebalance"))
+            folders = [*(known.folders if goes_on else ()), written.folder]
+            after = Version(_described(rows.schema), folders, {}, {_FOLLOWED: wanted.folders})
+            if self._publish(number + 1, after):
+                return self.read(after)
+
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         """Replace the table's rows, columns and properties, and read it back."""
         written = self._write(rows)
@@ -169,8 +216,8 @@ class FolderTable(Table):
             if after == base or self._publish(number + 1, after):
                 return
 
-    def _store(self, rows: DataFrame, layout: Layout) -> Written:
-        return self._write(laid_out(rows, layout), partitions=list(layout))
+    def _store(self, rows: DataFrame, layout: Layout, remarks: Sequence[str] = ()) -> Written:
+        return self._write(laid_out(rows, layout), remarks, partitions=list(layout))
 
     def _attempts(self) -> Iterator[tuple[int, Version]]:
         for number, content in self._manifest.attempts():

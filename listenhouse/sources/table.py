@@ -21,6 +21,8 @@ Change = Callable[[DataFrame], DataFrame]
 Amendment = Callable[[DataFrame, DataFrame], DataFrame]
 # The columns by which rows are grouped on disk, each with the SQL expression that derives it.
 Layout = Mapping[str, str]
+# Remarks are written under this prefix, so that no column added later can show their values.
+REMARK_PREFIX = "_remark_"
 
 
 class MissingTable(LookupError):
@@ -101,6 +103,12 @@ class Table(ABC):
     def set_properties(self, properties: Mapping[str, Any]) -> None:
         """Add or change some of the `properties`. Their values must be fit for JSON."""
 
+    def consolidate(
+        self, rows_for: Change, remarks: Sequence[str] = (), layout: Layout | None = None
+    ) -> Written:
+        """`rewrite`, for a change that may leave rows that are appended meanwhile as they are."""
+        return self.rewrite(rows_for, remarks, layout)
+
     def unused_folders(self) -> list[str]:
         """What superseded, failed and unfinished changes wrote, for an operator to clear away."""
         data = self._root / "data"
@@ -115,11 +123,16 @@ class Table(ABC):
             return schemas.no_rows(self.spark, schema)
         return self.spark.read.options(**options).schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, partitions: Sequence[str] = ()) -> Written:
+    def _write(
+        self, rows: DataFrame, remarks: Sequence[str] = (), partitions: Sequence[str] = ()
+    ) -> Written:
         folder, seen = f"{self.path}/data/{uuid.uuid4().hex}", Observation()
-        writer = rows.observe(seen, F.count("*").alias("rows")).write
+        filed = rows.withColumnsRenamed({name: REMARK_PREFIX + name for name in remarks})
+        writer = filed.observe(seen, F.count("*").alias("rows")).write
         writer.options(**schemas.PLAIN_ENCODING).partitionBy(list(partitions)).parquet(folder)
-        return Written(folder, self._scan([folder], rows.schema), seen.get["rows"])
+        read_back = self._scan([folder], filed.schema)
+        read_back = read_back.withColumnsRenamed({REMARK_PREFIX + name: name for name in remarks})
+        return Written(folder, read_back, seen.get["rows"])
 
 
 def with_layout(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -1,19 +1,22 @@
 """A table of results that a stream keeps adding to."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from listenhouse import schemas
+from listenhouse.sizes import estimated_bytes
 from listenhouse.sources.folder_table import FolderTable
 from listenhouse.sources.warehouse import Warehouse
 from listenhouse.streaming.feeds import Feed
 
-# How many batches' results may lie beside the table's own before they are merged into it.
+# How many batches' results may lie beside the table's own before a merge is considered.
 MERGE_EVERY = 16
+# A folder is rewritten only once the later ones have grown to this share of its size.
+MERGE_SHARE = 0.25
 _LAST_BATCH = "last_batch"
 
 
@@ -35,8 +38,9 @@ class Tally:
 class RunningTable:
     """The table of a `Tally` in a warehouse.
 
-    A batch appends its own combined rows, so its cost does not grow with the table. They are
-    merged with the stored rows every few batches and when a run ends; until then `read` does it.
+    A batch appends its own combined rows, so its cost does not grow with the table. Every few
+    batches and when a run ends, recent folders of similar size are merged, so a row is rewritten
+    only a logarithmic number of times. `read` combines what is still apart.
     """
 
     def __init__(self, warehouse: Warehouse, tally: Tally):
@@ -65,9 +69,16 @@ class RunningTable:
         return feed.start(rows, self._add, f"{self.table.path}/_stream")
 
     def merge(self, beyond: int = 0) -> None:
-        """Rewrite the table with one row per key, if more than `beyond` batches are unmerged."""
-        if len(self.table.folders()) > beyond + 1:
-            self.table.rewrite(self._tally.combine)
+        """If more than `beyond` folders follow the first, merge from the first that is outgrown."""
+        version = self.table.current()
+        if len(version.folders) <= beyond + 1:
+            return
+        parts = (self.table.read(replace(version, folders=[folder])) for folder in version.folders)
+        sizes = list(map(estimated_bytes, parts))
+        for spared, size in enumerate(sizes[:-1]):
+            if sum(sizes[spared + 1 :]) >= MERGE_SHARE * size:
+                self.table.consolidate(self._tally.combine, spared=spared)
+                return
 
     def _add(self, batch: DataFrame, number: int) -> None:
         if number <= self.table.properties().get(_LAST_BATCH, -1):

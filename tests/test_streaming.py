@@ -83,6 +83,17 @@ def test_batches_are_merged_before_they_pile_up(warehouse, tmp_path, monkeypatch
     assert rows_of(features.read().select("lookup_id")) == [(4,)]
 
 
+def test_small_batches_leave_the_bulk_of_a_running_table_in_place(warehouse, tmp_path):
+    features, folders = RunningTable(warehouse, tallies.LATEST_FEATURES), []
+    for run, count in enumerate([20_000, 1, 1]):
+        lookups = [lookup(run, f"track {number}") for number in range(count)]
+        write_file(tmp_path / "lookups" / str(run), schemas.LOOKUPS, lookups)
+        current = features.run(Feed(tmp_path / "lookups"))
+        folders.append(features.table.folders())
+    assert [own[0] for own in folders] == folders[0] * 3 and len(folders[2]) == 2
+    assert rows_of(current.groupBy("lookup_id").count()) == [(0, 19_999), (2, 1)]
+
+
 def test_loads_go_on_after_a_stop_between_tables(warehouse, tmp_path, monkeypatch):
     lookups = write_file(tmp_path / "lookups", schemas.LOOKUPS, [lookup(1, "a", energy=0.5)])
     feed = Feed(tmp_path / "pages", files_per_batch=1)
