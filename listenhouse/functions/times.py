@@ -33,6 +33,13 @@ def play_time(text: Column) -> Column:
     return F.when(text.rlike(PLAY_TIME), wall_time.try_cast("timestamp_ntz"))
 
 
+def usual_spelling(time: Column) -> Column:
+    """A time as the source nearly always writes it, to the millisecond."""
+    text = time.cast("string")
+    day, clock, fraction = (F.substring(text, *part) for part in ((1, 10), (12, 8), (21, 3)))
+    return F.concat(day, F.lit("T"), clock, F.lit("."), F.rpad(fraction, 3, "0"), F.lit("Z"))
+
+
 def loose_play_time(text: Column) -> Column:
     """`play_time` that also takes any fraction or none, a space for the T, and outer spaces.
 

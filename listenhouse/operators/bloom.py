@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 # At five keys to a word and five bits to a key, just under 1% of other keys are let through.
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
-# A word and its number.
-ROW_BYTES = 16
 
 
 def summarize(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:

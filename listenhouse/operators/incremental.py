@@ -10,8 +10,9 @@ from listenhouse.operators.dedupe import least_per_key
 from listenhouse.operators.joins import join_null_safe, union_all
 from listenhouse.sizes import broadcast_limit, estimated_bytes, is_small
 
-# Keys that take more than this many times the bytes of a Bloom filter set most of its bits.
-FILTER_CAPACITY = 16
+# The filter of a batch is broadcast only up to this many rows: 64 MB, for twenty million keys.
+MOST_FILTER_WORDS = 1 << 22
+LEAST_FILTER_WORDS = 1024
 
 
 def new_records(
@@ -23,19 +24,14 @@ def new_records(
 ) -> DataFrame:
     """One record of `batch`, the least by `least_per_key`, for each key that `stored` lacks.
 
-    Only the key columns of `stored` are read. If they are too many to broadcast, both sides go
-    through one aggregate in place of an anti join. That takes a single shuffle, and the copies
-    of a key, on either side, are reduced before it. The batch's keys may be read a second time;
-    if that is costly, name a cheaper frame that has them all as `keys_in`.
+    Only the key columns of `stored` are read, and they are never broadcast. Both sides go through
+    one aggregate in place of an anti join. That takes a single shuffle, and the copies of a key,
+    on either side, are reduced before it. The batch's keys may be read again; if that is costly,
+    name a cheaper frame that has them all as `keys_in`.
     """
-    held = stored.select(*key)
-    if is_small(held):
-        unseen = join_null_safe(batch, F.broadcast(held), key, "left_anti")
-        return least_per_key(unseen, key, first_by)
-
     rest = [name for name in batch.columns if name not in (*key, *first_by)]
     offered = batch.select(*key, F.struct(*first_by, *rest).alias("_record"))
-    near = keys_near(batch if keys_in is None else keys_in, held, key)
+    near = keys_near(batch if keys_in is None else keys_in, stored, key)
     record = F.col("_record")
     return (
         union_all([offered, near])
@@ -56,13 +52,18 @@ def rows_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     """At least those `stored` rows whose key is in `batch`, repeats included.
 
     A day's batch should not cause every stored row to be shuffled. So the stored rows pass
-    through a Bloom filter of the batch as they are read. The filter is never larger than the
-    session's broadcast limit, and is left out where it would not hold back much.
+    through a Bloom filter of the batch as they are read. The filter is sized by a count of the
+    batch's keys. It is left out if it would exceed `MOST_FILTER_WORDS`, if the session allows no
+    broadcasts, or if there is not much to hold back.
     """
-    wanted, limit = batch.select(*key), broadcast_limit(batch.sparkSession)
-    most = min(estimated_bytes(stored.select(*key)), FILTER_CAPACITY * limit)
-    words = limit // bloom.ROW_BYTES
-    if words < 1 or is_small(stored) or estimated_bytes(wanted) >= most:
+    wanted = batch.select(*key)
+    if broadcast_limit(batch.sparkSession) < 0 or is_small(stored):
+        return stored
+    if estimated_bytes(wanted) >= estimated_bytes(stored.select(*key)):
+        return stored
+    keys = wanted.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
+    words = max(keys // bloom.KEYS_PER_WORD, LEAST_FILTER_WORDS)
+    if words > MOST_FILTER_WORDS:
         return stored
     summary = F.broadcast(bloom.summarize(wanted, key, words))
     return bloom.probe(stored, summary, key, words).where("maybe_held").drop("maybe_held")

@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from listenhouse import schemas
 from listenhouse.entities import LISTENER_PLAY, PLAY, Entity
-from listenhouse.functions.times import is_among, loose_play_time
+from listenhouse.functions.times import loose_play_time
 from listenhouse.operators import flatten
 from listenhouse.operators.incremental import new_records
+from listenhouse.plans.rivals import of_same_days, rival_ids
 from listenhouse.session import at_once
+from listenhouse.sizes import is_small
 from listenhouse.sources.staging import read_staged
-from listenhouse.sources.table import Table, Written, with_layout
+from listenhouse.sources.table import Table, Written
 from listenhouse.sources.warehouse import Warehouse
 
 
@@ -23,17 +24,9 @@ class RejectedRows(ValueError):
 
 @dataclass(frozen=True)
 class Policy:
-    """How loads treat bad rows, and how much of the fact table they compare with.
-
-    A `strict` load fails, before it writes anything, where another would set a row aside.
-
-    With `same_days_only`, plays are compared with the stored plays of their own days alone, so
-    the rest of a partitioned fact table is not read. That is right only if no stored row has
-    another time than the one its id was hashed from, as in a table filled by these loads alone.
-    """
+    """A `strict` load fails, before it writes anything, where another would set a row aside."""
 
     strict: bool = False
-    same_days_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,9 +54,8 @@ def load(
         raise RejectedRows(f"{entity.table} cannot take {row.asDict()}")
 
     def unseen(stored: DataFrame) -> DataFrame:
-        if policy.same_days_only and entity.layout:
-            stored = _of_same_days(stored, accepted)
-        return new_records(accepted, stored, entity.key, first_by=["load_date"], keys_in=staged)
+        rivals = _rivals(entity, table, stored, staged)
+        return new_records(accepted, rivals, entity.key, first_by=["load_date"], keys_in=staged)
 
     def still_unseen(chosen: DataFrame, appended: DataFrame) -> DataFrame:
         return new_records(chosen, appended, entity.key)
@@ -82,8 +74,9 @@ def load(
 def load_path(
     entity: Entity, staged_path: str, warehouse: Warehouse, policy: Policy = Policy()
 ) -> Loaded:
-    """`load` for a staged Parquet file or folder."""
-    return load(entity, read_staged(warehouse.spark, staged_path, entity), warehouse, policy)
+    """`load` for a staged Parquet file or folder, which may leave `load_date` out altogether."""
+    staged = read_staged(warehouse.spark, staged_path, entity, dated=False)
+    return load(entity, staged, warehouse, policy)
 
 
 def load_listener_plays(pages: DataFrame, warehouse: Warehouse) -> Loaded:
@@ -92,23 +85,32 @@ def load_listener_plays(pages: DataFrame, warehouse: Warehouse) -> Loaded:
     The plain fact table keeps only one play when two listeners start a track at the same instant.
     """
     entity = LISTENER_PLAY
-    is_new = warehouse.table(entity.table).create(entity.schema, layout=entity.layout)
-    # The time is part of this key, so no other day can hold it.
-    return load(entity, flatten.listener_plays(pages), warehouse, Policy(same_days_only=not is_new))
+    warehouse.table(entity.table).create(entity.schema, layout=entity.layout)
+    return load(entity, flatten.listener_plays(pages), warehouse)
 
 
 def recover_plays(warehouse: Warehouse) -> Loaded:
     """Load the quarantined plays whose time is merely spelled in another way than the usual one.
 
     The source now and then leaves out a fraction or gives an offset. Such plays keep the id they
-    were staged with, and stay in the quarantine as a record of what was delivered.
+    were staged with, and stay in the quarantine as a record of what was delivered. That id differs
+    with each spelling, so a play is taken only once per track and instant, and not if stored.
     """
-    quarantine = warehouse.quarantine(PLAY.table)
+    table, quarantine = require_table(PLAY, warehouse), warehouse.quarantine(PLAY.table)
     if quarantine.exists():
         rejected = quarantine.read().drop("reason")
     else:
         rejected = schemas.no_rows(warehouse.spark, PLAY.staged_schema)
-    return load(replace(PLAY, parsers={"played_at": loose_play_time}), rejected, warehouse)
+    lenient = replace(PLAY, parsers={"played_at": loose_play_time})
+    mended, first_by = lenient.accepted(rejected), ["load_date"]
+
+    def unseen(stored: DataFrame) -> DataFrame:
+        by_id = new_records(mended, _rivals(lenient, table, stored, rejected), PLAY.key, first_by)
+        same_days = of_same_days(stored, mended)
+        return new_records(by_id, same_days, ["track_id", "played_at"], first_by, keys_in=mended)
+
+    written = table.append(unseen, first_by)
+    return Loaded(written.rows.drop(*PLAY.layout), written.count, set_aside=0)
 
 
 def require_table(entity: Entity, warehouse: Warehouse) -> Table:
@@ -127,8 +129,11 @@ def add_missing(table: Table, rows: DataFrame, key: Sequence[str] | None = None)
     return table.append(lambda stored: new_records(rows, stored, key or rows.columns))
 
 
-def _of_same_days(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    day = F.col("play_date")
-    days = with_layout(plays, PLAY.layout).agg(F.collect_set(day)).first()[0]
-    dated = stored if "play_date" in stored.columns else with_layout(stored, PLAY.layout)
-    return dated.where(is_among(day, days) | day.isNull())
+def _rivals(entity: Entity, table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The part of a large table in which the keys of the accepted staged rows can be."""
+    if not entity.layout or is_small(stored):
+        return stored
+    if entity is LISTENER_PLAY:
+        # The time is part of this key, so no other day can hold it.
+        return of_same_days(stored, entity.accepted(staged))
+    return rival_ids(table, stored, staged, entity.accepted(staged))

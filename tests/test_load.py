@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from hashlib import md5
 from pathlib import Path
 from threading import Barrier
 
@@ -60,6 +61,16 @@ def test_rejected_plays_are_recovered_once_if_their_time_can_be_told(spark, ware
     assert warehouse.quarantine(PLAY.table).read().count() == 2
 
 
+def test_a_play_is_recovered_once_however_it_is_spelled(spark, warehouse, either_size):
+    spellings = ["2024-03-04T12:00:00Z", "2024-03-04 12:00:00.000Z", "2024-03-04T13:00:00.0+01:00"]
+    plays = [hashed_play(track, time) for track in ("lost", "stored") for time in spellings]
+    plays.append(hashed_play("stored", "2024-03-04T12:00:00.000Z"))
+    load(PLAY, staged(spark, PLAY, plays), warehouse)
+
+    assert [loading.recover_plays(warehouse).count for _ in range(2)] == [1, 0]
+    assert stored(warehouse, PLAY, "track_id", "played_at") == [("lost", NOON), ("stored", NOON)]
+
+
 def test_a_strict_load_fails_before_it_writes(spark, warehouse):
     plays = [play("good"), play("bad", "2024-03-04T10:00:00Z")]
     with pytest.raises(RejectedRows, match="2024-03-04T10:00:00Z"):
@@ -135,16 +146,37 @@ def test_loads_that_overlap_store_each_play_once(spark, warehouse, monkeypatch,
     assert warehouse.quarantine(PLAY.table).read().count() == 1
 
 
-def test_plays_can_be_compared_within_their_days_alone(spark, warehouse):
-    older = [play("january", "2024-01-01T00:00:00.0Z"), play("timeless", None), play("march")]
+def hashed_play(track, played_at):
+    play_id = md5(f"{track}-{played_at}".encode()).hexdigest()
+    return {"play_id": play_id, "track_id": track, "played_at": played_at}
+
+
+def test_an_id_stored_under_any_day_is_not_appended_again(spark, warehouse, as_if_large):
+    january = "2024-01-01T00:00:00.000Z"
+    sound, moved, timeless = (hashed_play(*own) for own in zip("abc", (january, TIME_TEXT, None)))
+    older = [sound, moved | {"played_at": january}, timeless, play("made up", january)]
     load(PLAY, staged(spark, PLAY, older), warehouse)
     maintain.compact_plays(warehouse.table(PLAY.table))
-    load(PLAY, staged(spark, PLAY, [play("appended")]), warehouse)
+    load(
+        PLAY, staged(spark, PLAY, [hashed_play("d", TIME_TEXT) | {"played_at": january}]), warehouse
+    )
+
+    verifiable = [moved, timeless, hashed_play("d", TIME_TEXT), hashed_play("new", TIME_TEXT)]
+    others = [sound | {"played_at": TIME_TEXT}, play("made up"), play("new")]
+    counts = [
+        load(PLAY, staged(spark, PLAY, batch), warehouse).count for batch in (verifiable, others)
+    ]
+    assert counts == [1, 1]
+
 
-    # The id from January comes back only to show that its day was not looked at.
-    batch = [play("march"), play("appended"), play("timeless", None), play("new"), play("january")]
-    written = load(PLAY, staged(spark, PLAY, batch), warehouse, Policy(same_days_only=True))
-    assert rows_of(written.rows.select("play_id")) == [("january",), ("new",)]
+def test_a_routine_load_does_not_read_the_plays_of_other_days(spark, warehouse, as_if_large):
+    for time in ("2024-01-01T00:00:00.000Z", TIME_TEXT):
+        load(PLAY, staged(spark, PLAY, [hashed_play("a", time)]), warehouse)
+    [old] = Path(warehouse.path).glob("**/play_date=2024-01-01/*.parquet")
+    # Damaged on purpose, so that reading it would fail the load.
+    old.write_text("not Parquet")
+    batch = [hashed_play(track, TIME_TEXT) for track in "ab"]
+    assert load(PLAY, staged(spark, PLAY, batch), warehouse).count == 1
 
 
 def test_a_new_fact_table_is_partitioned_by_day_from_its_first_load_on(spark, warehouse):

@@ -8,13 +8,19 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listenhouse.operators import incremental
 from listenhouse.operators.dedupe import distinct_rows, split_repeats
 from listenhouse.operators.frequent import frequent_values
 from listenhouse.operators.incremental import keys_near, new_records
-from listenhouse.operators.joins import Salt, lookup
-from listenhouse.operators.sequences import number_sessions, over_earlier_rows, with_next
+from listenhouse.operators.joins import Salt, in_ordered_parts, lookup
+from listenhouse.operators.sequences import (
+    number_sessions,
+    over_earlier_rows,
+    value_runs,
+    with_next,
+)
 from tests.builders import NOON, frame
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.settings import settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -40,6 +46,21 @@ def test_a_small_batch_keeps_most_stored_keys_out_of_the_shuffle(spark):
         assert near.count() < 1100
 
 
+def test_the_filter_grows_with_the_batch_up_to_its_bound(spark, monkeypatch):
+    batch, stored = spark.range(0, 2_000_000, 20), spark.range(2_000_000)
+    with settings(spark, {BROADCAST_LIMIT: "1k"}):
+        assert 100_000 <= keys_near(batch, stored, ["id"]).count() < 130_000
+        monkeypatch.setattr(incremental, "MOST_FILTER_WORDS", 10_000)
+        assert "Broadcast" not in plan_of(keys_near(batch, stored, ["id"]))
+
+
+def test_stored_keys_that_compress_well_are_not_broadcast(spark, tmp_path):
+    spark.range(2_000_000).select(F.expr("id div 10000 AS id")).write.parquet(f"{tmp_path}/keys")
+    unseen = new_records(spark.range(190, 210), spark.read.parquet(f"{tmp_path}/keys"), ["id"])
+    assert "Broadcast" not in plan_of(unseen)
+    assert unseen.count() == 10
+
+
 @pytest.mark.parametrize(("limit", "kept"), [("16k", 20), ("64", 50_010)])
 def test_rows_are_narrowed_to_repeated_keys_if_those_can_be_broadcast(spark, limit, kept):
     rows = spark.range(50_010).withColumn("key", F.nullifzero(F.col("id") % 50_000))
@@ -67,6 +88,11 @@ def test_salt_evens_out_a_key_with_a_third_of_the_rows(spark):
     assert tasks.agg(F.max("count")).first()[0] < 3 * 90_000 / 60
 
 
+def test_rows_with_maps_can_be_salted(spark, as_if_large):
+    rows = spark.range(100).select(F.lit(1).alias("id"), F.create_map("id", "id").alias("pairs"))
+    assert lookup(rows, spark.range(100), ["id"], "inner").count() == 100
+
+
 def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark, either_size):
     number = F.col("id")
     value = F.when(number % 50 == 0, -1).when(number % 200 == 1, -2).otherwise(number)
@@ -111,3 +137,27 @@ def test_running_totals_carry_over_from_stretch_to_stretch(spark, how, expected)
     rows = frame(spark, "key string, n int, value int", values)
     totals = over_earlier_rows(rows, ["key"], F.expr("n div 2"), ["n"], how, rows.value, "total")
     assert [total for _, total in rows_of(totals.select("n", "total"))] == expected
+
+
+def test_a_third_of_the_rows_within_one_minute_are_split_with_the_same_results(spark):
+    crowd = [
+        (0, NOON + timedelta(milliseconds=n // 2), f"prefix-{n:04}", n // 7 % 3) for n in range(600)
+    ]
+    others = [(n % 300 + 1, NOON + timedelta(seconds=n), f"prefix-{n:04}", 1) for n in range(1200)]
+    rows = frame(
+        spark, "listener_id long, played_at timestamp_ntz, id string, n int", crowd + others
+    )
+
+    def results():
+        found = (
+            with_next(rows, "id"),
+            over_earlier_rows(rows, ["listener_id"], F.lit(0), ["id"], "sum", rows.n, "before"),
+            value_runs(rows.where("right(id, 1) % 2 = 0"), "listener_id", "played_at", "n"),
+        )
+        return list(map(rows_of, found))
+
+    whole = results()
+    with settings(spark, {BROADCAST_LIMIT: "256"}):
+        assert results() == whole
+        parts = in_ordered_parts(rows, ["listener_id"], ["id"]).groupBy("listener_id", "_part")
+        assert parts.count().agg(F.max("count")).first()[0] < 150

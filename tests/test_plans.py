@@ -64,8 +64,8 @@ def test_a_few_tracks_get_their_features_without_a_shuffle_of_all_lookups(spark,
         assert rows_of(filtered) == unfiltered
 
 
-def test_a_large_load_reads_only_stored_keys_and_shuffles_once(spark, data):
-    with settings(spark, {BROADCAST_LIMIT: "1k"}):
+def test_without_broadcasts_a_load_reads_only_stored_keys_and_shuffles_once(spark, data):
+    with settings(spark, {BROADCAST_LIMIT: "-1"}):
         plan = plan_of(new_records(data.staged(PLAY), data.stored(PLAY), PLAY.key))
     assert read_from(PLAY.table, plan) == ["struct<play_id:string>"]
     assert shuffle_keys(plan) == [["play_id"]]
