@@ -11,9 +11,10 @@ from listenhouse.entities import ALBUM, ARTIST, PLAY, STAR, TRACK, Entity
 from listenhouse.functions.times import is_among
 from listenhouse.operators import flatten
 from listenhouse.operators.features import with_features
+from listenhouse.session import at_once
 from listenhouse.sizes import is_small
 from listenhouse.sources import landing
-from listenhouse.sources.staging import StagingArea
+from listenhouse.sources.staging import Delivery, StagingArea
 
 
 class _Frame(NamedTuple):
@@ -52,14 +53,19 @@ def extract(
     staging_path: str,
     entities: Collection[Entity] = STAR,
     days: Collection[date] | None = None,
-) -> list[date]:
-    """Stage the frames of the pages fetched on `days`, or of all pages; return the days staged.
+) -> Delivery:
+    """Stage the frames of the pages fetched on `days`, or of all pages.
 
     Those days are replaced, even where a frame now has no rows, and all others stay. Each frame
     reads its own fields only, so together the four scans cost little more than one. If pages land
-    in folders named `fetch_date=<day>`, those of other days are not read.
+    in folders named `fetch_date=<day>`, those of other days are not read. Pages or lookups with a
+    missing or extra column raise `SchemaMismatch` before anything is written.
     """
-    lookups = landing.read_lookups(spark, lookups_path) if TRACK in entities else None
+    _, lookups = at_once(
+        spark,
+        lambda: landing.check_pages(spark, pages_path, days),
+        lambda: landing.read_lookups(spark, lookups_path) if TRACK in entities else None,
+    )
     frames = {}
     for entity in entities:
         pages = landing.read_pages(spark, pages_path, fields_of(entity))
@@ -70,4 +76,7 @@ def extract(
             # Few pages are cheap to regroup, so that their days are written side by side.
             pages = pages.repartition(spark.sparkContext.defaultParallelism, flatten.load_date())
         frames[entity] = frame(entity, pages, lookups)
+        if not is_small(pages) and "fetch_date" not in pages.columns and len(days or ()) != 1:
+            # Pages of many days in any order would give a file for every task and day.
+            frames[entity] = frames[entity].hint("rebalance", "load_date")
     return StagingArea(spark, staging_path).stage(frames, days or ())

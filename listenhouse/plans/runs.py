@@ -1,18 +1,19 @@
 """Runs over all four tables: the daily load, working off a backlog, and extract with load."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenhouse.entities import STAR, Entity
+from listenhouse.entities import STAR, TRACK, Entity
 from listenhouse.operators.joins import union_all
+from listenhouse.plans.backfill import backfill
 from listenhouse.plans.extract import extract
-from listenhouse.plans.load import Loaded, Policy, load
+from listenhouse.plans.load import Loaded, Policy, load, load_path
 from listenhouse.session import in_parallel
-from listenhouse.sources.staging import Staged, StagingArea
+from listenhouse.sources.staging import Staged
 from listenhouse.sources.table import Table
 from listenhouse.sources.warehouse import Warehouse
 
@@ -124,7 +125,24 @@ def extract_and_load(
     warehouse: Warehouse,
     policy: Policy = Policy(),
 ) -> Report:
-    """The main run: stage the pages' four frames, then load the days that were staged."""
-    days = extract(warehouse.spark, pages_path, lookups_path, staging_path)
-    staged = StagingArea(warehouse.spark, staging_path).snapshot()
-    return load_days(staged, warehouse, days, policy)
+    """The main run: stage the pages' four frames, then load the very files that it staged.
+
+    Another run may replace those days in the staging area meanwhile, and both are still loaded.
+    """
+    delivery = extract(warehouse.spark, pages_path, lookups_path, staging_path)
+    return load_days(delivery.frames, warehouse, policy=policy)
+
+
+def load_and_backfill(
+    staged_paths: Mapping[Entity, str],
+    lookups: DataFrame,
+    warehouse: Warehouse,
+    development: Warehouse,
+    policy: Policy = Policy(),
+) -> Report:
+    """Load each staged path as one batch, then replace the development table of all tracks."""
+    report = run_loads(
+        warehouse.spark, lambda entity: load_path(entity, staged_paths[entity], warehouse, policy)
+    )
+    backfill(warehouse.table(TRACK.table), lookups, development.table(TRACK.table))
+    return report

@@ -1,19 +1,24 @@
 """Reading what was fetched from the source: decoded pages, raw responses and feature lookups."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from listenhouse import schemas
 from listenhouse.functions.times import in_utc
 from listenhouse.sizes import estimated_bytes
+from listenhouse.sources.files import Folder
+from listenhouse.sources.uniform import read_uniform
 
 # Spark's parser accepts these departures from JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STATUSES = ("readable", "refused", "broken")
 _END_MARK = "listenhouse: end of body"
+# Columns that come with how files land: folders by day, and the emptied body of a decoded response.
+LANDING_COLUMNS = {"fetch_date", "body"}
 
 # Input below this size is not worth a shuffle, and input above this size per core needs none.
 SPREAD_FROM_BYTES = 4 * 2**20
@@ -25,6 +30,18 @@ def read_pages(spark: SparkSession, path: str, fields: Iterable[str] = ()) -> Da
     return _on_all_cores(spark.read.schema(schemas.page_schema(fields)).parquet(str(path)))
 
 
+def check_pages(spark: SparkSession, path: str, days: Collection[date] | None = None) -> None:
+    """Raise `SchemaMismatch` if a file of pages lacks a declared column or has another.
+
+    Where pages land in folders by day, only those of `days` are looked at.
+    """
+    folder, paths = Folder(spark, path), [str(path)]
+    dated = {name for name in folder.names() if name.startswith("fetch_date=")} if days else ()
+    if dated:
+        paths = [f"{folder.path}/{name}" for name in dated & {f"fetch_date={day}" for day in days}]
+    _check_columns(spark, paths, schemas.page_schema())
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Responses of the source whose JSON bodies are not yet decoded."""
     return _on_all_cores(spark.read.schema(schemas.RESPONSES).parquet(str(path)))
@@ -47,7 +64,11 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
-    """Audio feature lookups, one row for each time a track was asked for."""
+    """Audio feature lookups, one row for each time a track was asked for.
+
+    A missing or extra column raises `SchemaMismatch`, since a missing feature would read as null.
+    """
+    _check_columns(spark, [str(path)], schemas.LOOKUPS)
     return spark.read.schema(schemas.LOOKUPS).parquet(str(path))
 
 
@@ -80,6 +101,12 @@ def decode_responses(responses: DataFrame, fields: Iterable[str] = ()) -> DataFr
     )
 
 
+def _check_columns(spark: SparkSession, paths: list[str], declared: StructType) -> None:
+    if paths and estimated_bytes(spark.read.schema(declared).parquet(*paths)):
+        found = set(read_uniform(spark, *paths).columns) - LANDING_COLUMNS
+        schemas.require_columns(found, declared.names, ", ".join(paths))
+
+
 def _on_all_cores(landed: DataFrame) -> DataFrame:
     """`landed`, dealt out over the cores if reading it would leave three quarters of them idle.
 

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Collection, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,19 @@ from listenhouse.entities import Entity
 from listenhouse.functions.times import is_among
 from listenhouse.session import in_parallel
 from listenhouse.sources.files import Folder, Manifest
+from listenhouse.sources.uniform import read_uniform
 
 
-def read_staged(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+def read_staged(spark: SparkSession, path: str, entity: Entity, dated: bool = True) -> DataFrame:
     """A staged Parquet file or folder, bound to the entity's declared columns and types.
 
-    The names are taken from the files themselves, since reading with the declared schema alone
-    would hide a column that is extra in any file or missing from all. `load_date` may be left out.
+    Raises `SchemaMismatch` if any file lacks a column or has another. Only a frame that need not
+    be `dated` may do without `load_date`, and then in all of its files.
     """
-    return entity.bind_staged(spark.read.option("mergeSchema", True).parquet(str(path)))
+    rows = read_uniform(spark, str(path))
+    if dated:
+        schemas.require_columns(rows.columns, entity.staged_schema.names, str(path))
+    return entity.bind_staged(rows)
 
 
 class StagingArea:
@@ -35,12 +40,12 @@ class StagingArea:
         self._root = Folder(spark, path)
         self._manifest = Manifest(self._root)
 
-    def stage(self, frames: Mapping[Entity, DataFrame], days: Collection[date] = ()) -> list[date]:
+    def stage(self, frames: Mapping[Entity, DataFrame], days: Collection[date] = ()) -> "Delivery":
         """Replace the days that `frames` have rows for, and also `days`, in each of the frames.
 
         Other days keep their files. A replaced day without new rows in a frame ends up empty.
-        Returns the days replaced.
         """
+        self._manifest.require_atomic_rename()
         run = f"run=r{uuid.uuid4().hex}"
 
         def write(entity: Entity) -> dict[str, str]:
@@ -58,7 +63,8 @@ class StagingArea:
                 before = runs.get(entity.name, {})
                 runs[entity.name] = {d: r for d, r in before.items() if d not in replaced} | fresh
             if self._manifest.publish(number + 1, runs):
-                return replaced_days
+                own = {entity.name: fresh for entity, fresh in written.items()}
+                return Delivery(replaced_days, StagedDays(self.spark, self._root.path, own))
 
     def snapshot(self) -> "StagedDays":
         """All frames as they stand now."""
@@ -105,6 +111,13 @@ class StagedDays:
         return reader.parquet(*folders).drop("run")
 
 
+class Delivery(NamedTuple):
+    """The `days` that one run replaced and the `frames` it wrote, whatever is staged afterwards."""
+
+    days: list[date]
+    frames: StagedDays
+
+
 class StagedFiles:
     """Frames that something else staged: one Parquet path each, with a `load_date` column."""
 

@@ -10,6 +10,7 @@ from listenhouse.plans import extract
 from listenhouse.sources.staging import StagingArea
 from tests.builders import DAY, NOON, item, lookup, page, staged, write_file
 from tests.compare import rows_of
+from tests.settings import settings
 
 NEXT_DAY, NEXT_NOON = DAY + timedelta(1), NOON + timedelta(1)
 
@@ -89,7 +90,19 @@ def test_pages_that_landed_by_day_are_read_for_the_wanted_days_alone(spark, tmp_
     # Made up for the test: a file that would fail the job if it were read.
     (landed / f"fetch_date={NEXT_DAY}").mkdir()
     (landed / f"fetch_date={NEXT_DAY}" / "2").write_text("not Parquet")
-    assert extract.extract(spark, landed, "unused", tmp_path / "staging", [PLAY], [DAY]) == [DAY]
+    delivery = extract.extract(spark, landed, "unused", tmp_path / "staging", [PLAY], [DAY])
+    assert delivery.days == [DAY]
+
+
+def test_many_pages_in_any_order_give_one_file_for_each_day(spark, tmp_path):
+    for number in range(4):
+        pages = [page(number, [item()], fetched_at=time) for time in (NOON, NEXT_NOON)]
+        write_file(tmp_path / "pages" / str(number), schemas.page_schema(), pages)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        delivery = extract.extract(
+            spark, tmp_path / "pages", "unused", tmp_path / "staging", [PLAY]
+        )
+    assert len(delivery.frames.read(PLAY).inputFiles()) == 2
 
 
 def test_no_frame_changes_unless_all_are_written(spark, tmp_path):

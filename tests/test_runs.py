@@ -33,6 +33,28 @@ def staging(spark, tmp_path):
     return area
 
 
+def test_two_runs_that_stage_the_same_day_both_load_their_own(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def run(track):
+        data = Dataset(
+            spark, write_dataset(tmp_path / track, history_pages=[page(1, [item(track)])])
+        )
+        runs.extract_and_load(data.pages_path, data.lookups_path, tmp_path / "staging", warehouse)
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        delivery = runs.extract(*arguments)
+        run("second")
+        return delivery
+
+    monkeypatch.setattr(runs, "extract", overtaken)
+    run("first")
+    assert rows_of(warehouse.table(PLAY.table).read().select("track_id")) == [
+        ("first",), ("second",)
+    ]
+
+
 def test_the_main_run_stores_parsed_and_enriched_records_once(spark, warehouse, tmp_path):
     items = [item("t", release_date="1999-7"), item("u", "soon", "bad", release_date="1999-13")]
     landed = {"history_pages": [page(1, items)], "audio_features": [lookup(1, "t", tempo=90.0)]}
