@@ -1,22 +1,38 @@
 """Run the listening-history jobs from the command line or with spark-submit."""
 
 import argparse
+import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from listenhouse import scratch
 from listenhouse.entities import LISTENER_PLAY, PLAY, STAR, TRACK
+from listenhouse.models.tracks import cluster_by_sound
+from listenhouse.operators.features import sound_vectors
 from listenhouse.operators.flatten import LISTEN_FIELDS
-from listenhouse.plans import backfill, derived, extract, ingest, load, maintain, runs, setup
+from listenhouse.plans import (
+    backfill,
+    derived,
+    erasure,
+    extract,
+    ingest,
+    load,
+    maintain,
+    restore,
+    runs,
+    setup,
+)
 from listenhouse.queries import QUERIES
 from listenhouse.session import cluster_session, local_session
+from listenhouse.sketches.estimates import update_daily_tracks
+from listenhouse.sketches.screening import IdSummary
 from listenhouse.sources import landing
 from listenhouse.sources.dataset import Dataset
 from listenhouse.sources.staging import StagingArea
-from listenhouse.sources.warehouse import open_warehouse
+from listenhouse.sources.warehouse import FolderWarehouse, open_warehouse
 from listenhouse.streaming import tallies
 from listenhouse.streaming.feeds import Feed
 from listenhouse.streaming.loads import stream_loads
@@ -30,8 +46,10 @@ _QUERY_PURPOSES = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIE
 _ARGUMENTS = {
     "entity": {"choices": _ENTITIES},
     "tally": {"choices": _TALLIES},
+    "listeners": {"type": int, "nargs": "+", "help": "the ids of the listeners"},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": _QUERY_PURPOSES},
     "--warehouse": {"required": True, "help": "a folder, or a database as in catalog:core"},
+    "--folder": {"required": True, "help": "a warehouse that is kept in a folder"},
     "--development": {"required": True, "help": "the warehouse of the backfilled table"},
     "--staging": {"required": True, "help": "folder of the staging area"},
     "--pages": {"required": True, "help": "history pages, as Parquet"},
@@ -44,9 +62,8 @@ _ARGUMENTS = {
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
     "--json-files": {"action": "store_true", "help": "the input is one JSON file per response"},
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of setting it aside"},
-    "--same-days-only": {"action": "store_true", "help": "compare plays within their own days"},
 }
-_LOADING = ("--warehouse", "--strict", "--same-days-only")
+_LOADING = ("--warehouse", "--strict")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -77,7 +94,14 @@ def _command(name: str, *taken: str) -> Callable[[Command], Command]:
 
 
 def _policy(given: Namespace) -> load.Policy:
-    return load.Policy(given.strict, given.same_days_only)
+    return load.Policy(given.strict)
+
+
+def _deliver(result: DataFrame, given: Namespace) -> None:
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
 
 
 @_command("create", "--warehouse", "--rows-from")
@@ -103,7 +127,7 @@ def _decode(spark: SparkSession, given: Namespace) -> str:
 def _extract(spark: SparkSession, given: Namespace) -> str:
     """Stage the four frames of one day's pages, or of all."""
     wanted = [given.day] if given.day else None
-    days = extract.extract(spark, given.pages, given.lookups, given.staging, days=wanted)
+    days = extract.extract(spark, given.pages, given.lookups, given.staging, days=wanted).days
     return "\n".join(f"staged {day}" for day in days)
 
 
@@ -195,6 +219,41 @@ def _derive(spark: SparkSession, given: Namespace) -> None:
     derived.write_play_mart(warehouse)
 
 
+@_command("restore", "--staging", "--pages", "--lookups", "--warehouse", "--output")
+def _restore(spark: SparkSession, given: Namespace) -> None:
+    """Append the albums, artists and tracks that stored plays name but the dimensions lack."""
+    staged = StagingArea(spark, given.staging).snapshot()
+    lookups = landing.read_lookups(spark, given.lookups)
+    warehouse = open_warehouse(spark, given.warehouse)
+    _deliver(restore.restore_dimensions(staged, given.pages, lookups, warehouse), given)
+
+
+@_command("erase", "listeners", "--input", "--folder", "--output")
+def _erase(spark: SparkSession, given: Namespace) -> None:
+    """Erase listeners from the plays, and from the warehouse's copies of a dataset's raw tables."""
+    warehouse = FolderWarehouse(spark, given.folder)
+    raw = erasure.PAGES, erasure.RESPONSES, erasure.STAGED_PLAYS
+    Dataset(spark, given.input).copy_exports(warehouse, *raw)
+    _deliver(erasure.erase(given.listeners, warehouse), given)
+
+
+@_command("cluster", "--lookups", "--warehouse")
+def _cluster(spark: SparkSession, given: Namespace) -> None:
+    """Group the tracks by their sound, into the tables sound_centres and sound_clusters."""
+    warehouse = open_warehouse(spark, given.warehouse)
+    sounds = sound_vectors(landing.read_lookups(spark, given.lookups))
+    clusters = cluster_by_sound(sounds, warehouse.table("sound_centres"))
+    warehouse.table("sound_clusters").overwrite(clusters)
+
+
+@_command("summarize", "--folder")
+def _summarize(spark: SparkSession, given: Namespace) -> None:
+    """Bring the daily sketches of played tracks and the summary of play ids up to date."""
+    warehouse = FolderWarehouse(spark, given.folder)
+    update_daily_tracks(warehouse.table("daily_tracks"), warehouse.table(PLAY.table).read())
+    IdSummary(warehouse, PLAY).refresh()
+
+
 @_command("unused", "--warehouse", "--staging")
 def _unused(spark: SparkSession, given: Namespace) -> str:
     """List the data folders that no table and no staged day uses any longer."""
@@ -218,11 +277,10 @@ def _follow(spark: SparkSession, given: Namespace) -> None:
     table.run(Feed(given.input, interval=given.every))
 
 
-@_command("query", "query", "--input", "--output")
+@_command("query", "query", "--input", "--output", "--day")
 def _query(spark: SparkSession, given: Namespace) -> None:
-    """Run a named query on a dataset folder, which stays as it is."""
-    result = QUERIES[given.query](spark, given.input)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show()
+    """Run a named query on a dataset folder. Recommendations learn from before the day."""
+    query, options = QUERIES[given.query], {"day": given.day} if given.day else {}
+    if options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{given.query} takes no --day")
+    _deliver(query(spark, given.input, **options), given)

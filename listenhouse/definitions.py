@@ -9,7 +9,12 @@ from importlib.resources import files
 
 def statement(package: str, name: str) -> str:
     """The statement `name` of a package, ready to run over views named after the tables."""
-    return with_terms((files(package) / "sql" / f"{name}.sql").read_text("utf-8"))
+    return with_terms(statement_text(package, name))
+
+
+def statement_text(package: str, name: str) -> str:
+    """`statement` without the shared terms, for one that uses none of them."""
+    return (files(package) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
 def stated(package: str) -> list[str]:

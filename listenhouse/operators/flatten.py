@@ -78,6 +78,12 @@ def artists(pages: DataFrame) -> DataFrame:
     )
 
 
+def credited_artists(pages: DataFrame) -> DataFrame:
+    """`artists` for every credit of every item's album, not only the first."""
+    credited = items(pages).select(F.inline("track.album.artists"), load_date())
+    return credited.withColumnsRenamed({"id": "artist_id", "type": "artist_type"})
+
+
 def tracks(pages: DataFrame) -> DataFrame:
     """The track of every item, without audio features."""
     return items(pages).select(

@@ -4,7 +4,7 @@ Every query writes to a new staging area or warehouse in scratch space and retur
 back from there. The dataset itself is left as it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,26 @@ from pyspark.sql import functions as F
 from listenhouse import scratch
 from listenhouse.entities import ALBUM, ARTIST, DIMENSIONS, PLAY, STAR, TRACK, Entity
 from listenhouse.operators import flatten
-from listenhouse.operators.joins import union_all
-from listenhouse.plans import backfill, derived, extract, ingest, load, maintain, runs, setup
+from listenhouse.operators.dedupe import count_copies
+from listenhouse.operators.incremental import keys_near
+from listenhouse.operators.joins import join_null_safe, union_all
+from listenhouse.plans import (
+    backfill,
+    derived,
+    erasure,
+    extract,
+    ingest,
+    load,
+    maintain,
+    restore,
+    runs,
+    setup,
+)
+from listenhouse.schemas import FEATURES
 from listenhouse.sources import landing
 from listenhouse.sources.dataset import Dataset
 from listenhouse.sources.staging import StagedDays, StagingArea
+from listenhouse.sources.warehouse import CatalogWarehouse
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +92,7 @@ def restage_day(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     path = scratch.new_folder(spark, "staging")
     staging = StagingArea(spark, path)
-    days = staging.stage({PLAY: data.staged(PLAY)})
+    days = staging.stage({PLAY: data.staged(PLAY)}).days
     extract.extract(spark, data.pages_path, data.lookups_path, path, [PLAY], days[-1:])
     return staging.snapshot().read(PLAY)
 
@@ -150,6 +165,45 @@ def catch_up_staged_days(spark: SparkSession, folder: str) -> DataFrame:
     return runs.catch_up(data.staged_files(), data.sandbox(*STAR)).records()
 
 
+def run_catalog_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the four loads and the backfill on catalog tables; list the new and the refreshed ids."""
+    data = Dataset(spark, folder)
+    databases = (scratch.new_database(spark, name) for name in ("core", "development"))
+    core, development = (CatalogWarehouse(spark, name) for name in databases)
+    setup.create_tables(core, {entity: data.stored(entity) for entity in STAR})
+    paths = {entity: data.staged_path(entity) for entity in STAR}
+    report = runs.load_and_backfill(paths, data.lookups(), core, development)
+
+    def listed(database: str, entity: Entity, rows: DataFrame) -> DataFrame:
+        name = F.lit(f"{database}.{entity.table}").alias("table_name")
+        return rows.withColumnRenamed(entity.id, "record_id").select(name, "*")
+
+    refreshed = development.table(TRACK.table).read().select(TRACK.id, *FEATURES)
+    found = [listed("development", TRACK, count_copies(refreshed))]
+    for entity, loaded in report.appended.items():
+        ids = count_copies(keys_near(loaded.rows, core.table(entity.table).read(), entity.key))
+        found.append(listed("core", entity, join_null_safe(ids, loaded.rows, entity.key, "semi")))
+    return union_all(found).select("table_name", "record_id", "copies", *FEATURES)
+
+
+def restore_missing_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the albums, artists and tracks that stored plays name but the dimensions lack."""
+    data = Dataset(spark, folder)
+    staged = data.staged_files(DIMENSIONS)
+    return restore.restore_dimensions(staged, data.pages_path, data.lookups(), data.sandbox(*STAR))
+
+
+def erase_listeners(
+    spark: SparkSession, folder: str, listeners: Collection[int] | None = None
+) -> DataFrame:
+    """Erase the history of some listeners, by default the busiest; count the rows removed."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox(PLAY)
+    data.copy_exports(warehouse, erasure.PAGES, erasure.RESPONSES, erasure.STAGED_PLAYS)
+    leaving = erasure.busiest_listener(data.pages()) if listeners is None else listeners
+    return erasure.erase(leaving, warehouse)
+
+
 def upsert_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged tracks into the track table, so that each holds its newest record."""
     data = Dataset(spark, folder)
@@ -197,8 +251,7 @@ def _decoded(data: Dataset) -> str:
 
 def _extracted(data: Dataset, entities: Sequence[Entity]) -> StagedDays:
     path = scratch.new_folder(data.spark, "staging")
-    extract.extract(data.spark, data.pages_path, data.lookups_path, path, entities)
-    return StagingArea(data.spark, path).snapshot()
+    return extract.extract(data.spark, data.pages_path, data.lookups_path, path, entities).frames
 
 
 def _loaded(data: Dataset, entity: Entity) -> DataFrame:

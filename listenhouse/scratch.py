@@ -14,6 +14,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that this process has named, in order.
 _own_folders: list[str] = []
+# The databases that it has created, by their folder.
+_own_databases: dict[str, str] = {}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,9 +35,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def new_database(spark: SparkSession, name: str) -> str:
+    """Create an empty database in scratch space: `name`, or if that is taken one named after it."""
+    folder = new_folder(spark, name)
+    if spark.catalog.databaseExists(name):
+        name = f"{name}_{uuid.uuid4().hex}"
+    spark.sql("CREATE DATABASE IDENTIFIER({name}) LOCATION {folder}", name=name, folder=folder)
+    _own_databases[folder] = name
+    return name
+
+
 @contextmanager
 def cleared_afterwards(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this process makes during the block, once it ends.
+    """Remove the scratch folders and databases that this process makes during the block.
 
     Results read from those folders, so the block has to take in whatever uses them.
     """
@@ -44,7 +56,10 @@ def cleared_afterwards(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_own_folders) > earlier:
-            Folder(spark, _own_folders.pop()).remove()
+            folder = _own_folders.pop()
+            if database := _own_databases.pop(folder, None):
+                spark.sql("DROP DATABASE IDENTIFIER({name}) CASCADE", name=database)
+            Folder(spark, folder).remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

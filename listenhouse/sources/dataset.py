@@ -71,6 +71,12 @@ class Dataset:
         in_parallel(self.spark, copy, entities)
         return warehouse
 
+    def copy_exports(self, warehouse: FolderWarehouse, *names: str) -> None:
+        """Give `warehouse` copies of the named tables, as `sandbox` does, unless it has them."""
+        for name in names:
+            if not warehouse.table(name).exists():
+                warehouse.table(name).create_over(self._export(name))
+
     def _source(self, entity: Entity) -> str | FolderTable:
         table = FolderWarehouse(self.spark, self.path).table(entity.table)
         return table if table.exists() else self._export(entity.table)

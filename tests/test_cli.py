@@ -7,7 +7,7 @@ from listenhouse import schemas
 from listenhouse.cli import main
 from listenhouse.entities import ARTIST
 from listenhouse.sources.warehouse import FolderWarehouse
-from tests.builders import item, lookup, write_dataset, write_file
+from tests.builders import item, lookup, page, write_dataset, write_file
 from tests.compare import rows_of
 
 
@@ -71,6 +71,31 @@ def test_tables_beside_the_star_schema(spark, tmp_path, command):
     assert warehouse.table("album_credits").read().first()[:3] == ("al", "ar", 0)
 
 
+def test_models_and_summaries_stay_in_the_warehouse(spark, tmp_path, command):
+    sound = dict.fromkeys(schemas.UNIT_FEATURES, 0.5)
+    write_file(tmp_path / "lookups" / "2", schemas.LOOKUPS, [lookup(2, "b", **sound)])
+    command("run --pages /pages --lookups /lookups --staging /staging --warehouse /core")
+    command("cluster --lookups /lookups --warehouse /core")
+    command("summarize --folder /core")
+    names = "sound_centres", "sound_clusters", "daily_tracks", "summary_fct_plays"
+    warehouse = FolderWarehouse(spark, tmp_path / "core")
+    assert [warehouse.table(name).read().count() for name in names] == [1, 1, 1, 2]
+
+
+def test_restoring_erasing_and_the_day_of_a_query(tmp_path, command):
+    pages = [
+        page(n, [item(played_at="2024-06-01T10:00:00.0Z", artists=[f"no{n}"])], n) for n in (1, 2)
+    ]
+    write_dataset(tmp_path / "data", history_pages=pages, fct_plays=[("p", "a")])
+    command("create --warehouse /old --rows-from /data")
+    restored = command("restore --staging /none --pages /pages --lookups /lookups --warehouse /old")
+    assert "restored" in restored
+    assert "history_pages" in command("erase 1 7 --input /data --folder /old")
+    assert "no2" in command("query recommend_artists --input /data --day 2024-06-02")
+    with pytest.raises(SystemExit, match="takes no --day"):
+        command("query load_plays --input /data --day 2024-06-02")
+
+
 def test_a_database_starts_from_exports_and_takes_the_same_jobs(spark, tmp_path, database, command):
     write_dataset(tmp_path / "exports", dim_tracks=[("a",), ("exported",)])
     command(f"create --warehouse catalog:{database} --rows-from /exports")
