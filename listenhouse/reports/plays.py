@@ -99,21 +99,24 @@ def calendar_rollup(plays: DataFrame) -> DataFrame:
     """The distinct plays, tracks, albums and artists of each day, month and year, and overall.
 
     A rollup with four distinct counts would shuffle each row sixteen times. Here each id is
-    reduced to a row per month, with a bit for each day, and counts towards a year or the whole
-    only in the first month that it has there.
+    shuffled once, with the set of its days. It then becomes a row per month, with a bit for each
+    day, and counts towards a year or the whole only in the first month that it has there.
     """
     kinds = {"play_id": "plays", "track_id": "tracks", "album_id": "albums", "artist_id": "artists"}
     month, earlier = F.col("month"), F.col("earlier")
     year = F.trunc(month, "year")
+    day_bits = """aggregate(filter(dates, date -> trunc(date, 'month') = month), 0,
+                            (bits, date) -> bits | shiftleft(1, dayofmonth(date) - 1))"""
     id_months = (
         plays.where(present("played_at"))
-        .withColumn("month", month_start(F.col("played_at")))
-        .withColumn("day", F.expr("shiftleft(1, dayofmonth(played_at) - 1)"))
-        .unpivot(["month", "day"], list(kinds), "kind", "id")
+        .withColumn("date", F.col("played_at").cast("date"))
+        .unpivot("date", list(kinds), "kind", "id")
         .where(present("id"))
-        .groupBy("id", "kind", month)
-        .agg(F.bit_or("day").alias("days"))
-        .withColumn("earlier", F.lag(month).over(Window.partitionBy("id", "kind").orderBy(month)))
+        .groupBy("id", "kind")
+        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
+        .withColumn("months", F.array_distinct(F.transform("dates", month_start)))
+        .select("kind", "dates", "months", F.posexplode("months").alias("number", "month"))
+        .withColumns({"days": F.expr(day_bits), "earlier": F.get("months", F.col("number") - 1)})
     )
 
     def period(grain: str, start: Column, ids: Column) -> Column:
