@@ -69,5 +69,6 @@ class Words:
         """A 64-bit hash of every word in order, or of its first `letters` letters."""
         ends = self._ends if letters is None else np.minimum(self._ends, self._starts + letters)
         # One polynomial runs over all texts. A word's part of it is shifted back to the origin.
-        shifts = self._powers[-self._starts] * np.uint64(pow(int(GOLDEN), -len(self._sums), 1 << 64))
+        inverse = np.uint64(pow(int(GOLDEN), -len(self._sums), 1 << 64))
+        shifts = self._powers[-self._starts] * inverse
         return mix((self._sums[ends - 1] - self._sums[self._starts - 1]) * shifts)

@@ -94,6 +94,5 @@ class Cascade:
 
 
 def _places(key: Column, number: int, hashes: int, size: int) -> Column:
-    return F.array(
-        *(F.pmod(F.xxhash64(F.lit(number), F.lit(turn), key), F.lit(size)) for turn in range(hashes))
-    )
+    hashed = (F.xxhash64(F.lit(number), F.lit(turn), key) for turn in range(hashes))
+    return F.array(*(F.pmod(value, F.lit(size)) for value in hashed))

@@ -172,7 +172,8 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
-    items = benchmark.select("item_id", "text").distinct().withColumn("text_hash", F.xxhash64("text"))
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.withColumn("text_hash", F.xxhash64("text"))
     widths = list(range(min(evidence.shortest_item, evidence.window), evidence.window + 1))
     fixed = F.filter(_in_window("template"), lambda token: ~token.isin(NUMBER, NAME, UNIT))
     return (

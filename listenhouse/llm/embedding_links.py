@@ -95,12 +95,13 @@ def _in_grid_order(vectors: DataFrame, epsilon: float) -> DataFrame:
 
     cell = F.transform("position", lambda value: F.floor(value / epsilon))
     ordered = vectors.withColumn("position", project("embedding")).orderBy(cell, "position")
-    ordered = scratch.materialize(ordered.withColumn("row", F.monotonically_increasing_id()), "grid")
+    ordered = ordered.withColumn("row", F.monotonically_increasing_id())
+    ordered = scratch.materialize(ordered, "grid-order")
 
     partition = F.shiftright("row", ROW_ID_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
-    before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    point = F.lit(list(before))[partition] + F.col("row") % (1 << ROW_ID_BITS)
+    before = accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    point = F.lit([0, *before])[partition] + F.col("row") % (1 << ROW_ID_BITS)
     return ordered.withColumn("point", point).drop("row")
 
 
@@ -139,7 +140,7 @@ def _near_blocks(points: DataFrame, epsilon: float) -> DataFrame:
         high = F.least(F.get("one_high", axis), F.get("other_high", axis))
         return F.greatest(low - high, F.lit(0.0))
 
-    pairs = points.sparkSession.range(1).select(F.col("id").alias("one"), F.col("id").alias("other"))
+    pairs = points.sparkSession.range(1).selectExpr("id AS one", "id AS other")
     for boxes in reversed(levels):
         for side in ("one", "other"):
             parts = F.sequence(F.col(side) * FAN_OUT, (F.col(side) + 1) * FAN_OUT - 1)
@@ -211,7 +212,7 @@ class _Interval:
 def _join_intervals(
     one: _Interval, other: _Interval, cosine: float, epsilon: float
 ) -> Iterator[tuple[int, int, int | None]]:
-    """Rows for `_join_blocks` from the links between a point of `one` and a later one of `other`."""
+    """Rows for `_join_blocks` from the links of a point of `one` to a later one of `other`."""
     if one.points[0] >= other.points[-1] or one.distance(other) > epsilon:
         return
     if max(len(one), len(other)) > LEAF_POINTS:

@@ -40,7 +40,9 @@ KEYS = {
 }
 NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 # Capitals, and the digits and signs that stand in for letters.
-UNDISGUISE = str.maketrans(string.ascii_uppercase + "4@31!05$7", string.ascii_lowercase + "aaeiiosst")
+UNDISGUISE = str.maketrans(
+    string.ascii_uppercase + "4@31!05$7", string.ascii_lowercase + "aaeiiosst"
+)
 DATE_FORMS = [
     re.compile(f"(?=({form}))", re.ASCII)
     for form in (
@@ -140,7 +142,8 @@ def _dates(value: str) -> Iterator[Segment]:
     for form in DATE_FORMS:
         for found in form.finditer(value):
             if _is_date(*map(int, found.group("year", "month", "day"))):
-                yield Segment("date", *found.span(1), math.log2(365 * YEARS) + 2 * len(found["mark"]))
+                bits = math.log2(365 * YEARS) + 2 * len(found["mark"])
+                yield Segment("date", *found.span(1), bits)
 
 
 def _is_date(year: int, month: int, day: int) -> bool:

@@ -61,8 +61,9 @@ class Mix:
             rest = F.sum("source_size") * budget - F.sum(F.when(is_full, limit).otherwise(0))
             higher = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, weight)))).first()[0]
             if higher is None or higher <= level:
-                return sources.select("origin.source", F.least(weight * level, limit).alias("target"))
+                break
             level = higher
+        return sources.select("origin.source", F.least(weight * level, limit).alias("target"))
 
     def plan(self, targets: DataFrame, seed: int = 0, fan_in: int = FAN_IN) -> DataFrame:
         """For every row its `doc_id`, `source`, `size`, `source_size`, `target` and `copies`.

@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     texts = docs.select(document_key().alias("owner"), data.alias("data"))
     found = _repeated_windows(texts, length, (length + 1) // 2, shard_bytes)
     # A document has at most one run for each of its bytes.
-    by_document = found.groupBy("owner").agg(F.collect_set(F.struct("start", "windows")).alias("cut"))
+    cuts = found.groupBy("owner").agg(F.collect_set(F.struct("start", "windows")).alias("cut"))
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
                 yield _cut(batch[part], length)
 
     return (
-        texts.join(by_document, "owner", "left")
+        texts.join(cuts, "owner", "left")
         .select("owner.doc_id", "data", "cut")
         .mapInArrow(
             cut_all,
@@ -107,7 +107,8 @@ def _repeated_windows(
         )
 
     repeated = scratch.materialize(repeated.toDF("digest", "offset", "run").distinct(), "repeated")
-    return lookup(candidates.select("digest", "owner", "start"), repeated, ["digest"], "inner").select(
+    places = candidates.select("digest", "owner", "start")
+    return lookup(places, repeated, ["digest"], "inner").select(
         "owner", (F.col("start") + F.col("offset")).alias("start"), F.col("run").alias("windows")
     )
 

@@ -50,7 +50,7 @@ class _Groups:
         self.previous, self.end = positions - 1, positions + 1
 
     def grow_to_lyndon_prefixes(self) -> None:
-        """From the highest group down, append each prefix to that of the previous smaller suffix."""
+        """From the highest group down, append each prefix to its previous smaller suffix's."""
         top = len(self.order)
         while top > self.separators:
             bottom = self._lowest_complete(top)

@@ -107,10 +107,10 @@ def count_tokens(
     )
     digests = scratch.materialize(digests, "digests")
     stored = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    distinct = digests.groupBy("digest").agg(F.min("doc").alias("doc")).join(stored, "digest", "left")
-    distinct = scratch.materialize(distinct, "distinct-texts")
+    distinct = digests.groupBy("digest").agg(F.min("doc").alias("doc"))
+    distinct = scratch.materialize(distinct.join(stored, "digest", "left"), "distinct-texts")
 
-    counts = distinct.where("n_tokens IS NOT NULL").drop("doc").withColumn("was_cached", F.lit(True))
+    counts = distinct.drop("doc").dropna().withColumn("was_cached", F.lit(True))
     misses = scratch.materialize(distinct.where("n_tokens IS NULL").drop("n_tokens"), "misses")
     if not misses.isEmpty():
         fresh = _encode(texts.join(misses, "doc").select("digest", "text"), vocabulary)

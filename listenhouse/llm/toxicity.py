@@ -57,17 +57,20 @@ def fit_toxicity(
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("turn")
         model = learner.fit(shard["text"], shard["toxic"].to_numpy())
-        return pa.table({"feature": model.features.view(np.int64), "weight": model.weights * len(shard)})
+        weights = model.weights * len(shard)
+        return pa.table({"feature": model.features.view(np.int64), "weight": weights})
 
     with scratch.temporary(examples, "examples") as examples:
         count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shards = max(math.ceil((size or 0) / shard_bytes), 1)
+        # Decimals add up to the same in any order.
+        total = F.sum(F.col("weight").cast("decimal(28, 9)")).cast("double")
         averaged = (
             examples.withColumn("shard", F.pmod("turn", F.lit(shards)))
             .groupBy("shard")
             .applyInArrow(learn, "feature bigint, weight double")
             .groupBy("feature")
-            .agg((F.sum(F.col("weight").cast("decimal(28, 9)")).cast("double") / count).alias("weight"))
+            .agg((total / count).alias("weight"))
             .orderBy(F.col("feature") != BIAS, -F.abs("weight"), "feature")
             .limit(most_weights)
             .toArrow()

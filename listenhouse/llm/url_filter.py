@@ -47,8 +47,8 @@ def judge_urls(
     )
     fitting = F.array(
         *(
-            _key(F.substring_index("host", ".", -labels), F.substring("path", 1, size), F.lit(verdict))
-            for labels, size, verdict in shapes
+            _key(F.substring_index("host", ".", -last), F.left("path", F.lit(size)), F.lit(verdict))
+            for last, size, verdict in shapes
         )
     ).cast("array<struct<length: int, verdict: string, host: string, path: string>>")
     cascade = Cascade.build(

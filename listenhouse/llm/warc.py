@@ -30,6 +30,7 @@ ARCHIVE_BYTES = 1 << 30
 BATCH_BYTES = 4 << 20
 GZIP_LEVEL = 1
 GZIP_START = b"\x1f\x8b"
+PAGE_TYPE = "text/html; charset=utf-8"
 # The standard's name for a revisit that found the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = pa.schema(
@@ -139,8 +140,9 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 def _capture(date: str, sha1: str, page: dict, payload: bytes, original: dict | None) -> bytes:
     uri, own_id = warc_format.header_uri(page["url"]), _record_id("response", date, sha1, page)
     host, _, resource = uri.partition("#")[0].split("://", 1)[-1].partition("/")
-    block = warc_format.message("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8"}, payload)
-    kind, extra = "response", {"WARC-Payload-Digest": f"sha1:{warc_format.base32(bytes.fromhex(sha1))}"}
+    block = warc_format.message("HTTP/1.1 200 OK", {"Content-Type": PAGE_TYPE}, payload)
+    digest = warc_format.base32(bytes.fromhex(sha1))
+    kind, extra = "response", {"WARC-Payload-Digest": f"sha1:{digest}"}
     if original not in (None, page):
         kind, block = "revisit", block[: len(block) - len(payload)]
         extra |= {
@@ -196,7 +198,9 @@ def _write_archive(
             if size >= archive_bytes:
                 break
     system.move(draft, f"{place}/{name}")
-    return pa.record_batch({"archive": [f"{folder}/{name}"], "captures": [written], "bytes": [size]})
+    return pa.record_batch(
+        {"archive": [f"{folder}/{name}"], "captures": [written], "bytes": [size]}
+    )
 
 
 def _read_archive(archive: str, payloads: bool) -> Iterator[dict]:
