@@ -9,9 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenhouse.sizes import broadcast_limit
+
 # At five keys to a word and five bits to a key, just under 1% of other keys are let through.
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
+# Every filter has at least this many words, so that a few keys cause next to no false alarms.
+LEAST_WORDS = 1024
+# A filter is broadcast only up to this many words: 64 MB, for twenty million keys.
+MOST_BROADCAST_WORDS = 1 << 22
 
 
 def summarize(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
@@ -34,6 +40,20 @@ def probe(rows: DataFrame, summary: DataFrame, key: Sequence[str], words: int) -
     )
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`probe` for the keys of `wanted`, without shuffling `rows`.
+
+    The filter is sized by a count of those keys and broadcast. If it would exceed
+    `MOST_BROADCAST_WORDS`, or the session allows no broadcasts, every row is `maybe_held`.
+    """
+    if broadcast_limit(rows.sparkSession) >= 0:
+        keys = wanted.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
+        words = max(keys // KEYS_PER_WORD, LEAST_WORDS)
+        if words <= MOST_BROADCAST_WORDS:
+            return probe(rows, F.broadcast(summarize(wanted, key, words)), key, words)
+    return rows.withColumn("maybe_held", F.lit(True))
+
+
 def _hashed(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
     first = F.xxhash64(*key)
     return rows.withColumns({"word": F.pmod(first, F.lit(words)), "_picks": F.hash(first)})

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse.operators import bloom
-from listenhouse.operators.dedupe import least_per_key
-from listenhouse.operators.joins import join_null_safe, union_all
-from listenhouse.sizes import broadcast_limit, estimated_bytes, is_small
-
-# The filter of a batch is broadcast only up to this many rows: 64 MB, for twenty million keys.
-MOST_FILTER_WORDS = 1 << 22
-LEAST_FILTER_WORDS = 1024
+from listenhouse.operators.joins import union_all
+from listenhouse.sizes import estimated_bytes, is_small
 
 
 def new_records(
@@ -22,7 +17,7 @@ def new_records(
     first_by: Sequence[str] = (),
     keys_in: DataFrame | None = None,
 ) -> DataFrame:
-    """One record of `batch`, the least by `least_per_key`, for each key that `stored` lacks.
+    """One record of `batch`, the least as `dedupe` orders them, for each key that `stored` lacks.
 
     Only the key columns of `stored` are read, and they are never broadcast. Both sides go through
     one aggregate in place of an anti join. That takes a single shuffle, and the copies of a key,
@@ -52,18 +47,9 @@ def rows_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     """At least those `stored` rows whose key is in `batch`, repeats included.
 
     A day's batch should not cause every stored row to be shuffled. So the stored rows pass
-    through a Bloom filter of the batch as they are read. The filter is sized by a count of the
-    batch's keys. It is left out if it would exceed `MOST_FILTER_WORDS`, if the session allows no
-    broadcasts, or if there is not much to hold back.
+    through a Bloom filter of the batch as they are read, unless there is not much to hold back.
     """
     wanted = batch.select(*key)
-    if broadcast_limit(batch.sparkSession) < 0 or is_small(stored):
-        return stored
-    if estimated_bytes(wanted) >= estimated_bytes(stored.select(*key)):
-        return stored
-    keys = wanted.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
-    words = max(keys // bloom.KEYS_PER_WORD, LEAST_FILTER_WORDS)
-    if words > MOST_FILTER_WORDS:
+    if is_small(stored) or estimated_bytes(wanted) >= estimated_bytes(stored.select(*key)):
         return stored
-    summary = F.broadcast(bloom.summarize(wanted, key, words))
-    return bloom.probe(stored, summary, key, words).where("maybe_held").drop("maybe_held")
+    return bloom.screen(stored, wanted, key).where("maybe_held").drop("maybe_held")

@@ -6,8 +6,6 @@ from listenhouse.entities import Entity
 from listenhouse.operators import bloom
 from listenhouse.sources.warehouse import FolderWarehouse
 
-# Every filter has at least this many words, so that small tables get next to no false alarms.
-LEAST_WORDS = 1024
 # A filter is built anew once its table has outgrown it by this factor.
 GROWTH = 1.2
 
@@ -29,7 +27,7 @@ class IdSummary:
             return
 
         stored = self._table.read(version)
-        needed = max(stored.count() // bloom.KEYS_PER_WORD, LEAST_WORDS)
+        needed = max(stored.count() // bloom.KEYS_PER_WORD, bloom.LEAST_WORDS)
         if known and needed <= GROWTH * known.properties["words"] and version.extends(covered):
             words = known.properties["words"]
             added = bloom.summarize(self._table.read(version.without(covered)), self._key, words)

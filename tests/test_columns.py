@@ -18,7 +18,13 @@ def without(schema, name):
 
 @pytest.mark.parametrize(
     ("entity", "column"),
-    [(ALBUM, "release_date"), (ARTIST, "name"), (TRACK, "energy"), (TRACK, "key"), (PLAY, "load_date")],
+    [
+        (ALBUM, "release_date"),
+        (ARTIST, "name"),
+        (TRACK, "energy"),
+        (TRACK, "key"),
+        (PLAY, "load_date"),
+    ],
 )
 def test_one_short_staged_file_among_several(warehouse, tmp_path, entity, column):
     folder, row = tmp_path / "staged files", {entity.id: "x", "load_date": DAY}

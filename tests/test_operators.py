@@ -8,7 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from listenhouse.operators import incremental
+from listenhouse.operators import bloom
 from listenhouse.operators.dedupe import distinct_rows, split_repeats
 from listenhouse.operators.frequent import frequent_values
 from listenhouse.operators.incremental import keys_near, new_records
@@ -50,7 +50,7 @@ def test_the_filter_grows_with_the_batch_up_to_its_bound(spark, monkeypatch):
     batch, stored = spark.range(0, 2_000_000, 20), spark.range(2_000_000)
     with settings(spark, {BROADCAST_LIMIT: "1k"}):
         assert 100_000 <= keys_near(batch, stored, ["id"]).count() < 130_000
-        monkeypatch.setattr(incremental, "MOST_FILTER_WORDS", 10_000)
+        monkeypatch.setattr(bloom, "MOST_BROADCAST_WORDS", 10_000)
         assert "Broadcast" not in plan_of(keys_near(batch, stored, ["id"]))
 
 
