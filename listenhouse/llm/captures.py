@@ -1,52 +1,48 @@
 """Putting the records of web archives together into captures, wherever each record is stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
 from listenhouse.llm.documents import in_steps
-from listenhouse.operators.joins import lookup
+from listenhouse.operators.joins import lookup, union_all
 
 # The types of record that hold what was captured.
 MAIN_TYPES = ("response", "revisit", "resource")
+# The types that accompany them, in the order in which they are attached, and their columns.
+COMPANIONS = {"request": "requests", "metadata": "metadata"}
+ROW_COMPANIONS = 1000
 
 
 @in_steps
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, row_companions: int = ROW_COMPANIONS) -> DataFrame:
     """One row for each response, revisit or resource among `warc.read_records`.
 
     Returns the `capture_id`, which is that record's id, the record as `response`, and arrays of
     the `requests` and `metadata` that are concurrent to it. Crawlers differ in which record names
-    which, so a link counts in either direction, and metadata may name the request instead. A
-    request or metadata record that belongs to none gets a row with a null `response`.
+    which, so a link counts in either direction, and metadata may name the request instead.
 
+    A request or metadata record that belongs to no capture gets a row with a null `response`.
+    Should more than `row_companions` name one capture, they continue in such rows under its id.
     A main record that is stored twice gives two rows, and a repeated companion is listed once.
     Records without an id are told apart by their place. Other types of record are left out.
     """
     own_id = F.coalesce("record_id", F.concat_ws("#", "archive", "position"))
-    records = records.where(F.col("record_type").isin(*MAIN_TYPES, "request", "metadata"))
+    records = records.where(F.col("record_type").isin(*MAIN_TYPES, *COMPANIONS))
     records = scratch.materialize(records.withColumn("record_id", own_id), "records")
     main = records.where(F.col("record_type").isin(*MAIN_TYPES))
 
-    known = _names(main.withColumn("capture_id", F.col("record_id")), "capture_id")
-    captures = main.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-    companions = []
-    for kind in ("request", "metadata"):
+    known, companions = _names(main.withColumn("capture_id", F.col("record_id")), "capture_id"), []
+    for kind in COMPANIONS:
         placed = _placed(records.where(F.col("record_type") == kind), known)
         companions.append(scratch.materialize(placed, kind))
         known = known.union(_names(companions[-1], "capture_id"))
 
-    content = F.struct("date", "record_id", "first_line", "fields", "payload")
-    lists = {
-        name: F.transform(
-            F.sort_array(F.collect_set(F.when(F.col("record_type") == kind, content))),
-            lambda record: record.withField("fields", F.map_from_entries(record["fields"])),
-        ).alias(name)
-        for name, kind in (("requests", "request"), ("metadata", "metadata"))
-    }
-    gathered = companions[0].union(companions[1]).groupBy("capture_id").agg(*lists.values())
-    return captures.join(gathered, "capture_id", "full").withColumns(
-        {name: F.coalesce(name, F.array()) for name in lists}
+    return (
+        main.selectExpr("record_id AS capture_id", "0 AS row", "struct(*) AS response")
+        .join(_gathered(union_all(companions), row_companions), ["capture_id", "row"], "full")
+        .withColumns({name: F.coalesce(name, F.array()) for name in COMPANIONS.values()})
+        .drop("row")
     )
 
 
@@ -77,5 +73,25 @@ def _placed(companions: DataFrame, known: DataFrame) -> DataFrame:
     captures = known.groupBy("name").agg(F.min("capture_id").alias("capture_id"))
     found = lookup(_names(companions, "record_id"), captures, ["name"], "inner")
     found = found.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-    placed = lookup(companions.withColumn("fields", F.map_entries("fields")), found, ["record_id"])
+    placed = lookup(companions, found, ["record_id"])
     return placed.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
+
+
+def _gathered(companions: DataFrame, row_companions: int) -> DataFrame:
+    """Per `capture_id` and `row`, which is 0 unless it has very many, the arrays of companions."""
+    rows = F.ceil(F.count("*") / row_companions).alias("rows")
+    crowded = companions.groupBy("capture_id").agg(rows).where("rows > 1")
+    companions = lookup(companions, scratch.materialize(crowded, "crowded"), ["capture_id"])
+    row = F.zeroifnull(F.pmod(F.xxhash64("record_id"), "rows")).alias("row")
+
+    def listed(kind: str) -> Column:
+        # Maps cannot be compared, so the fields are a list of entries until copies are gone.
+        entries = F.map_entries("fields").alias("fields")
+        record = F.struct("date", "record_id", "first_line", entries, "payload")
+        return F.transform(
+            F.sort_array(F.collect_set(F.when(F.col("record_type") == kind, record))),
+            lambda one: one.withField("fields", F.map_from_entries(one["fields"])),
+        )
+
+    arrays = (listed(kind).alias(name) for kind, name in COMPANIONS.items())
+    return companions.groupBy("capture_id", row).agg(*arrays)

@@ -90,7 +90,8 @@ def test_archives_roll_over_and_hold_one_gzip_member_per_record(spark, tmp_path)
 
 
 def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_path):
-    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked += b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     mains = [record("response", "r1", block=chunked), record("response", "r2", "q2")]
     mains += [record("resource", None), record("warcinfo", "w")]
     others = [record("request", "q1", "r1"), record("metadata", "m1", "q1")] * 2
@@ -109,6 +110,15 @@ def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_pat
     ]
 
 
+def test_very_many_companions_of_one_capture_continue_in_further_rows(spark, tmp_path):
+    records = [record("response", "r"), *(record("metadata", f"m{n}", "r") for n in range(300))]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    rows = assemble_captures(warc.read_records(spark, str(tmp_path)), row_companions=50).collect()
+    sizes = [len(row.metadata) for row in rows if row.capture_id == "<r>"]
+    assert sum(sizes) == 300 and max(sizes) < 80
+    assert sum(row.response is not None for row in rows) == 1
+
+
 def test_a_damaged_archive_is_read_as_far_as_it_goes(spark, tmp_path):
     whole = record("response", "r", block=b"HTTP/1.1 200 OK\r\n\r\n" + prose(1, 200).encode())
     (tmp_path / "cut.warc").write_bytes(whole + whole[:-50])
