@@ -1,6 +1,6 @@
 """The corpus operators with production settings, each on the whole tables of a dataset folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
@@ -13,6 +13,7 @@ from listenhouse.llm.near_duplicates import near_duplicate_classes
 from listenhouse.llm.repeats import remove_repeats
 from listenhouse.llm.token_counts import Vocabulary, count_tokens
 from listenhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
+from listenhouse.operators.sequences import over_earlier_rows
 
 # Sources take these weights in turn, and share this multiple of the corpus's words.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -132,6 +133,20 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    flag_benchmark_leaks,
+    mix_sources,
+    link_similar_embeddings,
+    count_document_tokens,
+    archive_pages,
+    scan_document_secrets,
+    group_near_duplicates,
+    judge_page_urls,
+    score_toxicity,
+    remove_repeated_passages,
+)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -144,9 +159,10 @@ def toxicity_model(spark: SparkSession, folder: str) -> LinearModel:
 
 def standard_targets(mix: Mix) -> DataFrame:
     """The targets when sources, by code point and null last, take `SOURCE_WEIGHTS` in turn."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
-    weights = mix.sources().select("source", weight.alias("weight"))
+    nulls_last = F.isnull("source")
+    sources = over_earlier_rows(mix.sources(), [], nulls_last, ["source"], "sum", F.lit(1), "turn")
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("turn") % len(SOURCE_WEIGHTS)).cast("int")]
+    weights = sources.select("source", weight.alias("weight"))
     return mix.targets(weights, MIX_BUDGET, MOST_COPIES)
 
 

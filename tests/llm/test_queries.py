@@ -11,9 +11,9 @@ import pytest
 
 from listenhouse.definitions import stated, statement_text
 from listenhouse.llm import queries
-from listenhouse.llm.token_counts import Vocabulary
+from listenhouse.llm.__main__ import main
 from tests.compare import assert_same, rows_of, run_statement
-from tests.llm import test_repeats
+from tests.llm import test_repeats, test_token_counts
 from tests.llm.corpus import write_corpus
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -67,10 +67,10 @@ def test_sources_get_their_targets(spark, folder):
         assert abs(taken[source] - target) <= max(row[2] for row in docs if row[1] == source) / 2
 
 
-def test_token_counts(spark, folder):
+def test_tokens(spark, folder):
     ids, texts = zip(*read(folder, "documents", "doc_id", "text"))
     texts = [text or "" for text in texts]
-    counts = Vocabulary.read(queries.VOCABULARY).counter()(texts)
+    counts = [test_token_counts.by_the_library(queries.VOCABULARY, text) for text in texts]
     assert rows_of(queries.count_document_tokens(spark, folder)) == [
         (doc_id, len(text.encode()), count, count > 512)
         for doc_id, text, count in zip(ids, texts, counts)
@@ -132,3 +132,8 @@ def test_held_out_toxicity_is_predicted(spark, large_sample):
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
         outcomes[labels.get(doc_id), predicted] += held_out
     assert outcomes[1, 1] > 9 * outcomes[0, 1] and outcomes[1, 1] > 6 * outcomes[1, 0]
+
+
+def test_a_query_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["judge_page_urls", "--input", sample, "--output", f"{tmp_path}/verdicts.parquet"])
+    assert read(tmp_path, "verdicts", "page_id") == read(sample, "pages", "page_id")
