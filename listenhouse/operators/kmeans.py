@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from listenhouse.functions.vectors import vector_of
 
 # Candidates are drawn this often, and each time this many per cluster.
-DRAWS = 3
+DRAWS = 4
 CANDIDATES_PER_CLUSTER = 8
 STARTS = 16
 # Passes end once they lower the points' summed squared distance by less than this share.
@@ -77,19 +77,16 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _draw_candidates(points: DataFrame, clusters: int) -> np.ndarray:
     """Distinct points, drawn first evenly and then by their squared distance from those drawn."""
     drawn = []
-    for draw in range(1 + DRAWS):
+    for draw in range(DRAWS):
         weight = _squared_distance(np.array(drawn)) if drawn else F.lit(1.0)
         # The points whose exponential clocks ring first are a draw by weight.
         clock = -F.log((F.shiftrightunsigned(F.xxhash64("id", F.lit(draw)), 12) + 0.5) / 2.0**52)
         timed = points.withColumn("time", F.try_divide(clock, weight)).dropna(subset="time")
-        drawn += [row.vector for row in timed.orderBy("time", "id").head(_per_draw(draw, clusters))]
+        earliest = timed.orderBy("time", "id").head(CANDIDATES_PER_CLUSTER * clusters)
+        drawn += [row.vector for row in earliest]
     return np.unique(drawn, axis=0) if drawn else np.empty((0, 0))
 
 
-def _per_draw(draw: int, clusters: int) -> int:
-    return clusters * (CANDIDATES_PER_CLUSTER if draw else 1)
-
-
 def _start(
     candidates: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:

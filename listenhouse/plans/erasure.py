@@ -24,6 +24,7 @@ def erase(listeners: Collection[int], warehouse: Warehouse) -> DataFrame:
 
     A play's id holds no listener, so it is traced through the landed items, and stays if anyone
     else has it too. The landed rows go last: until then a stopped run can trace the plays again.
+    Any other table with a `listener_id` or `play_id`, such as a quarantine, is cleared alike.
     Returns each `table_name` and `record_id` with its `removed_rows`, none on a second run.
 
     The tables' current files then hold no erased row. Their earlier files are among the
@@ -49,7 +50,7 @@ def erase(listeners: Collection[int], warehouse: Warehouse) -> DataFrame:
             kept=lambda rows: lookup(rows, only_theirs, PLAY.key, "left_anti"),
         )
 
-    def remove_landed(name: str) -> DataFrame:
+    def remove_listeners(name: str) -> DataFrame:
         return _remove(
             warehouse,
             name,
@@ -57,8 +58,12 @@ def erase(listeners: Collection[int], warehouse: Warehouse) -> DataFrame:
             kept=lambda rows: rows.where(~is_leaving),
         )
 
-    removed = in_parallel(warehouse.spark, remove_plays, (STAGED_PLAYS, PLAY.table))
-    removed += in_parallel(warehouse.spark, remove_landed, (PAGES, RESPONSES))
+    names = sorted({STAGED_PLAYS, PLAY.table, *warehouse.table_names()})
+    columns = {name: warehouse.table(name).schema().names for name in names}
+    of_listeners = [name for name in names if "listener_id" in columns[name]]
+    of_plays = [name for name in names if PLAY.id in columns[name] and name not in of_listeners]
+    removed = in_parallel(warehouse.spark, remove_plays, of_plays)
+    removed += in_parallel(warehouse.spark, remove_listeners, of_listeners)
     return union_all(removed)
 
 

@@ -35,12 +35,12 @@ def of_same_days(stored: DataFrame, plays: DataFrame) -> DataFrame:
 def unverifiable_ids(table: Table) -> DataFrame:
     """The stored ids that are not the hash of their row's track and time, as usually spelled.
 
-    A folder table keeps them in a small table of their own. That takes one pass over the plays at
+    A folder table keeps them in a small table beside it. That takes one pass over the plays at
     first and after a rewrite, and from then on only over what was appended.
     """
     if not isinstance(table, FolderTable):
         return _unverifiable(table.read())
-    listed = FolderTable(table.spark, f"{table.path}/_unverifiable_ids")
+    listed = FolderTable(table.spark, f"{table.path}_unverifiable_ids")
     return listed.follow(table, _unverifiable)
 
 

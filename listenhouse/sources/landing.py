@@ -39,7 +39,7 @@ def check_pages(spark: SparkSession, path: str, days: Collection[date] | None =
     dated = {name for name in folder.names() if name.startswith("fetch_date=")} if days else ()
     if dated:
         paths = [f"{folder.path}/{name}" for name in dated & {f"fetch_date={day}" for day in days}]
-    _check_columns(spark, paths, schemas.page_schema())
+    check_columns(spark, paths, schemas.page_schema())
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +68,7 @@ def read_lookups(spark: SparkSession, path: str) -> DataFrame:
 
     A missing or extra column raises `SchemaMismatch`, since a missing feature would read as null.
     """
-    _check_columns(spark, [str(path)], schemas.LOOKUPS)
+    check_columns(spark, [str(path)], schemas.LOOKUPS)
     return spark.read.schema(schemas.LOOKUPS).parquet(str(path))
 
 
@@ -101,7 +101,8 @@ def decode_responses(responses: DataFrame, fields: Iterable[str] = ()) -> DataFr
     )
 
 
-def _check_columns(spark: SparkSession, paths: list[str], declared: StructType) -> None:
+def check_columns(spark: SparkSession, paths: list[str], declared: StructType) -> None:
+    """Raise `SchemaMismatch` unless every file under `paths` has just the `declared` columns."""
     if paths and estimated_bytes(spark.read.schema(declared).parquet(*paths)):
         found = set(read_uniform(spark, *paths).columns) - LANDING_COLUMNS
         schemas.require_columns(found, declared.names, ", ".join(paths))

@@ -5,6 +5,7 @@ beside them, and a batch that is repeated after a stop appends only what is stil
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +27,14 @@ def start_load(
     spark = warehouse.spark
 
     def load_batch(batch: DataFrame, _: int) -> None:
+        # A batch has no more files than the feed allows it.
+        files = [unquote(file) for (file,) in batch.select("file_path").distinct().collect()]
+        landing.check_columns(spark, files, schemas.page_schema())
         lookups = landing.read_lookups(spark, lookups_path) if entity is TRACK else None
         load(entity, extract.frame(entity, batch, lookups), warehouse, policy)
 
     rows = pages.read(spark, schemas.page_schema(extract.fields_of(entity)))
+    rows = rows.select("*", "_metadata.file_path")
     return pages.start(rows, load_batch, f"{warehouse.path}/_streams/{entity.table}")
 
 

@@ -1,6 +1,7 @@
 """A file with other columns than the declared ones stops a job before anything is written."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from listenhouse import schemas
 from listenhouse.entities import ALBUM, ARTIST, PLAY, STAR, TRACK
@@ -9,6 +10,8 @@ from listenhouse.plans.load import load_path
 from listenhouse.queries import QUERIES
 from listenhouse.schemas import SchemaMismatch
 from listenhouse.sources.dataset import Dataset
+from listenhouse.streaming.feeds import Feed
+from listenhouse.streaming.loads import stream_loads
 from tests.builders import DAY, TABLES, item, lookup, page, write_dataset, write_file
 
 
@@ -33,7 +36,8 @@ def test_one_short_staged_file_among_several(warehouse, tmp_path, entity, column
     write_file(folder / "2-short", without(entity.staged_schema, column), [row])
     with pytest.raises(SchemaMismatch, match=f"2-short: missing column '{column}'"):
         load_path(entity, folder, warehouse)
-    assert warehouse.table(entity.table).folders() == warehouse.table(entity.table).unused_folders()
+    table = warehouse.table(entity.table)
+    assert table.folders() == table.unused_folders() == []
 
 
 def test_values_at_the_end_of_their_range_are_no_sign_of_a_missing_column(warehouse, tmp_path):
@@ -67,3 +71,11 @@ def test_landed_files_without_a_declared_column(spark, warehouse, tmp_path, tabl
         runs.extract_and_load(data.pages_path, data.lookups_path, tmp_path / "staging", warehouse)
     assert not (tmp_path / "staging").exists()
     assert not any(warehouse.table(entity.table).folders() for entity in STAR)
+
+
+def test_a_stream_stops_at_pages_without_a_declared_column(warehouse, tmp_path):
+    write_file(tmp_path / "pages" / "1", schemas.page_schema(), [page(1, [item()])])
+    write_file(tmp_path / "pages" / "2", without(schemas.page_schema(), "items"), [page(2, [])])
+    with pytest.raises(StreamingQueryException, match="missing column 'items'"):
+        stream_loads(Feed(tmp_path / "pages"), "unused", warehouse, [PLAY])
+    assert warehouse.table(PLAY.table).folders() == []

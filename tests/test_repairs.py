@@ -41,6 +41,8 @@ def test_an_erasure_that_is_stopped_and_restarted_leaves_nothing(
     )
     warehouse, rewrite = Dataset(spark, folder).sandbox(), FolderTable.rewrite
     Dataset(spark, folder).copy_exports(warehouse, *ERASED_FROM)
+    quarantine = warehouse.quarantine(PLAY.table)
+    quarantine.overwrite(warehouse.table(erasure.STAGED_PLAYS).read())
 
     def stopping(table, change):
         if table.path.endswith(stops_at):
@@ -55,6 +57,7 @@ def test_an_erasure_that_is_stopped_and_restarted_leaves_nothing(
 
     left = [[row[0] for row in rows_of(warehouse.table(name).read())] for name in ERASED_FROM]
     assert left == [[2], [2], *[play_ids(*["shared", "other", "untraced"] * 2)] * 2]
+    assert quarantine.read().count() == 6
 
 
 def test_orphans_are_restored_once_with_dates_and_features(spark, tmp_path):
