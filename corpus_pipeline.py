@@ -1,8 +1,10 @@
 """From raw documents to a training mix: five stages, each on what the one before it kept.
 
 A stage takes a session, documents and the dataset folder, which holds `labels` and `benchmark`
-beside `documents`. It returns the columns that it was given. Null texts count as empty and null
-ids and sources as values like any other; an empty table stays empty.
+beside `documents`. It returns the columns that it was given, whatever extra ones are called. Texts
+of any length are read whole, and a null text counts as empty. Null ids and sources are values like
+any other. Repeated rows share one fate, except that de-duplication keeps a single one. An empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
