@@ -47,7 +47,7 @@ def link_embeddings(
     as `component_id`, and whether the row is `kept` for having that id. A vector that is null,
     empty or zero, or has a null or non-finite component, links with nothing, and so do vectors of
     different lengths. Repeated rows link with each other. A null id names a component only if it
-    has no other. An empty table gives no rows.
+    has no other. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(

@@ -24,7 +24,8 @@ class Mix:
 
     A document's size is its number of words between ASCII white space, and zero for a null text.
     Null is a source like any other. Rows equal in id, text and source are rounded together and
-    get equally many copies. An empty table gives no rows.
+    get equally many copies. Documents are taken whole however long they are, other columns ride
+    along, and an empty table gives no rows.
     """
 
     def __init__(self, docs: DataFrame):

@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     because a cut may fall inside a character.
 
     A null text is empty. Rows are separate occurrences even if their id is equal or null, so a
-    repeated row repeats its own text. An empty table gives no rows.
+    repeated row repeats its own text. Texts of any length are searched whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(document_key().alias("owner"), data.alias("data"))

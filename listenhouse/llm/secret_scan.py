@@ -29,6 +29,8 @@ FIXED_KINDS = {
 }
 GUESSED_KIND = "password"
 KINDS = (*FIXED_KINDS, GUESSED_KIND)
+# A longer value is priced as the sum of pieces of this length, which bounds the memory it takes.
+PRICED_AT_ONCE = 4096
 
 _LABEL = r"(?i:pass(?:word|wd|phrase|code)|pwd|_pass|secret|token|(?:api|access|secret)[_-]?key)"
 # Where credentials stand: after a label, quoted or bare; in a sentence; in a command line; in an
@@ -41,7 +43,7 @@ CONTEXTS = (
     r"(?i:authorization: *(?:bearer|basic)) ([A-Za-z0-9+/_.=~-]+)",
 )
 # Code and templates name a credential this way without giving it away, and prose goes on so.
-REFERENCE = re.compile(r"\$\{.*|\$[A-Z_]+|\{.*|<.*>|\[.*\]|%\(.*|[\w.]+[(\[].*")
+INDIRECT = re.compile(r"\$\{.*|\$[A-Z_]+|\{.*|<.*>|\[.*\]|%\(.*|[\w.]+[(\[].*")
 PLAIN_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]*[.!?:)]*")
 SECRETS = "array<struct<kind: string, start: int, end: int, bits: double, shape: array<string>>>"
 ARROW_SECRETS = pa.list_(
@@ -94,15 +96,20 @@ class Scanner:
         return {row: self.secrets(texts[row].as_py()) for row in suspects.to_pylist()}
 
     def _priced(self, kind: str, text: str, start: int, end: int) -> Secret:
-        bits, segments = self.guesser.cheapest(text[start:end])
-        return Secret(kind, start, end, bits, [segment.kind for segment in segments])
+        total, shape = 0.0, []
+        for at in range(start, end, PRICED_AT_ONCE):
+            bits, segments = self.guesser.cheapest(text[at : min(at + PRICED_AT_ONCE, end)])
+            total += bits
+            shape += [segment.kind for segment in segments]
+        return Secret(kind, start, end, total, shape)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """For every row its `doc_id` and the `secrets` in its whole text, as `Scanner.secrets` lists.
 
     Null and empty texts have none. Rows are scanned where they are read, each on its own, so
-    repeated rows and null ids come back as they are, and an empty table gives no rows.
+    repeated rows and null ids come back as they are. Texts may have any length, other columns are
+    ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf(SECRETS)
@@ -110,7 +117,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
         found = scanner.scan(texts)
         return pa.array([found.get(row, []) for row in range(len(texts))], ARROW_SECRETS)
 
-    return docs.select("doc_id", secrets("text").alias("secrets"))
+    return docs.select("doc_id", secrets(F.make_valid_utf8("text")).alias("secrets"))
 
 
 def redacted(text: Column | str, mark: str = "[SECRET]", scanner: Scanner = Scanner()) -> Column:
@@ -123,7 +130,7 @@ def redacted(text: Column | str, mark: str = "[SECRET]", scanner: Scanner = Scan
             changed[row] = mark.join(_between(texts[row].as_py(), secrets))
         return pa.array(changed, pa.string())
 
-    return F.coalesce(redact(text), text)
+    return F.coalesce(redact(F.make_valid_utf8(text)), text)
 
 
 def _credential_places(text: str) -> Iterator[tuple[int, int]]:
@@ -131,7 +138,7 @@ def _credential_places(text: str) -> Iterator[tuple[int, int]]:
         for found in re.finditer(pattern, text, re.ASCII):
             start, end = found.span(found.lastindex)
             is_prose = text[start - 1] == " " and PLAIN_WORD.fullmatch(text, start, end)
-            if not is_prose and not REFERENCE.fullmatch(text, start, end):
+            if not is_prose and not INDIRECT.fullmatch(text, start, end):
                 yield start, end
 
 

@@ -35,7 +35,8 @@ def fit_toxicity(
     largest, though the L1 penalty usually leaves far fewer.
 
     Null ids and labels are passed over. An id labelled twice is toxic if either label says so, and
-    of an id's several texts the least is used. A null text is empty.
+    of an id's several texts the least is used. A null text is empty, and other columns are ignored.
+    With nothing to learn from, the model calls every text harmless.
     """
     chosen = (
         labels.select("doc_id", "toxic")
@@ -84,7 +85,7 @@ def fit_toxicity(
 def toxicity_score(spark: SparkSession, model: LinearModel, text: Column | str = "text") -> Column:
     """The probability, from 0 to 1, that the whole text is toxic.
 
-    It depends on the text alone. A null or empty text gets the score of the bias.
+    It depends on the text alone, of any length. A null or empty text gets the score of the bias.
     """
     shared = spark.sparkContext.broadcast((model.features, model.weights))
 
@@ -92,7 +93,7 @@ def toxicity_score(spark: SparkSession, model: LinearModel, text: Column | str =
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(LinearModel(*shared.value).probabilities(texts))
 
-    return score(text)
+    return score(F.make_valid_utf8(text))
 
 
 def drop_toxic(docs: DataFrame, model: LinearModel, threshold: float) -> DataFrame:

@@ -26,7 +26,8 @@ def judge_urls(
 
     A url that is null or has no `://` has an empty host and path, which no rule fits. A rule with
     a null path fits all paths, one without a host is passed over, and an unknown verdict is an
-    error. Repeated rows and null ids come back as they are, and an empty table gives no rows.
+    error. Repeated rows and null ids come back as they are, urls may have any length, other
+    columns are ignored, and an empty table gives no rows.
     """
     rules = rules.where(F.col("host") != "").select(
         _lower_ascii(F.col("host")).alias("host"),

@@ -28,8 +28,8 @@ from listenhouse.sources.files import Folder
 
 ARCHIVE_BYTES = 1 << 30
 BATCH_BYTES = 4 << 20
-GZIP_LEVEL = 1
 GZIP_START = b"\x1f\x8b"
+ARCHIVE_INFO = b"software: listenhouse\r\nformat: WARC File Format 1.1\r\n"
 PAGE_TYPE = "text/html; charset=utf-8"
 # The standard's name for a revisit that found the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,8 +69,8 @@ def write_archives(
     number of `captures` and `bytes`.
 
     Null html is empty, a null url an empty address, and a null id comes last and is left out of
-    the metadata. Repeated rows are written again under the same record ids. An empty table leaves
-    an empty folder.
+    the metadata. Repeated rows are written again under the same record ids. Pages of any size are
+    written whole, other columns are ignored, and an empty table leaves an empty folder.
     """
     folder = Folder(pages.sparkSession, path)
     if folder.names():
@@ -138,39 +138,31 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
 
 def _capture(date: str, sha1: str, page: dict, payload: bytes, original: dict | None) -> bytes:
-    uri, own_id = warc_format.header_uri(page["url"]), _record_id("response", date, sha1, page)
-    host, _, resource = uri.partition("#")[0].split("://", 1)[-1].partition("/")
-    block = warc_format.message("HTTP/1.1 200 OK", {"Content-Type": PAGE_TYPE}, payload)
-    digest = warc_format.base32(bytes.fromhex(sha1))
-    kind, extra = "response", {"WARC-Payload-Digest": f"sha1:{digest}"}
-    if original not in (None, page):
-        kind, block = "revisit", block[: len(block) - len(payload)]
-        extra |= {
+    """The request, the response or revisit, and the metadata of one page."""
+    uri, main_id = warc_format.header_uri(page["url"]), _record_id(date, sha1, page)
+    about = {"WARC-Date": date, "WARC-Target-URI": uri}
+
+    def companion(kind: str, block: bytes) -> bytes:
+        headers = about | {"WARC-Concurrent-To": main_id}
+        return warc_format.record(kind, _record_id(kind, main_id), headers, block)
+
+    headers = about | {"WARC-Payload-Digest": f"sha1:{warc_format.base32(bytes.fromhex(sha1))}"}
+    head = warc_format.head("HTTP/1.1 200 OK", {"Content-Type": PAGE_TYPE}, len(payload))
+    if original in (None, page):
+        main = warc_format.record("response", main_id, headers, head + payload)
+    else:
+        headers |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id("response", date, sha1, original),
+            "WARC-Refers-To": _record_id(date, sha1, original),
             "WARC-Refers-To-Target-URI": warc_format.header_uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
+        main = warc_format.record("revisit", main_id, headers, head)
 
-    def record(kind: str, content_type: str, block: bytes, extra: dict[str, str]) -> bytes:
-        is_companion = "WARC-Concurrent-To" in extra
-        headers = {
-            "WARC-Type": kind,
-            "WARC-Record-ID": _record_id(kind, own_id) if is_companion else own_id,
-            "WARC-Date": date,
-            "WARC-Target-URI": uri,
-            "Content-Type": content_type,
-        }
-        return warc_format.record(headers | extra, block, GZIP_LEVEL)
-
-    link = {"WARC-Concurrent-To": own_id}
-    request = warc_format.message(f"GET /{resource} HTTP/1.1", {"Host": host}, b"")
+    host, _, resource = uri.partition("#")[0].split("://", 1)[-1].partition("/")
+    request = warc_format.head(f"GET /{resource} HTTP/1.1", {"Host": host}, 0)
     metadata = b"" if page["is_nameless"] else f"page-id: {page['page_id']}\r\n".encode()
-    return (
-        record("request", "application/http; msgtype=request", request, link)
-        + record(kind, "application/http; msgtype=response", block, extra)
-        + record("metadata", "application/warc-fields", metadata, link)
-    )
+    return companion("request", request) + main + companion("metadata", metadata)
 
 
 def _record_id(*parts: object) -> str:
@@ -182,17 +174,11 @@ def _write_archive(
 ) -> pa.RecordBatch:
     """Write captures until the archive is full. It gets its name only once it is complete."""
     system, place = _file_system(folder)
-    headers = {
-        "WARC-Type": "warcinfo",
-        "WARC-Record-ID": _record_id(folder, name, date),
-        "WARC-Date": date,
-        "WARC-Filename": name,
-        "Content-Type": "application/warc-fields",
-    }
-    info = b"software: listenhouse\r\nformat: WARC File Format 1.1\r\n"
+    headers = {"WARC-Date": date, "WARC-Filename": name}
+    info = warc_format.record("warcinfo", _record_id(folder, name, date), headers, ARCHIVE_INFO)
     draft, written = f"{place}/.draft-{uuid.uuid4().hex}", 0
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        size = file.write(warc_format.record(headers, info, GZIP_LEVEL))
+        size = file.write(info)
         for written, capture in enumerate(captures, 1):
             size += file.write(capture)
             if size >= archive_bytes:

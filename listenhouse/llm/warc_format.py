@@ -10,16 +10,28 @@ from urllib.parse import quote
 
 # What an address may hold in a header as it is. All else is percent-encoded.
 URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]~"
-
-
-def record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
+# What the block of each type of record holds.
+CONTENT_TYPES = {
+    "warcinfo": "application/warc-fields",
+    "request": "application/http; msgtype=request",
+    "response": "application/http; msgtype=response",
+    "revisit": "application/http; msgtype=response",
+    "metadata": "application/warc-fields",
+}
+GZIP_LEVEL = 1
+
+
+def record(kind: str, record_id: str, headers: Mapping[str, str], block: bytes) -> bytes:
     """One record as a gzip member of its own, so that a reader can start at any record."""
-    return gzip.compress(message("WARC/1.1", headers, block) + b"\r\n\r\n", level, mtime=0)
+    own = {"WARC-Type": kind, "WARC-Record-ID": record_id, "Content-Type": CONTENT_TYPES[kind]}
+    whole = head("WARC/1.1", {**own, **headers}, len(block)) + block + b"\r\n\r\n"
+    return gzip.compress(whole, GZIP_LEVEL, mtime=0)
 
 
-def message(first_line: str, headers: Mapping[str, str], body: bytes) -> bytes:
-    lines = [first_line, *map(": ".join, headers.items()), f"Content-Length: {len(body)}", "", ""]
-    return "\r\n".join(lines).encode() + body
+def head(first_line: str, headers: Mapping[str, str], length: int) -> bytes:
+    """What precedes a body of `length` bytes, in a record or in an HTTP message."""
+    lines = [first_line, *map(": ".join, headers.items()), f"Content-Length: {length}", "", ""]
+    return "\r\n".join(lines).encode()
 
 
 def header_uri(url: str | None) -> str:
