@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenhouse import scratch
 from listenhouse.functions.times import HOUR, micros, ticks
 from listenhouse.operators.joins import in_ordered_parts, lookup
 
@@ -27,7 +28,7 @@ def with_next(listens: DataFrame, subject: str, within: timedelta = SESSION_GAP)
     are ordered by `subject`. Each stretch also gets a copy of the opening listens of the one
     after it, which is all it needs to know about its neighbour.
     """
-    stretch = 4 * within
+    listens, stretch = scratch.reusable(listens, "listens"), 4 * within
     time = F.col("played_at")
     own, earlier = ticks(time, stretch), ticks(time - F.lit(within), stretch)
     stretches = F.when(own == earlier, F.array(own)).otherwise(F.array(own, earlier))
@@ -162,6 +163,7 @@ def value_runs(observations: DataFrame, key: str, time: str, value: str) -> Data
     together per key.
     """
     hourly = Window.partitionBy(key, "_hour").orderBy(time)
+    observations = scratch.reusable(observations, "observations")
     by_hour = observations.withColumn("_hour", ticks(F.col(time), HOUR))
     hourly_runs = (
         in_ordered_parts(by_hour, [key, "_hour"], [time])
