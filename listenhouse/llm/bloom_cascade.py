@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from listenhouse import scratch
 
-# Room for about twenty million listed keys.
-MOST_BYTES = 64 << 20
+# A cascade may take this much, of which a list of `MOST_KEYS` fills less than half.
+MOST_BYTES = 16 << 20
+MOST_KEYS = 2_000_000
 # A level lets through one other key in two to this power. Each level costs a few jobs, so the
 # rate is lower than that of the smallest possible cascade.
 HASHES = 8

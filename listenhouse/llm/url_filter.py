@@ -1,18 +1,25 @@
 """Allowing and blocking pages by their address, without joining them to the rules."""
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenhouse.llm.bloom_cascade import HASHES, Cascade
+from listenhouse import scratch
+from listenhouse.llm.bloom_cascade import HASHES, MOST_KEYS, Cascade
 
 ALLOW, BLOCK = "allow", "block"
+RULE = "struct<length: int, verdict: string, host: string, path: string>"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, hashes: int = HASHES
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    hashes: int = HASHES,
+    rules_per_pass: int = MOST_KEYS,
 ) -> DataFrame:
     """For every row (`page_id`, `url`) its `page_id`, `host`, `path`, `rule` and `verdict`.
 
@@ -22,7 +29,8 @@ def judge_urls(
 
     Each page names the few rules that would fit it. Those of all pages are the universe of a Bloom
     filter cascade, which then says exactly which of them exist. Pages are not shuffled, so a host
-    with most of them costs nothing extra.
+    with most of them costs nothing extra. More than `rules_per_pass` rules are applied in several
+    passes, so that a cascade stays small enough to send to every task.
 
     A url that is null or has no `://` has an empty host and path, which no rule fits. A rule with
     a null path fits all paths, one without a host is passed over, and an unknown verdict is an
@@ -36,7 +44,8 @@ def judge_urls(
     )
     # However many rules there are, they come in few shapes.
     labels = F.size(F.split("host", r"\."))
-    shapes = rules.select(labels, F.length("path"), "verdict").distinct().collect()
+    counted = rules.groupBy(labels, F.length("path"), "verdict").count().collect()
+    shapes = [row[:3] for row in counted]
     if unknown := {default, *(verdict for *_, verdict in shapes)} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict must be {ALLOW} or {BLOCK}, not {unknown.pop()}")
 
@@ -51,19 +60,36 @@ def judge_urls(
             _key(F.substring_index("host", ".", -last), F.left("path", F.lit(size)), F.lit(verdict))
             for last, size, verdict in shapes
         )
-    ).cast("array<struct<length: int, verdict: string, host: string, path: string>>")
-    cascade = Cascade.build(
-        rules.select(_key(*map(F.col, ("host", "path", "verdict"))).alias("key")),
-        located.select(F.explode(fitting).alias("key")),
-        hashes,
-    )
-    return located.withColumn("best", F.array_max(F.filter(fitting, cascade.holds))).select(
+    ).cast(f"array<{RULE}>")
+    listed = rules.select(_key(*map(F.col, ("host", "path", "verdict"))).alias("key"))
+    passes = math.ceil(sum(row[3] for row in counted) / rules_per_pass)
+
+    judged = located.withColumn("best", F.lit(None).cast(RULE))
+    for number in range(passes):
+        judged = scratch.materialize(judged, "judged-urls") if number else judged
+        judged = _apply_share(judged, fitting, listed, number, passes, hashes)
+    return judged.select(
         *located.columns,
         F.concat("best.host", "best.path").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )
 
 
+def _apply_share(
+    judged: DataFrame, fitting: Column, listed: DataFrame, number: int, shares: int, hashes: int
+) -> DataFrame:
+    """Raise `best` to any `fitting` rule that is `listed` and hashes into this share."""
+
+    def is_in_share(key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(shares)) == number
+
+    fitting = F.filter(fitting, is_in_share)
+    universe = judged.select(F.explode(fitting).alias("key"))
+    cascade = Cascade.build(listed.where(is_in_share(F.col("key"))), universe, hashes)
+    best = F.array_max(F.filter(fitting, cascade.holds))
+    return judged.withColumn("best", F.greatest("best", best))
+
+
 def _key(host: Column, path: Column, verdict: Column) -> Column:
     """A rule as one value. The greater of two is the one that decides."""
     length = F.length(host) + F.length(path)

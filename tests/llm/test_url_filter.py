@@ -63,7 +63,8 @@ def test_odd_addresses(spark):
     assert not re.search("Join|Exchange|Python", plan_of(result))
 
 
-def test_many_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("options", [{"hashes": 2}, {"rules_per_pass": 60}])
+def test_many_rules_equal_brute_force(spark, options):
     chance = random.Random(0)
 
     def place(most):
@@ -73,7 +74,7 @@ def test_many_rules_equal_brute_force(spark):
     rules = [(*place(3), chance.choice(["allow", "block"])) for _ in range(150)]
     places = [place(4) for _ in range(1500)]
     found = judged(
-        spark, [(n, f"http://{h}{p}") for n, (h, p) in enumerate(places)], rules, hashes=2
+        spark, [(n, f"http://{h}{p}") for n, (h, p) in enumerate(places)], rules, **options
     )
     for (host, path), (*_, rule, verdict) in zip(places, rows_of(found), strict=True):
         fitting = [
