@@ -72,7 +72,7 @@ def signatures(bags: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def _first_points(items: Weighted, horizons: np.ndarray) -> list[np.ndarray]:
-    """The bag, the seed and the time of the first point of each unit of weight that has one in time.
+    """The bag, seed and time of each unit of weight's first point, if within the horizon.
 
     The weights (0, 1], (1, 2], (2, 4] and so on each have one process at the rate of their width.
     Halving a process hands its first point to one half, and starts the other half from there.
@@ -104,7 +104,8 @@ def _draw_points(
     size, drawn = earliest.shape[1], 0
     while bag.size:
         count = min(max(POINTS_PER_STEP // bag.size, 1), size)
-        draws = mix(seed + np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)[:, None] * GOLDEN)
+        numbers = np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)
+        draws = mix(seed + numbers[:, None] * GOLDEN)
         times = np.vstack([time, _exponential(draws)])
         for step in range(count):
             times[step + 1] += times[step]
@@ -122,16 +123,16 @@ def _exponential(draws: np.ndarray) -> np.ndarray:
     return -np.log(((draws >> 32).view(np.int64) + 0.5) * 2.0**-32)
 
 
-def similarity(one: np.ndarray, other: np.ndarray) -> float:
-    """The weighted Jaccard similarity of two bags: shared copies over copies in either."""
-    shared = len(np.intersect1d(_as_set(one), _as_set(other), assume_unique=True))
-    return shared / (len(one) + len(other) - shared)
+def compare(one: np.ndarray, other: np.ndarray) -> tuple[float, np.ndarray]:
+    """The weighted Jaccard similarity of two bags, and what of the first's set the other lacks."""
+    apart = np.setdiff1d(as_set(one), as_set(other), assume_unique=True)
+    return (len(one) - len(apart)) / (len(other) + len(apart)), apart
 
 
 def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each bag on the left, its `similarity` to every bag on the right."""
+    """For each bag on the left, its weighted Jaccard similarity to every bag on the right."""
     sizes = np.array([len(bag) for bag in right])
-    elements = np.concatenate([_as_set(bag) for bag in right])
+    elements = np.concatenate([as_set(bag) for bag in right])
     by_element = elements.argsort()
     holders = np.repeat(np.arange(len(right)), sizes)[by_element]
     firsts, counts = runs(elements[by_element])
@@ -141,7 +142,7 @@ def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[np
         places = elements.searchsorted(bag) % len(elements)
         return places[elements[places] == bag]
 
-    found = [known(_as_set(bag)) for bag in left]
+    found = [known(as_set(bag)) for bag in left]
     pairs = counts * np.bincount(np.concatenate(found), minlength=len(elements))
     is_dense = pairs >= DENSE_SHARE * len(left) * len(right)
     dense, column_of = np.flatnonzero(is_dense), np.cumsum(is_dense) - 1
@@ -169,6 +170,6 @@ def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[np
         yield shared / (len(bag) + sizes - shared)
 
 
-def _as_set(bag: np.ndarray) -> np.ndarray:
+def as_set(bag: np.ndarray) -> np.ndarray:
     """A sorted bag with its copies numbered, so that sets overlap as the bags do."""
     return bag + ranges(0, runs(bag)[1]).view(np.uint64)

@@ -1,13 +1,15 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of word shingles.
 
 A document is reduced to its *bag* of shingles, and equal bags are handled once. Bags that agree
-in a band of their BagMinHash signatures share a *bucket*. Every pair in a bucket is then either
-connected already or compared exactly, in two steps that never list a bucket's pairs:
+in a band of their BagMinHash signatures share a *bucket*. Every pair in a bucket is then connected
+already, provably unlike or compared exactly, in three steps that never list a bucket's pairs:
 
 1. Each bag is compared with its *hub*, the most central bag that it shares a bucket with. This
    settles the bulk of any group of copies with one comparison each.
-2. A hub's settled bags form one *party* and its other bags another. A bag is compared with each
-   party that it meets in a bucket, in blocks of bounded size, unless it is settled in that party.
+2. A bag with too many shingles that no other has can reach the threshold with none. This clears
+   the buckets that fill up because of a common passage.
+3. Of those left, a hub's settled bags form one *party* and its others another. A bag is compared
+   with each party that it meets in a bucket, in blocks of bounded size, unless it is settled there.
 """
 
 from collections.abc import Iterator
@@ -72,7 +74,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     members = scratch.materialize(_bucket_members(signed), "bucket-members")
     candidates = scratch.materialize(_with_texts(_hubs(members), signed, texts), "candidates")
     checked = scratch.materialize(_compare_with_hubs(candidates, likeness), "checked")
-    cells = scratch.materialize(_cells(members, checked, likeness), "cells")
+    seats = scratch.materialize(_within_reach(members, checked, likeness), "seats")
+    cells = scratch.materialize(_cells(seats, likeness), "cells")
 
     links = checked.where("settled").select("bag", "hub").toDF("one", "other")
     links = links.union(_compare_cells(cells, candidates, likeness))
@@ -146,35 +149,58 @@ def _with_texts(hubs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFra
 
 
 def _compare_with_hubs(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """`bag`, `hub`, the bag's `shingles`, and whether it is `settled` by a link to the hub."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            own = bagminhash.shingle_bags(batch["text"], likeness.shingle_words)
-            central = bagminhash.shingle_bags(batch["hub_text"], likeness.shingle_words)
-            found = [(len(bag), bagminhash.similarity(bag, hub)) for bag, hub in zip(own, central)]
-            yield pa.record_batch(
-                {
-                    "bag": batch["bag"],
-                    "hub": batch["hub"],
-                    "shingles": [shingles for shingles, _ in found],
-                    "settled": [similarity >= likeness.threshold for _, similarity in found],
-                }
-            )
+    """Add each bag's number of `shingles` and whether it is `settled` by a link to its hub.
+
+    The shingles `apart` are all those of a hub, and of another bag those that its hub lacks.
+    """
+
+    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        own = bagminhash.shingle_bags(rows["text"], likeness.shingle_words)
+        central = bagminhash.shingle_bags(rows["hub_text"], likeness.shingle_words)
+        found = {"shingles": [], "settled": [], "apart": []}
+        for bag, hub, is_hub in zip(own, central, rows["is_hub"].to_pylist()):
+            similarity, apart = bagminhash.compare(bag, hub)
+            found["shingles"].append(len(bag))
+            found["settled"].append(similarity >= likeness.threshold)
+            found["apart"].append((bagminhash.as_set(bag) if is_hub else apart).view(np.int64))
+        return pa.record_batch({name: rows[name] for name in ("bag", "hub", "is_hub")} | found)
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (compare(batch[part]) for batch in batches for part in slices(batch["text"]))
 
     hub_texts = candidates.where("is_hub").select("bag", "text").toDF("hub", "hub_text")
-    return lookup(candidates.drop("is_hub"), hub_texts, ["hub"], "inner").mapInArrow(
-        compare, "bag bigint, hub bigint, shingles bigint, settled boolean"
+    return lookup(candidates, hub_texts, ["hub"], "inner").mapInArrow(
+        compare_all,
+        "bag long, hub long, is_hub boolean, shingles long, settled boolean, apart array<long>",
+    )
+
+
+def _within_reach(members: DataFrame, checked: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that share enough shingles with anyone to match their bucket's smallest bag."""
+    private = (
+        checked.select("bag", "is_hub", F.explode("apart").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.expr("count(*) = 1 AND count(is_hub) = 0 AS is_private"), F.min("bag").alias("bag"))
+        .where("is_private")
+        .groupBy("bag")
+        .agg(F.count("*").alias("private"))
     )
+    bags = checked.drop("is_hub", "apart").join(private, "bag", "left")
+    seats = scratch.materialize(members.drop("size").join(bags, "bag"), "members")
+    smallest = seats.groupBy("bucket").agg(F.min("shingles").alias("smallest"))
+    shared = F.col("shingles") - F.zeroifnull("private")
+    at_best = shared / (F.zeroifnull("private") + F.greatest("smallest", shared))
+    return lookup(seats, smallest, ["bucket"]).where(at_best >= likeness.threshold)
 
 
-def _cells(members: DataFrame, checked: DataFrame, likeness: Likeness) -> DataFrame:
+def _cells(seats: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of blocks still to compare: each `cell` with its bags `on_left` and `on_right`."""
     load = F.sum(F.greatest("shingles", F.lit(LEAST_SHINGLES))) / likeness.block_shingles
-    blocks = checked.groupBy("hub", "settled").agg(F.ceil(load).alias("blocks"))
-    parties = lookup(checked, blocks, ["hub", "settled"], "inner")
-    parties = parties.select("bag", F.struct("hub", "settled", "blocks").alias("party"))
-    seats = scratch.materialize(members.drop("size").join(parties, "bag"), "seats")
+    bags = seats.select("bag", "hub", "settled", "shingles").distinct()
+    blocks = bags.groupBy("hub", "settled").agg(F.ceil(load).alias("blocks"))
+    seats = lookup(seats, blocks, ["hub", "settled"], "inner")
+    seats = seats.select("bucket", "bag", F.struct("hub", "settled", "blocks").alias("party"))
+    seats = scratch.materialize(seats, "parties")
 
     present = seats.select("bucket", F.col("party").alias("met")).distinct()
     meetings = (
