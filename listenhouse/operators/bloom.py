@@ -54,6 +54,11 @@ def screen(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("maybe_held", F.lit(True))
 
 
+def near(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` that pass the `screen`: all whose key is `wanted`, and usually few others."""
+    return screen(rows, wanted, key).where("maybe_held").drop("maybe_held")
+
+
 def _hashed(rows: DataFrame, key: Sequence[str], words: int) -> DataFrame:
     first = F.xxhash64(*key)
     return rows.withColumns({"word": F.pmod(first, F.lit(words)), "_picks": F.hash(first)})

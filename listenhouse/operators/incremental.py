@@ -52,4 +52,4 @@ def rows_near(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     wanted = batch.select(*key)
     if is_small(stored) or estimated_bytes(wanted) >= estimated_bytes(stored.select(*key)):
         return stored
-    return bloom.screen(stored, wanted, key).where("maybe_held").drop("maybe_held")
+    return bloom.near(stored, wanted, key)
