@@ -38,10 +38,10 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
-def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Consecutive slices of whole texts, each of about `SLICE_BYTES` or one longer text."""
+def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive slices of whole texts, each of about `size` bytes or one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    starts, _ = runs(np.cumsum(sizes + 1) // SLICE_BYTES)
+    starts, _ = runs(np.cumsum(sizes + 1) // size)
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
 
 

@@ -3,16 +3,19 @@
 import hashlib
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from listenhouse import scratch
 from listenhouse.llm.arrays import slices
@@ -20,9 +23,13 @@ from listenhouse.llm.documents import document_key, in_steps
 from listenhouse.operators.joins import lookup
 from listenhouse.sources.files import Folder
 
+Encoder = Callable[[list[str]], list[Sized]]
+
 # The library that reads each kind of vocabulary file.
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 CACHE_SCHEMA = "digest binary, n_tokens bigint"
+# Within this much text, a byte-level tokenizer encodes each distinct word only once.
+WORDS_SHARED_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -46,19 +53,18 @@ class Vocabulary:
         release = f"{self.library} {version(self.library)}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[list[str]], list[int]]:
+    def counter(self) -> Callable[[pa.Array], np.ndarray]:
         """A function that counts the tokens of whole texts, with no special tokens added."""
         if self.library == "sentencepiece":
             processor = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
+            return partial(_count, partial(processor.encode, num_threads=1))
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [
-            len(ids) for ids in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return partial(_count_by_word if _splits_into_words(tokenizer) else _count, encode)
 
 
 class CountCache:
@@ -122,13 +128,44 @@ def count_tokens(
     )
 
 
+def _count(encode: Encoder, texts: pa.Array) -> np.ndarray:
+    counts = (len(ids) for part in slices(texts) for ids in encode(texts[part].to_pylist()))
+    return np.fromiter(counts, np.int64)
+
+
+def _count_by_word(encode: Encoder, texts: pa.Array) -> np.ndarray:
+    """`_count`, with the texts cut wherever white space follows a visible ASCII character."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+    is_cut, before, after = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    is_cut[1:-1] = (before > 0x20) & (before < 0x7F) & ((after == 0x20) | (after == 0x0A))
+    is_cut[ends] = True
+    cuts = is_cut.nonzero()[0]
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    words = words.dictionary_encode()
+    counts = _count(encode, words.dictionary)[words.indices.to_numpy()]
+    return np.diff(np.append(0, counts.cumsum())[cuts.searchsorted(ends)])
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer itself splits at every cut of `_count_by_word`."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+    )
+
+
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = None
         for batch in batches:
             count = count or vocabulary.counter()
-            for part in slices(batch["text"]):
-                counts = count(batch["text"][part].to_pylist())
+            for part in slices(batch["text"], WORDS_SHARED_BYTES):
+                counts = count(batch["text"][part])
                 yield pa.record_batch({"digest": batch["digest"][part], "n_tokens": counts})
 
     return texts.mapInArrow(count_all, CACHE_SCHEMA)

@@ -1,8 +1,12 @@
 import os
 from collections import Counter
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -16,11 +20,29 @@ TEXTS = [None, "", "  two\n\n lines ", "a<|endoftext|>b <s>", "e\u0301 é 🙂 
 ROWS = [*enumerate(TEXTS), *[(9, "copied text")] * 2, (10, "copied text"), (None, "no id")]
 
 
-def by_the_library(name, text):
+@cache
+def library(name):
     path = str(Path(os.environ["TOKENIZER_DIR"], name))
-    if name == PIECES:
-        return len(SentencePieceProcessor(model_file=path).encode(text))
-    return len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    return SentencePieceProcessor(model_file=path) if name == PIECES else Tokenizer.from_file(path)
+
+
+def by_the_library(name, text):
+    return len(
+        library(name).encode(text, **{} if name == PIECES else {"add_special_tokens": False})
+    )
+
+
+@pytest.mark.parametrize("name", [BYTES, "word_bpe_49k.json"])
+def test_no_mix_of_spaces_and_special_strings_changes_a_count(name):
+    count = Vocabulary.read(name).counter()
+    parts = [*"  \n\n\t\r\x1c\x85\xa0\u3000a1.é'", "'s", "the", "<|endoftext|>"]
+
+    @settings(deadline=None, database=None, max_examples=300)
+    @given(st.lists(st.lists(st.sampled_from(parts)).map("".join), min_size=1))
+    def check(texts):
+        assert count(pa.array(texts)).tolist() == [by_the_library(name, text) for text in texts]
+
+    check()
 
 
 @pytest.mark.parametrize("name", [BYTES, PIECES])
