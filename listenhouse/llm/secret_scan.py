@@ -14,11 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from listenhouse.llm.guesses import Guesser
 
-# The kinds that are secrets by their form: each with its pattern, whose group is the secret, and
-# the secret's least length.
+# The kinds that are secrets by their form: each with its pattern, whose group is the value, and
+# the value's least length.
 FIXED_KINDS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -45,13 +46,13 @@ CONTEXTS = (
 # Code and templates name a credential this way without giving it away, and prose goes on so.
 INDIRECT = re.compile(r"\$\{.*|\$[A-Z_]+|\{.*|<.*>|\[.*\]|%\(.*|[\w.]+[(\[].*")
 PLAIN_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]*[.!?:)]*")
-SECRETS = "array<struct<kind: string, start: int, end: int, bits: double, shape: array<string>>>"
-ARROW_SECRETS = pa.list_(
+SECRETS = pa.list_(
     pa.struct(
         {
             "kind": pa.string(),
             "start": pa.int32(),
             "end": pa.int32(),
+            "value_start": pa.int32(),
             "bits": pa.float64(),
             "shape": pa.list_(pa.string()),
         }
@@ -60,11 +61,15 @@ ARROW_SECRETS = pa.list_(
 
 
 class Secret(NamedTuple):
-    """A span in code points, its guess cost, and the kinds of segment that make it up."""
+    """A span in code points, with the guess cost of its value and the kinds of segment in that.
+
+    The value is the whole span, except that an assignment's span begins with its label.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     bits: float
     shape: list[str]
 
@@ -79,12 +84,12 @@ class Scanner:
     def secrets(self, text: str) -> list[Secret]:
         """The secrets of one text, by start and then in the order of `KINDS`."""
         fixed = [
-            self._priced(kind, text, *found.span(1))
+            self._priced(kind, text, *found.span(1))._replace(start=found.start())
             for kind, (pattern, shortest) in FIXED_KINDS.items()
             for found in re.finditer(pattern, text, re.ASCII)
             if len(found[1]) >= shortest
         ]
-        fresh = set(_credential_places(text)) - {(secret.start, secret.end) for secret in fixed}
+        fresh = set(_credential_places(text)) - {(one.value_start, one.end) for one in fixed}
         priced = (self._priced(GUESSED_KIND, text, *span) for span in fresh)
         found = [*fixed, *(secret for secret in priced if secret.bits >= self.least_bits)]
         return sorted(found, key=lambda one: (one.start, KINDS.index(one.kind), one.end))
@@ -101,7 +106,7 @@ class Scanner:
             bits, segments = self.guesser.cheapest(text[at : min(at + PRICED_AT_ONCE, end)])
             total += bits
             shape += [segment.kind for segment in segments]
-        return Secret(kind, start, end, total, shape)
+        return Secret(kind, start, end, start, total, shape)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
@@ -112,16 +117,16 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     ignored, and an empty table gives no rows.
     """
 
-    @F.arrow_udf(SECRETS)
+    @F.arrow_udf(from_arrow_type(SECRETS))
     def secrets(texts: pa.Array) -> pa.Array:
         found = scanner.scan(texts)
-        return pa.array([found.get(row, []) for row in range(len(texts))], ARROW_SECRETS)
+        return pa.array([found.get(row, []) for row in range(len(texts))], SECRETS)
 
     return docs.select("doc_id", secrets(F.make_valid_utf8("text")).alias("secrets"))
 
 
 def redacted(text: Column | str, mark: str = "[SECRET]", scanner: Scanner = Scanner()) -> Column:
-    """The text with `mark` in place of each secret, or run of overlapping ones. Null stays null."""
+    """The text with `mark` in place of each secret value, overlaps as one. Null stays null."""
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
@@ -144,8 +149,8 @@ def _credential_places(text: str) -> Iterator[tuple[int, int]]:
 
 def _between(text: str, secrets: list[Secret]) -> Iterator[str]:
     position = 0
-    for secret in secrets:
-        if secret.start > position or position == 0:
-            yield text[position : secret.start]
-        position = max(position, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start > position or position == 0:
+            yield text[position:start]
+        position = max(position, end)
     yield text[position:]

@@ -92,7 +92,7 @@ def test_secrets(spark, folder):
     found = rows_of(queries.scan_document_secrets(spark, folder))
     for row, (doc_id, text) in zip(found, read(folder, "documents", "doc_id", "text"), strict=True):
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(FIXED_SECRETS)
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[group]) >= least

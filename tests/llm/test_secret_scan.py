@@ -19,7 +19,7 @@ PARTS = [
 
 
 def found(text):
-    return [(secret.kind, text[secret.start : secret.end]) for secret in Scanner().secrets(text)]
+    return [(one.kind, text[one.value_start : one.end]) for one in Scanner().secrets(text)]
 
 
 @pytest.mark.parametrize(
@@ -80,12 +80,13 @@ def test_what_counts_as_a_secret(text, secrets):
 def test_spans_count_code_points_of_whole_texts(spark):
     long = prose(1, 30_000)
     rows = [(1, f"🙂é {HEX}"), (2, None), (3, ""), (4, f"{long} pwd=k#9v!Qz$2"), (5, long)]
-    rows += [(None, ACCESS), (1, f"🙂é {HEX}"), (6, HEX * 2000)]
+    rows += [(None, ACCESS), (1, f"🙂é {HEX}"), (6, HEX * 2000), (7, "a Token: abcdef")]
     result = find_secrets(documents(spark, rows)).collect()
     assert Counter((row.doc_id, *(tuple(one[:3]) for one in row.secrets)) for row in result) == {
         (1, ("hex", 3, 27)): 2,
         (4, ("password", len(long) + 5, len(long) + 14)): 1,
         (6, ("hex", 0, 48_000)): 1,
+        (7, ("assign", 2, 15)): 1,
         (None, ("access", 0, 25)): 1,
         **dict.fromkeys([(2,), (3,), (5,)], 1),
     }
