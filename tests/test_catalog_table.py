@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from listenhouse import schemas
 from listenhouse.entities import ALBUM, ARTIST, PLAY, STAR, TRACK
 from listenhouse.plans import backfill, maintain, runs, setup
-from listenhouse.plans.load import Policy, load
+from listenhouse.plans.load import load
 from listenhouse.sources.dataset import Dataset
 from listenhouse.sources.table import MissingTable
 from listenhouse.sources.warehouse import open_warehouse
@@ -41,10 +41,10 @@ def test_a_load_never_creates_its_table(spark, core):
     assert core.table_names() == []
 
 
-def test_plays_can_be_compared_within_their_days_without_partitions(spark, core):
+def test_a_large_play_load_needs_no_partitions(spark, core, as_if_large):
     setup.create_tables(core)
     plays = staged(spark, PLAY, [{"play_id": "timed", "played_at": TIME_TEXT}, ("timeless",)])
-    assert [load(PLAY, plays, core, Policy(same_days_only=True)).count for _ in range(2)] == [2, 0]
+    assert [load(PLAY, plays, core).count for _ in range(2)] == [2, 0]
 
 
 def test_a_table_of_another_format_and_column_order_is_appended_to_but_not_replaced(spark, core):
