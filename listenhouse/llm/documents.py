@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
+from listenhouse.operators import bloom
 
 Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
@@ -27,6 +28,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def among(rows: DataFrame, wanted: DataFrame, key: str = "doc") -> DataFrame:
+    """`rows` joined to the written rows `wanted`. Few other rows reach the shuffle."""
+    return bloom.near(rows, wanted, [key]).join(wanted, key)
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The `rows` whose `doc` the written rows `unwanted` lack. Few of them reach the shuffle."""
+    screened = bloom.screen(rows, unwanted, ["doc"])
+    cleared = screened.where("maybe_held").join(unwanted.select("doc"), "doc", "left_anti")
+    return screened.where("NOT maybe_held").unionByName(cleared).drop("maybe_held")
+
+
 def in_steps(
     operator: Callable[Concatenate[DataFrame, Arguments], Result],
 ) -> Callable[Concatenate[DataFrame, Arguments], Result]:

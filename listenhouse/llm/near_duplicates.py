@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from listenhouse import scratch
 from listenhouse.llm import bagminhash
 from listenhouse.llm.arrays import mix, slices
-from listenhouse.llm.documents import document_key, in_steps, keyed
+from listenhouse.llm.documents import among, document_key, in_steps, keyed, without
+from listenhouse.operators import bloom
 from listenhouse.operators.components import connected_components, spanning_links
 from listenhouse.operators.joins import lookup
 
@@ -55,7 +56,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     comes after all others. Words are compared without case or punctuation. A text with fewer
     words than a shingle links only with the same words, one without words only with the same
     characters, and a null text is empty. Repeated rows get the same answer and each count
-    towards the size. An empty table gives no rows.
+    towards the size. Texts of any length are compared whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     return _classes(docs, likeness).select("doc.doc_id", "class_id", "class_size", "kept")
 
@@ -63,13 +65,14 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 @in_steps
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One whole row of each of the `near_duplicate_classes`, once even if that row is repeated."""
-    kept = _classes(docs, likeness).where("kept").select("doc")
-    kept = scratch.materialize(kept, "kept")
-    return keyed(docs).join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    grouped = _classes(docs, likeness).where("class_size > 1").select("doc", "kept").distinct()
+    grouped = scratch.materialize(grouped, "grouped")
+    firsts = among(keyed(docs), grouped.where("kept").drop("kept")).dropDuplicates(["doc"])
+    return without(keyed(docs), grouped).unionByName(firsts).select("row.*")
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = docs.select(document_key(), "text")
+    texts = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
     signed = scratch.materialize(_sign(texts, likeness), "signatures")
     members = scratch.materialize(_bucket_members(signed), "bucket-members")
     candidates = scratch.materialize(_with_texts(_hubs(members), signed, texts), "candidates")
@@ -125,7 +128,9 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     bags = signed.select("bag", "buckets").distinct()
     members = bags.select("bag", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return lookup(members, scratch.materialize(shared, "buckets"), ["bucket"], "inner")
+    shared = scratch.materialize(shared, "buckets")
+    near = scratch.materialize(bloom.near(members, shared, ["bucket"]), "near-members")
+    return lookup(near, shared, ["bucket"], "inner")
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def _with_texts(hubs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFra
     examples = signed.groupBy("bag").agg(F.min("doc").alias("doc"))
     chosen = hubs.select(F.col("hub").alias("bag"), F.lit(True).alias("is_hub")).distinct()
     wanted = hubs.join(examples, "bag").join(chosen, "bag", "left")
-    return texts.join(wanted, "doc").dropDuplicates(["doc"]).drop("doc")
+    return among(texts, scratch.materialize(wanted, "wanted")).dropDuplicates(["doc"]).drop("doc")
 
 
 def _compare_with_hubs(candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -232,8 +237,7 @@ def _compare_cells(cells: DataFrame, candidates: DataFrame, likeness: Likeness)
         return pa.table([side["bag"].take(end) for side, end in zip(sides, ends)], ["one", "other"])
 
     return (
-        candidates.select("bag", "text")
-        .join(cells, "bag")
+        among(candidates.select("bag", "text"), cells, "bag")
         .groupBy("cell")
         .applyInArrow(compare, "one bigint, other bigint")
     )
