@@ -19,7 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from listenhouse import scratch
 from listenhouse.llm.arrays import slices
-from listenhouse.llm.documents import document_key, in_steps
+from listenhouse.llm.documents import among, document_key, in_steps, without
+from listenhouse.operators.incremental import rows_near
 from listenhouse.operators.joins import lookup
 from listenhouse.sources.files import Folder
 
@@ -102,24 +103,28 @@ def count_tokens(
     What is digested and counted is the text after `normalise`, with null as empty. The default
     only replaces broken UTF-8, so the counts are those of the texts as they stand. Each distinct
     text that the cache lacks is encoded once, whole, and its count is appended. Repeated rows and
-    null ids come back as they are, and an empty table gives no rows.
+    null ids come back as they are, other columns are ignored, and an empty table gives no rows.
     """
     cache = CountCache(docs.sparkSession, cache_path, vocabulary)
     texts = docs.select(document_key(), normalise(F.coalesce("text", F.lit(""))).alias("text"))
-    digests = texts.select(
-        "doc",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.octet_length("text").cast("bigint").alias("n_bytes"),
-    )
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = texts.select("doc", digest, F.octet_length("text").cast("bigint").alias("n_bytes"))
     digests = scratch.materialize(digests, "digests")
-    stored = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    stored = rows_near(digests, cache.read(), ["digest"])
+    stored = stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     distinct = digests.groupBy("digest").agg(F.min("doc").alias("doc"))
     distinct = scratch.materialize(distinct.join(stored, "digest", "left"), "distinct-texts")
 
     counts = distinct.drop("doc").dropna().withColumn("was_cached", F.lit(True))
-    misses = scratch.materialize(distinct.where("n_tokens IS NULL").drop("n_tokens"), "misses")
-    if not misses.isEmpty():
-        fresh = _encode(texts.join(misses, "doc").select("digest", "text"), vocabulary)
+    misses = distinct.where("n_tokens IS NULL").select("doc")
+    if missing := misses.count():
+        # The texts are picked out by whichever are fewer, the misses or the others.
+        if 2 * missing < digests.count():
+            texts = among(texts, misses)
+        else:
+            others = digests.select("doc").distinct().join(misses, "doc", "left_anti")
+            texts = without(texts, scratch.materialize(others, "known-texts"))
+        fresh = _encode(texts.select(digest, "text"), vocabulary)
         fresh = scratch.materialize(fresh.distinct(), "fresh-counts")
         cache.append(fresh)
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
