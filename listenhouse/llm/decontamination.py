@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
-from listenhouse.llm.documents import document_key, in_steps, keyed
+from listenhouse.llm.documents import document_key, in_steps, keyed, without
 from listenhouse.operators import bloom
 from listenhouse.operators.joins import lookup
 
@@ -66,7 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     Returns `doc_id`, `item_id`, the `item_tokens`, how many of them are `matched_tokens`, and
     whether the item is `reparameterised` there. Case and punctuation are ignored. Null and empty
     texts match nothing, a null id is an id like any other, and repeated rows on either side are
-    reported once. An empty table on either side gives no rows.
+    reported once. Texts of any length are searched whole, other columns are ignored, and an empty
+    table on either side gives no rows.
     """
     leaks = _leaks(docs, benchmark, evidence)
     return leaks.select("doc.doc_id", *leaks.drop("doc").columns)
@@ -101,8 +102,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The whole rows, repeats included, in which `find_leaks` finds nothing."""
-    leaking = _leaks(docs, benchmark, evidence).select("doc")
-    return keyed(docs).join(leaking.distinct(), "doc", "left_anti").select("row.*")
+    return without(keyed(docs), _leaks(docs, benchmark, evidence)).select("row.*")
 
 
 def canonical(texts: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from listenhouse.llm import decontamination
 from tests.builders import frame
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, prose, with_clashes
 
 # The questions are made up for these tests.
@@ -89,6 +92,18 @@ def test_clean_rows_stay_whole_even_beside_a_leak_with_their_id(spark):
     ]
 
 
+def test_no_step_runs_python_or_pairs_up_all_rows(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    kept = decontamination.drop_contaminated(documents(spark, [(1, PLAIN)]), benchmark(spark))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join([*plans, plan_of(kept)]))
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, PLAIN)], [])])
 def test_an_empty_table_on_either_side(spark, rows, items):
     flags = decontamination.flag_contaminated(documents(spark, rows), benchmark(spark, items))
