@@ -7,6 +7,7 @@ it fills the slots consistently. All of it runs in Spark's own functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -175,7 +176,7 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     items = benchmark.select("item_id", "text").distinct()
     items = items.withColumn("text_hash", F.xxhash64("text"))
     widths = list(range(min(evidence.shortest_item, evidence.window), evidence.window + 1))
-    fixed = F.filter(_in_window("template"), lambda token: ~token.isin(NUMBER, NAME, UNIT))
+    fixed = reduce(F.array_remove, (NUMBER, NAME, UNIT), _in_window("template"))
     return (
         _windows(canonical(items), widths)
         .where(F.col("width") == F.least(F.size("tokens"), F.lit(evidence.window)))

@@ -81,7 +81,8 @@ def _repeated_windows(
         )
         .select("digest", "has_copies", "any.*")
     )
-    pieces = texts.join(distinct, "owner").select(
+    # Other joins than a merge join copy the whole text again for each of its segments.
+    pieces = texts.join(distinct.hint("merge"), "owner").select(
         "anchor",
         "digest",
         "has_copies",

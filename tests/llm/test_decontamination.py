@@ -92,6 +92,12 @@ def test_clean_rows_stay_whole_even_beside_a_leak_with_their_id(spark):
     ]
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    long = prose(1, 20_000)
+    leaks = decontamination.find_leaks(documents(spark, [(1, long)]), benchmark(spark, [(2, long)]))
+    assert rows_of(leaks) == [(1, 2, 20_000, 20_000, False)]
+
+
 def test_no_step_runs_python_or_pairs_up_all_rows(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
