@@ -86,7 +86,7 @@ def in_ordered_parts(
     hot = {} if is_small(rows) else _hot_buckets(rows, key)
     if not hot:
         return rows.withColumn("_part", F.lit(0))
-    is_hot = _bucket(key).isin(list(hot))
+    is_hot = _bucket(rows, key).isin(list(hot))
     parts = rows.where(is_hot).repartitionByRange(sum(hot.values()), *key, *order)
     # The ranges come from a sample, so they are written down for all readers to see the same.
     parts = scratch.materialize(parts.withColumn("_part", F.spark_partition_id() + 1), "parts")
@@ -106,7 +106,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    pieces, bucket = _hot_buckets(rows, key), _bucket(key)
+    pieces, bucket = _hot_buckets(rows, key), _bucket(rows, key)
     if not pieces:
         return F.lit(1)
     by_bucket = F.expr(f"map({', '.join(f'{number}, {n}' for number, n in pieces.items())})")
@@ -115,7 +115,7 @@ def _pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
 
 def _hot_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The buckets of the hot keys, the fullest first, each with the pieces that it needs."""
-    counts = Counter(dict(rows.groupBy(_bucket(key)).count().collect()))
+    counts = Counter(dict(rows.groupBy(_bucket(rows, key)).count().collect()))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = counts.total()
     return {
@@ -125,5 +125,8 @@ def _hot_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _bucket(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The bucket of a key in any frame. Equal numbers hash alike only within one type."""
+    types = dict(rows.dtypes)
+    hashed = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
+    return F.pmod(hashed, F.lit(BUCKETS)).cast("int")

@@ -88,7 +88,7 @@ def test_salt_evens_out_a_key_with_a_third_of_the_rows(spark):
     assert tasks.agg(F.max("count")).first()[0] < 3 * 90_000 / 60
 
 
-def test_rows_with_maps_can_be_salted(spark, as_if_large):
+def test_rows_with_maps_and_a_narrower_key_can_be_salted(spark, as_if_large):
     rows = spark.range(100).select(F.lit(1).alias("id"), F.create_map("id", "id").alias("pairs"))
     assert lookup(rows, spark.range(100), ["id"], "inner").count() == 100
 
