@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
-from listenhouse.sizes import is_small
+from listenhouse.sizes import fits_broadcast, is_small
 
 
 class Split(NamedTuple):
@@ -71,7 +71,7 @@ def split_repeats(rows: DataFrame, key: Sequence[str]) -> Split:
     hashed = F.xxhash64(*key)
     repeats = count_copies(rows.select(hashed.alias("_hash"))).where(F.col("copies") > 1)
     repeats = scratch.materialize(repeats.select("_hash"), "repeats")
-    if not is_small(repeats):
+    if not fits_broadcast(repeats):
         return undecided
     repeats, is_repeat = F.broadcast(repeats), hashed == F.col("_hash")
     return Split(rows.join(repeats, is_repeat, "anti"), rows.join(repeats, is_repeat, "semi"))

@@ -7,7 +7,7 @@ from pyspark.sql.group import GroupedData
 from listenhouse import scratch
 from listenhouse.functions.vectors import hashed_vector, norm, vector_of
 from listenhouse.operators.joins import Salt, lookup, union_all
-from listenhouse.sizes import is_small
+from listenhouse.sizes import fits_broadcast, not_broadcast
 
 # After this many steps the values are written out, so that a lost executor costs few of them.
 STEPS_PER_WRITE = 5
@@ -23,8 +23,8 @@ class Graph:
     """Written edges of `source`, `target` and `weight`, prepared for many steps along them."""
 
     def __init__(self, edges: DataFrame):
-        self._salt = None if is_small(edges) else Salt(edges, ["source"])
-        self._edges = self._salt.spread(edges) if self._salt else F.broadcast(edges)
+        self._salt = None if fits_broadcast(edges) else Salt(edges, ["source"])
+        self._edges = self._salt.spread(not_broadcast(edges)) if self._salt else F.broadcast(edges)
 
     def send(self, values: DataFrame, *apart: str) -> GroupedData:
         """Each edge with the values of its source `node`, grouped by the `node` it leads to.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
-from listenhouse.sizes import is_small
+from listenhouse.sizes import fits_broadcast, is_small, not_broadcast
 
 # Rows are counted in this many buckets of keys, however many keys there are.
 BUCKETS = 8192
@@ -29,14 +29,14 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per key. Null keys match nothing.
 
-    A table within the session's broadcast limit is broadcast. Otherwise the hot keys of `rows`
-    are found and salted. Finding them takes a pass over `rows`; if those are costly, name a
-    cheaper frame with the same keys as `hot_in`.
+    A table that is measured to fit is broadcast. Otherwise the hot keys of `rows` are found and
+    salted. Finding them takes a pass over `rows`; if those are costly, name a cheaper frame with
+    the same keys as `hot_in`.
     """
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
     salt = Salt(rows if hot_in is None else hot_in, key)
-    return salt.spread(rows).join(salt.repeat(table), salt.key, how).drop(salt.name)
+    return salt.spread(rows).join(salt.repeat(not_broadcast(table)), salt.key, how).drop(salt.name)
 
 
 def unmatched(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,18 +1,58 @@
-"""How large a frame is taken to be when there is a choice of plans. None of this runs a job."""
+"""How large a frame is when there is a choice of plans: first by estimate, then by measure."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# What a broadcast table may take in memory, unless the session's own limit is higher.
+MOST_BROADCAST_BYTES = 64 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which starts from the sizes of the files behind `rows`."""
+    """Spark's own estimate, which starts from the sizes of the files behind `rows`. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About what `rows` take in memory: eight bytes a value, and all their text. Runs one job."""
+    size = _size_of("row", rows.schema)
+    return rows.selectExpr("struct(*) AS row").selectExpr(f"sum({size})").collect()[0][0] or 0
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are within the size that the session allows to be broadcast."""
+    """Whether the estimate of `rows` is within the session's broadcast limit."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are small by estimate, and also as measured.
+
+    The estimate alone proves nothing, since a file can be a thousand times smaller than its rows.
+    """
+    bound = max(MOST_BROADCAST_BYTES, broadcast_limit(rows.sparkSession))
+    return is_small(rows) and measured_bytes(rows) <= bound
+
+
+def not_broadcast(rows: DataFrame) -> DataFrame:
+    """`rows` that do not fit, marked so that a low estimate cannot get them broadcast after all."""
+    return rows.hint("merge") if is_small(rows) else rows
+
+
+def _size_of(value: str, kind: DataType) -> str:
+    """The SQL for the bytes of `value`."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + zeroifnull(octet_length({value}))"
+    if isinstance(kind, StructType):
+        names = (f"{value}.`{name.replace('`', '``')}`" for name in kind.names)
+        return " + ".join(["8L", *map(_size_of, names, (field.dataType for field in kind))])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        add = f"(total, element) -> total + {_size_of('element', kind.elementType)}"
+        return f"8L + zeroifnull(aggregate({value}, 0L, {add}))"
+    return "8L"

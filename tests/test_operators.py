@@ -8,6 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listenhouse import sizes
 from listenhouse.operators import bloom
 from listenhouse.operators.dedupe import distinct_rows, split_repeats
 from listenhouse.operators.frequent import frequent_values
@@ -80,6 +81,25 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(spark, either_size, how):
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    named = spark.range(20_000).withColumn("name", F.repeat(F.lit("long "), 1000))
+    named.write.parquet(f"{tmp_path}/names")
+    table, rows = spark.read.parquet(f"{tmp_path}/names"), spark.range(19_990, 3_000_000)
+    assert sizes.is_small(table)
+    found = lookup(rows, table, ["id"], "inner")
+    assert "Broadcast" not in plan_of(found)
+    assert found.count() == 10
+    assert "Broadcast" in plan_of(lookup(rows, table.where("id < 100"), ["id"]))
+
+
+def test_nested_and_null_values_are_measured(spark):
+    columns = "`a.b` string, lists array<array<binary>>, pairs map<string, struct<x: int>>"
+    empty, full = (None, None, None), ("é" * 500, [[b"x" * 2000, None], None], {"k" * 4000: (1,)})
+    assert sizes.measured_bytes(spark.createDataFrame([], columns)) == 0
+    assert sizes.measured_bytes(spark.createDataFrame([empty] * 2, columns)) == 64
+    assert 7000 < sizes.measured_bytes(spark.createDataFrame([full], columns)) < 7200
+
+
 def test_salt_evens_out_a_key_with_a_third_of_the_rows(spark):
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
