@@ -104,7 +104,7 @@ def decode_responses(responses: DataFrame, fields: Iterable[str] = ()) -> DataFr
 def check_columns(spark: SparkSession, paths: list[str], declared: StructType) -> None:
     """Raise `SchemaMismatch` unless every file under `paths` has just the `declared` columns."""
     if paths and estimated_bytes(spark.read.schema(declared).parquet(*paths)):
-        found = set(read_uniform(spark, *paths).columns) - LANDING_COLUMNS
+        found = set(read_uniform(spark, *paths).columns) - (LANDING_COLUMNS - set(declared.names))
         schemas.require_columns(found, declared.names, ", ".join(paths))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from listenhouse import schemas
 from listenhouse.sizes import estimated_bytes
+from listenhouse.sources import landing
 from listenhouse.sources.folder_table import FolderTable
 from listenhouse.sources.warehouse import Warehouse
 from listenhouse.streaming.feeds import Feed
@@ -61,8 +62,12 @@ class RunningTable:
         return self.read()
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start following the feed, creating the table if need be."""
+        """Start following the feed, creating the table if need be.
+
+        Raises `SchemaMismatch` if a file that has landed so far lacks a column or has another.
+        """
         spark = self.table.spark
+        landing.check_columns(spark, [str(feed.path)], self._tally.landed)
         rows = self._tally.partial(feed.read(spark, self._tally.landed))
         self.table.create(self._tally.combine(schemas.no_rows(spark, rows.schema)).schema)
         # Batch numbers mean something only to their checkpoint, so it lives with the table.

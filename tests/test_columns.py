@@ -10,8 +10,10 @@ from listenhouse.plans.load import load_path
 from listenhouse.queries import QUERIES
 from listenhouse.schemas import SchemaMismatch
 from listenhouse.sources.dataset import Dataset
+from listenhouse.streaming import tallies
 from listenhouse.streaming.feeds import Feed
 from listenhouse.streaming.loads import stream_loads
+from listenhouse.streaming.running import RunningTable
 from tests.builders import DAY, TABLES, item, lookup, page, write_dataset, write_file
 
 
@@ -79,3 +81,14 @@ def test_a_stream_stops_at_pages_without_a_declared_column(warehouse, tmp_path):
     with pytest.raises(StreamingQueryException, match="missing column 'items'"):
         stream_loads(Feed(tmp_path / "pages"), "unused", warehouse, [PLAY])
     assert warehouse.table(PLAY.table).folders() == []
+
+
+@pytest.mark.parametrize(
+    ("tally", "column"), [(tallies.LATEST_FEATURES, "energy"), (tallies.RESPONSE_HEALTH, "body")]
+)
+def test_a_running_table_does_not_start_on_a_short_file(warehouse, tmp_path, tally, column):
+    row = {tally.landed.names[0]: 1}
+    write_file(tmp_path / "landed" / "1", tally.landed, [row])
+    write_file(tmp_path / "landed" / "2", without(tally.landed, column), [row])
+    with pytest.raises(SchemaMismatch, match=f"missing column '{column}'"):
+        RunningTable(warehouse, tally).run(Feed(tmp_path / "landed"))
