@@ -4,12 +4,16 @@ A text's *template* is its tokens with those three kinds replaced by placeholder
 Windows of the template, and of the plain tokens, are joined by their hash with the benchmark's.
 Windows that put an item at the same place of a document form an *alignment*, which counts only if
 it fills the slots consistently. All of it runs in Spark's own functions.
+
+A document's *trace* is a digest of the benchmark windows in it, with their tokens and distances.
+Each trace is judged once, so a passage that very many documents and items share, such as a common
+instruction, does not pair them all up.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
@@ -70,8 +74,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     reported once. Texts of any length are searched whole, other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    leaks = _leaks(docs, benchmark, evidence)
-    return leaks.select("doc.doc_id", *leaks.drop("doc").columns)
+    traced, leaks = _traces_and_leaks(docs, benchmark, evidence)
+    found = lookup(traced, leaks, ["trace"], "inner")
+    return found.select("doc.doc_id", *leaks.drop("trace").columns)
 
 
 @in_steps
@@ -88,11 +93,11 @@ def flag_contaminated(
         "matched_tokens": F.sum("matched_tokens"),
         "n_reparameterised": F.count_if("reparameterised"),
     }
-    found = _leaks(docs, benchmark, evidence).groupBy("doc")
-    found = found.agg(*(count.alias(name) for name, count in counts.items()))
+    traced, leaks = _traces_and_leaks(docs, benchmark, evidence)
+    sums = leaks.groupBy("trace").agg(*(count.alias(name) for name, count in counts.items()))
     return (
         docs.select(document_key())
-        .join(found, "doc", "left")
+        .join(lookup(traced, sums, ["trace"], "inner"), "doc", "left")
         .select("doc.doc_id", F.isnotnull("n_items").alias("contaminated"), *counts)
         .fillna(0, list(counts))
     )
@@ -103,7 +108,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The whole rows, repeats included, in which `find_leaks` finds nothing."""
-    return without(keyed(docs), _leaks(docs, benchmark, evidence)).select("row.*")
+    traced, leaks = _traces_and_leaks(docs, benchmark, evidence)
+    leaking = lookup(traced, leaks.select("trace").distinct(), ["trace"], "left_semi")
+    return without(keyed(docs), scratch.materialize(leaking, "leaking")).select("row.*")
 
 
 def canonical(texts: DataFrame) -> DataFrame:
@@ -119,8 +126,20 @@ def canonical(texts: DataFrame) -> DataFrame:
     ).drop("text")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+def _traces_and_leaks(
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence
+) -> tuple[DataFrame, DataFrame]:
+    """Each `doc` that has a `trace`, and the items that each trace leaks."""
     wanted = scratch.materialize(_item_windows(benchmark, evidence), "item-windows")
+    found = scratch.materialize(_traced_windows(docs, wanted, evidence), "traced-windows")
+    traced = scratch.materialize(found.where("at = 0").select("doc", "trace").distinct(), "traces")
+    windows = scratch.materialize(found.drop("doc").distinct(), "trace-windows")
+    leaks = _leaks(lookup(windows, wanted, ["key"], "inner"), evidence)
+    return traced, scratch.materialize(leaks, "leaks")
+
+
+def _traced_windows(docs: DataFrame, wanted: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each `doc` with its `trace` and its `wanted` windows, whose `at` counts from the first."""
     count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("was"))).first()
     words = min(max(count, 1), MOST_FILTER_WORDS)
     screen = F.broadcast(bloom.summarize(wanted, ["key"], words))
@@ -128,23 +147,29 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFra
     windows = _windows(canonical(docs.select(document_key(), "text")), widths or [evidence.window])
     near = bloom.probe(windows, screen, ["key"], words).where("maybe_held")
     near = near.select("doc", "key", "at", _in_window("tokens").alias("now"))
-    hits = lookup(scratch.materialize(near, "near-windows"), wanted, ["key"], "inner")
+    near = scratch.materialize(near, "near-windows")
+    found = lookup(near, wanted.select("key").distinct(), ["key"], "left_semi").distinct()
 
+    in_doc = Window.partitionBy("doc")
+    found = found.withColumn("at", F.col("at") - F.min("at").over(in_doc))
+    return found.withColumn("trace", F.bit_xor(F.xxhash64("key", "at", "now")).over(in_doc))
+
+
+def _leaks(hits: DataFrame, evidence: Evidence) -> DataFrame:
     matched, equal = F.count("*"), F.count_if("is_equal")
-    leaks = (
+    return (
         _consistent_tokens(hits)
-        .groupBy("doc", "item", "place")
+        .groupBy("trace", "item", "place")
         .agg(F.bool_or(F.col("was") == F.col("now")).alias("is_equal"))
-        .groupBy("doc", "item")
+        .groupBy("trace", "item")
         .agg(matched.alias("matched_tokens"), equal.alias("equal"))
         .where(
             (F.col("equal") >= F.least(F.lit(evidence.equal_tokens), F.col("item.item_tokens") / 2))
             | (F.col("matched_tokens") / F.col("item.item_tokens") >= evidence.share)
         )
         .withColumn("reparameterised", F.col("equal") < F.col("matched_tokens"))
-        .select("doc", "item.item_id", "item.item_tokens", "matched_tokens", "reparameterised")
+        .select("trace", "item.item_id", "item.item_tokens", "matched_tokens", "reparameterised")
     )
-    return scratch.materialize(leaks, "leaks")
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -199,7 +224,7 @@ def _consistent_tokens(hits: DataFrame) -> DataFrame:
     stay different. An alignment gathers no more tokens than its item has.
     """
     tokens = hits.select(
-        "doc",
+        "trace",
         "item",
         "is_template",
         (F.col("at") - F.col("place")[0]).alias("shift"),
@@ -213,11 +238,11 @@ def _consistent_tokens(hits: DataFrame) -> DataFrame:
 
     every_kind = [NUMBER, NAME, UNIT]
     return (
-        tokens.groupBy("doc", "item", "is_template", "shift")
+        tokens.groupBy("trace", "item", "is_template", "shift")
         .agg(F.collect_set("token").alias("tokens"))
         .where(variety(every_kind, "kind", "was") == variety(every_kind, "kind", "was", "now"))
         .where(variety([NAME], "was") == variety([NAME], "now"))
-        .select("doc", "item", F.inline("tokens"))
+        .select("trace", "item", F.inline("tokens"))
     )
 
 

@@ -98,6 +98,23 @@ def test_a_very_long_item_is_matched_whole(spark):
     assert rows_of(leaks) == [(1, 2, 20_000, 20_000, False)]
 
 
+def test_a_passage_that_many_documents_and_items_share_is_judged_once(spark, monkeypatch):
+    judged, leaks = [], decontamination._leaks
+
+    def counted(hits, evidence):
+        judged.append(hits.select("trace", "item").distinct().count())
+        return leaks(hits, evidence)
+
+    monkeypatch.setattr(decontamination, "_leaks", counted)
+    instruction = "read the following question and then pick the best answer"
+    items = [(n, f"{instruction} {prose(1000 + n, 30)}") for n in range(100)]
+    rows = [(n, f"{prose(n, n)} {instruction} below {prose(500 + n, 20)}") for n in range(200)]
+    rows.append((200, around(200, items[7][1])))
+    flags = decontamination.flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(flags.where("contaminated")) == [(200, True, 1, 40, 0)]
+    assert judged == [2 * len(items)]
+
+
 def test_no_step_runs_python_or_pairs_up_all_rows(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
