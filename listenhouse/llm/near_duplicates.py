@@ -2,14 +2,17 @@
 
 A document is reduced to its *bag* of shingles, and equal bags are handled once. Bags that agree
 in a band of their BagMinHash signatures share a *bucket*. Every pair in a bucket is then connected
-already, provably unlike or compared exactly, in three steps that never list a bucket's pairs:
+already, provably unlike or compared exactly, in four steps that never list a bucket's pairs:
 
 1. Each bag is compared with its *hub*, the most central bag that it shares a bucket with. This
    settles the bulk of any group of copies with one comparison each.
 2. A bag with too many shingles that no other has can reach the threshold with none. This clears
    the buckets that fill up because of a common passage.
-3. Of those left, a hub's settled bags form one *party* and its others another. A bag is compared
-   with each party that it meets in a bucket, in blocks of bounded size, unless it is settled there.
+3. Where a hub leaves a crowd unsettled, such as a second variant of its template, the crowd
+   chooses hubs of its own. The bags keep their *ring*, their rounded similarity to the old hub.
+   Jaccard distance obeys the triangle inequality, so bags in distant rings cannot be alike.
+4. Bags that agree in hub, rings and being settled form a *party*. A bag is compared with each
+   party that it meets in a bucket, in blocks of bounded size, unless the steps above decide them.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenhouse import scratch
@@ -27,10 +30,17 @@ from listenhouse.llm.arrays import mix, slices
 from listenhouse.llm.documents import among, document_key, in_steps, keyed, without
 from listenhouse.operators import bloom
 from listenhouse.operators.components import connected_components, spanning_links
-from listenhouse.operators.joins import lookup
+from listenhouse.operators.joins import lookup, union_all
 
 # A bag counts as at least this many shingles towards a block, which bounds the bags in a block.
 LEAST_SHINGLES = 512
+# A hub's unsettled bags are a crowd if they fill more blocks than this. Crowds choose new hubs for
+# as long as that settles this share of them.
+CROWD_BLOCKS = 4
+SETTLED_SHARE = 0.1
+# Similarities from 0 to 1 are cut into this many rings.
+RINGS = 32
+PARTY = ("hub", "settled", "rings")
 
 
 @dataclass(frozen=True)
@@ -78,9 +88,10 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = scratch.materialize(_with_texts(_hubs(members), signed, texts), "candidates")
     checked = scratch.materialize(_compare_with_hubs(candidates, likeness), "checked")
     seats = scratch.materialize(_within_reach(members, checked, likeness), "seats")
-    cells = scratch.materialize(_cells(seats, likeness), "cells")
+    seated = _resettle(seats, candidates, likeness)
+    cells = scratch.materialize(_cells(seats, seated, likeness), "cells")
 
-    links = checked.where("settled").select("bag", "hub").toDF("one", "other")
+    links = union_all([checked, seated]).where("settled").select("bag", "hub").toDF("one", "other")
     links = links.union(_compare_cells(cells, candidates, likeness))
     components = connected_components(links.where("one != other")).toDF("bag", "component")
     labelled = lookup(signed.select("doc", "bag"), components, ["bag"])
@@ -134,7 +145,10 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 
 def _hubs(members: DataFrame) -> DataFrame:
-    """Each `bag` with its `hub`: of the bags in its buckets, the one whose buckets are fullest."""
+    """Each `bag` with its `hub`, and whether the bag itself `is_hub` to any.
+
+    Of the bags in a bag's buckets, its hub is the one whose own buckets are fullest.
+    """
     centrality = F.sum("size").over(Window.partitionBy("bag"))
     leaders = (
         members.select("bucket", F.struct(centrality.alias("centrality"), "bag").alias("leader"))
@@ -142,19 +156,19 @@ def _hubs(members: DataFrame) -> DataFrame:
         .agg(F.max("leader").alias("leader"))
     )
     led = lookup(members.drop("size"), leaders, ["bucket"], "inner")
-    return scratch.materialize(led.groupBy("bag").agg(F.max("leader")["bag"].alias("hub")), "hubs")
+    hubs = scratch.materialize(led.groupBy("bag").agg(F.max("leader")["bag"].alias("hub")), "hubs")
+    chosen = hubs.select(F.col("hub").alias("bag"), F.lit(True).alias("is_hub")).distinct()
+    return hubs.join(chosen, "bag", "left")
 
 
 def _with_texts(hubs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """`hubs` with one `text` of each bag, and whether the bag itself `is_hub` to any."""
-    examples = signed.groupBy("bag").agg(F.min("doc").alias("doc"))
-    chosen = hubs.select(F.col("hub").alias("bag"), F.lit(True).alias("is_hub")).distinct()
-    wanted = hubs.join(examples, "bag").join(chosen, "bag", "left")
+    """`hubs` with one `text` of each bag."""
+    wanted = hubs.join(signed.groupBy("bag").agg(F.min("doc").alias("doc")), "bag")
     return among(texts, scratch.materialize(wanted, "wanted")).dropDuplicates(["doc"]).drop("doc")
 
 
 def _compare_with_hubs(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add each bag's number of `shingles` and whether it is `settled` by a link to its hub.
+    """Add each bag's `shingles`, its `similarity` to its hub and whether that leaves it `settled`.
 
     The shingles `apart` are all those of a hub, and of another bag those that its hub lacks.
     """
@@ -162,11 +176,11 @@ def _compare_with_hubs(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         own = bagminhash.shingle_bags(rows["text"], likeness.shingle_words)
         central = bagminhash.shingle_bags(rows["hub_text"], likeness.shingle_words)
-        found = {"shingles": [], "settled": [], "apart": []}
+        found = {"shingles": [], "similarity": [], "apart": []}
         for bag, hub, is_hub in zip(own, central, rows["is_hub"].to_pylist()):
             similarity, apart = bagminhash.compare(bag, hub)
             found["shingles"].append(len(bag))
-            found["settled"].append(similarity >= likeness.threshold)
+            found["similarity"].append(similarity)
             found["apart"].append((bagminhash.as_set(bag) if is_hub else apart).view(np.int64))
         return pa.record_batch({name: rows[name] for name in ("bag", "hub", "is_hub")} | found)
 
@@ -174,10 +188,11 @@ def _compare_with_hubs(candidates: DataFrame, likeness: Likeness) -> DataFrame:
         return (compare(batch[part]) for batch in batches for part in slices(batch["text"]))
 
     hub_texts = candidates.where("is_hub").select("bag", "text").toDF("hub", "hub_text")
-    return lookup(candidates, hub_texts, ["hub"], "inner").mapInArrow(
+    compared = lookup(candidates, hub_texts, ["hub"], "inner").mapInArrow(
         compare_all,
-        "bag long, hub long, is_hub boolean, shingles long, settled boolean, apart array<long>",
+        "bag long, hub long, is_hub boolean, shingles long, similarity double, apart array<long>",
     )
+    return compared.withColumn("settled", F.col("similarity") >= likeness.threshold)
 
 
 def _within_reach(members: DataFrame, checked: DataFrame, likeness: Likeness) -> DataFrame:
@@ -198,19 +213,77 @@ def _within_reach(members: DataFrame, checked: DataFrame, likeness: Likeness) ->
     return lookup(seats, smallest, ["bucket"]).where(at_best >= likeness.threshold)
 
 
-def _cells(seats: DataFrame, likeness: Likeness) -> DataFrame:
+def _resettle(seats: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each seated `bag` with its `shingles` and its `PARTY`, once crowds have their own hubs."""
+    no_rings = F.array().cast("array<struct<hub: bigint, number: bigint>>")
+    ring = F.struct("hub", F.floor(F.col("similarity") * RINGS).alias("number"))
+    more_rings = F.array_append("rings", ring)
+    bags = seats.select("bag", "shingles", "hub", "similarity", "settled").distinct()
+    bags, placed = scratch.materialize(bags.withColumn("rings", no_rings), "seated"), []
+    while True:
+        crowded = bags.where("NOT settled").groupBy("hub").agg(_load(likeness))
+        crowded = crowded.where(F.col("load") > CROWD_BLOCKS).select("hub")
+        if crowded.isEmpty():
+            break
+        ringed = lookup(bags, crowded, ["hub"], "left_semi")
+        ringed = scratch.materialize(ringed.withColumn("rings", more_rings), "ringed")
+        placed += [lookup(bags, crowded, ["hub"], "left_anti"), ringed.where("settled")]
+        bags = _with_own_hubs(ringed.where("NOT settled"), seats, candidates, likeness)
+        if bags.agg(F.avg(F.col("settled").cast("int"))).first()[0] < SETTLED_SHARE:
+            break
+    if not placed:
+        return bags
+    # A bag is sent once to every party that it meets, so rings only keep whole blocks apart.
+    bags = _with_loads(scratch.materialize(union_all([*placed, bags]), "seated"), likeness)
+    rings = F.when(F.col("load") >= 1, F.col("rings")).otherwise(no_rings)
+    return scratch.materialize(bags.withColumn("rings", rings).drop("load"), "seated")
+
+
+def _with_own_hubs(
+    crowd: DataFrame, seats: DataFrame, candidates: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The bags of `crowd` with their `rings`, compared with hubs that they choose among them."""
+    members = seats.select("bucket", "bag").join(crowd, "bag", "left_semi")
+    members = scratch.materialize(members, "crowd-members")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    hubs = _hubs(lookup(members, sizes, ["bucket"]))
+    texts = scratch.materialize(among(candidates.select("bag", "text"), hubs, "bag"), "crowd")
+    checked = _compare_with_hubs(texts, likeness).drop("is_hub", "apart")
+    return scratch.materialize(checked.join(crowd.select("bag", "rings"), "bag"), "seated")
+
+
+def _load(likeness: Likeness) -> Column:
+    """`load`: how many blocks a group of bags fills."""
+    shingles = F.sum(F.greatest("shingles", F.lit(LEAST_SHINGLES)))
+    return (shingles / likeness.block_shingles).alias("load")
+
+
+def _with_loads(bags: DataFrame, likeness: Likeness) -> DataFrame:
+    return lookup(bags, bags.groupBy(*PARTY).agg(_load(likeness)), PARTY, "inner")
+
+
+def _is_decided(one: Column, other: Column, likeness: Likeness) -> Column:
+    """Whether two parties are connected through one hub, or lie too far apart for any link."""
+
+    def is_apart(own: Column, theirs: Column) -> Column:
+        gap = (F.abs(own["number"] - theirs["number"]) - 1) / RINGS
+        return (own["hub"] == theirs["hub"]) & (gap > 1 - likeness.threshold)
+
+    is_connected = one["settled"] & other["settled"] & (one["hub"] == other["hub"])
+    apart = F.array_contains(F.zip_with(one["rings"], other["rings"], is_apart), True)
+    return is_connected | apart.eqNullSafe(True)
+
+
+def _cells(seats: DataFrame, seated: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of blocks still to compare: each `cell` with its bags `on_left` and `on_right`."""
-    load = F.sum(F.greatest("shingles", F.lit(LEAST_SHINGLES))) / likeness.block_shingles
-    bags = seats.select("bag", "hub", "settled", "shingles").distinct()
-    blocks = bags.groupBy("hub", "settled").agg(F.ceil(load).alias("blocks"))
-    seats = lookup(seats, blocks, ["hub", "settled"], "inner")
-    seats = seats.select("bucket", "bag", F.struct("hub", "settled", "blocks").alias("party"))
-    seats = scratch.materialize(seats, "parties")
+    party = F.struct(*PARTY, F.ceil("load").alias("blocks")).alias("party")
+    parties = _with_loads(seated, likeness).select("bag", party)
+    seats = scratch.materialize(seats.select("bucket", "bag").join(parties, "bag"), "parties")
 
     present = seats.select("bucket", F.col("party").alias("met")).distinct()
     meetings = (
         lookup(seats, present, ["bucket"], "inner")
-        .where("party != met OR NOT party.settled")
+        .where(~_is_decided(F.col("party"), F.col("met"), likeness))
         .select("bag", "party", "met")
         .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("met.blocks") - 1)))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from listenhouse.llm import bagminhash
+from listenhouse.llm import bagminhash, near_duplicates
 from listenhouse.llm.arrays import Words, mix
 from listenhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, groups, prose, words
@@ -113,6 +113,23 @@ def test_no_link_is_lost_in_a_large_group_around_the_threshold(spark, as_if_larg
     check(spark, list(enumerate(map(" ".join, texts))), Likeness(block_shingles=10_000))
 
 
+def test_large_variants_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sent, compare_cells = [], near_duplicates._compare_cells
+
+    def counted(cells, *arguments):
+        sent.append(cells.count())
+        return compare_cells(cells, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare_cells", counted)
+    first, second, third = (words(0, 300) + words(ending, 90) for ending in (1, 2, 3))
+    texts = [edited((first, second, third)[n % 3], n, 1) for n in range(360)]
+    # A chain of small steps leads from the first variant to the second, and must join them.
+    texts += [second[:cut] + first[cut:] for cut in (320, 345, 370)]
+    check(spark, list(enumerate(map(" ".join, texts))), Likeness(block_shingles=2048))
+    blocks = len(texts) / 4
+    assert sent[0] < len(texts) * blocks / 10
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(3, prose(1, 80), "de"), *[(2, prose(1, 81), "en")] * 2, (None, prose(2, 9)), (7, None)]
     docs = documents(spark, rows)
